@@ -1,0 +1 @@
+SELECT source, line_no, session_no, line FROM placed

@@ -1,0 +1,2 @@
+SELECT 'CARD_SEARCH_START' AS event, doc_id, coalesce(mention_count, 0) AS mention_count
+FROM watched LEFT JOIN (FROM token_counts WHERE event = 'CARD_SEARCH_START') USING (doc_id)

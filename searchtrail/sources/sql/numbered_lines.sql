@@ -1,0 +1 @@
+SELECT source, line_no, line FROM lines
