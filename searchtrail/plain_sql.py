@@ -11,14 +11,18 @@ _SHARED_RELATIONS = ("sources/targets", "sources/current_files", "operators/log_
 
 
 def statement(name: str, lines: str = "table_lines") -> str:
-    """A complete statement over the input tables.
+    """The complete statement ``<package>/<name>``, such as ``analytics/query_stats``. See :func:`over_terms`."""
+    return over_terms(_text(name), lines)
+
+
+def over_terms(select: str, lines: str = "table_lines") -> str:
+    """Complete a query on ``lines``, ``blocks``, ``mentions``, ``searches`` and the like to one on the input tables.
 
-    :param name: ``<package>/<statement>``, such as ``analytics/query_stats``.
     :param lines: ``table_lines`` to read the shipped lines, ``file_lines`` to read the delivered files,
         or ``merged_lines`` for the former overridden by the latter.
     """
     inputs, terms = (",\n".join(map(_text, names)) for names in (_SHARED_RELATIONS[:2], _SHARED_RELATIONS[2:]))
-    return f"WITH {inputs},\nlines AS (FROM {lines}),\n{terms}\nFROM (\n{_text(name)}\n)"
+    return f"WITH {inputs},\nlines AS (FROM {lines}),\n{terms}\nFROM (\n{select}\n)"
 
 
 def count_changes() -> str:

@@ -1,6 +1,6 @@
 """Plain Parquet tables that a job writes whole, so that a rerun replaces them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from searchtrail.storage.paths import escape_glob
 
@@ -14,3 +14,8 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     writer = rows.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)).select(*rows.columns)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table at exactly this path."""
+    return spark.read.parquet(escape_glob(path))
