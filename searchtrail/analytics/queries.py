@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtrail.analytics import attribution, cards, documents, quick_searches, search_quality, sessions, shipping
-from searchtrail.operators.queries import load_log, load_opens_log
+from searchtrail.sources.parsed import load_log, load_opens_log
 from searchtrail.sources.tables import LINES, SHIPPED_LINES
 
 

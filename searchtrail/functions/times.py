@@ -49,17 +49,13 @@ def day_of(ts: str) -> Column:
     return F.col(ts).cast("date")
 
 
-def clock_seconds(ts: str) -> Column:
+def clock_seconds(ts: Column | str) -> Column:
     """Whole seconds from the start of year 1 to a wall-clock time.
 
     The number is never negative, and every midnight and full hour is a multiple of its length.
     """
-    return (F.col(ts) - _clock_origin()).cast("long")
-
-
-def clock_time(seconds: Column) -> Column:
-    """The inverse of :func:`clock_seconds`."""
-    return _clock_origin() + seconds.cast("interval second")
+    elapsed = F.try_subtract(ts, F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'"))
+    return elapsed.cast("long")
 
 
 def month_text(day: Column) -> Column:
@@ -70,7 +66,3 @@ def month_text(day: Column) -> Column:
 def report_date_text(day: Column) -> Column:
     """A date as the text reports print it, ``dd.MM.yyyy``."""
     return F.array_join(F.reverse(F.split(day.cast("string"), "-")), ".")
-
-
-def _clock_origin() -> Column:
-    return F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")

@@ -49,12 +49,17 @@ def outside_spans(line: Column) -> Column:
 
 def first_match(plain: Column, shape: str) -> Column:
     """The first token of a span-free line that matches ``shape`` in full, or null."""
-    return F.regexp_substr(plain, _whole_token(shape))
+    return F.regexp_substr(plain, F.lit(_whole_token(shape)))
+
+
+def first_match_or_empty(plain: Column, shape: str) -> Column:
+    """:func:`first_match` with an empty string for null. Inside a lambda Spark would search twice to make the null."""
+    return F.regexp_extract(plain, _whole_token(shape), 0)
 
 
 def all_matches(plain: Column, shape: str) -> Column:
     """The tokens of a span-free line that match ``shape`` in full, in order and with repeats."""
-    return F.regexp_extract_all(plain, _whole_token(shape), 0)
+    return F.regexp_extract_all(plain, F.lit(_whole_token(shape)), 0)
 
 
 def any_of(words: Sequence[str]) -> str:
@@ -84,5 +89,5 @@ def document_base(doc_id: Column) -> Column:
     return F.regexp_replace(doc_id, r"_++\d++\z", "")
 
 
-def _whole_token(shape: str) -> Column:
-    return F.lit(rf"(?<!\S)(?:{shape})(?!\S)")
+def _whole_token(shape: str) -> str:
+    return rf"(?<!\S)(?:{shape})(?!\S)"

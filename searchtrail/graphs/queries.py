@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchtrail.graphs import communities, components, paths, related
 from searchtrail.graphs.edges import reading_steps
-from searchtrail.operators.queries import load_log, load_opens_log
+from searchtrail.sources.parsed import load_log, load_opens_log
 from searchtrail.sources.targets import watched_targets
 
 

@@ -1,7 +1,7 @@
 """The models, run on the tables of a data folder.
 
 A predictive model learns from the days before ``cutoff`` and is applied to the days from then on. It
-is stored at ``model_path``, or without one in scratch storage.
+is stored at ``output``, or without one in scratch storage.
 """
 
 from datetime import date
@@ -20,7 +20,7 @@ from searchtrail.models.recommendations import Recommender, session_starts
 from searchtrail.models.session_clusters import cluster_sessions
 from searchtrail.models.topics import topic_shares
 from searchtrail.operators.blocks import BLOCK_KEY
-from searchtrail.operators.queries import load_log, load_opens_log
+from searchtrail.sources.parsed import load_log, load_opens_log
 from searchtrail.storage.scratch import materialize, scratch_path
 
 # The default evaluation: learn from the winter of 2023 to 2024 and predict March.
@@ -34,28 +34,28 @@ def position_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_position_bias(load_log(spark, data_dir).judged_results)
 
 
-def open_prediction(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, model_path: str | None = None) -> DataFrame:
+def open_prediction(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, output: str | None = None) -> DataFrame:
     """The results of later searches, each with its predicted chance of being opened."""
     earlier, later = _split(load_log(spark, data_dir).judged_results, cutoff)
-    model = OpenModel.fit(earlier, model_path or scratch_path(spark, "open-model"))
+    model = OpenModel.fit(earlier, output or scratch_path(spark, "open-model"))
     return model.score(later).select(*BLOCK_KEY, "doc_id", "result_rank", "opened", "probability")
 
 
 def next_doc_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, model_path: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Ten further documents for each later session, given its first open."""
     lists = reading_lists(load_opens_log(spark, data_dir))
     earlier, later = _split(session_starts(lists), cutoff)
-    return Recommender.fit(lists, earlier, model_path or scratch_path(spark, "recommender")).suggest(later)
+    return Recommender.fit(lists, earlier, output or scratch_path(spark, "recommender")).suggest(later)
 
 
 def query_base_classifier(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, model_path: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, output: str | None = None
 ) -> DataFrame:
     """The later quick searches, each with the document base that its query predicts."""
     earlier, later = _split(materialize(labelled_searches(load_log(spark, data_dir)), "labelled"), cutoff)
-    model = BaseClassifier.fit(earlier, model_path or scratch_path(spark, "base-classifier"))
+    model = BaseClassifier.fit(earlier, output or scratch_path(spark, "base-classifier"))
     return model.predict(later.drop("event_date"))
 
 
@@ -80,10 +80,10 @@ def query_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_shares(load_log(spark, data_dir, documents_of=()).searches)
 
 
-def session_anomaly_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def session_anomaly_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every session with how unusual it is and why."""
     traits = materialize(session_traits(load_log(spark, data_dir)), "traits")
-    return AnomalyModel.fit(traits, model_path or scratch_path(spark, "anomaly-model")).score(traits)
+    return AnomalyModel.fit(traits, output or scratch_path(spark, "anomaly-model")).score(traits)
 
 
 def _split(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:

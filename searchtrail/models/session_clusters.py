@@ -25,13 +25,19 @@ def cluster_sessions(activity: DataFrame, clusters: int = 5) -> DataFrame:
         "points",
         size=F.count("*"),
     )
-    if measured["size"] == 0:
-        return activity.withColumn("cluster_id", F.lit(0))
-    points = points.withColumn("features", array_to_vector(F.array(*map(F.log1p, ACTIVITY_COUNTS))))
+    if measured["size"] > clusters:
+        assigned = _k_means(points, clusters)
+    else:
+        assigned = number_rows(points, ACTIVITY_COUNTS, "number").withColumn("cluster_id", F.expr("int(number - 1)"))
+    labels = assigned.select(*ACTIVITY_COUNTS, "cluster_id")
+    return attach(activity, labels, ACTIVITY_COUNTS).select(*activity.columns, "cluster_id")
+
+
+def _k_means(points: DataFrame, clusters: int) -> DataFrame:
+    vectors = points.withColumn("features", array_to_vector(F.array(*map(F.log1p, ACTIVITY_COUNTS))))
     k_means = KMeans(k=clusters, weightCol="sessions", predictionCol="cluster_id", initSteps=clusters, maxIter=100)
     for seed in range(MAX_STARTS):
-        model = k_means.setSeed(seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(clusters, measured["size"]):
+        model = k_means.setSeed(seed).fit(vectors)
+        if all(model.summary.clusterSizes):
             break
-    assigned = model.transform(points).select(*ACTIVITY_COUNTS, "cluster_id")
-    return attach(activity, assigned, ACTIVITY_COUNTS).select(*activity.columns, "cluster_id")
+    return model.transform(vectors)

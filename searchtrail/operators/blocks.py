@@ -6,21 +6,21 @@ block that crosses a chunk boundary stays split, so no row or task ever holds mo
 and a second, much smaller pass gives each of its parts the context of the whole block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions import tokens
 from searchtrail.functions.aggregates import concat_in_order, first_present
-from searchtrail.functions.times import day_of
+from searchtrail.functions.times import STAMP_SHAPE, day_of, parse_stamp
 from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
 from searchtrail.operators.joins import attach
-from searchtrail.operators.lines import CHUNK_LINES, distinct_lines, starts_block, starts_session, with_fields
+from searchtrail.operators.lines import CHUNK_LINES, MARKER_SHAPE, line_chunks
 from searchtrail.operators.ordered import Chunking, scan, total_before
 from searchtrail.storage.scratch import materialize, materialize_measured
-from searchtrail.vocabulary import CARD_END, CARD_START, DOCUMENT_EVENTS, MARKERS, QUICK_SEARCH
+from searchtrail.vocabulary import CARD_END, CARD_START, DOCUMENT_EVENTS, MARKERS, QUICK_SEARCH, SESSION_START
 
 BLOCK_KEY = ("source", "block_no")
 # Within a source, blocks that agree in these columns describe the same happening.
@@ -28,6 +28,20 @@ EVENT_KEY = ("source", "event", "ts", "search_id")
 
 _LIST_COLUMNS = ("head_terms", "tail_terms", "field_names", "raw_lines")
 
+# Both expressions pair each start with the next one, from the beginning of the chunk to its end.
+_SESSION_OF_EACH_LINE = """flatten(transform(
+    zip_with(array(0) || session_starts, session_starts || array(size(lines)), (first, stop) -> stop - first),
+    (line_count, session_no) -> array_repeat(bigint(session_no), line_count)
+))"""
+# tail_at is the number of lines before the first end marker of a card, or of all lines if there is none.
+_PARTS_OF_CHUNK = f"""zip_with(array(0) || starts, starts || array(size(lines)), (first, stop) -> named_struct(
+    'session_no', session_of_line[first],
+    'event', if(markers[first] IN ('', '{CARD_END}'), NULL, markers[first]),
+    'ends_chunk', stop = size(lines),
+    'tail_at', int(array_position(transform(sequence(first, stop), i -> i = stop OR markers[i] = '{CARD_END}'), true)) - 1,
+    'lines', transform(array_repeat(first, stop - first), (offset, i) -> lines[offset + i])
+))"""
+
 
 @dataclass(frozen=True)
 class BlockParts:
@@ -104,7 +118,7 @@ def listed_terms() -> Column:
 def parse_blocks(
     lines: DataFrame,
     *,
-    terms: Column | None = None,
+    terms: Callable[[Column], Column] | None = None,
     terms_of: Sequence[str] = MARKERS,
     keep_text: bool = False,
     shapes: TokenShapes = STANDARD_SHAPES,
@@ -112,26 +126,92 @@ def parse_blocks(
 ) -> BlockParts:
     """Parse a line table now and keep the result in scratch storage.
 
-    :param terms: the tokens to list for each line, as an expression over the columns that
-        :func:`with_fields` adds. By default they are its documents.
+    :param terms: gives the tokens to list for the text of a line. By default they are its documents.
     :param terms_of: the events whose terms are needed. Result lists are the bulk of a log, so work
         that only looks at opens is much cheaper without them.
     :param keep_text: keep the raw lines of the blocks that are not known to be complete.
     """
-    if terms is None:
-        terms = tokens.all_matches(F.col("plain"), shapes.document)
-    owners = sorted({CARD_START if event == CARD_END else event for event in terms_of})
-    placed = _place_in_chunk(with_fields(distinct_lines(lines, chunk_lines), shapes))
+    described = _describe(_cut_chunks(line_chunks(lines, chunk_lines)), shapes)
+    listed = _list_contents(described, terms, terms_of, keep_text, shapes)
+    # Sorted like this, a reader that wants one type of event skips the pages of all others.
     parts, measured = materialize_measured(
-        _gather_parts(placed, terms, owners, keep_text), "blocks", last_line_no=F.max("last_line_no")
+        listed.sortWithinPartitions("settled", "event"), "blocks", last_line_no=F.max("last_line_no")
     )
     chunking = Chunking.covering(measured["last_line_no"], chunk_lines)
     if chunking.depth > 0:
-        settled = (F.col("chunk") == 0) & ~F.col("ends_chunk")
-        stitched = _stitch(parts.where(~settled), replace(chunking, depth=chunking.depth - 1))
-        parts = parts.where(settled).unionByName(materialize(stitched, "stitched-blocks"))
-    parts = parts.drop("chunk", "ends_chunk").withColumns({"event_date": day_of("ts"), "complete": _is_complete()})
-    return BlockParts(parts, chunking)
+        parts = parts.where("settled").unionByName(_settle(parts.where(~F.col("settled")), chunking))
+    return BlockParts(parts.drop("chunk", "ends_chunk", "settled").withColumn("event_date", day_of("ts")), chunking)
+
+
+def _cut_chunks(chunks: DataFrame) -> DataFrame:
+    """One row per part with its ``lines``, numbered within its chunk. Block 0 continues what came before the chunk.
+
+    A chunk is already one ordered array, so it is cut by index. That takes a fraction of the time of
+    a window and an aggregate over single lines.
+    """
+
+    def with_plain(line: Column) -> Column:
+        text = F.coalesce(line["line"], F.lit(""))
+        return F.struct(line["line_no"].alias("line_no"), text.alias("text"), tokens.outside_spans(text).alias("plain"))
+
+    return (
+        chunks.select("source", "chunk", F.transform(F.sort_array("members"), with_plain).alias("lines"))
+        .withColumn("markers", F.transform("lines", lambda line: tokens.first_match_or_empty(line["plain"], MARKER_SHAPE)))
+        .withColumn("starts", F.expr(f"filter(sequence(0, size(lines) - 1), i -> markers[i] NOT IN ('', '{CARD_END}'))"))
+        .withColumn("session_starts", F.expr(f"filter(starts, i -> markers[i] = '{SESSION_START}')"))
+        .withColumn("session_of_line", F.expr(_SESSION_OF_EACH_LINE))
+        .select("source", "chunk", F.posexplode(F.expr(_PARTS_OF_CHUNK)).alias("pos", "part"))
+        .where(F.size("part.lines") > 0)
+        .select("source", "chunk", F.col("pos").cast("long").alias("block_no"), "part.*")
+    )
+
+
+def _describe(parts: DataFrame, shapes: TokenShapes) -> DataFrame:
+    """Add the context of each part as if it were a whole block."""
+    stamps = F.transform("lines", lambda line: tokens.first_match_or_empty(line["plain"], STAMP_SHAPE))
+    event, first_line, tail_at = F.col("event"), F.get("lines", 0), F.col("tail_at")
+    return parts.withColumn("times", F.transform(F.array_remove(stamps, ""), parse_stamp)).withColumns(
+        {
+            "ts": F.get(F.array_compact("times"), 0),
+            "search_id": tokens.first_match(F.array_join("lines.plain", " "), shapes.search_id),
+            "bad_ts": F.exists("times", F.isnull),
+            "raw_query": F.when(event == QUICK_SEARCH, tokens.first_braced_token(first_line["text"])),
+            "has_tokens": event.isNotNull() | F.array_join("lines.text", "").rlike(r"\S"),
+            "line_count": F.size("lines").cast("long"),
+            "first_line_no": first_line["line_no"],
+            "last_line_no": F.element_at("lines", -1)["line_no"],
+            "tail_line_no": F.get("lines", tail_at)["line_no"],
+            "part_line_no": first_line["line_no"],
+            "is_split": F.lit(False),
+            "settled": (F.col("chunk") == 0) & ~F.col("ends_chunk"),
+        }
+    ).withColumn("complete", _is_complete())
+
+
+def _list_contents(
+    parts: DataFrame, terms: Callable[[Column], Column] | None, terms_of: Sequence[str], keep_text: bool, shapes: TokenShapes
+) -> DataFrame:
+    """Replace the lines of each part by the lists that are read from them."""
+    event, tail_at = F.col("event"), F.col("tail_at")
+    owners = {CARD_START if owner == CARD_END else owner for owner in terms_of}
+    # The event of a block that began in an earlier chunk is not known yet, so nothing of it is left out.
+    wants_terms = (event.isNull() | event.isin(*sorted(owners))) if owners else F.lit(False)
+    head, tail = F.slice("lines", 1, tail_at), F.slice("lines", tail_at + 1, F.size("lines"))
+
+    def terms_on(lines: Column) -> Column:
+        if terms is None:
+            return tokens.all_matches(F.array_join(lines["plain"], " "), shapes.document)
+        return F.flatten(F.transform(lines["text"], terms))
+
+    field_lines = F.filter(head["text"], lambda _, index: event.isNull() | (index > 0))
+    lists = {
+        "head_terms": F.when(wants_terms, terms_on(head)),
+        "tail_terms": F.when(wants_terms & F.isnotnull("tail_line_no"), terms_on(tail)),
+        "field_names": F.when(event.isNull() | (event == CARD_START), F.array_distinct(F.array_compact(F.transform(field_lines, tokens.first_token)))),
+        "raw_lines": F.when(F.lit(keep_text) & (F.col("ends_chunk") | ~F.col("complete")), F.col("lines.text")),
+    }
+    filled = parts.withColumns({name: value.otherwise(F.array()) for name, value in lists.items()})
+    return filled.drop("lines", "times", "tail_at")
 
 
 def _is_complete() -> Column:
@@ -140,7 +220,7 @@ def _is_complete() -> Column:
 
 
 def _context_aggregates() -> dict[str, Column]:
-    """How the context of a block follows from those of its lines, or of its parts."""
+    """How the context of a split block follows from those of its parts."""
     return {
         "event": F.first("event", ignorenulls=True),
         "ts": first_present("ts", "first_line_no"),
@@ -155,56 +235,11 @@ def _context_aggregates() -> dict[str, Column]:
     }
 
 
-def _place_in_chunk(lines: DataFrame) -> DataFrame:
-    """Number blocks and sessions within each chunk. Block 0 continues whatever came before the chunk."""
-    in_chunk = Window.partitionBy("source", "chunk").orderBy("line_no")
-    so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return lines.withColumns(
-        {
-            "block_no": F.count_if(starts_block()).over(so_far),
-            "session_no": F.count_if(starts_session()).over(so_far),
-            "event": F.last(F.when(starts_block(), F.col("marker")), ignorenulls=True).over(so_far),
-            "in_tail": F.last("marker", ignorenulls=True).over(so_far).eqNullSafe(CARD_END),
-            "ends_chunk": F.lead("line_no").over(in_chunk).isNull(),
-        }
-    )
-
-
-def _gather_parts(placed: DataFrame, terms: Column, terms_of: Sequence[str], keep_text: bool) -> DataFrame:
-    event, text, line_no, in_tail = F.col("event"), F.col("text"), F.col("line_no"), F.col("in_tail")
-    # The event of a block that began in an earlier chunk is not known yet, so nothing of it is left out.
-    wants_terms = (event.isNull() | event.isin(*terms_of)) if terms_of else F.lit(False)
-    is_field = (event.isNull() | (event == CARD_START)) & F.isnull("marker") & ~in_tail
-    described = placed.withColumns(
-        {
-            "bad_ts": F.isnotnull("raw_ts") & F.isnull("ts"),
-            "raw_query": F.when(F.col("marker") == QUICK_SEARCH, tokens.first_braced_token(text)),
-            "has_tokens": event.isNotNull() | text.rlike(r"\S"),
-            "line_count": F.lit(1),
-            "first_line_no": line_no,
-            "last_line_no": line_no,
-            "tail_line_no": F.when(in_tail, line_no),
-            "terms": F.when(wants_terms, terms),
-            "field_name": F.when(is_field, tokens.first_token(text)),
-        }
-    )
-    no_lines = F.array().cast("array<string>")
-    parts = described.groupBy("source", "chunk", "block_no").agg(
-        *(aggregate.alias(name) for name, aggregate in _context_aggregates().items()),
-        F.max("session_no").alias("session_no"),
-        F.bool_or("ends_chunk").alias("ends_chunk"),
-        concat_in_order(F.when(~in_tail, F.col("terms")), "line_no").alias("head_terms"),
-        concat_in_order(F.when(in_tail, F.col("terms")), "line_no").alias("tail_terms"),
-        F.collect_set("field_name").alias("field_names"),
-        (concat_in_order(F.array(text), "line_no") if keep_text else no_lines).alias("raw_lines"),
-    )
-    return parts.withColumns(
-        {
-            "raw_lines": F.when(_is_complete() & ~F.col("ends_chunk"), no_lines).otherwise(F.col("raw_lines")),
-            "part_line_no": F.col("first_line_no"),
-            "is_split": F.lit(False),
-        }
-    )
+def _settle(parts: DataFrame, chunking: Chunking) -> DataFrame:
+    """Finish the parts that another chunk may affect. Those of sources with only one chunk stay as they are."""
+    long_sources = materialize(parts.where(F.col("chunk") > 0).select("source").distinct(), "long-sources")
+    stitched = _stitch(parts.join(long_sources, "source", "left_semi"), replace(chunking, depth=chunking.depth - 1))
+    return materialize(parts.join(long_sources, "source", "left_anti").unionByName(stitched), "stitched-blocks")
 
 
 def _stitch(parts: DataFrame, chunking: Chunking) -> DataFrame:
@@ -225,6 +260,7 @@ def _stitch(parts: DataFrame, chunking: Chunking) -> DataFrame:
                 "field_names": F.when(follows_card_end, F.array()).otherwise(F.col("field_names")),
             }
         )
+        .withColumn("complete", _is_complete())
         .select(*parts.columns)
     )
 

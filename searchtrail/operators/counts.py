@@ -1,6 +1,6 @@
 """Count how often documents, or any listed tokens, are mentioned in each type of event."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def target_mentions(
     targets, measured = materialize_measured(targets, "targets", size=F.count("*"))
     candidates = _candidate_tokens(targets, measured["size"])
     if scope == "file":
-        return file_target_mentions(lines, candidates, targets, events, chunk_lines)
+        return file_target_mentions(lines, candidates(F.col("text")), targets, events, chunk_lines)
     parsed = parse_blocks(lines, terms=candidates, terms_of=events, chunk_lines=chunk_lines)
     return parsed.occurrences(events).join(targets, "doc_id", "left_semi").distinct()
 
@@ -69,9 +69,8 @@ def _tokens(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_KEY, F.posexplode(tokenize(F.col("line"))).alias("pos", "token"))
 
 
-def _candidate_tokens(targets: DataFrame, target_count: int) -> Column:
-    every_token = tokenize(F.col("text"))
+def _candidate_tokens(targets: DataFrame, target_count: int) -> Callable[[Column], Column]:
     if target_count > INLINE_TARGET_LIMIT:
-        return every_token
+        return tokenize
     listed = [row.doc_id for row in targets.collect()]
-    return F.filter(every_token, lambda token: token.isin(listed))
+    return lambda text: F.filter(tokenize(text), lambda token: token.isin(listed))

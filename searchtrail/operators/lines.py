@@ -11,18 +11,21 @@ from searchtrail.vocabulary import CARD_END, MARKERS, SESSION_START
 LINE_KEY = ("source", "line_no")
 # The most lines of one source that are processed together: a few megabytes of text.
 CHUNK_LINES = 32_768
+MARKER_SHAPE = tokens.any_of(MARKERS)
 
 
-def distinct_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Each line once, with its ``chunk``, clustered so that windows over a chunk need no further shuffle.
+def line_chunks(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """One row per source and ``chunk`` of line numbers, with its distinct lines as the array ``members``.
 
     Resent rows are folded before the shuffle, so a line resent without end burdens no single task.
     """
-    return (
-        lines.groupBy("source", chunk_of(F.col("line_no"), chunk_lines).alias("chunk"))
-        .agg(F.collect_set(F.struct("line_no", "line")).alias("members"))
-        .select("source", "chunk", F.inline("members"))
-    )
+    chunk = chunk_of(F.col("line_no"), chunk_lines).alias("chunk")
+    return lines.groupBy("source", chunk).agg(F.collect_set(F.struct("line_no", "line")).alias("members"))
+
+
+def distinct_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Each line once, clustered by source and chunk."""
+    return line_chunks(lines, chunk_lines).select("source", F.inline("members"))
 
 
 def line_chunking(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Chunking:
@@ -41,7 +44,7 @@ def with_fields(lines: DataFrame, shapes: TokenShapes = STANDARD_SHAPES) -> Data
         lines.withColumns({"text": text, "plain": tokens.outside_spans(text)})
         .withColumns(
             {
-                "marker": tokens.first_match(plain, tokens.any_of(MARKERS)),
+                "marker": tokens.first_match(plain, MARKER_SHAPE),
                 "search_id": tokens.first_match(plain, shapes.search_id),
                 "doc_ids": tokens.all_matches(plain, shapes.document),
                 "raw_ts": tokens.first_match(plain, times.STAMP_SHAPE),

@@ -59,10 +59,9 @@ def daily_open_counts(
 
 
 def open_counts_of_mentions(mentions: DataFrame, search_event: str = QUICK_SEARCH) -> DataFrame:
-    """:func:`daily_open_counts` from a stored table of mentions, in which rows may repeat."""
-    opens = mentions.where(F.col("event") == DOC_OPEN).select("source", "ts", *MATCH_KEY).distinct()
-    tallies = tally_keys(mentions.where(F.col("event") == search_event), opens, [search_event])
-    return matched_open_counts(tallies, search_event)
+    """:func:`daily_open_counts` from a stored table of distinct mentions, without parsing."""
+    events = [search_event, DOC_OPEN]
+    return matched_open_counts(_count_by_event(mentions.where(F.col("event").isin(events)), events), search_event)
 
 
 def traced_opens(log: EventLog) -> DataFrame:

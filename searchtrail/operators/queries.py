@@ -7,21 +7,11 @@ from pyspark.sql import functions as F
 
 from searchtrail.operators import counts, file_scope, lines, matching, quality, records
 from searchtrail.operators.blocks import parse_blocks
-from searchtrail.operators.eventlog import EventLog
 from searchtrail.operators.lines import LINE_KEY
+from searchtrail.sources.parsed import load_log
 from searchtrail.sources.tables import LINES
 from searchtrail.sources.targets import watched_targets
-from searchtrail.vocabulary import CARD_END, DOC_OPEN, DOCUMENT_EVENTS, EVENT_WORDS, QUICK_SEARCH
-
-
-def load_log(spark: SparkSession, data_dir: str, documents_of: Sequence[str] = DOCUMENT_EVENTS) -> EventLog:
-    """Parse the line table of a data folder."""
-    return EventLog.parse(LINES.load(spark, data_dir), documents_of=documents_of)
-
-
-def load_opens_log(spark: SparkSession, data_dir: str) -> EventLog:
-    """Parse the line table of a data folder without the result lists of its searches."""
-    return load_log(spark, data_dir, [DOC_OPEN])
+from searchtrail.vocabulary import CARD_END, DOC_OPEN, EVENT_WORDS, QUICK_SEARCH
 
 
 def log_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

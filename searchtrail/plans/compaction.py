@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.errors import DataQualityError
-from searchtrail.sources.deliveries import current_files, is_hidden
+from searchtrail.sources.deliveries import current_files
 from searchtrail.sources.tables import DELIVERIES
-from searchtrail.sources.text_logs import explode_lines, split_lines
+from searchtrail.sources.text_logs import explode_lines, is_hidden, split_lines
 from searchtrail.storage.reports import check_output_path
 from searchtrail.storage.scratch import materialize, scratch_scope
 from searchtrail.storage.tables import replace_table
@@ -39,7 +39,7 @@ def compact_files(deliveries: DataFrame, output: str) -> CompactedFiles:
     deliveries = DELIVERIES.check(deliveries)
     status = (
         F.when(F.isnull("byte_count"), "failed")
-        .when(is_hidden(), "hidden")
+        .when(is_hidden("source"), "hidden")
         .when(F.isnull("line_count"), "superseded")
         .otherwise("packed")
     )

@@ -1,7 +1,8 @@
 """A stored daily opens table that is brought up to date after late and corrected log files.
 
 A search in one file may be opened in another, so the counts alone cannot be corrected. The store
-also keeps the quick search and open mentions behind them, both by day.
+also keeps a ledger of the quick search and open mentions behind them. The ledger is by far the larger
+table, so it is only appended to: a mention is withdrawn by a row with negative ``occurrences``.
 """
 
 from collections.abc import Collection
@@ -10,7 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtrail.operators.eventlog import MATCH_KEY, EventLog
+from searchtrail.operators.blocks import BlockParts, parse_blocks
+from searchtrail.operators.eventlog import MATCH_KEY
 from searchtrail.operators.joins import attach
 from searchtrail.operators.matching import open_counts_of_mentions
 from searchtrail.sources.deliveries import current_files
@@ -18,13 +20,15 @@ from searchtrail.sources.tables import DELIVERIES, LINES
 from searchtrail.sources.text_logs import explode_lines
 from searchtrail.storage.scratch import materialize, scratch_scope
 from searchtrail.storage.store import Store, StoredTable
-from searchtrail.storage.updates import exchange
 from searchtrail.vocabulary import DOC_OPEN, QUICK_SEARCH
 
-DAILY_OPENS = StoredTable("daily_opens", "event_date date, search_id string, doc_id string, open_count bigint", "event_date")
-MENTIONS = StoredTable(
-    "mentions",
-    "source string, event string, ts timestamp_ntz, event_date date, search_id string, doc_id string",
+DAILY_OPENS = StoredTable(
+    "daily_opens", "event_date date, search_id string, doc_id string, open_count bigint", "event_date"
+)
+MENTION_LEDGER = StoredTable(
+    "mention_ledger",
+    "source string, event string, ts timestamp_ntz, event_date date, search_id string, doc_id string, "
+    "occurrences bigint",
     "event_date",
 )
 REPORT_EVENTS = (QUICK_SEARCH, DOC_OPEN)
@@ -34,9 +38,10 @@ def create_daily_opens(lines: DataFrame, root: str) -> None:
     """Let the store at ``root`` hold the daily opens of exactly these lines."""
     store = Store(lines.sparkSession, root)
     with scratch_scope(lines.sparkSession):
-        log = EventLog.parse(LINES.check(lines), documents_of=REPORT_EVENTS)
-        store.replace(MENTIONS, log.mentions(REPORT_EVENTS))
-        store.replace(DAILY_OPENS, open_counts_of_mentions(log.occurrences(REPORT_EVENTS)))
+        parsed = parse_blocks(LINES.check(lines), terms_of=REPORT_EVENTS)
+        mentions = materialize(_net(weighted_mentions(parsed)), "mentions")
+        store.replace(MENTION_LEDGER, mentions)
+        store.replace(DAILY_OPENS, open_counts_of_mentions(mentions))
     store.commit()
 
 
@@ -48,23 +53,39 @@ def read_daily_opens(spark: SparkSession, root: str, days: Collection[date] | No
 def refresh_daily_opens(deliveries: DataFrame, root: str) -> DataFrame:
     """Let each current file replace its source, and return every key with its ``old_count`` and ``new_count``.
 
-    Only days on which a mention appears or vanishes are rewritten, in one commit. Repeating the
-    refresh, or restarting it after a stop, gives the same table.
+    Only days on which a mention changes are written, in one commit. Repeating the refresh, or
+    restarting it after a stop, gives the same table.
     """
     store = Store(deliveries.sparkSession, root)
-    before = store.read(DAILY_OPENS)
+    before = store.read(DAILY_OPENS).withColumnRenamed("open_count", "old_count")
     with scratch_scope(deliveries.sparkSession):
         files = materialize(current_files(DELIVERIES.check(deliveries)), "current-files")
-        new = EventLog.parse(explode_lines(files), documents_of=REPORT_EVENTS).occurrences(REPORT_EVENTS)
-        old = attach(store.read(MENTIONS), files.select("source"), ["source"], "left_semi")
-        recount_keys(store, MENTIONS, exchange(store, MENTIONS, old, new))
+        change_mentions(
+            store,
+            withdrawn=attach(store.read(MENTION_LEDGER), files.select("source"), ["source"], "left_semi"),
+            added=weighted_mentions(parse_blocks(explode_lines(files), terms_of=REPORT_EVENTS)),
+        )
     store.commit()
     after = store.read(DAILY_OPENS).withColumnRenamed("open_count", "new_count")
-    return before.withColumnRenamed("open_count", "old_count").join(after, list(MATCH_KEY), "full").fillna(0)
+    return before.join(after, list(MATCH_KEY), "full").fillna(0)
+
+
+def weighted_mentions(parsed: BlockParts) -> DataFrame:
+    """The ledger rows of parsed logs."""
+    return parsed.occurrences(REPORT_EVENTS).withColumn("occurrences", F.lit(1))
+
+
+def change_mentions(store: Store, withdrawn: DataFrame, added: DataFrame) -> None:
+    """Enter the difference in the ledger, and count the keys that it affects anew."""
+    negated = withdrawn.withColumn("occurrences", -F.col("occurrences"))
+    changes, days = MENTION_LEDGER.stage(_net(added.unionByName(negated)))
+    keys, mentions = changes.select(*MATCH_KEY).distinct(), changes
+    if store.holds(MENTION_LEDGER, days):
+        mentions = _net(changes.unionByName(attach(store.read(MENTION_LEDGER, days), keys, MATCH_KEY, "left_semi")))
+    store.append(MENTION_LEDGER, changes)
+    store.upsert(DAILY_OPENS, open_counts_of_mentions(mentions), keys)
 
 
-def recount_keys(store: Store, mentions: StoredTable, changes: DataFrame) -> None:
-    """Count the match keys that occur in ``changes`` anew from the stored mentions of their days."""
-    keys, days = mentions.stage(changes.select(*MATCH_KEY).distinct())
-    evidence = store.read(mentions, days).join(keys, list(MATCH_KEY), "left_semi")
-    store.upsert(DAILY_OPENS, open_counts_of_mentions(materialize(evidence, "evidence")), keys)
+def _net(entries: DataFrame) -> DataFrame:
+    balances = entries.groupBy(*entries.drop("occurrences").columns).agg(F.sum("occurrences").alias("occurrences"))
+    return balances.where(F.col("occurrences") != 0)

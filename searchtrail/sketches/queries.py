@@ -5,8 +5,8 @@ Summaries are stored at ``output``, or without one in scratch storage.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchtrail.operators.queries import load_log
 from searchtrail.sketches import count_min, sampling, similarity, summaries
+from searchtrail.sources.parsed import load_log
 from searchtrail.sources.tables import LINES, TARGET_FILES
 from searchtrail.sources.targets import clean_targets
 from searchtrail.storage.scratch import scratch_path

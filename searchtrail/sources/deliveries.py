@@ -3,12 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.sources.text_logs import HIDDEN_PREFIXES
-
-
-def is_hidden() -> Column:
-    """Whether a delivery's name marks it as unfinished or as bookkeeping."""
-    return F.substring("source", 1, 1).isin(*HIDDEN_PREFIXES)
+from searchtrail.sources.text_logs import is_hidden
 
 
 def file_version() -> Column:
@@ -20,7 +15,7 @@ def current_files(deliveries: DataFrame) -> DataFrame:
     """The newest successful delivery of every visible file. A failed transfer displaces nothing."""
     newest = F.max_by(F.struct("delivery_id", "modified_at", "content"), file_version())
     return (
-        deliveries.where(F.isnotnull("content") & ~is_hidden())
+        deliveries.where(F.isnotnull("content") & ~is_hidden("source"))
         .groupBy("source")
         .agg(newest.alias("newest"))
         .select("source", "newest.*")

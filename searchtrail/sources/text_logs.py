@@ -31,11 +31,11 @@ def read_logs(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE
     location = check_log_path(spark, path)
     source = _source_name(location.depth() - 1 if location.is_file() else location.depth())
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    files = spark.read.options(**_READ_OPTIONS).text(escape_glob(path), wholetext=True)
+    files = _visible_text(spark, path, wholetext=True)
     lines = explode_lines(files.where(is_small).select(source, F.col("value").alias("content")))
     if files.where(~is_small).rdd.getNumPartitions() == 0:
         return lines
-    large = spark.read.options(**_READ_OPTIONS).text(escape_glob(path)).where(~is_small)
+    large = _visible_text(spark, path, wholetext=False).where(~is_small)
     return lines.unionByName(_number_across_splits(large, source))
 
 
@@ -56,6 +56,11 @@ def check_log_path(spark: SparkSession, path: str) -> StoragePath:
     return location
 
 
+def is_hidden(name: str) -> Column:
+    """Whether the file name in the given column marks the file as unfinished or as bookkeeping."""
+    return F.substring(name, 1, 1).isin(*HIDDEN_PREFIXES)
+
+
 def split_lines(content: Column) -> Column:
     """The lines of a whole file's bytes. A final line end adds no line, and an empty file has none."""
     text = F.regexp_replace(F.make_valid_utf8(content.cast("string")), "\\A\ufeff", "")
@@ -68,6 +73,11 @@ def explode_lines(files: DataFrame) -> DataFrame:
     return numbered.select("source", (F.col("pos").cast("long") + 1).alias("line_no"), "line")
 
 
+def _visible_text(spark: SparkSession, path: str, wholetext: bool) -> DataFrame:
+    rows = spark.read.options(**_READ_OPTIONS).text(escape_glob(path), wholetext=wholetext)
+    return rows.where(~is_hidden("_metadata.file_name"))
+
+
 def _source_name(folder_depth: int) -> Column:
     """The path of a row's file below the folder, from the URI that Spark reports."""
     below = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{folder_depth}}}/", "")

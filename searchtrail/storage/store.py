@@ -61,6 +61,10 @@ class Store:
         """The names of the table's partitions that hold rows."""
         return sorted(self._folders.get(table.name, {}))
 
+    def holds(self, table: StoredTable, partitions: Collection[str]) -> bool:
+        """Whether any of the named partitions holds rows."""
+        return not set(partitions).isdisjoint(self.partitions(table))
+
     def read(self, table: StoredTable, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of the named partitions only."""
         folders = self._folders.get(table.name, {})

@@ -16,26 +16,26 @@ def admit(store: Store, table: StoredTable, rows: DataFrame, key: Sequence[str])
     original however late it comes, and no other partition has to be searched.
     """
     fresh, partitions = table.stage(rows.distinct())
-    if set(partitions) & set(store.partitions(table)):
+    if store.holds(table, partitions):
         fresh = materialize(fresh.join(store.read(table, partitions), list(key), "left_anti"), "admitted")
     store.append(table, fresh)
     return fresh
 
 
-def exchange(store: Store, table: StoredTable, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Put the rows ``new`` in the place of the stored rows ``old``, and return those on one side only.
+def exchange(store: Store, table: StoredTable, old: DataFrame, new: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Put the rows ``new`` in the place of the stored rows ``old``. No column may be null.
 
-    Rows on both sides cause no write. No column may be null.
+    Rows on both sides cause no write. Returns the others and the partitions that they fall into.
     """
     sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     seen = sides.groupBy(*new.columns).agg(F.bool_or("is_new").alias("is_new"), F.bool_and("is_new").alias("only_new"))
-    changes = materialize(seen.where(F.col("is_new") == F.col("only_new")).drop("only_new"), "changes")
+    changes, partitions = table.stage(seen.where(F.col("is_new") == F.col("only_new")).drop("only_new"))
     store.upsert(table, changes.where("is_new"), changes.drop("is_new"))
-    return changes.drop("is_new")
+    return changes.drop("is_new"), partitions
 
 
-def accumulate(store: Store, table: StoredTable, deltas: DataFrame, count: str, **others: Column) -> DataFrame:
-    """Add the column ``count`` of ``deltas`` to the stored one, and return the deltas that did not cancel out.
+def accumulate(store: Store, table: StoredTable, deltas: DataFrame, count: str, **others: Column) -> None:
+    """Add the column ``count`` of ``deltas`` to the stored one.
 
     ``others`` names further columns with the aggregates that merge them; the remaining columns are
     the key. A row whose count falls to 0 is removed.
@@ -47,6 +47,5 @@ def accumulate(store: Store, table: StoredTable, deltas: DataFrame, count: str,
         return rows.groupBy(*key).agg(*(value.alias(name) for name, value in aggregates.items())).where(F.col(count) != 0)
 
     net, partitions = table.stage(merged(deltas))
-    has_history = set(partitions) & set(store.partitions(table))
-    store.replace(table, merged(store.read(table, partitions).unionByName(net)) if has_history else net, partitions)
-    return net
+    totals = merged(store.read(table, partitions).unionByName(net)) if store.holds(table, partitions) else net
+    store.replace(table, totals, partitions)

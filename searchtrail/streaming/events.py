@@ -1,15 +1,18 @@
 """Streaming jobs on multi-line events, whose lines may arrive in different micro-batches."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.aggregates import whole_quotient
 from searchtrail.functions.times import clock_seconds
 from searchtrail.operators.blocks import EVENT_KEY, BlockParts, all_terms, listed_terms
-from searchtrail.plans.refresh import DAILY_OPENS, MENTIONS, REPORT_EVENTS, recount_keys
+from searchtrail.operators.joins import attach
+from searchtrail.plans.refresh import DAILY_OPENS, REPORT_EVENTS, change_mentions, weighted_mentions
 from searchtrail.storage.scratch import materialize
 from searchtrail.storage.store import Store, StoredTable
-from searchtrail.storage.updates import accumulate, exchange
+from searchtrail.storage.updates import exchange
 from searchtrail.streaming.job import StreamJob
 from searchtrail.streaming.landing import land_and_reparse
 from searchtrail.vocabulary import DOC_OPEN, DOCUMENT_EVENTS
@@ -45,13 +48,10 @@ class SearchDocOpens(StreamJob):
     """Keeps the daily opens of quick searches current, also when an open arrives before its search."""
 
     result = DAILY_OPENS
-    # A mention lasts while any block of its file still holds it, so its occurrences are counted.
-    mentions = StoredTable("mentions", f"{MENTIONS.schema}, occurrences bigint", MENTIONS.partition_by)
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        before, after = (parsed.occurrences(REPORT_EVENTS) for parsed in land_and_reparse(store, batch, REPORT_EVENTS))
-        deltas = after.withColumn("occurrences", F.lit(1)).union(before.withColumn("occurrences", F.lit(-1)))
-        recount_keys(store, self.mentions, accumulate(store, self.mentions, deltas, "occurrences"))
+        before, after = map(weighted_mentions, land_and_reparse(store, batch, REPORT_EVENTS))
+        change_mentions(store, withdrawn=before, added=after)
 
 
 class AbandonedSearches(StreamJob):
@@ -62,25 +62,18 @@ class AbandonedSearches(StreamJob):
 
     def apply(self, store: Store, batch: DataFrame) -> None:
         before, after = map(self._sized_events, land_and_reparse(store, batch, DOCUMENT_EVENTS))
-        changes = exchange(store, self.events, before, after)
-        touched = materialize(changes.select("source", "search_id").distinct(), "touched-ids")
-
-        def nearby_events(*day_shifts: int) -> DataFrame:
-            days = changes.select(F.explode(F.array(*(F.date_add(F.expr(_BY_EVENT_DAY), shift) for shift in day_shifts))))
-            partitions = [row[0] for row in days.distinct().select(F.col("col").cast("string")).collect()]
-            return store.read(self.events, partitions).join(touched, touched.columns, "left_semi")
-
+        changes, changed_days = exchange(store, self.events, before, after)
         # An open just after midnight decides on a search of the day before.
-        searches = materialize(
-            nearby_events(-1, 0)
-            .where(F.col("event") != DOC_OPEN)
-            .groupBy(*EVENT_KEY)
-            .agg(F.min_by("doc_count", "first_line_no").alias("result_count")),
-            "searches",
-        )
-        opens = nearby_events(-1, 0, 1).where((F.col("event") == DOC_OPEN) & (F.col("doc_count") > 0))
-        judged = searches.select(*EVENT_KEY).union(changes.select(*EVENT_KEY))
-        store.upsert(self.result, _without_follow_up(searches, opens), judged)
+        search_days = _with_adjacent_days(changed_days, -1)
+        stored = store.read(self.events, _with_adjacent_days(search_days, 1))
+        touched = changes.select("source", "search_id").distinct()
+        nearby = materialize(attach(stored, touched, touched.columns, "left_semi"), "nearby-events")
+
+        is_open = F.col("event") == DOC_OPEN
+        blocks = nearby.where(~is_open & self.events.partition().isin(search_days))
+        searches = blocks.groupBy(*EVENT_KEY).agg(F.min_by("doc_count", "first_line_no").alias("result_count"))
+        abandoned = _without_follow_up(searches, nearby.where(is_open & (F.col("doc_count") > 0)))
+        store.upsert(self.result, abandoned, blocks.select(*EVENT_KEY).union(changes.select(*EVENT_KEY)))
 
     @staticmethod
     def _sized_events(parsed: BlockParts) -> DataFrame:
@@ -91,6 +84,12 @@ class AbandonedSearches(StreamJob):
         return whole.union(split.groupBy(*key).agg(F.count_distinct("doc_id")))
 
 
+def _with_adjacent_days(days: list[str], step: int) -> list[str]:
+    """The given ISO dates together with those ``step`` days from them."""
+    ordinals = {date.fromisoformat(day).toordinal() + shift for day in days for shift in (0, step)}
+    return [date.fromordinal(ordinal).isoformat() for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()]
+
+
 def _without_follow_up(searches: DataFrame, opens: DataFrame) -> DataFrame:
     """Cut time into slots as long as the allowance: only the last open of a search's slot and the first of the next matter."""
     second = clock_seconds("ts")

@@ -19,7 +19,9 @@ from searchtrail.streaming.job import StreamJob
 LANDED_LINES = StoredTable("lines", SHIPPED_LINES.schema, "cast(received_at AS date)")
 # Which partitions hold lines of each chunk of a source, and where its first and last block start.
 CHUNK_INDEX = StoredTable(
-    "chunk_index", "source string, chunk bigint, landed_in string, first_start bigint, last_start bigint", "landed_in"
+    "chunk_index",
+    "source string, chunk bigint, landed_in string, first_start bigint, last_start bigint",
+    "trunc(try_cast(landed_in AS date), 'month')",
 )
 
 

@@ -1,6 +1,6 @@
 """The streaming jobs, run until they have caught up with the tables of a data folder.
 
-Each job keeps its tables and its checkpoint below ``root``, and a later call with the same root
+Each job keeps its tables and its checkpoint below ``output``, and a later call with the same path
 processes only the files that are new. Without one it uses scratch storage and starts afresh.
 """
 
@@ -15,45 +15,45 @@ from searchtrail.streaming.job import StreamJob
 from searchtrail.streaming.landing import LineIngest
 
 
-def stream_line_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_line_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A stored line table that holds each shipped line exactly once."""
-    return _catch_up(LineIngest(), spark, data_dir, root)
+    return _catch_up(LineIngest(), spark, data_dir, output)
 
 
-def stream_event_blocks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_event_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The complete multi-line events, assembled from lines that arrive in any order."""
-    return _catch_up(EventBlocks(), spark, data_dir, root)
+    return _catch_up(EventBlocks(), spark, data_dir, output)
 
 
-def stream_search_doc_opens(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_search_doc_opens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The daily opens of quick searches, kept current from the line stream."""
-    return _catch_up(SearchDocOpens(), spark, data_dir, root)
+    return _catch_up(SearchDocOpens(), spark, data_dir, output)
 
 
-def stream_abandoned_searches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_abandoned_searches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The searches that no open followed within half an hour."""
-    return _catch_up(AbandonedSearches(), spark, data_dir, root)
+    return _catch_up(AbandonedSearches(), spark, data_dir, output)
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_hourly_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Log traffic per hour and marker, and how much of it arrived late."""
-    return _catch_up(HourlyActivity(), spark, data_dir, root)
+    return _catch_up(HourlyActivity(), spark, data_dir, output)
 
 
-def stream_activity_periods(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_activity_periods(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each file's periods of activity, separated by more than half an hour of silence."""
-    return _catch_up(ActivityPeriods(), spark, data_dir, root)
+    return _catch_up(ActivityPeriods(), spark, data_dir, output)
 
 
-def stream_watched_opens(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_watched_opens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Opens of the standing targets in a sliding hour."""
-    return _catch_up(WatchedOpens(watched_targets(spark, data_dir)), spark, data_dir, root)
+    return _catch_up(WatchedOpens(watched_targets(spark, data_dir)), spark, data_dir, output)
 
 
-def stream_event_doc_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_event_doc_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Event counts of the standing targets, kept current as whole files arrive or are replaced."""
-    return _catch_up(EventDocCounts(watched_targets(spark, data_dir)), spark, data_dir, root)
+    return _catch_up(EventDocCounts(watched_targets(spark, data_dir)), spark, data_dir, output)
 
 
-def _catch_up(job: StreamJob, spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
-    return job.catch_up(spark, job.input.path(data_dir), root or scratch_path(spark, job.result.name))
+def _catch_up(job: StreamJob, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    return job.catch_up(spark, job.input.path(data_dir), output or scratch_path(spark, job.result.name))

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -7,6 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from searchtrail.plain_sql import over_terms
+
 ARROW_SCHEMAS = {
     "log_lines": pa.schema({"source": pa.string(), "line_no": pa.int64(), "line": pa.string(), "received_at": pa.timestamp("us")}),
     "log_files": pa.schema({"delivery_id": pa.int64(), "source": pa.string(), "modified_at": pa.timestamp("us"), "content": pa.binary()}),
@@ -30,6 +33,15 @@ def write_data_dir(folder, **tables):
     return str(folder)
 
 
+def write_folder(folder, files):
+    """A folder of files from a mapping of relative names to text or bytes."""
+    for name, content in files.items():
+        path = Path(folder) / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def line_rows(files):
     """``(source, line_no, line)`` tuples from a mapping of file names to text."""
     return [(source, number, line) for source, text in files.items() for number, line in enumerate(text.splitlines(), 1)]
@@ -47,6 +59,26 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
+def select(query, data_dir):
+    """The sorted rows of a query on the shared relations of the plain SQL statements."""
+    return tuples(run_sql(over_terms(query), data_dir))
+
+
+@contextmanager
+def session_settings(spark, settings):
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in reversed(earlier.items()):
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def tuples(result):
     """The rows of a DataFrame or an Arrow table in a canonical order."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
