@@ -10,11 +10,10 @@ from searchtrail.functions.times import SECONDS_PER_DAY, clock_seconds
 from searchtrail.operators.blocks import BLOCK_KEY, all_terms
 from searchtrail.operators.eventlog import MATCH_KEY, SESSION_KEY, EventLog
 from searchtrail.operators.joins import attach
-from searchtrail.operators.lines import CHUNK_LINES
 from searchtrail.operators.matching import daily_open_counts
 from searchtrail.operators.ordered import last_before, scan
 from searchtrail.storage.scratch import materialize
-from searchtrail.vocabulary import DOC_OPEN, QUICK_SEARCH, SEARCH_EVENTS
+from searchtrail.vocabulary import DOC_OPEN, DOCUMENT_EVENTS, QUICK_SEARCH, SEARCH_EVENTS
 
 _ID_AND_DOC = ["search_id", "doc_id"]
 _DAY_AND_ID = ["event_date", "search_id"]
@@ -30,12 +29,12 @@ def unmatched_opens(log: EventLog) -> DataFrame:
     days_returned = _mentions_of_opened(log, SEARCH_EVENTS, opens).groupBy(*_ID_AND_DOC).agg(
         F.collect_set("event_date").alias("days")
     )
-    searched = log.blocks.where(F.col("complete") & F.col("event").isin(*SEARCH_EVENTS)).select(*_DAY_AND_ID).distinct()
+    searched = log.blocks_of(SEARCH_EVENTS).where("complete").select(*_DAY_AND_ID).distinct()
     unmatched = attach(opens, days_returned, _ID_AND_DOC, "left").where(
         F.isnull("days") | ~F.array_contains("days", F.col("event_date"))
     )
-    reason = F.when(F.isnotnull("days"), "other_day").when(F.col("searched"), "not_returned").otherwise("unknown_search")
-    return attach(unmatched, searched.withColumn("searched", F.lit(True)), _DAY_AND_ID, "left").select(
+    reason = F.when(F.isnotnull("days"), "other_day").when(F.col("known"), "not_returned").otherwise("unknown_search")
+    return attach(unmatched, searched.withColumn("known", F.lit(True)), _DAY_AND_ID, "left").select(
         "source", "ts", *_ID_AND_DOC, reason.alias("reason")
     )
 
@@ -74,8 +73,9 @@ def open_repair(log: EventLog) -> DataFrame:
     A missing time is that of the nearest earlier complete block, and a missing id that of the nearest
     earlier search that returned the document. Repaired values never repair other opens.
     """
+    log.parsed.require(DOCUMENT_EVENTS, with_terms=True)
     is_broken = (F.col("event") == DOC_OPEN) & ~F.col("complete")
-    timeline = log.blocks.where(F.col("complete") | is_broken).select(*SESSION_KEY, "block_no", "ts", "bad_ts", "complete")
+    timeline = log.blocks_of(DOCUMENT_EVENTS).where(F.col("complete") | is_broken)
     times = (
         log.scan_sessions(timeline, ["block_no"], earlier_ts=last_before(F.when(F.col("complete"), F.col("ts"))))
         .where(~F.col("complete"))
@@ -132,10 +132,10 @@ def search_id_collisions(log: EventLog) -> DataFrame:
     )
 
 
-def scope_comparison(lines: DataFrame, search_event: str = QUICK_SEARCH, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def scope_comparison(lines: DataFrame, search_event: str = QUICK_SEARCH) -> DataFrame:
     """The daily opens by the block rule and by the legacy rule side by side, with a verdict per key."""
     by_block, by_file = (
-        daily_open_counts(lines, search_event, scope, chunk_lines).withColumnRenamed("open_count", f"{scope}_count")
+        daily_open_counts(lines, search_event, scope).withColumnRenamed("open_count", f"{scope}_count")
         for scope in ("block", "file")
     )
     verdict = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from searchtrail.functions.times import clock_seconds, month_text
 from searchtrail.functions.tokens import document_base
 from searchtrail.operators.eventlog import SESSION_KEY, EventLog
-from searchtrail.operators.joins import attach
+from searchtrail.operators.joins import attach, skew_join
 from searchtrail.operators.matching import tally_keys
 from searchtrail.operators.ordered import BY_DAY, first_after, scan, top_per_group, total_before
 from searchtrail.storage.scratch import materialize
@@ -99,7 +99,7 @@ def doc_dwell_times(log: EventLog) -> DataFrame:
     # A dwell is one of the middle two if the half-way mark falls within the opens that share it.
     ranked = scan(histogram.dropna(), ["doc_id"], ["dwell"], BY_DAY, shorter=total_before(F.col("opens")))
     medians = (
-        ranked.join(totals, "doc_id")
+        skew_join(ranked, totals, ["doc_id"])
         .where(F.col("measured_count").between(2 * F.col("shorter"), 2 * (F.col("shorter") + F.col("opens"))))
         .groupBy("doc_id")
         .agg(F.avg("dwell").alias("median_seconds"))

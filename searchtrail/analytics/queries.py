@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtrail.analytics import attribution, cards, documents, quick_searches, search_quality, sessions, shipping
-from searchtrail.sources.parsed import load_log, load_opens_log
+from searchtrail.sources.parsed import load_log
 from searchtrail.sources.tables import LINES, SHIPPED_LINES
+from searchtrail.vocabulary import DOC_OPEN, MARKERS, SEARCH_EVENTS
 
 
 def daily_doc_opens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,12 +15,12 @@ def daily_doc_opens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_opened_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most opened documents of each day."""
-    return documents.top_opened_docs(load_opens_log(spark, data_dir))
+    return documents.top_opened_docs(load_log(spark, data_dir, [DOC_OPEN]))
 
 
 def trending_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's opens in the last seven days against the seven before."""
-    return documents.trending_docs(load_opens_log(spark, data_dir))
+    return documents.trending_docs(load_log(spark, data_dir, [DOC_OPEN]))
 
 
 def base_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def base_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doc_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long readers stay on each document."""
-    return documents.doc_dwell_times(load_opens_log(spark, data_dir))
+    return documents.doc_dwell_times(load_log(spark, data_dir, MARKERS, documents_of=[DOC_OPEN]))
 
 
 def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def query_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each query's results change from month to month."""
-    return quick_searches.result_drift(load_log(spark, data_dir))
+    return quick_searches.result_drift(load_log(spark, data_dir, SEARCH_EVENTS))
 
 
 def card_field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,17 +80,17 @@ def card_doc_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session: time span, searches, opens and whether it ended properly."""
-    return sessions.session_summary(load_opens_log(spark, data_dir))
+    return sessions.session_summary(load_log(spark, data_dir, MARKERS, documents_of=[DOC_OPEN]))
 
 
 def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What people do next after each type of event."""
-    return sessions.event_transitions(load_log(spark, data_dir, documents_of=()))
+    return sessions.event_transitions(load_log(spark, data_dir, MARKERS, documents_of=()))
 
 
 def robot_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions with ten or more searches within a minute."""
-    return sessions.robot_sessions(load_opens_log(spark, data_dir))
+    return sessions.robot_sessions(load_log(spark, data_dir, documents_of=[DOC_OPEN]))
 
 
 def unmatched_opens(spark: SparkSession, data_dir: str) -> DataFrame:

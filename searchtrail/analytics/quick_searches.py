@@ -16,7 +16,9 @@ def query_stats(log: EventLog) -> DataFrame:
     usage = (
         log.outcomes.where(has_query)
         .groupBy("query_text")
-        .agg(F.count("*").alias("search_count"), F.count_distinct(*SESSION_KEY).alias("session_count"), *success_counts())
+        .agg(
+            F.count("*").alias("search_count"), F.count_distinct(*SESSION_KEY).alias("session_count"), *success_counts()
+        )
     )
     destinations = (
         log.opened_results.where(has_query)

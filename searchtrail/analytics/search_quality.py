@@ -59,9 +59,9 @@ def doc_open_rates(log: EventLog) -> DataFrame:
     )
 
 
-def shown_and_opened(judged_results: DataFrame, *keys: str) -> DataFrame:
-    """``shown_count`` and ``opened_count`` of results per group."""
-    return judged_results.groupBy(*keys).agg(F.count("*").alias("shown_count"), F.count_if("opened").alias("opened_count"))
+def shown_and_opened(results: DataFrame, *keys: str) -> DataFrame:
+    """``shown_count`` and ``opened_count`` of judged results per group."""
+    return results.groupBy(*keys).agg(F.count("*").alias("shown_count"), F.count_if("opened").alias("opened_count"))
 
 
 def success_counts() -> list[Column]:

@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.aggregates import set_fingerprint
 from searchtrail.operators.joins import attach
-from searchtrail.operators.lines import CHUNK_LINES, LINE_KEY, distinct_lines, line_chunking, with_fields
+from searchtrail.operators.lines import LINE_KEY, distinct_lines, line_chunking, with_fields
 from searchtrail.operators.ordered import last_before, least_after, scan, total_before
 from searchtrail.storage.scratch import materialize
 
 
-def duplicate_files(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def duplicate_files(lines: DataFrame) -> DataFrame:
     """The files whose lines form the same sequence as another file's, each with the ``keeper`` of its group.
 
     Every line enters its file's fingerprint together with its place in the sequence, so gaps in the
     line numbers do not matter and no file is ever gathered in one place.
     """
     placed = scan(
-        distinct_lines(lines, chunk_lines),
+        distinct_lines(lines),
         ["source"],
         ["line_no"],
-        line_chunking(lines, chunk_lines),
+        line_chunking(lines),
         place=total_before(F.lit(1)),
     )
     member = F.concat(F.col("place").cast("string"), F.lit(" "), F.coalesce("line", F.lit("")))
@@ -30,10 +30,11 @@ def duplicate_files(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFra
     )
     content = ["fingerprint", "line_count"]
     groups = files.groupBy(*content).agg(F.min("source").alias("keeper"), F.count("*").alias("group_size"))
-    return attach(files, groups.where(F.col("group_size") > 1), content).select("source", "keeper", "group_size", "line_count")
+    copies = attach(files, groups.where(F.col("group_size") > 1), content)
+    return copies.select("source", "keeper", "group_size", "line_count")
 
 
-def source_health(shipped: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def source_health(shipped: DataFrame) -> DataFrame:
     """Per file: resent rows, lost and unreadable lines, lines overtaken by later ones, and clock reversals."""
     lines = (
         with_fields(shipped)
@@ -44,7 +45,7 @@ def source_health(shipped: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFra
         lines,
         ["source"],
         ["line_no"],
-        line_chunking(shipped, chunk_lines),
+        line_chunking(shipped),
         previous_ts=last_before(F.col("ts")),
         later_received_at=least_after(F.col("received_at")),
     )

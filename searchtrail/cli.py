@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="searchtrail", description="Reports on the logs of a document search service.")
+    parser = argparse.ArgumentParser(prog="searchtrail", description="Reports on document search logs.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     report = argparse.ArgumentParser(add_help=False)

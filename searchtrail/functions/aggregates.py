@@ -28,6 +28,11 @@ def best_by(item: str, score: Column) -> Column:
     return F.min(F.struct((-score).alias("loss"), item))[item]
 
 
+def short_id(text: str) -> Column:
+    """A digest that stands in for a text of any length in rows that would otherwise each repeat it."""
+    return F.unhex(F.sha2(text, 224))
+
+
 def set_fingerprint(member: Column) -> Column:
     """A 180-bit digest of a group's distinct strings that does not depend on their order.
 

@@ -27,7 +27,8 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
         )
         if not graph["weight"]:
             break
-        choices, chosen = materialize_measured(_best_merges(edges, graph["weight"], resolution), "merges", gain=F.sum("gain"))
+        best = _best_merges(edges, graph["weight"], resolution)
+        choices, chosen = materialize_measured(best, "merges", gain=F.sum("gain"))
         if (chosen["gain"] or 0) < MIN_MODULARITY_GAIN:
             break
         roots = find_roots(choices)
@@ -44,8 +45,9 @@ def doc_communities(log: EventLog, resolution: float = 1.0) -> DataFrame:
     """
     lists = reading_lists(log)
     roots = find_communities(closeness_edges(neighbours(lists, SESSION_KEY, "doc_id")), resolution)
-    documents = lists.groupBy("doc_id").agg(F.count("*").alias("session_count")).withColumn("community", F.col("doc_id"))
-    assigned = materialize(relabel(documents, roots, "community"), "communities")
+    documents = lists.groupBy("doc_id").agg(F.count("*").alias("session_count"))
+    alone = documents.withColumn("community", F.col("doc_id"))
+    assigned = materialize(relabel(alone, roots, "community"), "communities")
     sizes = assigned.groupBy("community").agg(F.count("*").alias("community_size"))
     return attach(assigned, sizes, ["community"]).select("doc_id", "community", "community_size", "session_count")
 
@@ -60,13 +62,14 @@ def _best_merges(edges: DataFrame, total_weight: float, resolution: float) -> Da
     shares = materialize(edges.groupBy("node").agg((F.sum("weight") / total_weight).alias("share")), "shares")
     gain = 2 * (F.col("weight") / total_weight - resolution * F.col("share") * F.col("other_share"))
     is_uphill = F.struct("share", "node") < F.struct(F.col("other_share").alias("share"), F.col("other").alias("node"))
+    choice = F.struct(gain.alias("gain"), is_uphill.alias("is_uphill"), F.col("other").alias("parent"))
     return (
         edges.where("node != other")
         .join(shares, "node")
         .join(shares.toDF("other", "other_share"), "other")
         .where(gain > 0)
         .groupBy("node")
-        .agg(F.max(F.struct(gain.alias("gain"), is_uphill.alias("is_uphill"), F.col("other").alias("parent"))).alias("best"))
+        .agg(F.max(choice).alias("best"))
         .where("best.is_uphill")
         .select("node", "best.parent", "best.gain")
     )

@@ -40,11 +40,11 @@ def query_doc_components(log: EventLog, min_searches: int = 2) -> DataFrame:
     )
     # A query is represented by its least document, which leaves a graph of documents only.
     anchors = materialize(links.groupBy("query_text").agg(F.min("doc_id").alias("anchor")), "anchors")
-    roots = connected_components(links.join(anchors, "query_text").select(F.col("doc_id").alias("node"), F.col("anchor").alias("other")))
+    roots = connected_components(links.join(anchors, "query_text").select("doc_id", "anchor").toDF("node", "other"))
     queries = anchors.select(F.lit("query"), "query_text", "anchor").toDF("node_type", "node", "component")
     documents = links.select("doc_id").distinct().select(F.lit("doc"), "doc_id", "doc_id")
     nodes = materialize(relabel(queries.union(documents), roots, "component"), "nodes")
     sizes = nodes.groupBy("component").agg(
         *(F.count_if(F.col("node_type") == kind).alias(f"{kind}_count") for kind in ("query", "doc"))
     )
-    return attach(nodes, sizes, ["component"]).select(*nodes.columns, "query_count", "doc_count")
+    return attach(nodes, sizes, ["component"])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.graphs.forest import find_roots
+from searchtrail.operators.joins import skew_join
 from searchtrail.storage.scratch import materialize, materialize_measured
 
 
@@ -29,12 +30,9 @@ def pagerank(steps: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
     inflows, common_share = nodes.limit(0).select("doc_id", F.lit(0.0).alias("inflow")), 1 / node_count
     for _ in range(iterations):
-        flows = edges.join(inflows, "doc_id", "left").select(
-            F.col("to_doc").alias("doc_id"), (F.col("passes_on") * (common_share + F.zeroifnull("inflow"))).alias("flow")
-        )
-        inflows, measured = materialize_measured(
-            flows.groupBy("doc_id").agg(F.sum("flow").alias("inflow")), "inflows", total=F.sum("inflow")
-        )
+        flow = F.col("passes_on") * (common_share + F.zeroifnull("inflow"))
+        arriving = edges.join(inflows, "doc_id", "left").groupBy("to_doc").agg(F.sum(flow))
+        inflows, measured = materialize_measured(arriving.toDF("doc_id", "inflow"), "inflows", total=F.sum("inflow"))
         common_share = (1 - (measured["total"] or 0)) / node_count
     score = common_share + F.zeroifnull("inflow")
     return nodes.join(inflows, "doc_id", "left").select("doc_id", score.alias("score"), "out_steps")
@@ -47,9 +45,9 @@ def reach(steps: DataFrame, targets: DataFrame) -> DataFrame:
     weighted edges first, so the search takes one pass per junction rather than one per document.
     """
     steps = materialize(steps.select("from_doc", F.col("to_doc").alias("doc_id")), "steps")
-    origins = materialize(targets.join(steps, "doc_id", "left_semi"), "origins")
-    edges = steps.where(F.isnotnull("from_doc")).join(origins, "doc_id", "left_anti")
-    ways_in = edges.groupBy(F.col("doc_id").alias("node")).agg(F.first("from_doc").alias("parent"), F.count("*").alias("ways"))
+    origins = materialize(targets.join(steps.select("doc_id").distinct(), "doc_id"), "origins")
+    edges = skew_join(steps.where(F.isnotnull("from_doc")), origins, ["doc_id"], "left_anti")
+    ways_in = edges.groupBy("doc_id").agg(F.first("from_doc"), F.count("*")).toDF("node", "parent", "ways")
     chained = materialize(ways_in.where(F.col("ways") == 1), "chained")
     chains = find_roots(chained)
     shortcuts = materialize(
@@ -72,8 +70,9 @@ def reach(steps: DataFrame, targets: DataFrame) -> DataFrame:
             .unionByName(offers)
             .groupBy("doc_id")
             .agg(F.min(F.struct("route", "improved")).alias("best"))
+            .select("doc_id", "best.*")
         )
-        routes, measured = materialize_measured(best.select("doc_id", "best.*"), "routes", improved=F.count_if("improved"))
+        routes, measured = materialize_measured(best, "routes", improved=F.count_if("improved"))
         if measured["improved"] == 0:
             return routes.drop("improved").unionByName(_extend(routes, chains)).select("doc_id", "route.*")
 

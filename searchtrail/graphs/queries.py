@@ -4,23 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchtrail.graphs import communities, components, paths, related
 from searchtrail.graphs.edges import reading_steps
-from searchtrail.sources.parsed import load_log, load_opens_log
+from searchtrail.sources.parsed import load_log
 from searchtrail.sources.targets import watched_targets
+from searchtrail.vocabulary import DOC_OPEN
 
 
 def co_opened_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the ten documents most often opened in the same session."""
-    return related.co_opened_docs(load_opens_log(spark, data_dir))
+    return related.co_opened_docs(load_log(spark, data_dir, [DOC_OPEN]))
 
 
 def doc_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of each document in the paths that readers take."""
-    return paths.pagerank(reading_steps(load_opens_log(spark, data_dir)))
+    return paths.pagerank(reading_steps(load_log(spark, data_dir, [DOC_OPEN])))
 
 
 def watch_list_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that readers go on to from the standing targets, and in how few steps."""
-    return paths.reach(reading_steps(load_opens_log(spark, data_dir)), watched_targets(spark, data_dir))
+    return paths.reach(reading_steps(load_log(spark, data_dir, [DOC_OPEN])), watched_targets(spark, data_dir))
 
 
 def query_doc_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,4 +31,4 @@ def query_doc_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doc_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closely knit groups of documents that are opened in the same sessions."""
-    return communities.doc_communities(load_opens_log(spark, data_dir))
+    return communities.doc_communities(load_log(spark, data_dir, [DOC_OPEN]))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.aggregates import set_fingerprint
 from searchtrail.operators.eventlog import SESSION_KEY, EventLog
-from searchtrail.operators.joins import attach, grid_join
+from searchtrail.operators.joins import attach, grid_join, skew_join
 from searchtrail.operators.ordered import top_per_group
 from searchtrail.storage.scratch import materialize, materialize_measured
 
@@ -38,18 +38,21 @@ def related_documents(visits: DataFrame, count: int, short_session_docs: int = S
 
     ``similarity`` is the cosine of the two documents' sets of sessions.
     """
-    visits = materialize(visits.distinct(), "visits")
+    visits = visits.distinct()
+    totals = visits.groupBy("doc_id").agg(F.count("*").cast("double").alias("sessions"))
+    # A document with a single session cannot share two.
+    totals = materialize(totals.where(F.col("sessions") >= 2), "doc-sessions")
+    visits = materialize(visits.join(totals, "doc_id", "left_semi"), "visits")
     sizes = visits.groupBy("session").agg(F.count("*").alias("size"))
     long_sessions, measured = materialize_measured(
         sizes.where(F.col("size") > short_session_docs), "long-sessions", sessions=F.count("*")
     )
-    pairs = _short_session_pairs(visits.join(long_sessions, "session", "left_anti"))
+    pairs = _short_session_pairs(skew_join(visits, long_sessions, ["session"], "left_anti"))
     if measured["sessions"]:
         pairs = _add_long_sessions(pairs, visits.join(long_sessions, "session"), count)
 
     related = pairs.where(F.col("shared_sessions") >= 2)
     best = top_per_group(related, ["doc_id"], [F.desc("shared_sessions"), "other_doc_id"], count)
-    totals = materialize(visits.groupBy("doc_id").agg(F.count("*").cast("double").alias("sessions")), "doc-sessions")
     similarity = F.col("shared_sessions") / F.sqrt(F.col("sessions") * F.col("other_sessions"))
     return (
         best.join(totals, "doc_id")
@@ -60,8 +63,7 @@ def related_documents(visits: DataFrame, count: int, short_session_docs: int = S
 
 def _short_session_pairs(visits: DataFrame) -> DataFrame:
     return (
-        materialize(visits, "short-visits")
-        .groupBy("session")
+        visits.groupBy("session")
         .agg(F.collect_list("doc_id").alias("docs"))
         .withColumn("doc_id", F.explode("docs"))
         .withColumn("other_doc_id", F.explode("docs"))
@@ -81,9 +83,8 @@ def _add_long_sessions(short_pairs: DataFrame, visits: DataFrame, count: int) ->
         "cohort-members",
     )
     leaders = materialize(top_per_group(members, ["cohort"], ["doc_id"], count + 1), "cohort-leaders")
-    attendance = materialize(
-        visits.join(leaders.where(F.col("list_pos") == 1), "doc_id").select("cohort", "session", "longest"), "attendance"
-    )
+    delegates = leaders.where(F.col("list_pos") == 1)
+    attendance = materialize(visits.join(delegates, "doc_id").select("cohort", "session", "longest"), "attendance")
     members, leaders = members.select("doc_id", "cohort"), leaders.select("doc_id", "cohort")
 
     shorter = attendance.where(F.col("session") != F.col("longest")).select("session", "cohort")

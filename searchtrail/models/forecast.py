@@ -18,9 +18,10 @@ def forecast_volumes(blocks: DataFrame, history_from: date, forecast_from: date,
     are medians of the days before ``forecast_from``, so holidays and robots do not distort them.
     """
     day, actual = F.col("event_date"), F.col("actual_count")
-    calendar = (
-        blocks.sparkSession.range((forecast_to - history_from).days + 1, numPartitions=1)
-        .select(F.explode(F.lit(list(DOCUMENT_EVENTS))).alias("event"), F.date_add(F.lit(history_from), F.col("id").cast("int")).alias("event_date"))
+    days = blocks.sparkSession.range((forecast_to - history_from).days + 1, numPartitions=1)
+    calendar = days.select(
+        F.explode(F.lit(list(DOCUMENT_EVENTS))).alias("event"),
+        F.date_add(F.lit(history_from), F.col("id").cast("int")).alias("event_date"),
     )
     volumes = blocks.where("complete").groupBy("event", "event_date").agg(F.count("*").alias("actual_count"))
 

@@ -39,13 +39,10 @@ class OpenModel:
         results = materialize(_with_query(results).select(*_RANK_KEY, "query", "doc_id", "opened"), "training")
         ranks = replace_table(shown_and_opened(results, *_RANK_KEY), f"{path}/ranks")
         examples = _with_rank_rate(results, ranks).withColumn("label", F.col("opened").cast("double"))
-        histories = {
-            name: replace_table(
-                examples.groupBy(*key).agg(F.sum("label").alias(f"{name}_opens"), F.sum("rank_rate").alias(f"{name}_expected")),
-                f"{path}/{name}",
-            )
-            for name, key in _HISTORY_KEYS.items()
-        }
+        histories = {}
+        for name, key in _HISTORY_KEYS.items():
+            sums = F.sum("label").alias(f"{name}_opens"), F.sum("rank_rate").alias(f"{name}_expected")
+            histories[name] = replace_table(examples.groupBy(*key).agg(*sums), f"{path}/{name}")
         # An example is left out of its own history, or the regression would learn to read the answer from it.
         training = _with_features(examples, histories, F.col("label"), F.col("rank_rate")).select("features", "label")
         # One neutral example of each class keeps the fit finite when the logs hold only one class, or none.
@@ -78,7 +75,9 @@ def _with_rank_rate(results: DataFrame, ranks: DataFrame) -> DataFrame:
     return results.join(ranks, _RANK_KEY, "left").select(*results.columns, rate.alias("rank_rate"))
 
 
-def _with_features(examples: DataFrame, histories: dict[str, DataFrame], own_opens: Column, own_expected: Column) -> DataFrame:
+def _with_features(
+    examples: DataFrame, histories: dict[str, DataFrame], own_opens: Column, own_expected: Column
+) -> DataFrame:
     features = [F.log(F.col("rank_rate") / (1 - F.col("rank_rate")))]
     for name, history in histories.items():
         examples = examples.join(history, _HISTORY_KEYS[name], "left")

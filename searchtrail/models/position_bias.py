@@ -14,8 +14,8 @@ def fit_position_bias(judged_results: DataFrame, iterations: int = 10) -> DataFr
 
     Results with the same rank and document behave alike, so the iterations run over their counts.
     """
-    counts = shown_and_opened(judged_results, "result_rank", "doc_id")
-    cells = materialize(counts.withColumn("result_rank", F.col("result_rank").cast("string")).withColumnsRenamed({"result_rank": "rank", "doc_id": "doc"}), "cells")
+    items = judged_results.withColumns({"rank": F.col("result_rank").cast("string"), "doc": F.col("doc_id")})
+    cells = materialize(shown_and_opened(items, "rank", "doc"), "cells")
     estimates = _reestimate(cells.withColumns(dict.fromkeys(["p_rank", "p_doc"], F.lit(INITIAL_PROBABILITY))))
     for _ in range(iterations - 1):
         rated = cells

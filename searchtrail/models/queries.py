@@ -20,8 +20,9 @@ from searchtrail.models.recommendations import Recommender, session_starts
 from searchtrail.models.session_clusters import cluster_sessions
 from searchtrail.models.topics import topic_shares
 from searchtrail.operators.blocks import BLOCK_KEY
-from searchtrail.sources.parsed import load_log, load_opens_log
+from searchtrail.sources.parsed import load_log
 from searchtrail.storage.scratch import materialize, scratch_path
+from searchtrail.vocabulary import DOC_OPEN, MARKERS, SEARCH_EVENTS
 
 # The default evaluation: learn from the winter of 2023 to 2024 and predict March.
 HISTORY_FROM = date(2023, 12, 1)
@@ -45,7 +46,7 @@ def next_doc_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Ten further documents for each later session, given its first open."""
-    lists = reading_lists(load_opens_log(spark, data_dir))
+    lists = reading_lists(load_log(spark, data_dir, [DOC_OPEN]))
     earlier, later = _split(session_starts(lists), cutoff)
     return Recommender.fit(lists, earlier, output or scratch_path(spark, "recommender")).suggest(later)
 
@@ -72,17 +73,17 @@ def daily_volume_forecast(
     forecast_to: date = FORECAST_TO,
 ) -> DataFrame:
     """Forecast and actual daily numbers of quick searches, card searches and opens."""
-    return forecast_volumes(load_log(spark, data_dir, documents_of=()).blocks, history_from, cutoff, forecast_to)
+    return forecast_volumes(load_log(spark, data_dir, documents_of=()).blocks_of(), history_from, cutoff, forecast_to)
 
 
 def query_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subjects of the queries, and each one's share of the searches per month."""
-    return topic_shares(load_log(spark, data_dir, documents_of=()).searches)
+    return topic_shares(load_log(spark, data_dir, SEARCH_EVENTS, documents_of=()).searches)
 
 
 def session_anomaly_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every session with how unusual it is and why."""
-    traits = materialize(session_traits(load_log(spark, data_dir)), "traits")
+    traits = materialize(session_traits(load_log(spark, data_dir, MARKERS)), "traits")
     return AnomalyModel.fit(traits, output or scratch_path(spark, "anomaly-model")).score(traits)
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtrail.functions.aggregates import best_by
+from searchtrail.functions.aggregates import best_by, short_id
 from searchtrail.functions.tokens import document_base
 from searchtrail.operators.blocks import BLOCK_KEY
 from searchtrail.operators.eventlog import EventLog
@@ -19,7 +19,8 @@ DOUBT_SEARCHES = 1
 
 def labelled_searches(log: EventLog) -> DataFrame:
     """The searches with a query, each with the ``actual_base`` of its best-ranked opened result, or null."""
-    labels = log.opened_results.groupBy(*BLOCK_KEY).agg(document_base(F.min_by("doc_id", "result_rank")).alias("actual_base"))
+    best_ranked = F.min_by("doc_id", "result_rank")
+    labels = log.opened_results.groupBy(*BLOCK_KEY).agg(document_base(best_ranked).alias("actual_base"))
     searches = log.searches.where(F.isnotnull("query_text")).select(*BLOCK_KEY, "event_date", "query_text")
     return searches.join(labels, list(BLOCK_KEY), "left")
 
@@ -39,7 +40,8 @@ class BaseClassifier:
     def fit(cls, searches: DataFrame, path: str) -> "BaseClassifier":
         """Learn from the rows that have a ``query_text`` and an ``actual_base``, and store the model below ``path``."""
         examples = searches.select("query_text", F.col("actual_base").alias("base")).dropna()
-        counts = materialize(examples.select(_cues(), "base").groupBy("cue", "base").agg(F.count("*").alias("searches")), "cues")
+        cued = examples.select(_cues(), "base")
+        counts = materialize(cued.groupBy("cue", "base").agg(F.count("*").alias("searches")), "cues")
         totals = counts.groupBy("cue").agg(F.sum("searches").alias("total"))
         vote = (F.col("searches") / (F.col("total") + DOUBT_SEARCHES)).cast("decimal(8,7)")
         return cls(
@@ -54,18 +56,19 @@ class BaseClassifier:
     def predict(self, searches: DataFrame) -> DataFrame:
         """Add the ``predicted_base``. A query without a known word gets the most frequent base."""
         commonest = self.bases.agg(best_by("base", F.col("searches"))).first()[0]
+        identified = searches.withColumn("query_id", short_id("query_text"))
         elected = (
-            searches.select("query_text")
+            identified.select("query_id", "query_text")
             .distinct()
-            .select("query_text", _cues())
+            .select("query_id", _cues())
             .join(self.votes, "cue")
-            .groupBy("query_text", "base")
+            .groupBy("query_id", "base")
             .agg(F.sum("vote").alias("votes"))
-            .groupBy("query_text")
+            .groupBy("query_id")
             .agg(best_by("base", F.col("votes")).alias("elected"))
         )
         predicted = F.coalesce("elected", F.lit(commonest)).alias("predicted_base")
-        return attach(searches, elected, ["query_text"], "left").select(*searches.columns, predicted)
+        return attach(identified, elected, ["query_id"], "left").select(*searches.columns, predicted)
 
 
 def _cues() -> Column:

@@ -78,7 +78,7 @@ class Recommender:
                 "first_doc_id", F.coalesce(_blended(EVEN_TRUST_SESSIONS[level]), "scores").alias("scores")
             )
         others = F.map_filter("scores", lambda doc_id, _: doc_id != F.col("first_doc_id"))
-        by_score = F.transform(F.map_entries(others), lambda entry: F.struct(-entry["value"], entry["key"].alias("doc_id")))
+        by_score = F.transform(F.map_entries(others), lambda entry: F.struct(-entry.value, entry.key.alias("doc_id")))
         best = blend.select("first_doc_id", F.slice(F.sort_array(by_score)["doc_id"], 1, SUGGESTIONS).alias("best"))
         return (
             attach(starts, best, ["first_doc_id"])

@@ -7,7 +7,7 @@ of the graph that links words standing near each other. Their number need not be
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.functions.aggregates import concat_in_order
+from searchtrail.functions.aggregates import concat_in_order, short_id
 from searchtrail.functions.times import month_text
 from searchtrail.graphs.communities import closeness_edges, find_communities
 from searchtrail.graphs.edges import neighbours
@@ -24,16 +24,16 @@ TOPIC_RESOLUTION = 3.0
 def assign_topics(queries: DataFrame) -> DataFrame:
     """Each distinct ``query_text`` that has a word with the ``topic`` to which most of its words belong."""
     words = F.array_distinct(F.regexp_extract_all("query_text", F.lit(r"\p{L}[\p{L}\p{M}\p{N}_]*+"), 0))
-    usage = materialize(
-        queries.select("query_text").distinct().select("query_text", F.posexplode(words).alias("place", "word")), "words"
-    )
-    roots = find_communities(closeness_edges(neighbours(usage, ["query_text"], "word")), TOPIC_RESOLUTION)
+    identified = queries.select("query_text").distinct().withColumn("query_id", short_id("query_text"))
+    usage = materialize(identified.select("query_id", F.posexplode(words).alias("place", "word")), "words")
+    roots = find_communities(closeness_edges(neighbours(usage, ["query_id"], "word")), TOPIC_RESOLUTION)
     return (
         relabel(usage.withColumn("topic", F.col("word")), roots, "topic")
-        .groupBy("query_text", "topic")
+        .groupBy("query_id", "topic")
         .agg(F.collect_list("word").alias("words"), F.min("place").alias("first_place"))
-        .groupBy("query_text")
+        .groupBy("query_id")
         .agg(F.min(F.struct(-F.size("words"), "first_place", "topic", "words")).alias("best"))
+        .join(identified, "query_id")
         .select("query_text", "best.topic", "best.words")
     )
 
@@ -47,9 +47,8 @@ def topic_shares(searches: DataFrame) -> DataFrame:
         "monthly-queries",
     )
     assigned = materialize(asked.join(assign_topics(asked), "query_text"), "query-topics")
-    word_counts = (
-        assigned.withColumn("word", F.explode("words")).groupBy("topic", "word").agg(F.sum("searches").alias("searches"))
-    )
+    words = assigned.select("topic", F.explode("words").alias("word"), "searches")
+    word_counts = words.groupBy("topic", "word").agg(F.sum("searches").alias("searches"))
     labels = (
         top_per_group(word_counts, ["topic"], [F.desc("searches"), "word"], LABEL_WORDS)
         .groupBy("topic")

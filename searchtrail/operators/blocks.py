@@ -6,42 +6,25 @@ block that crosses a chunk boundary stays split, so no row or task ever holds mo
 and a second, much smaller pass gives each of its parts the context of the whole block.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.functions import tokens
-from searchtrail.functions.aggregates import concat_in_order, first_present
-from searchtrail.functions.times import STAMP_SHAPE, day_of, parse_stamp
-from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
-from searchtrail.operators.joins import attach
-from searchtrail.operators.lines import CHUNK_LINES, MARKER_SHAPE, line_chunks
-from searchtrail.operators.ordered import Chunking, scan, total_before
-from searchtrail.storage.scratch import materialize, materialize_measured
-from searchtrail.vocabulary import CARD_END, CARD_START, DOCUMENT_EVENTS, MARKERS, QUICK_SEARCH, SESSION_START
+from searchtrail.errors import InvalidArgumentError
+from searchtrail.functions.aggregates import concat_in_order
+from searchtrail.functions.times import day_of
+from searchtrail.operators.ordered import Chunking
+from searchtrail.operators.parts import LIST_COLUMNS, ParseOptions, may_be_of, read_parts
+from searchtrail.operators.seams import stitch
+from searchtrail.storage.scratch import materialize_measured
+from searchtrail.vocabulary import CARD_END, CARD_START
 
 BLOCK_KEY = ("source", "block_no")
 # Within a source, blocks that agree in these columns describe the same happening.
 EVENT_KEY = ("source", "event", "ts", "search_id")
 
-_LIST_COLUMNS = ("head_terms", "tail_terms", "field_names", "raw_lines")
-
-# Both expressions pair each start with the next one, from the beginning of the chunk to its end.
-_SESSION_OF_EACH_LINE = """flatten(transform(
-    zip_with(array(0) || session_starts, session_starts || array(size(lines)), (first, stop) -> stop - first),
-    (line_count, session_no) -> array_repeat(bigint(session_no), line_count)
-))"""
-# tail_at is the number of lines before the first end marker of a card, or of all lines if there is none.
-_PARTS_OF_CHUNK = f"""zip_with(array(0) || starts, starts || array(size(lines)), (first, stop) -> named_struct(
-    'session_no', session_of_line[first],
-    'event', if(markers[first] IN ('', '{CARD_END}'), NULL, markers[first]),
-    'ends_chunk', stop = size(lines),
-    'tail_at', int(array_position(transform(sequence(first, stop), i -> i = stop OR markers[i] = '{CARD_END}'), true)) - 1,
-    'lines', transform(array_repeat(first, stop - first), (offset, i) -> lines[offset + i])
-))"""
-
 
 @dataclass(frozen=True)
 class BlockParts:
@@ -59,27 +42,31 @@ class BlockParts:
     """
 
     parts: DataFrame
+    options: ParseOptions
     chunking: Chunking
+    has_split_blocks: bool
 
-    @property
-    def may_be_split(self) -> bool:
-        """Whether any source is longer than one chunk."""
-        return self.chunking.depth > 0
+    def require(self, events: Sequence[str], with_terms: bool = False) -> None:
+        """Refuse to go on if the options left out these events, or their terms."""
+        parsed = set(self.options.events) & set(self.options.terms_of if with_terms else events)
+        if skipped := sorted(set(events) - parsed):
+            what = "documents" if with_terms else "blocks"
+            raise InvalidArgumentError(f"the log was parsed without the {what} of {', '.join(skipped)}")
 
     def blocks(self) -> DataFrame:
         """One row per block, without its lists."""
-        return self.parts.where(is_first_part()).drop("part_line_no", *_LIST_COLUMNS)
+        return self.parts.where(is_first_part()).drop("part_line_no", *LIST_COLUMNS)
 
     def whole_blocks(self, condition: Column | None = None) -> DataFrame:
         """One row per chosen block with its full lists, for outputs that are defined to hold them."""
         parts = self.parts if condition is None else self.parts.where(condition)
         single = parts.where(~F.col("is_split")).drop("part_line_no")
-        if not self.may_be_split:
+        if not self.has_split_blocks:
             return single
         rejoined = (
             parts.where("is_split")
-            .groupBy(*(name for name in single.columns if name not in _LIST_COLUMNS))
-            .agg(*(concat_in_order(F.col(name), "part_line_no").alias(name) for name in _LIST_COLUMNS))
+            .groupBy(*(name for name in single.columns if name not in LIST_COLUMNS))
+            .agg(*(concat_in_order(F.col(name), "part_line_no").alias(name) for name in LIST_COLUMNS))
         )
         return single.unionByName(rejoined)
 
@@ -88,6 +75,7 @@ class BlockParts:
 
         The terms of a card's end marker are those of the card's tail, under the card's time and id.
         """
+        self.require(events, with_terms=True)
 
         def exploded(blocks_of: Sequence[str], event: Column, terms: Column) -> DataFrame:
             return self.parts.where(F.col("complete") & F.col("event").isin(*blocks_of)).select(
@@ -115,179 +103,24 @@ def listed_terms() -> Column:
     return F.array_distinct(F.when(F.col("event") == CARD_START, F.col("tail_terms")).otherwise(all_terms()))
 
 
-def parse_blocks(
-    lines: DataFrame,
-    *,
-    terms: Callable[[Column], Column] | None = None,
-    terms_of: Sequence[str] = MARKERS,
-    keep_text: bool = False,
-    shapes: TokenShapes = STANDARD_SHAPES,
-    chunk_lines: int = CHUNK_LINES,
-) -> BlockParts:
-    """Parse a line table now and keep the result in scratch storage.
-
-    :param terms: gives the tokens to list for the text of a line. By default they are its documents.
-    :param terms_of: the events whose terms are needed. Result lists are the bulk of a log, so work
-        that only looks at opens is much cheaper without them.
-    :param keep_text: keep the raw lines of the blocks that are not known to be complete.
-    """
-    described = _describe(_cut_chunks(line_chunks(lines, chunk_lines)), shapes)
-    listed = _list_contents(described, terms, terms_of, keep_text, shapes)
+def parse_blocks(lines: DataFrame, **choices) -> BlockParts:
+    """Parse a line table now and keep the result in scratch storage. See :class:`ParseOptions` for the choices."""
+    options = ParseOptions(**choices)
+    in_later_chunk = F.col("chunk") > 0
+    read = read_parts(lines, options).withColumn("settled", ~in_later_chunk & ~F.col("ends_chunk"))
     # Sorted like this, a reader that wants one type of event skips the pages of all others.
-    parts, measured = materialize_measured(
-        listed.sortWithinPartitions("settled", "event"), "blocks", last_line_no=F.max("last_line_no")
-    )
-    chunking = Chunking.covering(measured["last_line_no"], chunk_lines)
-    if chunking.depth > 0:
-        parts = parts.where("settled").unionByName(_settle(parts.where(~F.col("settled")), chunking))
-    return BlockParts(parts.drop("chunk", "ends_chunk", "settled").withColumn("event_date", day_of("ts")), chunking)
-
-
-def _cut_chunks(chunks: DataFrame) -> DataFrame:
-    """One row per part with its ``lines``, numbered within its chunk. Block 0 continues what came before the chunk.
-
-    A chunk is already one ordered array, so it is cut by index. That takes a fraction of the time of
-    a window and an aggregate over single lines.
-    """
-
-    def with_plain(line: Column) -> Column:
-        text = F.coalesce(line["line"], F.lit(""))
-        return F.struct(line["line_no"].alias("line_no"), text.alias("text"), tokens.outside_spans(text).alias("plain"))
-
-    return (
-        chunks.select("source", "chunk", F.transform(F.sort_array("members"), with_plain).alias("lines"))
-        .withColumn("markers", F.transform("lines", lambda line: tokens.first_match_or_empty(line["plain"], MARKER_SHAPE)))
-        .withColumn("starts", F.expr(f"filter(sequence(0, size(lines) - 1), i -> markers[i] NOT IN ('', '{CARD_END}'))"))
-        .withColumn("session_starts", F.expr(f"filter(starts, i -> markers[i] = '{SESSION_START}')"))
-        .withColumn("session_of_line", F.expr(_SESSION_OF_EACH_LINE))
-        .select("source", "chunk", F.posexplode(F.expr(_PARTS_OF_CHUNK)).alias("pos", "part"))
-        .where(F.size("part.lines") > 0)
-        .select("source", "chunk", F.col("pos").cast("long").alias("block_no"), "part.*")
+    parts, found = materialize_measured(
+        read.sortWithinPartitions("settled", "event"),
+        "blocks",
+        last_line_no=F.max("last_line_no"),
+        later_chunks=F.count_if(in_later_chunk & F.col("ends_chunk")),
     )
-
-
-def _describe(parts: DataFrame, shapes: TokenShapes) -> DataFrame:
-    """Add the context of each part as if it were a whole block."""
-    stamps = F.transform("lines", lambda line: tokens.first_match_or_empty(line["plain"], STAMP_SHAPE))
-    event, first_line, tail_at = F.col("event"), F.get("lines", 0), F.col("tail_at")
-    return parts.withColumn("times", F.transform(F.array_remove(stamps, ""), parse_stamp)).withColumns(
-        {
-            "ts": F.get(F.array_compact("times"), 0),
-            "search_id": tokens.first_match(F.array_join("lines.plain", " "), shapes.search_id),
-            "bad_ts": F.exists("times", F.isnull),
-            "raw_query": F.when(event == QUICK_SEARCH, tokens.first_braced_token(first_line["text"])),
-            "has_tokens": event.isNotNull() | F.array_join("lines.text", "").rlike(r"\S"),
-            "line_count": F.size("lines").cast("long"),
-            "first_line_no": first_line["line_no"],
-            "last_line_no": F.element_at("lines", -1)["line_no"],
-            "tail_line_no": F.get("lines", tail_at)["line_no"],
-            "part_line_no": first_line["line_no"],
-            "is_split": F.lit(False),
-            "settled": (F.col("chunk") == 0) & ~F.col("ends_chunk"),
-        }
-    ).withColumn("complete", _is_complete())
-
-
-def _list_contents(
-    parts: DataFrame, terms: Callable[[Column], Column] | None, terms_of: Sequence[str], keep_text: bool, shapes: TokenShapes
-) -> DataFrame:
-    """Replace the lines of each part by the lists that are read from them."""
-    event, tail_at = F.col("event"), F.col("tail_at")
-    owners = {CARD_START if owner == CARD_END else owner for owner in terms_of}
-    # The event of a block that began in an earlier chunk is not known yet, so nothing of it is left out.
-    wants_terms = (event.isNull() | event.isin(*sorted(owners))) if owners else F.lit(False)
-    head, tail = F.slice("lines", 1, tail_at), F.slice("lines", tail_at + 1, F.size("lines"))
-
-    def terms_on(lines: Column) -> Column:
-        if terms is None:
-            return tokens.all_matches(F.array_join(lines["plain"], " "), shapes.document)
-        return F.flatten(F.transform(lines["text"], terms))
-
-    field_lines = F.filter(head["text"], lambda _, index: event.isNull() | (index > 0))
-    lists = {
-        "head_terms": F.when(wants_terms, terms_on(head)),
-        "tail_terms": F.when(wants_terms & F.isnotnull("tail_line_no"), terms_on(tail)),
-        "field_names": F.when(event.isNull() | (event == CARD_START), F.array_distinct(F.array_compact(F.transform(field_lines, tokens.first_token)))),
-        "raw_lines": F.when(F.lit(keep_text) & (F.col("ends_chunk") | ~F.col("complete")), F.col("lines.text")),
-    }
-    filled = parts.withColumns({name: value.otherwise(F.array()) for name, value in lists.items()})
-    return filled.drop("lines", "times", "tail_at")
-
-
-def _is_complete() -> Column:
-    has_documents = F.coalesce(F.col("event").isin(*DOCUMENT_EVENTS), F.lit(False))
-    return has_documents & F.isnotnull("ts") & F.isnotnull("search_id") & ~F.col("bad_ts")
-
-
-def _context_aggregates() -> dict[str, Column]:
-    """How the context of a split block follows from those of its parts."""
-    return {
-        "event": F.first("event", ignorenulls=True),
-        "ts": first_present("ts", "first_line_no"),
-        "search_id": first_present("search_id", "first_line_no"),
-        "bad_ts": F.bool_or("bad_ts"),
-        "raw_query": F.first("raw_query", ignorenulls=True),
-        "has_tokens": F.bool_or("has_tokens"),
-        "line_count": F.sum("line_count"),
-        "first_line_no": F.min("first_line_no"),
-        "last_line_no": F.max("last_line_no"),
-        "tail_line_no": F.min("tail_line_no"),
-    }
-
-
-def _settle(parts: DataFrame, chunking: Chunking) -> DataFrame:
-    """Finish the parts that another chunk may affect. Those of sources with only one chunk stay as they are."""
-    long_sources = materialize(parts.where(F.col("chunk") > 0).select("source").distinct(), "long-sources")
-    stitched = _stitch(parts.join(long_sources, "source", "left_semi"), replace(chunking, depth=chunking.depth - 1))
-    return materialize(parts.join(long_sources, "source", "left_anti").unionByName(stitched), "stitched-blocks")
-
-
-def _stitch(parts: DataFrame, chunking: Chunking) -> DataFrame:
-    """Renumber parts across the chunks of their source and share the context of split blocks."""
-    block = F.col("block")
-    follows_card_end = block["tail_line_no"] < F.col("part_line_no")
-    return (
-        attach(parts, _seams(parts, chunking), ["source", "chunk"], "left")
-        .withColumn("block", F.when(F.col("block_no") == 0, F.col("entering")).when(F.col("ends_chunk"), F.col("leaving")))
-        .withColumns(
-            {
-                **{name: F.coalesce(block[name], name) for name in _context_aggregates()},
-                "block_no": F.col("block_no") + F.zeroifnull("blocks_before"),
-                "session_no": F.col("session_no") + F.zeroifnull("sessions_before"),
-                "is_split": block.isNotNull(),
-                "head_terms": F.when(follows_card_end, F.array()).otherwise(F.col("head_terms")),
-                "tail_terms": F.when(follows_card_end, all_terms()).otherwise(F.col("tail_terms")),
-                "field_names": F.when(follows_card_end, F.array()).otherwise(F.col("field_names")),
-            }
+    chunking, has_split_blocks = Chunking.covering(found["last_line_no"], options.chunk_lines), False
+    if found["later_chunks"]:
+        stitched = stitch(parts.where(~F.col("settled")), chunking, found["later_chunks"])
+        stitched, found = materialize_measured(
+            stitched.where(may_be_of(options.events)), "stitched-blocks", split_parts=F.count_if("is_split")
         )
-        .withColumn("complete", _is_complete())
-        .select(*parts.columns)
-    )
-
-
-def _seams(parts: DataFrame, chunking: Chunking) -> DataFrame:
-    """Per chunk of a long source: the counts before it and the split blocks that enter and leave it."""
-    starts_chunk, ends_chunk = F.col("block_no") == 0, F.col("ends_chunk")
-    edges = scan(
-        parts.where(starts_chunk | ends_chunk).drop(*_LIST_COLUMNS),
-        ["source"],
-        ["chunk", "block_no"],
-        chunking,
-        blocks_before=total_before(F.when(ends_chunk, F.col("block_no"))),
-        sessions_before=total_before(F.when(ends_chunk, F.col("session_no"))),
-    ).withColumn("final_no", F.col("blocks_before") + F.col("block_no"))
-    context = F.struct(*(aggregate.alias(name) for name, aggregate in _context_aggregates().items()))
-    split_blocks = (
-        edges.groupBy("source", "final_no")
-        .agg(context.alias("block"), F.count("*").alias("part_count"))
-        .where(F.col("part_count") > 1)
-    )
-    return (
-        edges.join(split_blocks, ["source", "final_no"], "left")
-        .where((F.col("chunk") > 0) | F.isnotnull("block"))
-        .groupBy("source", "chunk", "blocks_before", "sessions_before")
-        .agg(
-            F.first(F.when(starts_chunk, F.col("block")), ignorenulls=True).alias("entering"),
-            F.first(F.when(ends_chunk, F.col("block")), ignorenulls=True).alias("leaving"),
-        )
-    )
+        parts, has_split_blocks = parts.where("settled").unionByName(stitched), found["split_parts"] > 0
+    wanted = parts.where(may_be_of(options.events)).drop("chunk", "ends_chunk", "settled")
+    return BlockParts(wanted.withColumn("event_date", day_of("ts")), options, chunking, has_split_blocks)

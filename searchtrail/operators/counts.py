@@ -9,8 +9,8 @@ from searchtrail.errors import require_one_of
 from searchtrail.functions.tokens import tokenize
 from searchtrail.operators.blocks import parse_blocks
 from searchtrail.operators.file_scope import file_target_mentions
-from searchtrail.operators.joins import attach
-from searchtrail.operators.lines import CHUNK_LINES, LINE_KEY
+from searchtrail.operators.joins import attach, skew_join
+from searchtrail.operators.lines import LINE_KEY
 from searchtrail.storage.scratch import materialize_measured
 from searchtrail.vocabulary import EVENT_WORDS
 
@@ -27,13 +27,10 @@ def find_target(lines: DataFrame, target: str) -> DataFrame:
 
 def find_targets(lines: DataFrame, targets: DataFrame) -> DataFrame:
     """Every ``(source, line_no, pos, token)`` where a ``doc_id`` of ``targets`` stands as a whole token."""
-    found = attach(_tokens(lines), targets.select(F.col("doc_id").alias("token")), ["token"], "left_semi")
-    return found.select(*LINE_KEY, "pos", "token").distinct()
+    return attach(_tokens(lines), targets.select(F.col("doc_id").alias("token")), ["token"], "left_semi").distinct()
 
 
-def target_mentions(
-    lines: DataFrame, targets: DataFrame, events: Sequence[str], scope: str = "block", chunk_lines: int = CHUNK_LINES
-) -> DataFrame:
+def target_mentions(lines: DataFrame, targets: DataFrame, events: Sequence[str], scope: str = "block") -> DataFrame:
     """The mentions of the targets in the given events. A target may be any token, not only a document."""
     require_one_of(scope, SCOPES, "scope")
     for event in events:
@@ -41,9 +38,9 @@ def target_mentions(
     targets, measured = materialize_measured(targets, "targets", size=F.count("*"))
     candidates = _candidate_tokens(targets, measured["size"])
     if scope == "file":
-        return file_target_mentions(lines, candidates(F.col("text")), targets, events, chunk_lines)
-    parsed = parse_blocks(lines, terms=candidates, terms_of=events, chunk_lines=chunk_lines)
-    return parsed.occurrences(events).join(targets, "doc_id", "left_semi").distinct()
+        return file_target_mentions(lines, candidates(F.col("text")), targets, events)
+    parsed = parse_blocks(lines, events=events, terms=candidates)
+    return skew_join(parsed.occurrences(events), targets, ["doc_id"], "left_semi").distinct()
 
 
 def count_mentions(mentions: DataFrame) -> DataFrame:
@@ -57,11 +54,9 @@ def fill_zeros(counts: DataFrame, targets: DataFrame, events: Sequence[str]) ->
     return wanted.join(counts, ["event", "doc_id"], "left").fillna({"mention_count": 0})
 
 
-def count_targets(
-    lines: DataFrame, targets: DataFrame, events: Sequence[str], scope: str = "block", chunk_lines: int = CHUNK_LINES
-) -> DataFrame:
+def count_targets(lines: DataFrame, targets: DataFrame, events: Sequence[str], scope: str = "block") -> DataFrame:
     """``(event, doc_id, mention_count)`` for each of the events and each of the distinct targets."""
-    return fill_zeros(count_mentions(target_mentions(lines, targets, events, scope, chunk_lines)), targets, events)
+    return fill_zeros(count_mentions(target_mentions(lines, targets, events, scope)), targets, events)
 
 
 def _tokens(lines: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchtrail.errors import InvalidArgumentError
 from searchtrail.functions.times import clock_seconds, day_of
-from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes, normalize_query
+from searchtrail.functions.tokens import normalize_query
 from searchtrail.operators.blocks import (
     BLOCK_KEY,
     EVENT_KEY,
@@ -19,7 +18,6 @@ from searchtrail.operators.blocks import (
     parse_blocks,
 )
 from searchtrail.operators.joins import attach
-from searchtrail.operators.lines import CHUNK_LINES
 from searchtrail.operators.ordered import Fold, scan, total_before
 from searchtrail.storage.scratch import materialize
 from searchtrail.vocabulary import CARD_START, DOC_OPEN, DOCUMENT_EVENTS, MARKERS, SEARCH_EVENTS
@@ -38,30 +36,27 @@ class EventLog:
     in common is computed the first time it is used.
     """
 
-    def __init__(self, parsed: BlockParts, documents_of: Sequence[str] = MARKERS):
+    def __init__(self, parsed: BlockParts):
         self.parsed = parsed
-        self._documents_of = frozenset(documents_of)
 
     @classmethod
-    def parse(
-        cls,
-        lines: DataFrame,
-        *,
-        documents_of: Sequence[str] = MARKERS,
-        shapes: TokenShapes = STANDARD_SHAPES,
-        chunk_lines: int = CHUNK_LINES,
-    ) -> "EventLog":
-        """Parse ``(source, line_no, line)`` rows, reading documents only from the events in ``documents_of``."""
-        return cls(parse_blocks(lines, terms_of=documents_of, shapes=shapes, chunk_lines=chunk_lines), documents_of)
+    def parse(cls, lines: DataFrame, **choices) -> "EventLog":
+        """Parse ``(source, line_no, line)`` rows. See :class:`ParseOptions` for the choices."""
+        return cls(parse_blocks(lines, **choices))
 
     @cached_property
     def blocks(self) -> DataFrame:
-        """One row per block, complete or not. :class:`BlockParts` describes the columns."""
+        """One row per block of any kind, complete or not. :class:`BlockParts` describes the columns."""
+        self.parsed.require(MARKERS)
         return self.parsed.blocks()
 
+    def blocks_of(self, events: Sequence[str] = DOCUMENT_EVENTS) -> DataFrame:
+        """The :attr:`blocks` of the given events."""
+        self.parsed.require(events)
+        return self.parsed.blocks().where(F.col("event").isin(*events))
+
     def occurrences(self, events: Sequence[str] = DOCUMENT_EVENTS) -> DataFrame:
         """One row per document token in the complete blocks of ``events``, with repeats."""
-        self._require_documents(events)
         return self.parsed.occurrences(events)
 
     def mentions(self, events: Sequence[str] = DOCUMENT_EVENTS) -> DataFrame:
@@ -71,7 +66,7 @@ class EventLog:
     @cached_property
     def opens(self) -> DataFrame:
         """The mentions of ``DOC_OPEN``, each where it first stands: ``session_no``, ``line_no`` and ``pos``."""
-        self._require_documents([DOC_OPEN])
+        self.parsed.require([DOC_OPEN], with_terms=True)
         return (
             self.parsed.parts.where(F.col("complete") & (F.col("event") == DOC_OPEN))
             .select("*", F.posexplode(all_terms()).alias("pos", "doc_id"))
@@ -89,7 +84,8 @@ class EventLog:
         """The parts of the complete quick and card blocks that do not repeat an earlier block of their source."""
         is_search = F.col("complete") & F.col("event").isin(*SEARCH_EVENTS)
         repeated = (
-            self.blocks.where(is_search)
+            self.blocks_of(SEARCH_EVENTS)
+            .where("complete")
             .groupBy(*EVENT_KEY)
             .agg(F.min("block_no").alias("original_no"), F.count("*").alias("copies"))
             .where(F.col("copies") > 1)
@@ -115,9 +111,9 @@ class EventLog:
     @cached_property
     def sized_searches(self) -> DataFrame:
         """:attr:`searches` with their ``result_count``."""
-        self._require_documents(SEARCH_EVENTS)
+        self.parsed.require(SEARCH_EVENTS, with_terms=True)
         heads, count = self.search_parts.where(is_first_part()), F.size("listed").cast("long")
-        if self.parsed.may_be_split:
+        if self.parsed.has_split_blocks:
             split_counts = self._split_results.groupBy(*BLOCK_KEY).agg(F.count("*").alias("split_count"))
             heads, count = heads.join(split_counts, list(BLOCK_KEY), "left"), F.coalesce("split_count", count)
         return heads.select(*_SEARCH_COLUMNS, count.alias("result_count"))
@@ -125,13 +121,13 @@ class EventLog:
     @cached_property
     def results(self) -> DataFrame:
         """:attr:`searches` once per distinct ``doc_id`` they returned, with its ``result_rank`` from 1."""
-        self._require_documents(SEARCH_EVENTS)
+        self.parsed.require(SEARCH_EVENTS, with_terms=True)
         results = (
             self.search_parts.where(~F.col("is_split"))
             .select(*_SEARCH_COLUMNS, F.posexplode("listed").alias("pos", "doc_id"))
             .select(*_SEARCH_COLUMNS, "doc_id", (F.col("pos") + 1).alias("result_rank"))
         )
-        return results.unionByName(self._split_results) if self.parsed.may_be_split else results
+        return results.unionByName(self._split_results) if self.parsed.has_split_blocks else results
 
     @cached_property
     def judged_results(self) -> DataFrame:
@@ -187,11 +183,7 @@ class EventLog:
             .agg(F.min(F.struct("part_line_no", "pos")).alias("place"))
             .select("*", "place.*")
         )
-        ranked = scan(first_places, BLOCK_KEY, ["part_line_no", "pos"], self.parsed.chunking, ahead=total_before(F.lit(1)))
+        order = ["part_line_no", "pos"]
+        ranked = scan(first_places, BLOCK_KEY, order, self.parsed.chunking, ahead=total_before(F.lit(1)))
         rank = (F.col("ahead") + 1).cast("int").alias("result_rank")
         return materialize(ranked.select(*_SEARCH_COLUMNS, "doc_id", rank), "split-results")
-
-    def _require_documents(self, events: Sequence[str]) -> None:
-        skipped = sorted(set(events) - self._documents_of)
-        if skipped:
-            raise InvalidArgumentError(f"the log was parsed without the documents of {', '.join(skipped)}")

@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from searchtrail.functions import tokens
 from searchtrail.functions.times import day_of
 from searchtrail.functions.tokens import LEGACY_SHAPES
-from searchtrail.operators.joins import attach
+from searchtrail.operators.joins import attach, skew_join
 from searchtrail.operators.lines import CHUNK_LINES, LINE_KEY, keep_parsed, with_fields
 from searchtrail.operators.ordered import Chunking, first_after, scan
 from searchtrail.storage.scratch import materialize_measured
 from searchtrail.vocabulary import EVENT_WORDS
 
 
-def file_mentions(lines: DataFrame, events: Sequence[str] = EVENT_WORDS, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def file_mentions(lines: DataFrame, events: Sequence[str] = EVENT_WORDS) -> DataFrame:
     """The distinct ``(source, event, event_date, search_id, doc_id)`` of files that have both a day and an id."""
-    marked, chunking = _marked_lines(lines, tokens.all_matches(F.col("plain"), LEGACY_SHAPES.document), chunk_lines)
+    marked, chunking = _marked_lines(lines, tokens.all_matches(F.col("plain"), LEGACY_SHAPES.document))
     contexts = _contexts(marked, events, chunking).dropna(subset=["event_date", "search_id"])
     last_seen = (
         marked.select(*LINE_KEY, F.explode("terms").alias("doc_id"))
@@ -36,17 +36,15 @@ def file_mentions(lines: DataFrame, events: Sequence[str] = EVENT_WORDS, chunk_l
     )
 
 
-def file_target_mentions(
-    lines: DataFrame, candidates: Column, targets: DataFrame, events: Sequence[str], chunk_lines: int = CHUNK_LINES
-) -> DataFrame:
+def file_target_mentions(lines: DataFrame, candidates: Column, targets: DataFrame, events: Sequence[str]) -> DataFrame:
     """Like :func:`file_mentions` for any target tokens, except that a day or an id alone suffices.
 
     A target seen while only one of the two is known is a mention with the other one null, so a file
     can mention it twice. ``candidates`` lists the tokens of a line that may be targets.
     """
-    marked, chunking = _marked_lines(lines, candidates, chunk_lines)
+    marked, chunking = _marked_lines(lines, candidates)
     contexts = _contexts(marked, events, chunking).dropna(how="all", subset=["event_date", "search_id"])
-    hits = marked.select(*LINE_KEY, F.explode("terms").alias("doc_id")).join(targets, "doc_id", "left_semi")
+    hits = skew_join(marked.select(*LINE_KEY, F.explode("terms").alias("doc_id")), targets, ["doc_id"], "left_semi")
     counted_at = F.greatest("line_no", F.least("day_line_no", "id_line_no"))
     return (
         attach(hits, contexts, ["source"])
@@ -62,7 +60,7 @@ def file_target_mentions(
     )
 
 
-def _marked_lines(lines: DataFrame, terms: Column, chunk_lines: int) -> tuple[DataFrame, Chunking]:
+def _marked_lines(lines: DataFrame, terms: Column) -> tuple[DataFrame, Chunking]:
     """The lines with an event word, each once, parsed and stored."""
     any_word = tokens.any_of(EVENT_WORDS)
     likely = lines.where(F.col("line").rlike(any_word)).select(*LINE_KEY, "line").distinct()
@@ -71,14 +69,16 @@ def _marked_lines(lines: DataFrame, terms: Column, chunk_lines: int) -> tuple[Da
         *LINE_KEY, "words", day_of("ts").alias("event_date"), "search_id", terms.alias("terms")
     )
     stored, measured = materialize_measured(marked, "marked-lines", last_line_no=F.max("line_no"))
-    return stored, Chunking.covering(measured["last_line_no"], chunk_lines)
+    return stored, Chunking.covering(measured["last_line_no"], CHUNK_LINES)
 
 
 def _contexts(marked: DataFrame, events: Sequence[str], chunking: Chunking) -> DataFrame:
     """Per source and event: the first line with that word, and the first day and id from there on, with their lines."""
     own_day = F.when(F.isnotnull("event_date"), F.struct(F.col("line_no").alias("day_line_no"), "event_date"))
     own_id = F.when(F.isnotnull("search_id"), F.struct(F.col("line_no").alias("id_line_no"), "search_id"))
-    upcoming = scan(marked, ["source"], ["line_no"], chunking, next_day=first_after(own_day), next_id=first_after(own_id))
+    upcoming = scan(
+        marked, ["source"], ["line_no"], chunking, next_day=first_after(own_day), next_id=first_after(own_id)
+    )
     return (
         upcoming.withColumn("event", F.explode("words"))
         .where(F.col("event").isin(*events))

@@ -11,15 +11,23 @@ from searchtrail.storage.scratch import materialize
 CELL_ROWS = 1_024
 
 
+def skew_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join per-key ``facts`` to ``rows`` so that adaptive execution can always split a hot key.
+
+    Spark leaves a skewed join unsplit if an aggregate before or after it shares the join's
+    partitioning. Joining on the keys wrapped in a struct gives the join a partitioning of its own.
+    """
+    key = F.struct(*keys)
+    return rows.withColumn("_key", key).join(facts.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
+
+
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join per-key ``facts``, usually an aggregate, to ``rows`` in which a key may be hot.
+    """:func:`skew_join` after storing the facts.
 
-    The facts are stored first. Spark then knows their true size and broadcasts them if they are
-    small. If they are not, both sides reach the join straight from a shuffle, the only shape in
-    which adaptive execution splits a skewed partition; it does not when one side is an aggregate
-    on the join key.
+    Spark then knows their true size, and if they are small enough to broadcast it does not shuffle
+    the rows at all.
     """
-    return rows.join(materialize(facts, "facts"), list(keys), how)
+    return skew_join(rows, materialize(facts, "facts"), keys, how)
 
 
 def grid_join(left: DataFrame, right: DataFrame, key: str, cell_rows: int = CELL_ROWS) -> DataFrame:

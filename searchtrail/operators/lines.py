@@ -23,14 +23,14 @@ def line_chunks(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     return lines.groupBy("source", chunk).agg(F.collect_set(F.struct("line_no", "line")).alias("members"))
 
 
-def distinct_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each line once, clustered by source and chunk."""
-    return line_chunks(lines, chunk_lines).select("source", F.inline("members"))
+    return line_chunks(lines).select("source", F.inline("members"))
 
 
-def line_chunking(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Chunking:
+def line_chunking(lines: DataFrame) -> Chunking:
     """The chunking that the longest source of the table calls for."""
-    return Chunking.covering(lines.agg(F.max("line_no")).first()[0], chunk_lines)
+    return Chunking.covering(lines.agg(F.max("line_no")).first()[0], CHUNK_LINES)
 
 
 def with_fields(lines: DataFrame, shapes: TokenShapes = STANDARD_SHAPES) -> DataFrame:
@@ -94,7 +94,7 @@ def line_timestamps(lines: DataFrame) -> DataFrame:
     )
 
 
-def place_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def place_lines(lines: DataFrame) -> DataFrame:
     """Give every line its ``session_no``, its ``block_no`` and the ``event`` of that block.
 
     Both numbers count the opening markers of the source up to and including the line, so whatever
@@ -103,10 +103,10 @@ def place_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     own_event = F.when(starts_block(), F.col("marker"))
     new_blocks, new_sessions = starts_block().cast("long"), starts_session().cast("long")
     scanned = scan(
-        with_fields(distinct_lines(lines, chunk_lines)),
+        with_fields(distinct_lines(lines)),
         ["source"],
         ["line_no"],
-        line_chunking(lines, chunk_lines),
+        line_chunking(lines),
         blocks=total_before(new_blocks),
         sessions=total_before(new_sessions),
         open_event=last_before(own_event),

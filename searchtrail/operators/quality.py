@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.errors import DataQualityError, require_one_of
-from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
 from searchtrail.operators.blocks import BLOCK_KEY, parse_blocks
 from searchtrail.operators.eventlog import EventLog
-from searchtrail.operators.lines import CHUNK_LINES
 from searchtrail.storage.scratch import materialize
-from searchtrail.vocabulary import DOCUMENT_EVENTS, MARKERS
+from searchtrail.vocabulary import DOCUMENT_EVENTS
 
 ERROR_MODES = ("skip", "fail")
 
@@ -25,22 +23,15 @@ class CheckedLog(NamedTuple):
     rejects: DataFrame
 
 
-def check_blocks(
-    lines: DataFrame,
-    on_error: str = "skip",
-    *,
-    documents_of: Sequence[str] = MARKERS,
-    shapes: TokenShapes = STANDARD_SHAPES,
-    chunk_lines: int = CHUNK_LINES,
-) -> CheckedLog:
+def check_blocks(lines: DataFrame, on_error: str = "skip", **choices) -> CheckedLog:
     """Parse the lines and set aside the blocks that cannot be counted, with reason and raw text.
 
     The reason is the first that applies of ``orphan`` (text before a file's first marker),
     ``bad_timestamp``, ``missing_date`` and ``missing_id``. With ``on_error="fail"`` any reject raises
-    :class:`DataQualityError`.
+    :class:`DataQualityError`. The choices are those of :class:`ParseOptions`.
     """
     require_one_of(on_error, ERROR_MODES, "error mode")
-    parsed = parse_blocks(lines, terms_of=documents_of, keep_text=True, shapes=shapes, chunk_lines=chunk_lines)
+    parsed = parse_blocks(lines, keep_text=True, **choices)
     is_orphan = F.isnull("event") & F.col("has_tokens")
     is_broken = F.col("event").isin(*DOCUMENT_EVENTS) & ~F.col("complete")
     reason = (
@@ -54,8 +45,8 @@ def check_blocks(
     )
     if on_error == "fail" and (reject := rejects.drop("raw_text").first()):
         raise DataQualityError(f"{reject.reason} in {reject.source} at line {reject.first_line_no}")
-    log = EventLog(parsed, documents_of)
-    return CheckedLog(log, log.blocks.where("complete"), rejects)
+    log = EventLog(parsed)
+    return CheckedLog(log, log.blocks_of().where("complete"), rejects)
 
 
 def event_presence(log: EventLog, required: Sequence[str] = ()) -> DataFrame:
@@ -65,12 +56,12 @@ def event_presence(log: EventLog, required: Sequence[str] = ()) -> DataFrame:
     """
     for event in required:
         require_one_of(event, DOCUMENT_EVENTS, "event")
-    blocks = log.blocks.groupBy("event").agg(
+    blocks = log.blocks_of().groupBy("event").agg(
         F.count("*").alias("block_count"), F.count_if("complete").alias("complete_count")
     )
     mentions = log.mentions().groupBy("event").agg(F.count("*").alias("mention_count"))
     presence = (
-        log.blocks.sparkSession.tvf.explode(F.lit(list(DOCUMENT_EVENTS)))
+        blocks.sparkSession.tvf.explode(F.lit(list(DOCUMENT_EVENTS)))
         .toDF("event")
         .join(blocks, "event", "left")
         .join(mentions, "event", "left")

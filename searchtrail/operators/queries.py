@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from searchtrail.operators import counts, file_scope, lines, matching, quality, records
 from searchtrail.operators.blocks import parse_blocks
@@ -11,7 +10,7 @@ from searchtrail.operators.lines import LINE_KEY
 from searchtrail.sources.parsed import load_log
 from searchtrail.sources.tables import LINES
 from searchtrail.sources.targets import watched_targets
-from searchtrail.vocabulary import CARD_END, DOC_OPEN, EVENT_WORDS, QUICK_SEARCH
+from searchtrail.vocabulary import CARD_END, DOC_OPEN, DOCUMENT_EVENTS, EVENT_WORDS, QUICK_SEARCH
 
 
 def log_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,7 @@ def block_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_filter(spark: SparkSession, data_dir: str, event: str = CARD_END) -> DataFrame:
     """The complete events of one type; by default what each card search returned."""
-    return records.events_of_type(parse_blocks(LINES.load(spark, data_dir), terms_of=[event]), event)
+    return records.events_of_type(parse_blocks(LINES.load(spark, data_dir), events=[event]), event)
 
 
 def file_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +105,7 @@ def daily_open_counts(spark: SparkSession, data_dir: str, search_event: str = QU
 
 def incomplete_blocks(spark: SparkSession, data_dir: str, on_error: str = "skip") -> DataFrame:
     """The rejected events with their reason and raw text."""
-    return quality.check_blocks(LINES.load(spark, data_dir), on_error, documents_of=()).rejects
+    return quality.check_blocks(LINES.load(spark, data_dir), on_error, events=DOCUMENT_EVENTS, terms_of=()).rejects
 
 
 def event_presence(spark: SparkSession, data_dir: str, required: Sequence[str] = ()) -> DataFrame:

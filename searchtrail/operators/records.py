@@ -30,6 +30,7 @@ def block_records(parsed: BlockParts) -> DataFrame:
 def events_of_type(parsed: BlockParts, event: str) -> DataFrame:
     """The complete events of one type with their documents. A card's end stands for the card's tail."""
     require_one_of(event, EVENT_WORDS, "event")
+    parsed.require([event], with_terms=True)
     if event == CARD_END:
         chosen, terms = (F.col("event") == CARD_START) & F.isnotnull("tail_line_no"), F.col("tail_terms")
     else:

@@ -25,7 +25,8 @@ class CompactedFiles(NamedTuple):
         balances = self.manifest.select("source", "line_count").union(self.lines.select("source", F.lit(-1)))
         mismatch = balances.groupBy("source").agg(F.sum("line_count").alias("missing")).where("missing != 0").first()
         if mismatch:
-            raise DataQualityError(f"the stored lines of {mismatch.source} differ from the manifest by {-mismatch.missing}")
+            source, missing = mismatch
+            raise DataQualityError(f"the stored lines of {source} differ from the manifest by {-missing}")
 
 
 def compact_files(deliveries: DataFrame, output: str) -> CompactedFiles:
@@ -49,7 +50,8 @@ def compact_files(deliveries: DataFrame, output: str) -> CompactedFiles:
         manifest = (
             deliveries.select("delivery_id", "source", F.octet_length("content").cast("long").alias("byte_count"))
             .join(packed, "delivery_id", "left")
-            .select("delivery_id", "source", status.alias("status"), "byte_count", F.zeroifnull("line_count").alias("line_count"))
+            .select("delivery_id", "source", status.alias("status"), "byte_count", "line_count")
+            .fillna({"line_count": 0})
         )
         compacted = CompactedFiles(
             replace_table(explode_lines(files), f"{output}/lines"), replace_table(manifest, f"{output}/manifest")

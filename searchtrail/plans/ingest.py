@@ -12,6 +12,7 @@ from searchtrail.sources.tables import LINES
 from searchtrail.storage.reports import check_output_path
 from searchtrail.storage.scratch import scratch_scope
 from searchtrail.storage.tables import replace_table
+from searchtrail.vocabulary import DOCUMENT_EVENTS
 
 
 class IngestedLogs(NamedTuple):
@@ -42,7 +43,7 @@ def ingest_lines(lines: DataFrame, output: str, on_error: str = "skip") -> Inges
     spark = lines.sparkSession
     check_output_path(spark, output)
     with scratch_scope(spark):
-        checked = check_blocks(LINES.check(lines), on_error)
+        checked = check_blocks(LINES.check(lines), on_error, events=DOCUMENT_EVENTS)
         blocks = checked.complete.select(
             *BLOCK_KEY,
             "session_no",

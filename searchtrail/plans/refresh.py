@@ -38,7 +38,7 @@ def create_daily_opens(lines: DataFrame, root: str) -> None:
     """Let the store at ``root`` hold the daily opens of exactly these lines."""
     store = Store(lines.sparkSession, root)
     with scratch_scope(lines.sparkSession):
-        parsed = parse_blocks(LINES.check(lines), terms_of=REPORT_EVENTS)
+        parsed = parse_blocks(LINES.check(lines), events=REPORT_EVENTS)
         mentions = materialize(_net(weighted_mentions(parsed)), "mentions")
         store.replace(MENTION_LEDGER, mentions)
         store.replace(DAILY_OPENS, open_counts_of_mentions(mentions))
@@ -63,7 +63,7 @@ def refresh_daily_opens(deliveries: DataFrame, root: str) -> DataFrame:
         change_mentions(
             store,
             withdrawn=attach(store.read(MENTION_LEDGER), files.select("source"), ["source"], "left_semi"),
-            added=weighted_mentions(parse_blocks(explode_lines(files), terms_of=REPORT_EVENTS)),
+            added=weighted_mentions(parse_blocks(explode_lines(files), events=REPORT_EVENTS)),
         )
     store.commit()
     after = store.read(DAILY_OPENS).withColumnRenamed("open_count", "new_count")

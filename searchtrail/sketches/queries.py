@@ -10,6 +10,7 @@ from searchtrail.sources.parsed import load_log
 from searchtrail.sources.tables import LINES, TARGET_FILES
 from searchtrail.sources.targets import clean_targets
 from searchtrail.storage.scratch import scratch_path
+from searchtrail.vocabulary import SEARCH_EVENTS
 
 
 def approx_distinct_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,7 +38,7 @@ def approx_open_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def similar_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differently worded queries that return nearly the same documents."""
-    return similarity.similar_queries(load_log(spark, data_dir))
+    return similarity.similar_queries(load_log(spark, data_dir, SEARCH_EVENTS))
 
 
 def session_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,9 +44,9 @@ def similar_sets(members: DataFrame, threshold: float, count: int, slice_size: i
     if measured["buckets"]:
         partners = materialize(partners, "partners")
         served = partners.groupBy("query_text").agg(F.count("*").alias("found")).where(F.col("found") >= count)
-        waiting = sliced.where(F.isnotnull("slices")).select("query_text").distinct().join(served, "query_text", "left_anti")
-        waiting, measured = materialize_measured(waiting, "waiting", queries=F.count("*"))
-        if measured["queries"]:
+        in_crowd = sliced.where(F.isnotnull("slices")).select("query_text").distinct()
+        waiting = materialize(in_crowd.join(served, "query_text", "left_anti"), "waiting")
+        if not waiting.isEmpty():
             candidates = _rare_document_mates(waiting, members, threshold)
             partners = partners.union(_verified(candidates, members, threshold)).distinct()
     return top_per_group(partners, ["query_text"], [F.desc("similarity"), "other_query"], count).drop("list_pos")
@@ -89,10 +89,8 @@ def _rare_document_mates(waiting: DataFrame, members: DataFrame, threshold: floa
         rarer=total_before(F.lit(1)),
     )
     sized = attach(ordered, members.groupBy("query_text").agg(F.count("*").alias("size")), ["query_text"])
-    rarest = materialize(
-        sized.where(_reaches(F.col("size") - F.col("rarer"), F.col("size"), threshold)).select("doc_id", "query_text", "size"),
-        "rarest",
-    )
+    is_early = _reaches(F.col("size") - F.col("rarer"), F.col("size"), threshold)
+    rarest = materialize(sized.where(is_early).select("doc_id", "query_text", "size"), "rarest")
     own = rarest.join(waiting, "query_text", "left_semi")
     return grid_join(own, rarest.toDF("doc_id", "other_query", "other_size"), "doc_id")
 
@@ -103,7 +101,8 @@ def _verified(candidates: DataFrame, members: DataFrame, threshold: float) -> Da
     other = F.struct(F.col("other_size").alias("size"), F.col("other_query").alias("query_text"))
     smaller, larger = F.least(one, other), F.greatest(one, other)
     union_size = F.col("size") + F.col("other_size") - F.col("shared_docs")
-    both_ways = F.array(F.struct(*_PAIR), F.struct(F.col("other_query").alias("query_text"), F.col("query_text").alias("other_query")))
+    swapped = F.struct(F.col("other_query").alias("query_text"), F.col("query_text").alias("other_query"))
+    both_ways = F.array(F.struct(*_PAIR), swapped)
     return (
         candidates.select(smaller["query_text"], smaller["size"], larger["query_text"], larger["size"])
         .toDF(*_SIZED_PAIR)

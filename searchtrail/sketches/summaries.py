@@ -59,10 +59,11 @@ def heavy_docs(mentions: DataFrame, tolerance: float = 0.001) -> DataFrame:
 def open_delay_quantiles(log: EventLog) -> DataFrame:
     """The typical and the slow time from a search to its first open, per type of search and month."""
     quantiles = F.percentile_approx("delay", list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
+    columns = [quantiles[index].alias(name) for index, name in enumerate(DELAY_QUANTILES)]
     return (
         log.timed_results.where(F.isnotnull("seconds_to_open"))
         .groupBy(*BLOCK_KEY, "event", month_text(F.col("event_date")).alias("event_month"))
         .agg(F.min("seconds_to_open").alias("delay"))
         .groupBy("event", "event_month")
-        .agg(F.count("*").alias("search_count"), *(quantiles[index].alias(name) for index, name in enumerate(DELAY_QUANTILES)))
+        .agg(F.count("*").alias("search_count"), *columns)
     )

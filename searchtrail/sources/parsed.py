@@ -1,4 +1,4 @@
-"""The line table of a data folder as a parsed log."""
+"""The line table of a data folder as a parsed log, with only as much parsed as an analysis needs."""
 
 from collections.abc import Sequence
 
@@ -6,14 +6,14 @@ from pyspark.sql import SparkSession
 
 from searchtrail.operators.eventlog import EventLog
 from searchtrail.sources.tables import LINES
-from searchtrail.vocabulary import DOC_OPEN, DOCUMENT_EVENTS
+from searchtrail.vocabulary import DOCUMENT_EVENTS
 
 
-def load_log(spark: SparkSession, data_dir: str, documents_of: Sequence[str] = DOCUMENT_EVENTS) -> EventLog:
-    """Parse the line table of a data folder."""
-    return EventLog.parse(LINES.load(spark, data_dir), documents_of=documents_of)
-
-
-def load_opens_log(spark: SparkSession, data_dir: str) -> EventLog:
-    """Parse the line table of a data folder without the result lists of its searches."""
-    return load_log(spark, data_dir, [DOC_OPEN])
+def load_log(
+    spark: SparkSession,
+    data_dir: str,
+    events: Sequence[str] = DOCUMENT_EVENTS,
+    documents_of: Sequence[str] = DOCUMENT_EVENTS,
+) -> EventLog:
+    """Parse the blocks of ``events``, and the documents of those that are also in ``documents_of``."""
+    return EventLog.parse(LINES.load(spark, data_dir), events=events, terms_of=documents_of)

@@ -118,7 +118,7 @@ class Store:
         unused = []
         for name, partitions in self._folders.items():
             used = {folder for folders in partitions.values() for folder in folders}
-            unused += [f"{self.root}/{name}/{folder}" for folder in self._path(name).child_names() if folder not in used]
+            unused += [f"{self.root}/{name}/{folder}" for folder in set(self._path(name).child_names()) - used]
         return sorted(unused)
 
     def _write(self, table: StoredTable, rows: DataFrame) -> None:

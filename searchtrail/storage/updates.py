@@ -43,8 +43,8 @@ def accumulate(store: Store, table: StoredTable, deltas: DataFrame, count: str,
     key = [name for name in deltas.columns if name != count and name not in others]
 
     def merged(rows: DataFrame) -> DataFrame:
-        aggregates = {count: F.sum(count), **others}
-        return rows.groupBy(*key).agg(*(value.alias(name) for name, value in aggregates.items())).where(F.col(count) != 0)
+        aggregates = (value.alias(name) for name, value in {count: F.sum(count), **others}.items())
+        return rows.groupBy(*key).agg(*aggregates).where(F.col(count) != 0)
 
     net, partitions = table.stage(merged(deltas))
     totals = merged(store.read(table, partitions).unionByName(net)) if store.holds(table, partitions) else net

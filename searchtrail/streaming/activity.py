@@ -19,6 +19,7 @@ LATE_SECONDS = 3_600
 SILENCE_SECONDS = 1_800
 
 _BY_STAMP_DAY = "cast(ts AS date)"
+_COUNTED_LINES = StoredTable("counted_lines", "source string, line_no bigint, ts timestamp_ntz", _BY_STAMP_DAY)
 
 
 class HourlyActivity(StreamJob):
@@ -29,7 +30,6 @@ class HourlyActivity(StreamJob):
         "hour_start timestamp_ntz, marker string, line_count bigint, late_count bigint, max_lag_seconds bigint",
         "cast(hour_start AS date)",
     )
-    counted = StoredTable("counted", "source string, line_no bigint, ts timestamp_ntz", _BY_STAMP_DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lag = clock_seconds("received_at") - clock_seconds("ts")
@@ -37,20 +37,23 @@ class HourlyActivity(StreamJob):
         return stamped.select(*LINE_KEY, "ts", "marker", lag.alias("lag"))
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        deltas = admit(store, self.counted, batch, LINE_KEY).select(
+        deltas = admit(store, _COUNTED_LINES, batch, LINE_KEY).select(
             F.window("ts", "1 hour")["start"].alias("hour_start"),
             "marker",
             F.lit(1).alias("line_count"),
             F.when(F.col("lag") > LATE_SECONDS, 1).otherwise(0).alias("late_count"),
             F.col("lag").alias("max_lag_seconds"),
         )
-        accumulate(store, self.result, deltas, "line_count", late_count=F.sum("late_count"), max_lag_seconds=F.max("max_lag_seconds"))
+        lateness = {"late_count": F.sum("late_count"), "max_lag_seconds": F.max("max_lag_seconds")}
+        accumulate(store, self.result, deltas, "line_count", **lateness)
 
 
 class WatchedOpens(StreamJob):
     """Keeps the opens of the target documents in a sliding hour that advances by the quarter."""
 
-    result = StoredTable("windows", "window_start timestamp_ntz, doc_id string, open_count bigint", "cast(window_start AS date)")
+    result = StoredTable(
+        "windows", "window_start timestamp_ntz, doc_id string, open_count bigint", "cast(window_start AS date)"
+    )
     hits = StoredTable("hits", "source string, ts timestamp_ntz, search_id string, doc_id string", _BY_STAMP_DAY)
 
     def __init__(self, targets: DataFrame):
@@ -66,7 +69,9 @@ class WatchedOpens(StreamJob):
 
     def apply(self, store: Store, batch: DataFrame) -> None:
         deltas = admit(store, self.hits, batch, batch.columns).select(
-            F.window("ts", "60 minutes", "15 minutes")["start"].alias("window_start"), "doc_id", F.lit(1).alias("open_count")
+            F.window("ts", "60 minutes", "15 minutes")["start"].alias("window_start"),
+            "doc_id",
+            F.lit(1).alias("open_count"),
         )
         accumulate(store, self.result, deltas, "open_count")
 
@@ -79,7 +84,6 @@ class ActivityPeriods(StreamJob):
         "source string, started_at timestamp_ntz, ended_at timestamp_ntz, line_count bigint, open_lines bigint",
         "cast(started_at AS date)",
     )
-    counted = StoredTable("counted", "source string, line_no bigint, ts timestamp_ntz", _BY_STAMP_DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         stamped = keep_parsed(with_fields(stream), F.isnotnull("ts"))
@@ -88,7 +92,7 @@ class ActivityPeriods(StreamJob):
     def apply(self, store: Store, batch: DataFrame) -> None:
         # No silence fits inside one slot, so a busy file shrinks to two rows an hour before it is ordered.
         slots = materialize(
-            admit(store, self.counted, batch, LINE_KEY)
+            admit(store, _COUNTED_LINES, batch, LINE_KEY)
             .groupBy("source", whole_quotient(clock_seconds("ts"), SILENCE_SECONDS).alias("slot"))
             .agg(
                 F.min("ts").alias("started_at"),

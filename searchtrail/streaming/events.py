@@ -58,7 +58,9 @@ class AbandonedSearches(StreamJob):
     """Keeps a table of the searches that no open of the same file and id followed within half an hour."""
 
     result = StoredTable("abandoned", f"source string, {_EVENT_COLUMNS}, result_count bigint", _BY_EVENT_DAY)
-    events = StoredTable("events", f"source string, {_EVENT_COLUMNS}, first_line_no bigint, doc_count bigint", _BY_EVENT_DAY)
+    events = StoredTable(
+        "events", f"source string, {_EVENT_COLUMNS}, first_line_no bigint, doc_count bigint", _BY_EVENT_DAY
+    )
 
     def apply(self, store: Store, batch: DataFrame) -> None:
         before, after = map(self._sized_events, land_and_reparse(store, batch, DOCUMENT_EVENTS))
@@ -91,7 +93,11 @@ def _with_adjacent_days(days: list[str], step: int) -> list[str]:
 
 
 def _without_follow_up(searches: DataFrame, opens: DataFrame) -> DataFrame:
-    """Cut time into slots as long as the allowance: only the last open of a search's slot and the first of the next matter."""
+    """The searches that no open follows in time.
+
+    With time cut into slots as long as the allowance, only the last open of a search's own slot and the
+    first of the next one matter, so no range join is needed.
+    """
     second = clock_seconds("ts")
     slot = whole_quotient(second, FOLLOW_UP_SECONDS)
     slots = (

@@ -38,8 +38,8 @@ class EventDocCounts(StreamJob):
         added = materialize(self._counted(newer), "added-files")
         withdrawn = held.join(added, "source", "left_semi")
         store.upsert(self.files, added, added.union(withdrawn).select("source", "modified_at"))
-        gains, losses = (files.select(F.inline("counts")) for files in (added, withdrawn))
-        accumulate(store, self.result, gains.union(losses.withColumn("mention_count", -F.col("mention_count"))), "mention_count")
+        losses = withdrawn.select(F.inline("counts")).withColumn("mention_count", -F.col("mention_count"))
+        accumulate(store, self.result, added.select(F.inline("counts")).union(losses), "mention_count")
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         return fill_zeros(super().read(spark, root), self.targets, DOCUMENT_EVENTS)

@@ -1,6 +1,7 @@
 """Land an at-least-once stream of shipped lines, and find the blocks that new lines change."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -44,7 +45,7 @@ class BlockChanges(NamedTuple):
     after: BlockParts
 
 
-def land_and_reparse(store: Store, batch: DataFrame, terms_of: Sequence[str]) -> BlockChanges:
+def land_and_reparse(store: Store, batch: DataFrame, events: Sequence[str]) -> BlockChanges:
     """Store the new lines of a batch and parse the stretches of the logs that they can change.
 
     A late line may complete, extend, split or spoil a block, but it never reaches past a marker that
@@ -61,11 +62,11 @@ def land_and_reparse(store: Store, batch: DataFrame, terms_of: Sequence[str]) ->
         .agg(F.min(start).alias("first_start"), F.max(start).alias("last_start")),
     )
     if not earlier.partitions(LANDED_LINES):
-        after = parse_blocks(fresh, terms_of=terms_of)
-        return BlockChanges(BlockParts(after.parts.limit(0), after.chunking), after)
+        after = parse_blocks(fresh, events=events)
+        return BlockChanges(replace(after, parts=after.parts.limit(0)), after)
     known = materialize(_surroundings(earlier, fresh.select("source", "chunk").distinct()), "surroundings")
     together = known.unionByName(fresh.select(*known.columns))
-    return BlockChanges(parse_blocks(known, terms_of=terms_of), parse_blocks(together, terms_of=terms_of))
+    return BlockChanges(parse_blocks(known, events=events), parse_blocks(together, events=events))
 
 
 def _surroundings(store: Store, touched: DataFrame) -> DataFrame:

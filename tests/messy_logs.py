@@ -7,7 +7,19 @@ DOCUMENTS = [f"{base}_{number}" for base in ("LAW", "REG011", "reg011", "EXP4_")
 NEAR_DOCUMENTS = ["9REG1_1", "LAW_", "LAW_1,", "{LAW_1}", "LAW_1\xa0", "LAW_2\u2028", "x{LAW_3", "_1_1", "(a)LAW_2"]
 SEARCH_IDS = ["1001", "1002", "-123", "0123", "00123", "0000", "9" * 25]
 NEAR_IDS = ["123", "+1234", "{2020}", "12a4", "-12", "\u0661\u0662\u0663\u0664"]
-QUERIES = ["{tax}", "{ TAX }", "{tax\t code}", "{Tax Code}", "{\u041d\u0414\u0421}", "{}", "{ }", "{a\xa0b}", "{open", "[{x}] {y}", "{QS 2020}"]
+QUERIES = [
+    "{tax}",
+    "{ TAX }",
+    "{tax\t code}",
+    "{Tax Code}",
+    "{\u041d\u0414\u0421}",
+    "{}",
+    "{ }",
+    "{a\xa0b}",
+    "{open",
+    "[{x}] {y}",
+    "{QS 2020}",
+]
 BAD_STAMPS = [
     "31.02.2024_10:00:00", "99.99.2024_00:00:00", "01.03.2024_10:00", "01.03.2024_24:00:00", "01.03.2024_23:59:60",
     "0000-01-01T00:00", "2024-03-01T10:00:00.5", "Fri,_1_mar_2024_10:00:00", "2024-03-01T10:00+03",
@@ -16,7 +28,13 @@ FAR_STAMPS = ["01.01.0001_00:00:00", "9999-12-30T23:59:59Z", "10.10.1582_12:00:0
 # The turn of a month at midnight, and an hour that daylight saving skips in the tests' time zone.
 MOMENTS = [datetime(2024, 2, 29, 23, 30), datetime(2024, 3, 10, 1, 45)]
 OFFSETS = [0, 0, 1, 59, 60, 900, 1799, 1800, 1801, 3600, 3601, 86400, 86401]
-LAYOUTS = ["%d.%m.%Y_%H:%M:%S", "%d/%m-%YT%H:%M:%S+0300", "%Y-%m-%dT%H:%M:%S-05:00", "%Y.%m.%d_%H:%M", "Xyz,_%d_%b_%Y_%H:%M:%S_+0300"]
+LAYOUTS = [
+    "%d.%m.%Y_%H:%M:%S",
+    "%d/%m-%YT%H:%M:%S+0300",
+    "%Y-%m-%dT%H:%M:%S-05:00",
+    "%Y.%m.%d_%H:%M",
+    "Xyz,_%d_%b_%Y_%H:%M:%S_+0300",
+]
 
 
 def stamp(rng):
@@ -31,12 +49,16 @@ def search_id(rng):
 
 
 def documents(rng, most):
-    return " ".join(rng.choice(DOCUMENTS if rng.random() < 0.9 else NEAR_DOCUMENTS) for _ in range(rng.randint(0, most)))
+    return " ".join(
+        rng.choice(DOCUMENTS if rng.random() < 0.9 else NEAR_DOCUMENTS) for _ in range(rng.randint(0, most))
+    )
 
 
 def event(rng):
     results = [f"{search_id(rng)} {documents(rng, 6)}", *(documents(rng, 3) for _ in range(rng.choice([0, 0, 1, 9])))]
-    fields = rng.choices([f"number {documents(rng, 1)}", 'title "LAW_1 2020"', "year 2020", "Year <x y>", ""], k=rng.randint(0, 4))
+    fields = rng.choices(
+        [f"number {documents(rng, 1)}", 'title "LAW_1 2020"', "year 2020", "Year <x y>", ""], k=rng.randint(0, 4)
+    )
     opened = [f"DOC_OPEN {stamp(rng)} {search_id(rng)} {rng.choice(DOCUMENTS)} {documents(rng, 1)}"]
     return rng.choice(
         [
@@ -49,7 +71,11 @@ def event(rng):
             opened * 2,
             ["[node 3] DOC_OPEN", stamp(rng), f"{search_id(rng)}\t{documents(rng, 2)}"],
             [f"{rng.choice(['SESSION_START', 'SESSION_END'])} {stamp(rng)} {documents(rng, 1)}"],
-            [rng.choice([None, "", " \t", "qs 1001", "CARD_SEARCH_END", f"CARD_SEARCH_END QS {stamp(rng)} REG011_1", "{QS}"])],
+            [
+                rng.choice(
+                    [None, "", " \t", "qs 1001", "CARD_SEARCH_END", f"CARD_SEARCH_END QS {stamp(rng)} REG011_1", "{QS}"]
+                )
+            ],
         ]
     )
 
@@ -65,10 +91,8 @@ def shipped_lines(rng):
     files["hot (2).log"] = [line or "" for line in files["hot.log"]]
     files["blank.log"] = [None, " "]
     files["unmarked.log"] = [documents(rng, 3) for _ in range(30)]
-    files["robot.log"] = [
-        f"QS {datetime(2024, 2, 29, 23, 59, 30) + timedelta(seconds=5 * (step // 2)):%d.%m.%Y_%H:%M:%S} {{bot}} {7000 + step}"
-        for step in range(30)
-    ]
+    burst = [datetime(2024, 2, 29, 23, 59, 30) + timedelta(seconds=5 * (step // 2)) for step in range(30)]
+    files["robot.log"] = [f"QS {moment:%d.%m.%Y_%H:%M:%S} {{bot}} {7000 + step}" for step, moment in enumerate(burst)]
     rows = []
     for source, lines in files.items():
         line_no = rng.choice([0, 0, 0, 70])
@@ -84,8 +108,12 @@ def shipped_lines(rng):
 def deliveries(rng, shipped):
     rows = []
     for delivery_id in range(60):
-        text = "".join((line or "") + rng.choice(["\n", "\r\n", "\r"]) for line in log_text(rng, rng.choice([1, 4, 15])))
-        content = rng.choice([b"", b"\xef\xbb\xbf"]) + text.encode() + rng.choice([b"", b"", b"\xff\xed\xa0\x80 \xe2\x82"])
+        text = "".join(
+            (line or "") + rng.choice(["\n", "\r\n", "\r"]) for line in log_text(rng, rng.choice([1, 4, 15]))
+        )
+        content = rng.choice([b"", b"\xef\xbb\xbf"]) + text.encode() + rng.choice(
+            [b"", b"", b"\xff\xed\xa0\x80 \xe2\x82"]
+        )
         source = rng.choice([f"s{rng.randrange(30, 55)}.log"] * 6 + ["_partial.log", ".hidden.log", "a b+c%20[1].log"])
         rows.append((delivery_id, source, rng.choice(MOMENTS), rng.choice([content] * 8 + [None, b""])))
     unchanged = sorted({row for row in shipped if row[0] == "blank.log"})
@@ -96,7 +124,20 @@ def deliveries(rng, shipped):
 def messy_tables(seed):
     """Rows for all five input tables."""
     rng = random.Random(seed)
-    entries = [*DOCUMENTS[::2], *NEAR_DOCUMENTS, " LAW_1\r", "LAW_1", "QS", "0000", "{tax}", "A_1,B_2", "NONE_1", "", " ", None]
+    entries = [
+        *DOCUMENTS[::2],
+        *NEAR_DOCUMENTS,
+        " LAW_1\r",
+        "LAW_1",
+        "QS",
+        "0000",
+        "{tax}",
+        "A_1,B_2",
+        "NONE_1",
+        "",
+        " ",
+        None,
+    ]
     arguments = ["a.txt", "b,c.txt", "blank.txt", "gone.txt", " LAW_1, REG011_2,,LAW_1", "LAW_3", ", ,", "", None]
     events = ["QS", "CARD_SEARCH_START", "CARD_SEARCH_END", "DOC_OPEN", "qs", " QS", "SESSION_START", None]
     shipped = shipped_lines(rng)

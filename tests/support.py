@@ -11,8 +11,12 @@ import pytest
 from searchtrail.plain_sql import over_terms
 
 ARROW_SCHEMAS = {
-    "log_lines": pa.schema({"source": pa.string(), "line_no": pa.int64(), "line": pa.string(), "received_at": pa.timestamp("us")}),
-    "log_files": pa.schema({"delivery_id": pa.int64(), "source": pa.string(), "modified_at": pa.timestamp("us"), "content": pa.binary()}),
+    "log_lines": pa.schema(
+        {"source": pa.string(), "line_no": pa.int64(), "line": pa.string(), "received_at": pa.timestamp("us")}
+    ),
+    "log_files": pa.schema(
+        {"delivery_id": pa.int64(), "source": pa.string(), "modified_at": pa.timestamp("us"), "content": pa.binary()}
+    ),
     "watch_list": pa.schema({"entry": pa.string()}),
     "target_files": pa.schema({"file_name": pa.string(), "entry": pa.string()}),
     "count_requests": pa.schema({"request_id": pa.int64(), "event_name": pa.string(), "target_arg": pa.string()}),
@@ -44,12 +48,16 @@ def write_folder(folder, files):
 
 def line_rows(files):
     """``(source, line_no, line)`` tuples from a mapping of file names to text."""
-    return [(source, number, line) for source, text in files.items() for number, line in enumerate(text.splitlines(), 1)]
+    return [
+        (source, number, line) for source, text in files.items() for number, line in enumerate(text.splitlines(), 1)
+    ]
 
 
 def line_table(spark, files):
     schema = ARROW_SCHEMAS["log_lines"].remove(3)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in line_rows(files)], schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in line_rows(files)], schema)
+    )
 
 
 def run_sql(sql, data_dir):
@@ -93,7 +101,9 @@ def assert_same_rows(actual, expected):
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(tuples(actual), tuples(expected)):
         if found != wanted:
-            assert found == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert found == tuple(
+                pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted
+            )
 
 
 def report_lines(folder):
@@ -102,4 +112,6 @@ def report_lines(folder):
 
 
 def _columns(table):
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    return [
+        (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema
+    ]

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchtrail import DataQualityError, EventLog, InvalidArgumentError, TokenShapes
+from searchtrail.operators import seams
 from searchtrail.operators.lines import CHUNK_LINES
 from searchtrail.operators.quality import check_blocks, event_presence
 from searchtrail.operators.records import block_records
@@ -35,7 +36,8 @@ def test_a_required_event_without_mentions_is_named(spark):
         event_presence(log, ["QS", "DOC_OPEN"])
 
 
-def test_chunk_size_and_partitioning_do_not_change_the_parse(spark, messy_dir):
+def test_chunk_size_and_partitioning_do_not_change_the_parse(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(seams, "BROADCAST_CHUNKS", 0)
     lines = LINES.load(spark, messy_dir)
     whole, chunked = EventLog.parse(lines), EventLog.parse(lines.repartition(5), chunk_lines=16)
     assert (whole.parsed.chunking.depth, chunked.parsed.chunking.depth) == (0, 2)
@@ -48,7 +50,9 @@ def test_a_block_longer_than_a_chunk_is_never_gathered(spark):
     size, distinct = 3 * CHUNK_LINES, 2 * CHUNK_LINES
     result_line = F.concat(F.lit("LAW_"), ((F.col("id") - 2) % distinct).cast("string"))
     line = F.when(F.col("id") == 1, "QS 01.03.2024_10:00:00 1001").otherwise(result_line)
-    log = EventLog.parse(spark.range(1, size + 1).select(F.lit("a").alias("source"), F.col("id").alias("line_no"), line.alias("line")))
+    log = EventLog.parse(
+        spark.range(1, size + 1).select(F.lit("a").alias("source"), F.col("id").alias("line_no"), line.alias("line"))
+    )
     assert log.parsed.parts.agg(F.max(F.size("head_terms"))).first()[0] <= CHUNK_LINES
     assert tuples(log.sized_searches.select("result_count")) == [(distinct,)]
     assert tuples(log.results.select("result_rank", "doc_id")) == [(n + 1, f"LAW_{n}") for n in range(distinct)]
@@ -61,7 +65,7 @@ def test_a_stricter_id_shape_skips_a_bare_year(spark):
 
 
 def test_documents_that_were_not_parsed_cannot_be_asked_for(spark):
-    log = EventLog.parse(line_table(spark, CLEAN_FILES), documents_of=["DOC_OPEN"])
+    log = EventLog.parse(line_table(spark, CLEAN_FILES), terms_of=["DOC_OPEN"])
     assert log.opens.count() == 9
     with pytest.raises(InvalidArgumentError, match="without the documents of CARD_SEARCH_START, QS"):
         log.mentions()

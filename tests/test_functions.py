@@ -48,7 +48,7 @@ def test_spans_are_single_tokens(spark):
 
 def test_token_expressions_agree_with_a_character_walk(spark):
     rng = random.Random(0)
-    lines = {"".join(rng.choices("{{}}[]<>()\"'   \t\nab\xa0 ", k=rng.randint(0, 14))) for _ in range(5_000)}
+    lines = {"".join(rng.choices("{{}}[]<>()\"'   \t\nab\xa0\u2028", k=rng.randint(0, 14))) for _ in range(5_000)}
     walked = {line: read_tokens(line) for line in lines}
 
     def plain_tokens(line):
@@ -69,7 +69,7 @@ def test_shapes_match_whole_tokens(spark):
         return {token for token in found.values() if token}
 
     ids = "1001 -123 0123 123 +1234 12a4 --123 1234-"
-    documents = "REG011_1 REG011__1 LAW_7 9ZONE1_1 REG011_ REG011_1, REG011_1 "
+    documents = "REG011_1 REG011__1 LAW_7 9ZONE1_1 REG011_ REG011_1, REG011_1\u2028"
     assert accepted(STANDARD_SHAPES.search_id, ids) == {"1001", "-123", "0123"}
     assert accepted(STANDARD_SHAPES.document, documents) == {"REG011_1", "REG011__1", "LAW_7"}
     assert accepted(LEGACY_SHAPES.document, documents) == {"REG011_1", "REG011__1", "9ZONE1_1"}
@@ -117,7 +117,13 @@ def test_clock_seconds_count_from_year_one(spark):
 
 
 def test_queries_ignore_case_and_spacing_only(spark):
-    cases = {"{ Tax \t CODE }": "tax code", "{Été\xa0}": "été\xa0", "{{a}": "{a", "{ }": None, "{}": None}
+    cases = {
+        "{ Tax \t CODE }": "tax code",
+        "{\u00c9t\u00e9\xa0}": "\u00e9t\u00e9\xa0",
+        "{{a}": "{a",
+        "{ }": None,
+        "{}": None,
+    }
     assert evaluate(spark, tokens.normalize_query, cases) == cases
 
 

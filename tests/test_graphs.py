@@ -41,7 +41,9 @@ def test_co_opened_docs_equal_their_statement(spark, request, logs):
 def test_long_sessions_give_the_same_lists_as_all_pairs(spark, short_session_docs):
     rng = random.Random(4)
     docs = [f"D_{number}" for number in range(150)]
-    sessions = [docs, docs[:90], docs[:90], docs[60:120]] + [rng.sample(docs[40:], rng.choice([1, 2, 3, 6, 7, 20])) for _ in range(40)]
+    sessions = [docs, docs[:90], docs[:90], docs[60:120]] + [
+        rng.sample(docs[40:], rng.choice([1, 2, 3, 6, 7, 20])) for _ in range(40)
+    ]
     totals = Counter(doc for session in sessions for doc in session)
     shared = Counter(pair for session in sessions for pair in permutations(session, 2))
     expected = []
@@ -51,7 +53,10 @@ def test_long_sessions_give_the_same_lists_as_all_pairs(spark, short_session_doc
             (doc, other, place, -count, pytest.approx(-count / math.sqrt(totals[doc] * totals[other])))
             for place, (count, other) in enumerate(best, 1)
         ]
-    visits = spark.createDataFrame([(str(number), doc) for number, session in enumerate(sessions) for doc in session], "session string, doc_id string")
+    visits = spark.createDataFrame(
+        [(str(number), doc) for number, session in enumerate(sessions) for doc in session],
+        "session string, doc_id string",
+    )
     assert tuples(related_documents(visits, 3, short_session_docs)) == sorted(expected)
 
 
@@ -67,12 +72,16 @@ def test_pagerank_equals_the_power_iteration(spark, request, logs):
         for start, end in steps:
             following[end] += 0.85 * scores[start] / out_steps[start]
         scores = following
-    assert tuples(queries.doc_pagerank(spark, data_dir)) == [(doc, pytest.approx(scores[doc], rel=1e-10), out_steps[doc]) for doc in docs]
+    assert tuples(queries.doc_pagerank(spark, data_dir)) == [
+        (doc, pytest.approx(scores[doc], rel=1e-10), out_steps[doc]) for doc in docs
+    ]
 
 
 def test_reach_equals_a_breadth_first_search(spark, medium_dir):
     origins = [doc for (doc,) in select("FROM watched SEMI JOIN opens USING (doc_id)", medium_dir)]
-    assert tuples(queries.watch_list_reach(spark, medium_dir)) == breadth_first(select("FROM steps", medium_dir), origins)
+    assert tuples(queries.watch_list_reach(spark, medium_dir)) == breadth_first(
+        select("FROM steps", medium_dir), origins
+    )
 
 
 def test_reach_follows_long_chains_and_takes_shortcuts(spark):
@@ -84,11 +93,13 @@ def test_reach_follows_long_chains_and_takes_shortcuts(spark):
 
 
 def test_components_equal_a_merge_of_sets(spark, medium_dir):
-    links = "SELECT query_text, doc_id FROM results WHERE opened AND query_text NOTNULL GROUP BY ALL HAVING count(*) > 1"
+    links = """SELECT query_text, doc_id FROM results WHERE opened AND query_text NOTNULL
+        GROUP BY ALL HAVING count(*) > 1"""
     groups = []
     for query, doc in select(links, medium_dir):
         ends = {("query", query), ("doc", doc)}
-        groups = [group for group in groups if not group & ends] + [ends.union(*(group for group in groups if group & ends))]
+        touching = [group for group in groups if group & ends]
+        groups = [group for group in groups if not group & ends] + [ends.union(*touching)]
     expected = []
     for group in groups:
         kinds = Counter(kind for kind, _ in group)
@@ -111,7 +122,11 @@ def test_planted_communities_are_recovered(spark):
     cliques = [range(start, start + 8) for start in range(0, 48, 8)]
     bridges = [(clique[0], (clique[0] + 9) % 48) for clique in cliques]
     edges = [pair for group in [*cliques, *bridges] for pair in permutations(group, 2)]
-    roots = dict(tuples(find_communities(spark.createDataFrame([(*edge, 1) for edge in edges], "node int, other int, weight int"))))
+    roots = dict(
+        tuples(
+            find_communities(spark.createDataFrame([(*edge, 1) for edge in edges], "node int, other int, weight int"))
+        )
+    )
     found = defaultdict(list)
     for node in range(48):
         found[roots.get(node, node)].append(node)
@@ -121,13 +136,17 @@ def test_planted_communities_are_recovered(spark):
 def test_document_communities_are_closely_knit(spark, medium_dir):
     rows = tuples(queries.doc_communities(spark, medium_dir))
     community, sizes = {doc: name for doc, name, *_ in rows}, Counter(name for _, name, *_ in rows)
-    assert [(doc, size) for doc, _, size, _ in rows] == [(doc, sizes[community[doc]]) for doc in opened_documents(medium_dir)]
+    assert [(doc, size) for doc, _, size, _ in rows] == [
+        (doc, sizes[community[doc]]) for doc in opened_documents(medium_dir)
+    ]
     sessions = select("SELECT list(DISTINCT doc_id) FROM opens GROUP BY source, session_no", medium_dir)
     links = [(community[one], community[other]) for (docs,) in sessions for one, other in permutations(docs, 2)]
     by_chance = sum((ends / len(links)) ** 2 for ends in Counter(one for one, _ in links).values())
     assert sum(one == other for one, other in links) / len(links) - by_chance > 0.45
 
 
-@pytest.mark.parametrize("query", [queries.doc_pagerank, queries.watch_list_reach, queries.query_doc_components, queries.doc_communities])
+@pytest.mark.parametrize(
+    "query", [queries.doc_pagerank, queries.watch_list_reach, queries.query_doc_components, queries.doc_communities]
+)
 def test_empty_logs_give_an_empty_graph(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0

@@ -40,13 +40,18 @@ def tiny_logs(folder, later_opens):
 @pytest.mark.parametrize("logs", ["small_dir", "messy_dir"])
 def test_position_bias_equals_the_plain_iteration(spark, request, logs):
     data_dir = request.getfixturevalue(logs)
-    results = [(("rank", str(rank)), ("doc", doc), opened) for rank, doc, opened in select("SELECT result_rank, doc_id, opened FROM results", data_dir)]
+    results = [
+        (("rank", str(rank)), ("doc", doc), opened)
+        for rank, doc, opened in select("SELECT result_rank, doc_id, opened FROM results", data_dir)
+    ]
     values = defaultdict(lambda: 0.5)
     for _ in range(10):
         credits = defaultdict(list)
         for rank, doc, opened in results:
             for own, other in ((rank, doc), (doc, rank)):
-                credits[own].append(1 if opened else values[own] * (1 - values[other]) / (1 - values[own] * values[other]))
+                credits[own].append(
+                    1 if opened else values[own] * (1 - values[other]) / (1 - values[own] * values[other])
+                )
         values = {item: fmean(earned) for item, earned in credits.items()}
     expected = [(*item, pytest.approx(values[item], rel=1e-9), len(credits[item])) for item in sorted(values)]
     assert tuples(queries.position_bias_model(spark, data_dir)) == expected
@@ -60,22 +65,32 @@ def test_open_prediction_beats_the_overall_rate(spark, medium_dir, tmp_path):
     loss = fmean(-math.log(chance if opened else 1 - chance) for *_, opened, chance in rows)
     assert loss <= 0.88 * fmean(-math.log(rate if opened else 1 - rate) for *_, opened, _ in rows)
 
-    unseen = spark.createDataFrame([("QS", 10**6, None, "NEW_1")], "event string, result_rank int, query_text string, doc_id string")
+    unseen = spark.createDataFrame(
+        [("QS", 10**6, None, "NEW_1")], "event string, result_rank int, query_text string, doc_id string"
+    )
     assert 0 < OpenModel.load(spark, str(tmp_path)).score(unseen).first().probability < 0.01
 
 
 def test_recommendations_beat_the_most_popular_documents(spark, medium_dir, tmp_path):
-    sessions = select("SELECT source, session_no, first(event_date ORDER BY place), list(doc_id ORDER BY place) FROM opens GROUP BY ALL", medium_dir)
+    sessions = select(
+        """SELECT source, session_no, first(event_date ORDER BY place), list(doc_id ORDER BY place)
+        FROM opens GROUP BY ALL""",
+        medium_dir,
+    )
     popularity = Counter(doc for *_, day, docs in sessions if day < CUTOFF for doc in set(docs))
     popular = sorted(popularity, key=lambda doc: (-popularity[doc], doc))[:11]
     later = {(source, number): docs for source, number, day, docs in sessions if day >= CUTOFF}
     suggested = defaultdict(list)
-    for source, number, place, first, doc in tuples(queries.next_doc_recommendations(spark, medium_dir, output=str(tmp_path))):
+    for source, number, place, first, doc in tuples(
+        queries.next_doc_recommendations(spark, medium_dir, output=str(tmp_path))
+    ):
         suggested[source, number].append(doc)
         assert (place, first) == (len(suggested[source, number]), later[source, number][0])
     assert all(len(set(suggested[session]) & popularity.keys() - {docs[0]}) == 10 for session, docs in later.items())
     hits = sum(not set(docs).isdisjoint(suggested[session]) for session, docs in later.items())
-    assert hits >= 1.5 * sum(not set(docs).isdisjoint([doc for doc in popular if doc != docs[0]][:10]) for docs in later.values())
+    assert hits >= 1.5 * sum(
+        not set(docs).isdisjoint([doc for doc in popular if doc != docs[0]][:10]) for docs in later.values()
+    )
 
     stranger = spark.createDataFrame([("a", 1, "UNSEEN_1")], "source string, session_no long, first_doc_id string")
     assert [row[-1] for row in tuples(Recommender.load(spark, str(tmp_path)).suggest(stranger))] == popular[:10]
@@ -83,7 +98,8 @@ def test_recommendations_beat_the_most_popular_documents(spark, medium_dir, tmp_
 
 def test_base_classifier_beats_the_commonest_base(spark, medium_dir, tmp_path):
     labelled = select(
-        r"""SELECT source, block_no, s.query_text, regexp_replace(arg_min(doc_id, result_rank) FILTER (opened), '_+\d+$', ''), s.event_date
+        r"""SELECT source, block_no, s.query_text,
+        regexp_replace(arg_min(doc_id, result_rank) FILTER (opened), '_+\d+$', ''), s.event_date
         FROM searches s LEFT JOIN results USING (source, block_no) WHERE s.query_text NOTNULL GROUP BY ALL""",
         medium_dir,
     )
@@ -105,7 +121,9 @@ def test_base_classifier_beats_the_commonest_base(spark, medium_dir, tmp_path):
     ],
 )
 def test_later_opens_do_not_reach_the_predictions(spark, tmp_path, query, truth, other_opens):
-    one, other = (tuples(query(spark, tiny_logs(tmp_path / opens, opens)).drop(truth)) for opens in ("LAW_1", other_opens))
+    one, other = (
+        tuples(query(spark, tiny_logs(tmp_path / opens, opens)).drop(truth)) for opens in ("LAW_1", other_opens)
+    )
     assert one
     assert one == [pytest.approx(row) for row in other]
 
@@ -142,7 +160,12 @@ def test_few_different_sessions_use_as_many_clusters_as_they_can(spark, differen
 
 
 def test_forecast_beats_the_mean_volume(spark, large_dir):
-    volumes = {(event, day): count for event, day, count in select("SELECT event, event_date, count(*) FROM blocks WHERE complete GROUP BY ALL", large_dir)}
+    volumes = {
+        (event, day): count
+        for event, day, count in select(
+            "SELECT event, event_date, count(*) FROM blocks WHERE complete GROUP BY ALL", large_dir
+        )
+    }
     rows = tuples(queries.daily_volume_forecast(spark, large_dir))
     events, history = sorted({event for event, _ in volumes}), [CUTOFF - timedelta(days=back) for back in range(1, 92)]
     march = [(event, date(2024, 3, day)) for event in events for day in range(1, 32)]
@@ -156,13 +179,19 @@ def test_forecast_beats_the_mean_volume(spark, large_dir):
 def test_forecast_repeats_a_weekly_pattern_and_ignores_later_days(spark):
     days = [date(2024, 1, 1) + timedelta(days=offset) for offset in range(28)]
     blocks = [("QS", day, True) for day in days for _ in range(day.weekday() if day < days[21] else 50)]
-    forecast = forecast_volumes(spark.createDataFrame(blocks, ["event", "event_date", "complete"]), days[0], days[21], days[27])
+    forecast = forecast_volumes(
+        spark.createDataFrame(blocks, ["event", "event_date", "complete"]), days[0], days[21], days[27]
+    )
     assert tuples(forecast.where(F.col("event") == "QS")) == [("QS", day, 50, day.weekday()) for day in days[21:]]
     assert {row[2:] for row in tuples(forecast.where(F.col("event") != "QS"))} == {(0, 0)}
 
 
 def test_planted_subjects_are_told_apart_despite_a_shared_word(spark):
-    subjects = [["tax", "vat", "refund", "rate"], ["lease", "rent", "tenant", "flat"], ["visa", "border", "permit", "entry"]]
+    subjects = [
+        ["tax", "vat", "refund", "rate"],
+        ["lease", "rent", "tenant", "flat"],
+        ["visa", "border", "permit", "entry"],
+    ]
     texts = {f"{one} {other}": number for number, words in enumerate(subjects) for one in words for other in words}
     texts |= {f"{words[0]} {words[1]} law 2020": number for number, words in enumerate(subjects)}
     assigned = tuples(assign_topics(spark.createDataFrame([(text,) for text in texts], "query_text string")))
@@ -178,7 +207,9 @@ def test_topic_shares_add_up_in_every_month(spark, small_dir):
 
 def test_a_scraper_and_a_broken_client_stand_out(spark, medium_dir, tmp_path):
     usual = queries.session_anomaly_scores(spark, medium_dir, output=str(tmp_path))
-    assert tuples(usual.select("source", "session_no")) == select("SELECT DISTINCT source, session_no FROM placed", medium_dir)
+    assert tuples(usual.select("source", "session_no")) == select(
+        "SELECT DISTINCT source, session_no FROM placed", medium_dir
+    )
     median, high = usual.agg(F.percentile("anomaly_score", [0.5, 0.9])).first()[0]
 
     stamps = [f"{datetime(2024, 3, 1) + timedelta(seconds=second):%d.%m.%Y_%H:%M:%S}" for second in range(300)]

@@ -27,7 +27,9 @@ def test_scan_equals_a_loop_over_each_group(spark, chunking):
             [other[3] for other in side if other[0] == row[0] and other[3] is not None]
             for side in (rows[:index][::-1], rows[index + 1 :])
         )
-        expected.append((*row, sum(before), next(iter(before), None), next(iter(after), None), min(after, default=None)))
+        expected.append(
+            (*row, sum(before), next(iter(before), None), next(iter(after), None), min(after, default=None))
+        )
 
     value = F.col("value")
     scanned = scan(
@@ -57,6 +59,10 @@ def test_rows_are_numbered_across_partitions(spark):
 
 
 def test_grid_join_makes_every_match_once(spark):
-    left = spark.createDataFrame([("hot", n) for n in range(40)] + [("a", 1), ("a", 1), ("b", 2), (None, 3)], "key string, x int")
-    right = spark.createDataFrame([("hot", n) for n in range(25)] + [("a", 1), ("c", 2), (None, 3)], "key string, y int")
+    left = spark.createDataFrame(
+        [("hot", n) for n in range(40)] + [("a", 1), ("a", 1), ("b", 2), (None, 3)], "key string, x int"
+    )
+    right = spark.createDataFrame(
+        [("hot", n) for n in range(25)] + [("a", 1), ("c", 2), (None, 3)], "key string, y int"
+    )
     assert tuples(grid_join(left, right, "key", cell_rows=4)) == tuples(left.join(right, "key"))

@@ -71,7 +71,9 @@ def test_target_counts(spark, scope, padding):
     targets = load_targets(spark, [row[1] for row in TARGET_COUNTS] + [f"PAD_{n}" for n in range(padding)])
     counts = set(tuples(count_targets(line_table(spark, CLEAN_FILES), targets, EVENT_WORDS, scope)))
     assert len(counts) == len(EVENT_WORDS) * targets.count()
-    assert counts >= {(event, target, by_block if scope == "block" else by_file) for event, target, by_block, by_file in TARGET_COUNTS}
+    assert counts >= {
+        (event, target, by_block if scope == "block" else by_file) for event, target, by_block, by_file in TARGET_COUNTS
+    }
 
 
 def test_event_count_replaces_the_earlier_report_even_without_matches(spark, logs, output):
@@ -98,7 +100,11 @@ def test_bad_arguments_leave_the_earlier_report(spark, logs, output, job, argume
 
 
 @pytest.mark.parametrize("scope", ["block", "file"])
-@pytest.mark.parametrize(("text", "absent"), [(CARDS, "QS"), ("QS 01.03.2020_09:00:10 1001 REG011_1", "DOC_OPEN")], ids=["no_searches", "no_opens"])
+@pytest.mark.parametrize(
+    ("text", "absent"),
+    [(CARDS, "QS"), ("QS 01.03.2020_09:00:10 1001 REG011_1", "DOC_OPEN")],
+    ids=["no_searches", "no_opens"],
+)
 def test_an_empty_side_leaves_the_earlier_report(spark, output, scope, text, absent):
     with pytest.raises(DataQualityError, match=f"no mentions of {absent}$"):
         run_daily_opens(spark, line_table(spark, {"a": text}), "QS", "DOC_OPEN", output, scope=scope)
@@ -122,19 +128,25 @@ def test_a_report_in_many_files_reads_in_order(spark, small_dir, output):
         report = card_search_doc_opens(spark, small_dir, output)
     files = report_lines(output)
     assert len(files) > 1
-    assert [line for file in files for line in file] == [line for _, line in tuples(report.select("report_pos", "report_line"))]
+    assert [line for file in files for line in file] == [
+        line for _, line in tuples(report.select("report_pos", "report_line"))
+    ]
 
 
 @pytest.mark.parametrize(("scope", "factor"), [("block", 2), ("file", 4)])
 def test_copying_every_file_multiplies_the_counts(spark, scope, factor):
     once = tuples(daily_open_counts(line_table(spark, ALL_FILES), scope=scope))
     copies = ALL_FILES | {f"copy of {name}": text for name, text in ALL_FILES.items()}
-    assert tuples(daily_open_counts(line_table(spark, copies), scope=scope)) == [(*key, factor * count) for *key, count in once]
+    assert tuples(daily_open_counts(line_table(spark, copies), scope=scope)) == [
+        (*key, factor * count) for *key, count in once
+    ]
 
 
 def test_repeating_blocks_within_a_file_changes_nothing(spark):
     repeated = {name: text * 3 for name, text in CLEAN_FILES.items()}
-    assert tuples(daily_open_counts(line_table(spark, repeated))) == tuples(daily_open_counts(line_table(spark, CLEAN_FILES)))
+    assert tuples(daily_open_counts(line_table(spark, repeated))) == tuples(
+        daily_open_counts(line_table(spark, CLEAN_FILES))
+    )
 
 
 def test_named_queries_run_from_the_command_line(spark, small_dir, tmp_path, capsys):

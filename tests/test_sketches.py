@@ -31,7 +31,8 @@ def test_distinct_counts_are_within_five_percent(spark, request, logs):
     data_dir = request.getfixturevalue(logs)
     exact = select(
         """SELECT event, period, count(*), count(DISTINCT doc_id), count(DISTINCT search_id)
-        FROM (SELECT *, unnest([event_date::TEXT, left(event_date::TEXT, 7), '*']) AS period FROM mentions) GROUP BY ALL""",
+        FROM (SELECT *, unnest([event_date::TEXT, left(event_date::TEXT, 7), '*']) AS period FROM mentions)
+        GROUP BY ALL""",
         data_dir,
     )
     close = [(*row[:3], *(pytest.approx(count, rel=0.05, abs=2) for count in row[3:])) for row in exact]
@@ -41,7 +42,10 @@ def test_distinct_counts_are_within_five_percent(spark, request, logs):
 @pytest.mark.parametrize("logs", ["large_dir", "messy_dir"])
 def test_heavy_documents_are_found_and_light_ones_are_not(spark, request, logs):
     data_dir = request.getfixturevalue(logs)
-    exact = select("SELECT event, doc_id, count(*), sum(count(*)) OVER (PARTITION BY event)::BIGINT FROM mentions GROUP BY 1, 2", data_dir)
+    exact = select(
+        "SELECT event, doc_id, count(*), sum(count(*)) OVER (PARTITION BY event)::BIGINT FROM mentions GROUP BY 1, 2",
+        data_dir,
+    )
     found = {(event, doc): rest for event, doc, *rest in tuples(queries.approx_heavy_docs(spark, data_dir))}
     for event, doc, count, total in exact:
         if (event, doc) in found:
@@ -55,11 +59,18 @@ def test_heavy_documents_are_found_and_light_ones_are_not(spark, request, logs):
 @pytest.mark.parametrize("logs", ["large_dir", "messy_dir"])
 def test_target_counts_err_upwards_and_little(spark, request, tmp_path, logs):
     data_dir = request.getfixturevalue(logs)
-    exact = {(event, doc): count for event, doc, count in select("SELECT event, doc_id, count(*) FROM mentions GROUP BY ALL", data_dir)}
+    exact = {
+        (event, doc): count
+        for event, doc, count in select("SELECT event, doc_id, count(*) FROM mentions GROUP BY ALL", data_dir)
+    }
     totals = dict(select("SELECT event, count(*) FROM mentions GROUP BY ALL", data_dir))
-    targets = {entry.strip(" \t\n\x0b\f\r") for (entry,) in select("SELECT entry FROM target_files", data_dir) if entry} - {""}
+    targets = {
+        entry.strip(" \t\n\x0b\f\r") for (entry,) in select("SELECT entry FROM target_files", data_dir) if entry
+    } - {""}
     rows = tuples(queries.approx_target_counts(spark, data_dir, str(tmp_path)))
-    assert [(event, doc, total) for event, doc, _, total in rows] == sorted((event, doc, totals[event]) for event in totals for doc in targets)
+    assert [(event, doc, total) for event, doc, _, total in rows] == sorted(
+        (event, doc, totals[event]) for event in totals for doc in targets
+    )
     excesses = [(estimate - exact.get((event, doc), 0)) / total for event, doc, estimate, total in rows]
     assert 0 <= min(excesses) <= max(excesses) <= 0.001
     assert sum(excess <= 0.0001 for excess in excesses) >= 0.99 * len(rows)
@@ -69,7 +80,11 @@ def test_target_counts_err_upwards_and_little(spark, request, tmp_path, logs):
 @pytest.mark.parametrize("logs", ["medium_dir", "messy_dir"])
 def test_delay_quantiles_have_nearly_the_right_rank(spark, request, logs):
     data_dir = request.getfixturevalue(logs)
-    exact = select("SELECT event, left(event_date::TEXT, 7), list(seconds_to_open) FROM outcomes WHERE seconds_to_open NOTNULL GROUP BY ALL", data_dir)
+    exact = select(
+        """SELECT event, left(event_date::TEXT, 7), list(seconds_to_open)
+        FROM outcomes WHERE seconds_to_open NOTNULL GROUP BY ALL""",
+        data_dir,
+    )
     rows = tuples(queries.approx_open_delay_quantiles(spark, data_dir))
     assert [row[:3] for row in rows] == [(event, month, len(delays)) for event, month, delays in exact]
     for row, (*_, delays) in zip(rows, exact):
@@ -94,7 +109,9 @@ def test_crowded_buckets_hide_no_partners(spark):
         own = {f"OWN{number}_{n}" for n in range(4)}
         sets[f"near {number}"] = common | own
         sets[f"twin {number}"] = common | own | {f"EXTRA_{rng.randrange(99)}"}
-    members = spark.createDataFrame([(query, doc) for query, docs in sets.items() for doc in docs], "query_text string, doc_id string")
+    members = spark.createDataFrame(
+        [(query, doc) for query, docs in sets.items() for doc in docs], "query_text string, doc_id string"
+    )
     rows, partners = tuples(similar_sets(members, 0.6, 5, slice_size=4)), partners_of(sets)
     assert set(rows) <= partners
     assert Counter(row[0] for row in set(rows)) == most_rows(partners)

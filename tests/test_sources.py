@@ -21,7 +21,7 @@ def numbered_lines(source, content):
 def test_any_bytes_are_read_as_unicode_prescribes(spark, tmp_path, whole_file_bytes):
     # Made-up files, corrupted on purpose with cut-off, overlong and surrogate byte sequences.
     rng = random.Random(1)
-    pieces = [b"\n", b"\r", b"\r\n", b"a", b" ", b"\x00", "﻿ \x85".encode(), b"\xef\xbb\xbf"]
+    pieces = [b"\n", b"\r", b"\r\n", b"a", b" ", b"\x00", "\ufeff\u2028\x85".encode(), b"\xef\xbb\xbf"]
     pieces += [bytes([byte]) for byte in b"\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe2\xed\xf0\xf1\xf4\xf5\xff"]
     files = {f"{number}.log": b"".join(rng.choices(pieces, k=rng.choice([0, 1, 3, 400]))) for number in range(120)}
     files |= {"mark.log": b"\xef\xbb\xbf", "marked.log": b"\xef\xbb\xbf\n\xef\xbb\xbfa\n\n"}
@@ -34,14 +34,16 @@ def test_sources_are_the_plain_names_of_visible_files(spark, tmp_path, whole_fil
     names = ["a b (2).log", "50%25+.log", "[x]{y}*?#.log", "day=1/a.log", "day=2/a.log"]
     files = dict.fromkeys([*names, "_SUCCESS", "_a=b", ".a.log.tmp", "_tmp/a.log"], "text")
     folder = write_folder(tmp_path / "in [1]", files | {"old.log.gz": gzip.compress(b"text")})
-    assert tuples(read_logs(spark, folder, whole_file_bytes)) == [(name, 1, "text") for name in sorted([*names, "old.log.gz"])]
+    assert tuples(read_logs(spark, folder, whole_file_bytes)) == [
+        (name, 1, "text") for name in sorted([*names, "old.log.gz"])
+    ]
     assert tuples(read_logs(spark, f"file://{folder}/{names[0]}", whole_file_bytes)) == [(names[0], 1, "text")]
 
 
 @pytest.mark.parametrize("split_bytes", [997, 20_000])
 def test_line_numbers_do_not_depend_on_the_splits(spark, tmp_path, split_bytes):
     rng = random.Random(2)
-    lines = (rng.choice(["", "same", "я" * rng.randint(1, 40)]) + rng.choice(["\n", "\r\n"]) for _ in range(3_000))
+    lines = (rng.choice(["", "same", "\u044f" * rng.randint(1, 40)]) + rng.choice(["\n", "\r\n"]) for _ in range(3_000))
     files = {"big.log": ("x" * 5_000 + "\n" + "".join(lines)).encode(), "small.log": b"one\ntwo"}
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         read = read_logs(spark, write_folder(tmp_path, files), whole_file_bytes=100)

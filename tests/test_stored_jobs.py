@@ -29,7 +29,9 @@ def stop(*_):
 
 
 def delivered(spark, files):
-    rows = [(number, source, datetime(2024, 1, 1), text.encode()) for number, (source, text) in enumerate(files.items())]
+    rows = [
+        (number, source, datetime(2024, 1, 1), text.encode()) for number, (source, text) in enumerate(files.items())
+    ]
     return spark.createDataFrame(rows, DELIVERIES.schema)
 
 
@@ -75,7 +77,10 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, messy_dir, tmp_pat
     merged = read_line_table(spark, root)
     assert_same_rows(merged, run_sql(over_terms("FROM merged_lines"), messy_dir))
 
-    assert tuples(merge_deliveries(deliveries, root).where("line_count > 0").select("action").distinct()) == [("kept",), ("unchanged",)]
+    assert tuples(merge_deliveries(deliveries, root).where("line_count > 0").select("action").distinct()) == [
+        ("kept",),
+        ("unchanged",),
+    ]
     assert sorted(read_line_table(spark, root).inputFiles()) == sorted(merged.inputFiles())
 
 
@@ -105,7 +110,13 @@ def test_a_refresh_matches_across_files_and_leaves_other_days_alone(spark, tmp_p
 
 
 def test_invalid_requests_are_stored_with_their_reason(spark, tmp_path):
-    requests = [(1, "QS", "list.txt"), (2, "qs", "LAW_7"), (3, None, None), (4, "QS", "blank.txt"), (5, "DOC_OPEN", None)]
+    requests = [
+        (1, "QS", "list.txt"),
+        (2, "qs", "LAW_7"),
+        (3, None, None),
+        (4, "QS", "blank.txt"),
+        (5, "DOC_OPEN", None),
+    ]
     answer_requests(
         spark.createDataFrame(requests, COUNT_REQUESTS.schema),
         spark.createDataFrame([("list.txt", "LAW_7"), ("blank.txt", " ")], TARGET_FILES.schema),

@@ -89,7 +89,9 @@ def test_late_lines_complete_split_and_spoil_a_block(spark, tmp_path):
     inbox = Inbox(spark, EventBlocks(), tmp_path)
 
     def blocks_after(*lines):
-        return tuples(inbox.deliver([("a", *line) for line in lines]).select("first_line_no", "last_line_no", "doc_ids"))
+        return tuples(
+            inbox.deliver([("a", *line) for line in lines]).select("first_line_no", "last_line_no", "doc_ids")
+        )
 
     assert blocks_after((1, "QS 01.03.2024_10:00:00"), (6, "LAW_2")) == []
     assert blocks_after((2, "1001 LAW_1")) == [(1, 6, ["LAW_1", "LAW_2"])]
@@ -116,5 +118,9 @@ def test_only_the_surroundings_of_a_new_line_are_parsed_again(spark, tmp_path):
     inbox = Inbox(spark, EventBlocks(), tmp_path)
     inbox.deliver([("a", chunk * CHUNK_LINES + line, "QS") for chunk in range(20) for line in (5, 6)])
     batch = spark.createDataFrame([("a", 10 * CHUNK_LINES + 1, "late", None)], inbox.job.input.schema)
-    before = land_and_reparse(Store(spark, inbox.root), batch, ()).before
-    assert tuples(before.blocks().select("first_line_no")) == [(9 * CHUNK_LINES + 6,), (10 * CHUNK_LINES + 5,), (10 * CHUNK_LINES + 6,)]
+    before = land_and_reparse(Store(spark, inbox.root), batch, ["QS"]).before
+    assert tuples(before.blocks().select("first_line_no")) == [
+        (9 * CHUNK_LINES + 6,),
+        (10 * CHUNK_LINES + 5,),
+        (10 * CHUNK_LINES + 6,),
+    ]
