@@ -8,7 +8,7 @@ from searchtrail.operators.matching import daily_open_counts
 from searchtrail.plans.daily_opens import run_daily_opens
 from searchtrail.plans.event_count import run_event_count
 from searchtrail.sources.targets import load_targets
-from searchtrail.sources.text_logs import read_logs
+from searchtrail.sources.text_logs import read_log_chunks, read_logs
 
 __all__ = [
     "DataQualityError",
@@ -20,6 +20,7 @@ __all__ = [
     "count_targets",
     "daily_open_counts",
     "load_targets",
+    "read_log_chunks",
     "read_logs",
     "run_daily_opens",
     "run_event_count",

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.aggregates import set_fingerprint
+from searchtrail.operators.chunks import distinct_lines
 from searchtrail.operators.joins import attach
-from searchtrail.operators.lines import LINE_KEY, distinct_lines, line_chunking, with_fields
+from searchtrail.operators.lines import LINE_KEY, line_chunking, with_fields
 from searchtrail.operators.ordered import last_before, least_after, scan, total_before
 from searchtrail.storage.scratch import materialize
 

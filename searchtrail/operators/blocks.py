@@ -1,9 +1,9 @@
 """Assemble log lines into blocks: a marker line and the lines up to the next one.
 
-The lines are shuffled once, by source and chunk of line numbers, and each chunk is parsed by itself.
-The result is stored as *parts*: one row per block and chunk. Nearly every block is a single part. A
-block that crosses a chunk boundary stays split, so no row or task ever holds more than a chunk,
-and a second, much smaller pass gives each of its parts the context of the whole block.
+Each chunk of a source is parsed by itself, and the result is stored as *parts*: one row per block and
+chunk. Nearly every block is a single part. A block that crosses a chunk boundary stays split, so no
+row or task ever holds more than a chunk, and a second pass over the long sources gives each of its
+parts the context of the whole block.
 """
 
 from collections.abc import Sequence
@@ -103,24 +103,20 @@ def listed_terms() -> Column:
     return F.array_distinct(F.when(F.col("event") == CARD_START, F.col("tail_terms")).otherwise(all_terms()))
 
 
-def parse_blocks(lines: DataFrame, **choices) -> BlockParts:
-    """Parse a line table now and keep the result in scratch storage. See :class:`ParseOptions` for the choices."""
+def parse_blocks(logs: DataFrame, **choices) -> BlockParts:
+    """Parse a log table now and keep the result in scratch storage. See :class:`ParseOptions` for the choices."""
     options = ParseOptions(**choices)
-    in_later_chunk = F.col("chunk") > 0
-    read = read_parts(lines, options).withColumn("settled", ~in_later_chunk & ~F.col("ends_chunk"))
     # Sorted like this, a reader that wants one type of event skips the pages of all others.
     parts, found = materialize_measured(
-        read.sortWithinPartitions("settled", "event"),
+        read_parts(logs, options).sortWithinPartitions(F.when(~F.col("is_long"), F.hash("event"))),
         "blocks",
         last_line_no=F.max("last_line_no"),
-        later_chunks=F.count_if(in_later_chunk & F.col("ends_chunk")),
+        long_chunks=F.count_if("ends_chunk"),
     )
     chunking, has_split_blocks = Chunking.covering(found["last_line_no"], options.chunk_lines), False
-    if found["later_chunks"]:
-        stitched = stitch(parts.where(~F.col("settled")), chunking, found["later_chunks"])
-        stitched, found = materialize_measured(
-            stitched.where(may_be_of(options.events)), "stitched-blocks", split_parts=F.count_if("is_split")
-        )
-        parts, has_split_blocks = parts.where("settled").unionByName(stitched), found["split_parts"] > 0
-    wanted = parts.where(may_be_of(options.events)).drop("chunk", "ends_chunk", "settled")
-    return BlockParts(wanted.withColumn("event_date", day_of("ts")), options, chunking, has_split_blocks)
+    if found["long_chunks"]:
+        stitched = stitch(parts.where("is_long"), chunking, found["long_chunks"]).where(may_be_of(options.events))
+        stitched, found = materialize_measured(stitched, "stitched-blocks", split_parts=F.count_if("is_split"))
+        parts, has_split_blocks = parts.where(~F.col("is_long")).unionByName(stitched), found["split_parts"] > 0
+    parts = parts.drop("chunk", "is_long", "ends_chunk").withColumn("event_date", day_of("ts"))
+    return BlockParts(parts, options, chunking, has_split_blocks)

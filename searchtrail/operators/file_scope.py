@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from searchtrail.functions import tokens
 from searchtrail.functions.times import day_of
 from searchtrail.functions.tokens import LEGACY_SHAPES
+from searchtrail.operators.chunks import CHUNK_LINES, as_lines
 from searchtrail.operators.joins import attach, skew_join
-from searchtrail.operators.lines import CHUNK_LINES, LINE_KEY, keep_parsed, with_fields
+from searchtrail.operators.lines import LINE_KEY, keep_parsed, with_fields
 from searchtrail.operators.ordered import Chunking, first_after, scan
 from searchtrail.storage.scratch import materialize_measured
 from searchtrail.vocabulary import EVENT_WORDS
@@ -63,7 +64,7 @@ def file_target_mentions(lines: DataFrame, candidates: Column, targets: DataFram
 def _marked_lines(lines: DataFrame, terms: Column) -> tuple[DataFrame, Chunking]:
     """The lines with an event word, each once, parsed and stored."""
     any_word = tokens.any_of(EVENT_WORDS)
-    likely = lines.where(F.col("line").rlike(any_word)).select(*LINE_KEY, "line").distinct()
+    likely = as_lines(lines).where(F.col("line").rlike(any_word)).select(*LINE_KEY, "line").distinct()
     worded = with_fields(likely).withColumn("words", F.array_distinct(tokens.all_matches(F.col("plain"), any_word)))
     marked = keep_parsed(worded, F.size("words") > 0).select(
         *LINE_KEY, "words", day_of("ts").alias("event_date"), "search_id", terms.alias("terms")

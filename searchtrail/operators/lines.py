@@ -5,29 +5,14 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions import times, tokens
 from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
-from searchtrail.operators.ordered import Chunking, chunk_of, last_before, scan, total_before
+from searchtrail.operators.chunks import CHUNK_LINES, distinct_lines
+from searchtrail.operators.ordered import Chunking, last_before, scan, total_before
 from searchtrail.vocabulary import CARD_END, MARKERS, SESSION_START
 
 LINE_KEY = ("source", "line_no")
-# The most lines of one source that are processed together: a few megabytes of text.
-CHUNK_LINES = 32_768
 MARKER_SHAPE = tokens.any_of(MARKERS)
 
 
-def line_chunks(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """One row per source and ``chunk`` of line numbers, with its distinct lines as the array ``members``.
-
-    Resent rows are folded before the shuffle, so a line resent without end burdens no single task.
-    """
-    chunk = chunk_of(F.col("line_no"), chunk_lines).alias("chunk")
-    return lines.groupBy("source", chunk).agg(F.collect_set(F.struct("line_no", "line")).alias("members"))
-
-
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line once, clustered by source and chunk."""
-    return line_chunks(lines).select("source", F.inline("members"))
-
-
 def line_chunking(lines: DataFrame) -> Chunking:
     """The chunking that the longest source of the table calls for."""
     return Chunking.covering(lines.agg(F.max("line_no")).first()[0], CHUNK_LINES)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from searchtrail.functions import tokens
 from searchtrail.functions.times import STAMP_SHAPE, parse_stamp
 from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
-from searchtrail.operators.lines import CHUNK_LINES, MARKER_SHAPE, line_chunks
+from searchtrail.operators.chunks import CHUNK_LINES, as_chunks
+from searchtrail.operators.lines import MARKER_SHAPE
 from searchtrail.vocabulary import CARD_END, CARD_START, DOCUMENT_EVENTS, MARKERS, QUICK_SEARCH, SESSION_START
 
 LIST_COLUMNS = ("head_terms", "tail_terms", "field_names", "raw_lines")
@@ -24,7 +25,7 @@ _SESSION_OF_EACH_LINE = """flatten(transform(
 _PARTS_OF_CHUNK = f"""zip_with(array(0) || starts, starts || array(size(lines)), (first, stop) -> named_struct(
     'session_no', session_of_line[first],
     'event', if(markers[first] IN ('', '{CARD_END}'), NULL, markers[first]),
-    'ends_chunk', stop = size(lines),
+    'ends_chunk', is_long AND stop = size(lines),
     'head_size', array_position(transform(sequence(first, stop), i -> i = stop OR markers[i] = '{CARD_END}'), true) - 1,
     'lines', transform(array_repeat(first, stop - first), (offset, i) -> lines[offset + i])
 ))"""
@@ -39,7 +40,7 @@ class ParseOptions:
     :param terms: gives the tokens to list for the text of a line. By default they are its documents.
     :param keep_text: keep the raw lines of incomplete blocks.
     :param shapes: what search ids and documents look like.
-    :param chunk_lines: the most lines that are parsed together. It never changes a result.
+    :param chunk_lines: the most shipped lines that are parsed together. It never changes a result.
     """
 
     events: Collection[str] = MARKERS
@@ -50,13 +51,14 @@ class ParseOptions:
     chunk_lines: int = CHUNK_LINES
 
 
-def read_parts(lines: DataFrame, options: ParseOptions) -> DataFrame:
+def read_parts(logs: DataFrame, options: ParseOptions) -> DataFrame:
     """One row per part, described as if it were a whole block and numbered within its ``chunk``.
 
     Block 0 continues whatever came before the chunk, so its event is unknown and nothing of it is left
-    out. The part that ``ends_chunk`` is always kept, since it tells how many blocks the chunk has.
+    out. The part that ``ends_chunk`` of a long source is always kept, since it tells how many blocks
+    the chunk has.
     """
-    parts = _cut(line_chunks(lines, options.chunk_lines)).where(may_be_of(options.events) | F.col("ends_chunk"))
+    parts = _cut(as_chunks(logs, options.chunk_lines)).where(may_be_of(options.events) | F.col("ends_chunk"))
     return _with_lists(_with_context(parts, options.shapes), options).drop("lines", "times", "head_size")
 
 
@@ -81,14 +83,15 @@ def _cut(chunks: DataFrame) -> DataFrame:
 
     starts = f"filter(sequence(0, size(lines) - 1), i -> markers[i] NOT IN ('', '{CARD_END}'))"
     return (
-        chunks.select("source", "chunk", F.transform(F.sort_array("members"), with_plain).alias("lines"))
+        chunks.where(F.size("members") > 0)
+        .select("source", "chunk", "is_long", F.transform("members", with_plain).alias("lines"))
         .withColumn("markers", _first_on_each_line(MARKER_SHAPE))
         .withColumn("starts", F.expr(starts))
         .withColumn("session_starts", F.expr(f"filter(starts, i -> markers[i] = '{SESSION_START}')"))
         .withColumn("session_of_line", F.expr(_SESSION_OF_EACH_LINE))
-        .select("source", "chunk", F.posexplode(F.expr(_PARTS_OF_CHUNK)).alias("pos", "part"))
+        .select("source", "chunk", "is_long", F.posexplode(F.expr(_PARTS_OF_CHUNK)).alias("pos", "part"))
         .where(F.size("part.lines") > 0)
-        .select("source", "chunk", F.col("pos").cast("long").alias("block_no"), "part.*")
+        .select("source", "chunk", "is_long", F.col("pos").cast("long").alias("block_no"), "part.*")
     )
 
 

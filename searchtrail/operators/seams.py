@@ -10,24 +10,15 @@ from searchtrail.operators.ordered import Chunking, scan, total_before
 from searchtrail.operators.parts import LIST_COLUMNS, is_complete
 from searchtrail.storage.scratch import materialize
 
-# Tables with one row per chunk are broadcast if the long sources have at most this many later chunks.
-BROADCAST_CHUNKS = 2_000
+# The seams, one row per chunk, are broadcast if the long sources have at most this many chunks.
+BROADCAST_CHUNKS = 4_000
 
 
-def stitch(parts: DataFrame, chunking: Chunking, later_chunks: int) -> DataFrame:
-    """Finish the parts that other chunks can affect: the last of each first chunk, and all of the ``later_chunks``.
-
-    Only the first and the last part of each chunk take part in the shuffles that find the seams.
-    """
-
-    def joinable(per_chunk: DataFrame) -> DataFrame:
-        return F.broadcast(per_chunk) if later_chunks <= BROADCAST_CHUNKS else materialize(per_chunk, "seams")
-
-    long_sources = joinable(parts.where(F.col("chunk") > 0).select("source").distinct())
-    seams = _seams(parts.join(long_sources, "source", "left_semi"), replace(chunking, depth=chunking.depth - 1))
-    stitched = _apply_seams(parts.join(joinable(seams), ["source", "chunk"]))
-    of_short_sources = parts.where(F.col("chunk") == 0).join(long_sources, "source", "left_anti")
-    return of_short_sources.unionByName(stitched.select(*parts.columns))
+def stitch(parts: DataFrame, chunking: Chunking, chunk_count: int) -> DataFrame:
+    """Finish the parts of long sources. Only the first and last part of each chunk are shuffled to find the seams."""
+    seams = _seams(parts, replace(chunking, depth=max(chunking.depth - 1, 0)))
+    seams = F.broadcast(seams) if chunk_count <= BROADCAST_CHUNKS else materialize(seams, "seams")
+    return _apply_seams(parts.join(seams, ["source", "chunk"])).select(*parts.columns)
 
 
 def _context_aggregates() -> dict[str, Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from searchtrail.errors import DataQualityError
 from searchtrail.sources.deliveries import current_files
 from searchtrail.sources.tables import DELIVERIES
-from searchtrail.sources.text_logs import explode_lines, is_hidden, split_lines
+from searchtrail.sources.text_logs import file_lines, is_hidden, split_lines
 from searchtrail.storage.reports import check_output_path
 from searchtrail.storage.scratch import materialize, scratch_scope
 from searchtrail.storage.tables import replace_table
@@ -54,7 +54,7 @@ def compact_files(deliveries: DataFrame, output: str) -> CompactedFiles:
             .fillna({"line_count": 0})
         )
         compacted = CompactedFiles(
-            replace_table(explode_lines(files), f"{output}/lines"), replace_table(manifest, f"{output}/manifest")
+            replace_table(file_lines(files), f"{output}/lines"), replace_table(manifest, f"{output}/manifest")
         )
     compacted.reconcile()
     return compacted

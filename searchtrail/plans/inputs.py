@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtrail.sources.tables import LINES
-from searchtrail.sources.text_logs import check_log_path, read_logs
+from searchtrail.sources.text_logs import locate_logs, read_log_chunks
 from searchtrail.storage.reports import check_output_path
 
 LogArgument = str | DataFrame
 
 
 def open_logs(spark: SparkSession, logs: LogArgument, output: str) -> DataFrame:
-    """The line table for a path or a table, once it is clear that ``output`` may safely be replaced."""
+    """The log table for a path or a table, once it is clear that ``output`` may safely be replaced."""
     if isinstance(logs, DataFrame):
         check_output_path(spark, output)
         return LINES.check(logs)
-    check_log_path(spark, logs)
+    locate_logs(spark, logs)
     check_output_path(spark, output, logs)
-    return read_logs(spark, logs)
+    return read_log_chunks(spark, logs)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtrail.operators.chunks import CHUNK_LINES, distinct_lines
 from searchtrail.operators.joins import attach
-from searchtrail.operators.lines import CHUNK_LINES, LINE_KEY, distinct_lines
+from searchtrail.operators.lines import LINE_KEY
 from searchtrail.sources.deliveries import current_files
 from searchtrail.sources.tables import DELIVERIES, LINES
-from searchtrail.sources.text_logs import explode_lines
+from searchtrail.sources.text_logs import file_lines
 from searchtrail.storage.scratch import materialize
 from searchtrail.storage.store import Store, StoredTable
 
@@ -40,7 +41,7 @@ def merge_deliveries(deliveries: DataFrame, root: str) -> DataFrame:
     stored = store.read(STORED_LINES)
     files = materialize(current_files(DELIVERIES.check(deliveries)), "current-files")
     outdated = attach(stored, files.select("source"), ["source"], "left_semi")
-    changes = materialize(_line_changes(outdated, explode_lines(files)), "line-changes")
+    changes = materialize(_line_changes(outdated, file_lines(files)), "line-changes")
     store.upsert(STORED_LINES, changes.where(F.col("change") != "deleted"), changes.select(*LINE_KEY))
     store.commit()
     return _change_report(stored, files, changes)

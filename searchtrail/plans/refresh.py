@@ -17,7 +17,7 @@ from searchtrail.operators.joins import attach
 from searchtrail.operators.matching import open_counts_of_mentions
 from searchtrail.sources.deliveries import current_files
 from searchtrail.sources.tables import DELIVERIES, LINES
-from searchtrail.sources.text_logs import explode_lines
+from searchtrail.sources.text_logs import file_chunks
 from searchtrail.storage.scratch import materialize, scratch_scope
 from searchtrail.storage.store import Store, StoredTable
 from searchtrail.vocabulary import DOC_OPEN, QUICK_SEARCH
@@ -63,7 +63,7 @@ def refresh_daily_opens(deliveries: DataFrame, root: str) -> DataFrame:
         change_mentions(
             store,
             withdrawn=attach(store.read(MENTION_LEDGER), files.select("source"), ["source"], "left_semi"),
-            added=weighted_mentions(parse_blocks(explode_lines(files), events=REPORT_EVENTS)),
+            added=weighted_mentions(parse_blocks(file_chunks(files), events=REPORT_EVENTS)),
         )
     store.commit()
     after = store.read(DAILY_OPENS).withColumnRenamed("open_count", "new_count")

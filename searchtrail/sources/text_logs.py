@@ -1,4 +1,4 @@
-"""Read text files from storage as a line table ``(source, line_no, line)``."""
+"""Read text files from storage as a log table."""
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.errors import InvalidArgumentError
+from searchtrail.operators.chunks import as_chunks, chunks_of_files
 from searchtrail.operators.joins import attach
 from searchtrail.operators.ordered import UNCHUNKED, scan, total_before
 from searchtrail.storage.paths import StoragePath, escape_glob
@@ -16,31 +17,38 @@ WHOLE_FILE_BYTES = 4 * 1024 * 1024
 # Writers mark unfinished and bookkeeping files with these first characters.
 HIDDEN_PREFIXES = ("_", ".")
 
+# The extensions of the compression formats that Spark's text reader unpacks.
+_COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+# Spark gives a task about 32 files however tiny they are, so this many of its tasks are merged into one.
+_TASKS_MERGED = 16
 # A file that cannot be read must fail the job, whatever the session would otherwise tolerate.
 _READ_OPTIONS = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
 
 def read_logs(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Read one text file, or all visible files below a folder, as lines numbered from 1.
+    """Read one text file, or all visible files below a folder, as ``(source, line_no, line)`` numbered from 1.
 
     ``source`` is the file's name, preceded by its subfolders if it has any. CRLF, CR and LF all end a
     line, a leading byte-order mark is dropped, and bytes that are not UTF-8 become U+FFFD. Compressed
     files are recognised by their extension. Small files are packed into tasks and numbered without a
     shuffle; a file of any size is read in parallel and never held in memory.
+
+    A blank, missing or unreadable path and a folder without visible entries are refused.
     """
-    location = check_log_path(spark, path)
-    source = _source_name(location.depth() - 1 if location.is_file() else location.depth())
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    files = _visible_text(spark, path, wholetext=True)
-    lines = explode_lines(files.where(is_small).select(source, F.col("value").alias("content")))
-    if files.where(~is_small).rdd.getNumPartitions() == 0:
-        return lines
-    large = _visible_text(spark, path, wholetext=False).where(~is_small)
-    return lines.unionByName(_number_across_splits(large, source))
+    small_files, large_lines = _read_by_size(spark, path, whole_file_bytes)
+    lines = file_lines(small_files)
+    return lines if large_lines is None else lines.unionByName(large_lines)
+
 
+def read_log_chunks(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """:func:`read_logs` as a chunk table, from which small files are parsed without any shuffle."""
+    small_files, large_lines = _read_by_size(spark, path, whole_file_bytes)
+    chunks = file_chunks(small_files)
+    return chunks if large_lines is None else chunks.unionByName(as_chunks(large_lines))
 
-def check_log_path(spark: SparkSession, path: str) -> StoragePath:
-    """Refuse a path that is blank, missing or unreadable, or a folder without visible entries."""
+
+def locate_logs(spark: SparkSession, path: str) -> StoragePath:
+    """The place of a log path in storage. A blank, missing or unreadable one is refused."""
     if not path or not path.strip():
         raise InvalidArgumentError("the log path is blank")
     try:
@@ -49,8 +57,6 @@ def check_log_path(spark: SparkSession, path: str) -> StoragePath:
             raise InvalidArgumentError(f"the log path {path} does not exist")
         if location.is_file():
             location.probe()
-        elif all(name.startswith(HIDDEN_PREFIXES) for name in location.child_names()):
-            raise InvalidArgumentError(f"the log folder {path} is empty")
     except (Py4JJavaError, PySparkException) as error:
         raise InvalidArgumentError(f"the log path {path} cannot be read") from error
     return location
@@ -67,14 +73,41 @@ def split_lines(content: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n|\r|\n)?"), 1)
 
 
-def explode_lines(files: DataFrame) -> DataFrame:
-    """Turn ``(source, content)`` rows into the line table."""
+def file_lines(files: DataFrame) -> DataFrame:
+    """Turn ``(source, content)`` rows into a line table."""
     numbered = files.select("source", F.posexplode(split_lines(F.col("content"))).alias("pos", "line"))
     return numbered.select("source", (F.col("pos").cast("long") + 1).alias("line_no"), "line")
 
 
-def _visible_text(spark: SparkSession, path: str, wholetext: bool) -> DataFrame:
-    rows = spark.read.options(**_READ_OPTIONS).text(escape_glob(path), wholetext=wholetext)
+def file_chunks(files: DataFrame) -> DataFrame:
+    """Turn ``(source, content)`` rows into a chunk table."""
+    return chunks_of_files(files, split_lines(F.col("content")))
+
+
+def _read_by_size(spark: SparkSession, path: str, whole_file_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """The small files as ``(source, content)``, and the numbered lines of the large ones if there are any."""
+    location = locate_logs(spark, path)
+    source = _source_name(location.depth() - 1 if location.is_file() else location.depth())
+    # The size of a compressed file says little about the size of its text.
+    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    files = _visible(spark, path, "binaryFile")
+    # Both numbers follow from the listing alone; nothing is read for them.
+    small_tasks, large_tasks = (files.where(size).rdd.getNumPartitions() for size in (is_small, ~is_small))
+    if small_tasks + large_tasks == 0 and all(name.startswith(HIDDEN_PREFIXES) for name in location.child_names()):
+        raise InvalidArgumentError(f"the log path {path} is empty or hidden")
+
+    merged_tasks = max(spark.sparkContext.defaultParallelism, small_tasks // _TASKS_MERGED)
+    small = files.where(is_small).select(source, "content").coalesce(merged_tasks)
+    if large_tasks == 0:
+        return small, None
+    return small, _number_across_splits(_visible(spark, path, "text").where(~is_small), source)
+
+
+def _visible(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    try:
+        rows = spark.read.options(**_READ_OPTIONS).load(escape_glob(path), file_format)
+    except Py4JJavaError as error:
+        raise InvalidArgumentError(f"the log path {path} cannot be read") from error
     return rows.where(~is_hidden("_metadata.file_name"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from searchtrail.operators.counts import fill_zeros, target_mentions
 from searchtrail.sources.deliveries import current_files, file_version
 from searchtrail.sources.tables import DELIVERIES
-from searchtrail.sources.text_logs import explode_lines
+from searchtrail.sources.text_logs import file_chunks
 from searchtrail.storage.scratch import materialize
 from searchtrail.storage.store import Store, StoredTable
 from searchtrail.storage.updates import accumulate
@@ -46,7 +46,7 @@ class EventDocCounts(StreamJob):
 
     def _counted(self, files: DataFrame) -> DataFrame:
         counts = (
-            target_mentions(explode_lines(files), self.targets, DOCUMENT_EVENTS)
+            target_mentions(file_chunks(files), self.targets, DOCUMENT_EVENTS)
             .groupBy("source", "event", "doc_id")
             .agg(F.count("*").alias("mention_count"))
             .groupBy("source")

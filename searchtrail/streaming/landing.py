@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.operators.blocks import BlockParts, parse_blocks
+from searchtrail.operators.chunks import CHUNK_LINES
 from searchtrail.operators.joins import attach
-from searchtrail.operators.lines import CHUNK_LINES, LINE_KEY, starts_block, with_fields
+from searchtrail.operators.lines import LINE_KEY, starts_block, with_fields
 from searchtrail.operators.ordered import Chunking, chunk_of, first_after, last_before, scan
 from searchtrail.sources.tables import LINES, SHIPPED_LINES
 from searchtrail.storage.scratch import materialize, materialize_measured

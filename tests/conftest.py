@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from searchtrail.operators.lines import CHUNK_LINES
+from searchtrail.operators.chunks import CHUNK_LINES
 from tests.messy_logs import messy_tables
 from tests.support import write_data_dir
 

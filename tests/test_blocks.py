@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from searchtrail import DataQualityError, EventLog, InvalidArgumentError, TokenShapes
 from searchtrail.operators import seams
-from searchtrail.operators.lines import CHUNK_LINES
+from searchtrail.operators.chunks import CHUNK_LINES
 from searchtrail.operators.quality import check_blocks, event_presence
 from searchtrail.operators.records import block_records
 from searchtrail.sources.tables import LINES

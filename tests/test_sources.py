@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from searchtrail import InvalidArgumentError, SchemaError, load_targets, read_logs
+from searchtrail import InvalidArgumentError, SchemaError, load_targets, read_log_chunks, read_logs
+from searchtrail.operators.chunks import CHUNK_LINES, as_chunks
 from searchtrail.sources.tables import LINES
 from searchtrail.sources.text_logs import WHOLE_FILE_BYTES
 from tests.support import session_settings, tuples, write_folder
@@ -50,6 +51,14 @@ def test_line_numbers_do_not_depend_on_the_splits(spark, tmp_path, split_bytes):
     assert tuples(read) == [row for source, content in files.items() for row in numbered_lines(source, content)]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 1_000], ids=["whole", "mixed"])
+def test_files_are_cut_into_the_same_chunks_as_shipped_lines(spark, tmp_path, whole_file_bytes):
+    sizes = [3, CHUNK_LINES - 1, CHUNK_LINES, 2 * CHUNK_LINES + 1]
+    folder = write_folder(tmp_path, {f"{size}.log": "\n".join(map(str, range(size))) for size in sizes})
+    cut, shuffled = read_log_chunks(spark, folder, whole_file_bytes), as_chunks(read_logs(spark, folder))
+    assert tuples(cut) == tuples(shuffled)
+
+
 @pytest.mark.parametrize(
     ("path", "complaint"),
     [("{}/missing", "does not exist"), ("{}", "is empty"), (" ", "is blank"), ("nowhere://logs", "cannot be read")],

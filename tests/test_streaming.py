@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from searchtrail.operators.lines import CHUNK_LINES
+from searchtrail.operators.chunks import CHUNK_LINES
 from searchtrail.plain_sql import statement
 from searchtrail.sources.targets import watched_targets
 from searchtrail.storage.store import Store
