@@ -17,9 +17,9 @@ from searchtrail.storage.reports import check_output_path
 from searchtrail.storage.tables import replace_table
 from searchtrail.vocabulary import DOC_OPEN, EVENT_WORDS
 
-# Master, memory and the shared folder are left to spark-submit.
+# Settings that suit jobs of many short steps. Master, memory and the shared folder are left to spark-submit.
 SESSION_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -53,8 +53,8 @@ def compact_files(deliveries: DataFrame, output: str) -> CompactedFiles:
             .select("delivery_id", "source", status.alias("status"), "byte_count", "line_count")
             .fillna({"line_count": 0})
         )
-        compacted = CompactedFiles(
-            replace_table(file_lines(files), f"{output}/lines"), replace_table(manifest, f"{output}/manifest")
-        )
+        # Balancing whole files keeps each one's lines together, where they compress best.
+        lines = replace_table(file_lines(files.hint("rebalance")), f"{output}/lines", balanced=True)
+        compacted = CompactedFiles(lines, replace_table(manifest, f"{output}/manifest"))
     compacted.reconcile()
     return compacted

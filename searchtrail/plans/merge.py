@@ -3,46 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtrail.operators.chunks import CHUNK_LINES, distinct_lines
+from searchtrail.functions.times import day_of
 from searchtrail.operators.joins import attach
 from searchtrail.operators.lines import LINE_KEY
 from searchtrail.sources.deliveries import current_files
-from searchtrail.sources.tables import DELIVERIES, LINES
+from searchtrail.sources.tables import DELIVERIES, LINES, SHIPPED_LINES
 from searchtrail.sources.text_logs import file_lines
 from searchtrail.storage.scratch import materialize
 from searchtrail.storage.store import Store, StoredTable
 
-BUCKETS = 64
+# Lines lie in the partition of the day they came. Redeliveries concern recent files, so older days stay as they are.
+STORED_LINES = StoredTable("lines", f"{LINES.schema}, came_on date", "came_on")
 
-# A short file lies in one bucket, so replacing it rewrites little; a long one is spread over all of them.
-STORED_LINES = StoredTable("lines", LINES.schema, f"pmod(xxhash64(source, line_no div {CHUNK_LINES}), {BUCKETS})")
 
-
-def create_line_table(lines: DataFrame, root: str) -> None:
-    """Let the table at ``root`` hold exactly these lines, resent rows once."""
-    store = Store(lines.sparkSession, root)
-    store.replace(STORED_LINES, distinct_lines(LINES.check(lines)))
+def create_line_table(shipped: DataFrame, root: str) -> None:
+    """Let the table at ``root`` hold exactly these shipped lines, resent rows once."""
+    store = Store(shipped.sparkSession, root)
+    lines = SHIPPED_LINES.check(shipped).select(*LINES.columns, day_of("received_at").alias("came_on"))
+    store.replace(STORED_LINES, lines.distinct())
     store.commit()
 
 
 def read_line_table(spark: SparkSession, root: str) -> DataFrame:
     """The lines as of the last finished merge."""
-    return Store(spark, root).read(STORED_LINES)
+    return Store(spark, root).read(STORED_LINES).drop("came_on")
 
 
 def merge_deliveries(deliveries: DataFrame, root: str) -> DataFrame:
     """Let each current file replace all lines of its source, and report the changes per source.
 
-    Only buckets with a changed line are rewritten, and all changes become visible in one commit:
-    readers never see half a file, and after a stop the merge is simply run again. The ``action`` of a
-    source is ``kept`` (not delivered), ``added``, ``unchanged`` or ``replaced``.
+    New lines are appended, and only days with an updated or deleted line are rewritten. All changes
+    become visible in one commit: readers never see half a file, and after a stop the merge is simply
+    run again. The ``action`` of a source is ``kept`` (not delivered), ``added``, ``unchanged`` or ``replaced``.
     """
     store = Store(deliveries.sparkSession, root)
     stored = store.read(STORED_LINES)
     files = materialize(current_files(DELIVERIES.check(deliveries)), "current-files")
-    outdated = attach(stored, files.select("source"), ["source"], "left_semi")
-    changes = materialize(_line_changes(outdated, file_lines(files)), "line-changes")
-    store.upsert(STORED_LINES, changes.where(F.col("change") != "deleted"), changes.select(*LINE_KEY))
+    old = attach(stored, files.select("source"), ["source"], "left_semi")
+    new = file_lines(files.withColumn("came_on", day_of("modified_at")), "came_on")
+    changes = materialize(_line_changes(old, new), "line-changes")
+    outdated = changes.where(F.col("change") != "inserted").select(*LINE_KEY, F.col("old_came_on").alias("came_on"))
+    store.upsert(STORED_LINES, changes.where(F.col("change") != "deleted"), outdated)
     store.commit()
     return _change_report(stored, files, changes)
 
@@ -55,9 +56,9 @@ def _line_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.col("line") != F.col("old_line"), "updated")
     )
     return (
-        old.select(*LINE_KEY, F.coalesce("line", F.lit("")).alias("old_line"))
+        old.select(*LINE_KEY, F.coalesce("line", F.lit("")).alias("old_line"), F.col("came_on").alias("old_came_on"))
         .join(new, list(LINE_KEY), "full")
-        .select(*LINE_KEY, "line", change.alias("change"))
+        .select(*new.columns, "old_came_on", change.alias("change"))
         .where(F.isnotnull("change"))
     )
 

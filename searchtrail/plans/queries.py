@@ -14,7 +14,7 @@ from searchtrail.plans.ingest import ingest_lines
 from searchtrail.plans.merge import create_line_table, merge_deliveries
 from searchtrail.plans.refresh import create_daily_opens, refresh_daily_opens
 from searchtrail.plans.requests import answer_requests
-from searchtrail.sources.tables import COUNT_REQUESTS, DELIVERIES, LINES, TARGET_FILES, WATCH_LIST
+from searchtrail.sources.tables import COUNT_REQUESTS, DELIVERIES, LINES, SHIPPED_LINES, TARGET_FILES, WATCH_LIST
 from searchtrail.storage.reports import read_report, write_report
 from searchtrail.storage.scratch import scratch_path
 from searchtrail.vocabulary import CARD_START, DOC_OPEN, QUICK_SEARCH
@@ -78,7 +78,7 @@ def small_file_compaction(spark: SparkSession, data_dir: str, output: str | None
 def redelivered_files_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the line table, merge the delivered files into it and report the changes per file."""
     output = output or scratch_path(spark, "line-table")
-    create_line_table(LINES.load(spark, data_dir), output)
+    create_line_table(SHIPPED_LINES.load(spark, data_dir), output)
     return merge_deliveries(DELIVERIES.load(spark, data_dir), output)
 
 

@@ -73,10 +73,10 @@ def split_lines(content: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n|\r|\n)?"), 1)
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Turn ``(source, content)`` rows into a line table."""
-    numbered = files.select("source", F.posexplode(split_lines(F.col("content"))).alias("pos", "line"))
-    return numbered.select("source", (F.col("pos").cast("long") + 1).alias("line_no"), "line")
+def file_lines(files: DataFrame, *carried: str) -> DataFrame:
+    """Turn ``(source, content)`` rows into a line table, with the ``carried`` columns of each file."""
+    numbered = files.select("source", F.posexplode(split_lines(F.col("content"))).alias("pos", "line"), *carried)
+    return numbered.select("source", (F.col("pos").cast("long") + 1).alias("line_no"), "line", *carried)
 
 
 def file_chunks(files: DataFrame) -> DataFrame:

@@ -32,6 +32,11 @@ class StoragePath:
             while statuses.hasNext():
                 yield statuses.next().getPath().getName()
 
+    def last_match(self) -> "StoragePath | None":
+        """Taking the path as a pattern: the greatest path that matches it, if any does."""
+        matches = self._fs.globStatus(self._path)
+        return StoragePath(self._spark, matches[-1].getPath().toString()) if matches else None
+
     def contains(self, other: "StoragePath") -> bool:
         """Whether ``other`` is this path or lies below it."""
         outer, inner = (place._fs.makeQualified(place._path).toString().rstrip("/") + "/" for place in (self, other))

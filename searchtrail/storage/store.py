@@ -52,8 +52,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        commits = [name for name in self._path("commits").child_names() if name.endswith(".json")]
-        latest = json.loads(self._path(f"commits/{max(commits)}").read_text()) if commits else {}
+        manifest = StoragePath(spark, f"{escape_glob(self.root)}/commits/*.json").last_match()
+        latest = json.loads(manifest.read_text()) if manifest else {}
         self.version: int = latest.get("version", 0)
         self._folders: dict[str, dict[str, list[str]]] = latest.get("folders", {})
 
@@ -84,25 +84,25 @@ class Store:
             self.replace(table, self.read(table, crowded), crowded)
 
     def replace(self, table: StoredTable, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Let ``rows`` be all that the named partitions, or the whole table, hold."""
-        folders = self._folders.setdefault(table.name, {})
+        """Empty the named partitions, or the whole table, and add ``rows``."""
+        folders = self._folders.get(table.name, {})
         for partition in list(folders if partitions is None else partitions):
             folders.pop(partition, None)
-        self._write(table, rows)
+        self.append(table, rows)
 
-    def upsert(self, table: StoredTable, rows: DataFrame, keys: DataFrame) -> None:
-        """Delete the stored rows that match a row of ``keys`` in all its columns, and insert ``rows``.
+    def upsert(self, table: StoredTable, rows: DataFrame, outdated: DataFrame) -> None:
+        """Delete the stored rows that match a row of ``outdated`` in all its columns, and add ``rows``.
 
-        ``keys`` must determine the partition and cover the new rows. Other partitions are neither
-        read nor written.
+        ``outdated`` must determine the partition. Only its partitions are read and rewritten.
         """
-        if not self.partitions(table):
-            self._write(table, rows)
-            return
-        keys, touched = table.stage(keys.distinct())
+        touched = []
+        if self.partitions(table):
+            outdated, touched = table.stage(outdated.distinct())
         if touched:
-            kept = self.read(table, touched).join(keys, keys.columns, "left_anti")
-            self.replace(table, kept.unionByName(rows.select(*kept.columns)), touched)
+            stored = self.read(table, touched)
+            kept = stored.join(outdated, [stored[name].eqNullSafe(outdated[name]) for name in outdated.columns], "anti")
+            rows = kept.unionByName(rows.select(*kept.columns))
+        self.replace(table, rows, touched)
 
     def commit(self) -> None:
         """Publish all changes at once."""

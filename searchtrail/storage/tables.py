@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from searchtrail.storage.paths import escape_glob
 
 
-def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, *partition_by: str, balanced: bool = False) -> DataFrame:
     """Replace the table at ``path`` by ``rows`` and return it as stored.
 
-    Rows are rebalanced first: Spark merges small partitions and splits large ones, so the number of
-    files follows the amount of data, and one busy day does not fall to one task.
+    Unless the rows are ``balanced`` already, Spark first merges small partitions and splits large ones,
+    so the number of files follows the amount of data, and one busy day does not fall to one task.
     """
-    writer = rows.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    spread = rows if balanced else rows.hint("rebalance", *partition_by)
+    writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)).select(*rows.columns)
 

@@ -23,14 +23,14 @@ def admit(store: Store, table: StoredTable, rows: DataFrame, key: Sequence[str])
 
 
 def exchange(store: Store, table: StoredTable, old: DataFrame, new: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Put the rows ``new`` in the place of the stored rows ``old``. No column may be null.
+    """Put the rows ``new`` in the place of the stored rows ``old``.
 
     Rows on both sides cause no write. Returns the others and the partitions that they fall into.
     """
     sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     seen = sides.groupBy(*new.columns).agg(F.bool_or("is_new").alias("is_new"), F.bool_and("is_new").alias("only_new"))
     changes, partitions = table.stage(seen.where(F.col("is_new") == F.col("only_new")).drop("only_new"))
-    store.upsert(table, changes.where("is_new"), changes.drop("is_new"))
+    store.upsert(table, changes.where("is_new"), changes.where(~F.col("is_new")).drop("is_new"))
     return changes.drop("is_new"), partitions
 
 

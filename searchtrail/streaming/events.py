@@ -35,7 +35,7 @@ class EventBlocks(StreamJob):
 
     def apply(self, store: Store, batch: DataFrame) -> None:
         before, after = map(self._records, land_and_reparse(store, batch, DOCUMENT_EVENTS))
-        store.upsert(self.result, after, before.union(after).select("source", "first_line_no", "ts"))
+        store.upsert(self.result, after, before.select("source", "first_line_no", "ts"))
 
     @staticmethod
     def _records(parsed: BlockParts) -> DataFrame:

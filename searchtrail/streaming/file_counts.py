@@ -37,7 +37,7 @@ class EventDocCounts(StreamJob):
         )
         added = materialize(self._counted(newer), "added-files")
         withdrawn = held.join(added, "source", "left_semi")
-        store.upsert(self.files, added, added.union(withdrawn).select("source", "modified_at"))
+        store.upsert(self.files, added, withdrawn.select("source", "modified_at"))
         losses = withdrawn.select(F.inline("counts")).withColumn("mention_count", -F.col("mention_count"))
         accumulate(store, self.result, added.select(F.inline("counts")).union(losses), "mention_count")
 

@@ -13,7 +13,7 @@ from searchtrail.plans.compaction import compact_files
 from searchtrail.plans.merge import create_line_table, merge_deliveries, read_line_table
 from searchtrail.plans.refresh import create_daily_opens, read_daily_opens, refresh_daily_opens
 from searchtrail.plans.requests import answer_requests
-from searchtrail.sources.tables import COUNT_REQUESTS, DELIVERIES, LINES, TARGET_FILES
+from searchtrail.sources.tables import COUNT_REQUESTS, DELIVERIES, SHIPPED_LINES, TARGET_FILES
 from searchtrail.storage.store import Store
 from searchtrail.storage.tables import replace_table
 from tests.sample_logs import ALL_FILES, CLEAN_FILES
@@ -67,7 +67,7 @@ def test_compaction_packs_all_lines_into_few_files(spark, messy_dir, tmp_path):
 
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, messy_dir, tmp_path, monkeypatch):
     root, deliveries = str(tmp_path), DELIVERIES.load(spark, messy_dir)
-    create_line_table(LINES.load(spark, messy_dir), root)
+    create_line_table(SHIPPED_LINES.load(spark, messy_dir), root)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Store, "commit", stop)
         merge_deliveries(deliveries, root)
