@@ -12,11 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Free text: braces, square, angle and curved brackets, double and single quotes. No nesting, no escapes.
+_OPENER = r"""[{\[<("']"""
 _BRACED = r"\{[^}]*+\}"
 _SPAN = _BRACED + r"""|\[[^\]]*+\]|<[^>]*+>|\([^)]*+\)|"[^"]*+"|'[^']*+'"""
 _TOKEN = _SPAN + r"|\S++"
 # A span opens only where a token starts: after white space, after another span or at the line's start.
-_SPAN_TOKEN = r"""(?=[{\[<("'])(?:\G|(?<=\s))(?:""" + _SPAN + ")"
+_SPAN_TOKEN = rf"(?={_OPENER})(?:\G|(?<=\s))(?:{_SPAN})"
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ def first_token(line: Column) -> Column:
 
 def outside_spans(line: Column) -> Column:
     """The line with every bracketed or quoted token replaced by a space."""
-    return F.regexp_replace(line, _SPAN_TOKEN, " ")
+    return F.when(line.rlike(_OPENER), F.regexp_replace(line, _SPAN_TOKEN, " ")).otherwise(line)
 
 
 def first_match(plain: Column, shape: str) -> Column:

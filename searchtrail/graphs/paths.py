@@ -4,36 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.graphs.forest import find_roots
-from searchtrail.operators.joins import skew_join
+from searchtrail.operators.joins import clustered, skew_join
 from searchtrail.storage.scratch import materialize, materialize_measured
 
+# The edges that leave a much-read document are divided into shards of about this many.
+SHARD_EDGES = 10_000
+
 
 def pagerank(steps: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank over :func:`reading_steps`: ``(doc_id, score, out_steps)``, with scores that sum to 1.
 
     A score is a share that all documents get alike plus what flows in along edges. Only the inflow is
-    stored per iteration; whatever did not flow along an edge is the next common share.
+    stored per iteration; whatever did not flow along an edge is the next common share. The edges are
+    partitioned once and stay where they are.
     """
     steps = materialize(steps, "steps")
     moves = steps.where(F.isnotnull("from_doc"))
     ends = moves.select(F.col("from_doc").alias("doc_id"), "steps").union(steps.select("to_doc", F.lit(0)))
+    out_edges = F.count_if(F.col("steps") > 0)
     nodes, measured = materialize_measured(
-        ends.groupBy("doc_id").agg(F.sum("steps").alias("out_steps")), "nodes", size=F.count("*")
+        ends.groupBy("doc_id").agg(F.sum("steps").alias("out_steps"), F.ceil(out_edges / SHARD_EDGES).alias("shards")),
+        "nodes",
+        size=F.count("*"),
     )
     node_count = max(measured["size"], 1)
-    edges = materialize(
+    edges = (
         moves.withColumnRenamed("from_doc", "doc_id")
         .join(nodes, "doc_id")
-        .select("doc_id", "to_doc", (damping * F.col("steps") / F.col("out_steps")).alias("passes_on")),
-        "edges",
+        .join(nodes.select("doc_id", "shards").toDF("to_doc", "to_shards"), "to_doc")
+        .withColumn("shard", F.pmod(F.xxhash64("to_doc"), "shards"))
+        .withColumn("passes_on", damping * F.col("steps") / F.col("out_steps"))
+        .select("doc_id", "shard", "to_doc", "to_shards", "passes_on")
     )
 
-    inflows, common_share = nodes.limit(0).select("doc_id", F.lit(0.0).alias("inflow")), 1 / node_count
-    for _ in range(iterations):
-        flow = F.col("passes_on") * (common_share + F.zeroifnull("inflow"))
-        arriving = edges.join(inflows, "doc_id", "left").groupBy("to_doc").agg(F.sum(flow))
-        inflows, measured = materialize_measured(arriving.toDF("doc_id", "inflow"), "inflows", total=F.sum("inflow"))
-        common_share = (1 - (measured["total"] or 0)) / node_count
+    inflows, common_share = nodes.select("doc_id", "shards", F.lit(0.0).alias("inflow")), 1 / node_count
+    each_shard = F.explode(F.when(F.col("shards") > 0, F.sequence(F.lit(0), F.col("shards") - 1)))
+    with clustered(materialize(edges, "edges"), ["doc_id", "shard"]) as edges:
+        for _ in range(iterations):
+            arriving = (
+                edges.join(inflows.withColumn("shard", each_shard), ["doc_id", "shard"], "left")
+                .groupBy("to_doc", "to_shards")
+                .agg(F.sum(F.col("passes_on") * (common_share + F.zeroifnull("inflow"))))
+                .toDF(*inflows.columns)
+            )
+            inflows, measured = materialize_measured(arriving, "inflows", total=F.sum("inflow"))
+            common_share = (1 - (measured["total"] or 0)) / node_count
     score = common_share + F.zeroifnull("inflow")
     return nodes.join(inflows, "doc_id", "left").select("doc_id", score.alias("score"), "out_steps")
 

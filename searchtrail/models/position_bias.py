@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.analytics.search_quality import shown_and_opened
-from searchtrail.storage.scratch import materialize
+from searchtrail.operators.joins import clustered
+from searchtrail.storage.scratch import materialize, materialize_measured
 
 INITIAL_PROBABILITY = 0.5
+# The estimates of the ranks are broadcast unless some result list is longer than this.
+BROADCAST_RANKS = 1_000_000
 
 
 def fit_position_bias(judged_results: DataFrame, iterations: int = 10) -> DataFrame:
@@ -15,18 +18,17 @@ def fit_position_bias(judged_results: DataFrame, iterations: int = 10) -> DataFr
     Results with the same rank and document behave alike, so the iterations run over their counts.
     """
     items = judged_results.withColumns({"rank": F.col("result_rank").cast("string"), "doc": F.col("doc_id")})
-    cells = materialize(shown_and_opened(items, "rank", "doc"), "cells")
-    estimates = _reestimate(cells.withColumns(dict.fromkeys(["p_rank", "p_doc"], F.lit(INITIAL_PROBABILITY))))
-    for _ in range(iterations - 1):
-        rated = cells
-        for factor in ("rank", "doc"):
-            values = estimates.where(F.col("factor") == factor).select("item", "probability")
-            rated = rated.join(values.toDF(factor, f"p_{factor}"), factor)
-        estimates = _reestimate(rated)
-    return estimates
-
-
-def _reestimate(rated: DataFrame) -> DataFrame:
+    with clustered(materialize(shown_and_opened(items, "rank", "doc"), "cells"), ["doc"]) as cells:
+        estimates = _reestimate(cells.withColumns(dict.fromkeys(["p_rank", "p_doc"], F.lit(INITIAL_PROBABILITY))))
+        for _ in range(iterations - 1):
+            rated = cells
+            for factor in ("doc", "rank"):
+                rated = rated.join(estimates[factor].select("item", "probability").toDF(factor, f"p_{factor}"), factor)
+            estimates = _reestimate(rated)
+    return estimates["rank"].unionByName(estimates["doc"])
+
+
+def _reestimate(rated: DataFrame) -> dict[str, DataFrame]:
     unopened = F.col("shown_count") - F.col("opened_count")
 
     def credit(factor: str, other: str) -> Column:
@@ -40,4 +42,6 @@ def _reestimate(rated: DataFrame) -> DataFrame:
         .groupBy("factor", "item")
         .agg((F.sum("credit") / F.sum("shown_count")).alias("probability"), F.sum("shown_count").alias("observations"))
     )
-    return materialize(estimates, "estimates")
+    stored, measured = materialize_measured(estimates, "estimates", ranks=F.count_if(F.col("factor") == "rank"))
+    ranks, docs = (stored.where(F.col("factor") == factor) for factor in ("rank", "doc"))
+    return {"rank": F.broadcast(ranks) if measured["ranks"] <= BROADCAST_RANKS else ranks, "doc": docs}

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,16 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return skew_join(rows, materialize(facts, "facts"), keys, how)
 
 
+@contextmanager
+def clustered(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Cache rows partitioned and sorted by ``keys``, so that a loop can join them again and again without a shuffle."""
+    cached = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def grid_join(left: DataFrame, right: DataFrame, key: str, cell_rows: int = CELL_ROWS) -> DataFrame:
     """An inner join for keys that may have many rows on both sides.
 

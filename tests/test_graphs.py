@@ -7,7 +7,7 @@ from itertools import permutations
 
 import pytest
 
-from searchtrail.graphs import queries
+from searchtrail.graphs import paths, queries
 from searchtrail.graphs.communities import find_communities
 from searchtrail.graphs.components import connected_components
 from searchtrail.graphs.forest import find_roots
@@ -61,7 +61,8 @@ def test_long_sessions_give_the_same_lists_as_all_pairs(spark, short_session_doc
 
 
 @pytest.mark.parametrize("logs", ["small_dir", "stretched_dir"])
-def test_pagerank_equals_the_power_iteration(spark, request, logs):
+def test_pagerank_equals_the_power_iteration(spark, request, monkeypatch, logs):
+    monkeypatch.setattr(paths, "SHARD_EDGES", 3)
     data_dir = request.getfixturevalue(logs)
     docs, steps = opened_documents(data_dir), select("FROM steps", data_dir)
     out_steps = Counter(start for start, _ in steps)
