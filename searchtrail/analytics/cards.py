@@ -29,7 +29,7 @@ def card_doc_lookups(log: EventLog) -> DataFrame:
     key = [*BLOCK_KEY, "doc_id"]
     asked = log.search_parts.where("has_tail").select(*BLOCK_KEY, F.explode("head_terms").alias("doc_id")).distinct()
     return (
-        asked.join(log.judged_results.where("has_tail").select(*key, "opened"), key, "left")
+        asked.join(log.labelled_results.where("has_tail").select(*key, "opened"), key, "left")
         .groupBy("doc_id")
         .agg(
             F.count("*").alias("asked_count"),

@@ -34,7 +34,7 @@ def daily_search_funnel(log: EventLog) -> DataFrame:
 
 def open_rate_by_rank(log: EventLog) -> DataFrame:
     """The share of results that are opened, per type of search and place in the result list."""
-    counts = shown_and_opened(log.judged_results, "event", "result_rank")
+    counts = shown_and_opened(log.labelled_results, "event", "result_rank")
     return counts.withColumn("open_rate", F.col("opened_count") / F.col("shown_count"))
 
 
@@ -43,7 +43,7 @@ def doc_open_rates(log: EventLog) -> DataFrame:
 
     A ``lift`` above 1 marks a document that people choose more often than others in its place.
     """
-    cells = materialize(shown_and_opened(log.judged_results, "doc_id", "result_rank"), "doc-ranks")
+    cells = materialize(shown_and_opened(log.labelled_results, "doc_id", "result_rank"), "doc-ranks")
     rates = cells.groupBy("result_rank").agg((F.sum("opened_count") / F.sum("shown_count")).alias("rank_rate"))
     shown = F.col("shown_count")
     return (
@@ -60,7 +60,7 @@ def doc_open_rates(log: EventLog) -> DataFrame:
 
 
 def shown_and_opened(results: DataFrame, *keys: str) -> DataFrame:
-    """``shown_count`` and ``opened_count`` of judged results per group."""
+    """``shown_count`` and ``opened_count`` of labelled results per group."""
     return results.groupBy(*keys).agg(F.count("*").alias("shown_count"), F.count_if("opened").alias("opened_count"))
 
 

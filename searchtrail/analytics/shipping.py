@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.aggregates import set_fingerprint
-from searchtrail.operators.chunks import distinct_lines
+from searchtrail.operators.chunks import CHUNK_LINES
 from searchtrail.operators.joins import attach
-from searchtrail.operators.lines import LINE_KEY, line_chunking, with_fields
-from searchtrail.operators.ordered import last_before, least_after, scan, total_before
-from searchtrail.storage.scratch import materialize
+from searchtrail.operators.lines import LINE_KEY, distinct_lines, line_chunking, with_fields
+from searchtrail.operators.ordered import Chunking, last_before, least_after, scan, total_before
+from searchtrail.storage.scratch import materialize, materialize_measured
 
 
 def duplicate_files(lines: DataFrame) -> DataFrame:
@@ -37,16 +37,18 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
 
 def source_health(shipped: DataFrame) -> DataFrame:
     """Per file: resent rows, lost and unreadable lines, lines overtaken by later ones, and clock reversals."""
-    lines = (
+    lines, measured = materialize_measured(
         with_fields(shipped)
         .groupBy(*LINE_KEY, "received_at", "ts", F.isnull("line").alias("is_null"))
-        .agg(F.count("*").alias("copies"))
+        .agg(F.count("*").alias("copies")),
+        "line-health",
+        last_line_no=F.max("line_no"),
     )
     compared = scan(
         lines,
         ["source"],
         ["line_no"],
-        line_chunking(shipped),
+        Chunking.covering(measured["last_line_no"], CHUNK_LINES),
         previous_ts=last_before(F.col("ts")),
         later_received_at=least_after(F.col("received_at")),
     )

@@ -27,7 +27,7 @@ _HISTORY_KEYS = {"doc": ["doc_id"], "query_doc": ["query", "doc_id"]}
 
 @dataclass(frozen=True)
 class OpenModel:
-    """A stored model. Both fitting and scoring take rows like those of ``EventLog.judged_results``."""
+    """A stored model. Both fitting and scoring take rows like those of ``EventLog.labelled_results``."""
 
     ranks: DataFrame
     histories: dict[str, DataFrame]

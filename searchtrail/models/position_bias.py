@@ -12,12 +12,12 @@ INITIAL_PROBABILITY = 0.5
 BROADCAST_RANKS = 1_000_000
 
 
-def fit_position_bias(judged_results: DataFrame, iterations: int = 10) -> DataFrame:
+def fit_position_bias(labelled_results: DataFrame, iterations: int = 10) -> DataFrame:
     """Fit by expectation maximisation: ``(factor, item, probability, observations)`` per ``rank`` and per ``doc``.
 
     Results with the same rank and document behave alike, so the iterations run over their counts.
     """
-    items = judged_results.withColumns({"rank": F.col("result_rank").cast("string"), "doc": F.col("doc_id")})
+    items = labelled_results.withColumns({"rank": F.col("result_rank").cast("string"), "doc": F.col("doc_id")})
     with clustered(materialize(shown_and_opened(items, "rank", "doc"), "cells"), ["doc"]) as cells:
         estimates = _reestimate(cells.withColumns(dict.fromkeys(["p_rank", "p_doc"], F.lit(INITIAL_PROBABILITY))))
         for _ in range(iterations - 1):

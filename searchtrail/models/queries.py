@@ -32,12 +32,12 @@ FORECAST_TO = date(2024, 3, 31)
 
 def position_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's appeal, separated from the advantage of each rank."""
-    return fit_position_bias(load_log(spark, data_dir).judged_results)
+    return fit_position_bias(load_log(spark, data_dir).labelled_results)
 
 
 def open_prediction(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, output: str | None = None) -> DataFrame:
     """The results of later searches, each with its predicted chance of being opened."""
-    earlier, later = _split(load_log(spark, data_dir).judged_results, cutoff)
+    earlier, later = _split(load_log(spark, data_dir).labelled_results, cutoff)
     model = OpenModel.fit(earlier, output or scratch_path(spark, "open-model"))
     return model.score(later).select(*BLOCK_KEY, "doc_id", "result_rank", "opened", "probability")
 

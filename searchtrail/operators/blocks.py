@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from searchtrail.errors import InvalidArgumentError
 from searchtrail.functions.aggregates import concat_in_order
 from searchtrail.functions.times import day_of
+from searchtrail.operators.chunks import few_chunks_in_memory
 from searchtrail.operators.ordered import Chunking
 from searchtrail.operators.parts import LIST_COLUMNS, ParseOptions, may_be_of, read_parts
 from searchtrail.operators.seams import stitch
@@ -107,12 +108,11 @@ def parse_blocks(logs: DataFrame, **choices) -> BlockParts:
     """Parse a log table now and keep the result in scratch storage. See :class:`ParseOptions` for the choices."""
     options = ParseOptions(**choices)
     # Sorted like this, a reader that wants one type of event skips the pages of all others.
-    parts, found = materialize_measured(
-        read_parts(logs, options).sortWithinPartitions(F.when(~F.col("is_long"), F.hash("event"))),
-        "blocks",
-        last_line_no=F.max("last_line_no"),
-        long_chunks=F.count_if("ends_chunk"),
-    )
+    by_event = read_parts(logs, options).sortWithinPartitions(F.when(~F.col("is_long"), F.hash("event")))
+    with few_chunks_in_memory(logs.sparkSession):
+        parts, found = materialize_measured(
+            by_event, "blocks", last_line_no=F.max("last_line_no"), long_chunks=F.count_if("ends_chunk")
+        )
     chunking, has_split_blocks = Chunking.covering(found["last_line_no"], options.chunk_lines), False
     if found["long_chunks"]:
         stitched = stitch(parts.where("is_long"), chunking, found["long_chunks"]).where(may_be_of(options.events))

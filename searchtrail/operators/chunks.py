@@ -6,7 +6,10 @@ A line table has the columns ``(source, line_no, line)``. A chunk table has one
 shuffled into them; whole files are cut into them where they are read.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.operators.ordered import chunk_of
@@ -14,6 +17,9 @@ from searchtrail.operators.ordered import chunk_of
 # The most lines of one source that are processed together: a few megabytes of text.
 CHUNK_LINES = 32_768
 
+_GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+_CHUNKS_IN_MEMORY = 4
+
 
 def as_chunks(logs: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """A log table of either form as chunks.
@@ -32,6 +38,20 @@ def as_chunks(logs: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     )
 
 
+@contextmanager
+def few_chunks_in_memory(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task that gathers chunks holds only a few of them on the heap before it turns to sorting.
+
+    Spark's default of 128 groups suits small ones, but would be a gigabyte of full chunks that cannot spill.
+    """
+    earlier = spark.conf.get(_GROUPS_IN_MEMORY)
+    spark.conf.set(_GROUPS_IN_MEMORY, _CHUNKS_IN_MEMORY)
+    try:
+        yield
+    finally:
+        spark.conf.set(_GROUPS_IN_MEMORY, earlier)
+
+
 def as_lines(logs: DataFrame) -> DataFrame:
     """A log table of either form as lines."""
     return logs.select("source", F.inline("members")) if _is_chunked(logs) else logs
@@ -53,11 +73,5 @@ def chunks_of_files(files: DataFrame, texts: Column) -> DataFrame:
     return files.withColumn("numbered", F.transform(texts, numbered)).select("source", F.inline(chunks))
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line once. Shuffling them by the chunk names each source once rather than on every line."""
-    chunks = lines.groupBy("source", chunk_of(F.col("line_no"), CHUNK_LINES))
-    return as_lines(chunks.agg(F.collect_set(F.struct("line_no", "line")).alias("members")))
-
-
 def _is_chunked(logs: DataFrame) -> bool:
     return "members" in logs.columns

@@ -8,16 +8,8 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.times import clock_seconds, day_of
 from searchtrail.functions.tokens import normalize_query
-from searchtrail.operators.blocks import (
-    BLOCK_KEY,
-    EVENT_KEY,
-    BlockParts,
-    all_terms,
-    is_first_part,
-    listed_terms,
-    parse_blocks,
-)
-from searchtrail.operators.joins import attach
+from searchtrail.operators.blocks import BLOCK_KEY, EVENT_KEY, BlockParts, is_first_part, listed_terms, parse_blocks
+from searchtrail.operators.joins import attach, skew_join
 from searchtrail.operators.ordered import Fold, scan, total_before
 from searchtrail.storage.scratch import materialize
 from searchtrail.vocabulary import CARD_START, DOC_OPEN, DOCUMENT_EVENTS, MARKERS, SEARCH_EVENTS
@@ -69,12 +61,12 @@ class EventLog:
         self.parsed.require([DOC_OPEN], with_terms=True)
         return (
             self.parsed.parts.where(F.col("complete") & (F.col("event") == DOC_OPEN))
-            .select("*", F.posexplode(all_terms()).alias("pos", "doc_id"))
+            .select("*", F.posexplode(listed_terms()).alias("pos", "doc_id"))
             .groupBy("source", "ts", "search_id", "doc_id")
             .agg(
                 F.min("session_no").alias("session_no"),
                 F.min("part_line_no").alias("line_no"),
-                F.min(F.struct("part_line_no", "pos"))["pos"].alias("pos"),
+                F.min_by("pos", "part_line_no").alias("pos"),
             )
             .withColumn("event_date", day_of("ts"))
         )
@@ -130,15 +122,15 @@ class EventLog:
         return results.unionByName(self._split_results) if self.parsed.has_split_blocks else results
 
     @cached_property
-    def judged_results(self) -> DataFrame:
+    def labelled_results(self) -> DataFrame:
         """:attr:`results` with ``opened``: whether any open has the search's day and id and that document."""
         flags = self._opened_keys.withColumn("opened", F.lit(True))
-        return self.results.join(flags, list(MATCH_KEY), "left").fillna({"opened": False})
+        return skew_join(self.results, flags, MATCH_KEY, "left").fillna({"opened": False})
 
     @cached_property
     def opened_results(self) -> DataFrame:
         """The :attr:`results` that were opened."""
-        return self.results.join(self._opened_keys, list(MATCH_KEY), "left_semi")
+        return skew_join(self.results, self._opened_keys, MATCH_KEY, "left_semi")
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -160,7 +152,7 @@ class EventLog:
             .agg(F.bool_or("is_open").alias("has_open"), (~F.bool_and("is_open")).alias("has_search"))
         )
         # The day is part of the key, so a window never holds more than the seconds of one day.
-        from_now_on = Window.partitionBy(*MATCH_KEY).orderBy(F.desc("ts"))
+        from_now_on = Window.partitionBy("search_id", "doc_id", "event_date").orderBy(F.desc("ts"))
         wait = F.min(F.when(F.col("has_open"), clock_seconds("ts"))).over(from_now_on) - clock_seconds("ts")
         waits = moments.withColumn("seconds_to_open", wait).where("has_search")
         return attach(opened, waits.select(*moment_key, "seconds_to_open"), moment_key)

@@ -16,10 +16,13 @@ def skew_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str =
     """Join per-key ``facts`` to ``rows`` so that adaptive execution can always split a hot key.
 
     Spark leaves a skewed join unsplit if an aggregate before or after it shares the join's
-    partitioning. Joining on the keys wrapped in a struct gives the join a partitioning of its own.
+    partitioning. A hash of the keys as a further join key gives the join a partitioning of its own, and
+    is much quicker to sort by than dates and text.
     """
-    key = F.struct(*keys)
-    return rows.withColumn("_key", key).join(facts.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
+    key_hash = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hashed_rows, hashed_facts = (side.withColumn("_hash", key_hash) for side in (rows, facts))
+    joined = hashed_rows.join(hashed_facts, ["_hash", *keys], how)
+    return joined.select(*rows.columns, *(name for name in joined.columns if name not in hashed_rows.columns))
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

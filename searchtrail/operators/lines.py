@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions import times, tokens
 from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
-from searchtrail.operators.chunks import CHUNK_LINES, distinct_lines
+from searchtrail.operators.chunks import CHUNK_LINES
 from searchtrail.operators.ordered import Chunking, last_before, scan, total_before
 from searchtrail.vocabulary import CARD_END, MARKERS, SESSION_START
 
@@ -13,6 +13,11 @@ LINE_KEY = ("source", "line_no")
 MARKER_SHAPE = tokens.any_of(MARKERS)
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line once, however often it was resent."""
+    return lines.select(*LINE_KEY, "line").distinct()
+
+
 def line_chunking(lines: DataFrame) -> Chunking:
     """The chunking that the longest source of the table calls for."""
     return Chunking.covering(lines.agg(F.max("line_no")).first()[0], CHUNK_LINES)
@@ -70,25 +75,22 @@ def line_fields(lines: DataFrame, shapes: TokenShapes = STANDARD_SHAPES) -> Data
 
 def line_timestamps(lines: DataFrame) -> DataFrame:
     """Each line's first stamp with its layout, time and day. A stamp that cannot be read has no time."""
-    return keep_parsed(with_fields(distinct_lines(lines)), F.isnotnull("raw_ts")).select(
-        *LINE_KEY,
-        "raw_ts",
-        times.stamp_layout(F.col("raw_ts")).alias("layout"),
-        "ts",
-        times.day_of("ts").alias("event_date"),
-    )
+    stamps = keep_parsed(with_fields(lines), F.isnotnull("raw_ts")).select(*LINE_KEY, "raw_ts").distinct()
+    stamp = F.col("raw_ts")
+    parsed = stamps.withColumns({"layout": times.stamp_layout(stamp), "ts": times.parse_stamp(stamp)})
+    return parsed.withColumn("event_date", times.day_of("ts"))
 
 
-def place_lines(lines: DataFrame) -> DataFrame:
+def place_lines(lines: DataFrame, *carried: str) -> DataFrame:
     """Give every line its ``session_no``, its ``block_no`` and the ``event`` of that block.
 
     Both numbers count the opening markers of the source up to and including the line, so whatever
-    precedes the first one is session 0 or block 0.
+    precedes the first one is session 0 or block 0. Of the other columns only those ``carried`` are kept.
     """
     own_event = F.when(starts_block(), F.col("marker"))
     new_blocks, new_sessions = starts_block().cast("long"), starts_session().cast("long")
     scanned = scan(
-        with_fields(distinct_lines(lines)),
+        with_fields(lines).select(*LINE_KEY, "marker", *carried).distinct(),
         ["source"],
         ["line_no"],
         line_chunking(lines),
@@ -98,7 +100,7 @@ def place_lines(lines: DataFrame) -> DataFrame:
     )
     return scanned.select(
         *LINE_KEY,
-        "line",
+        *carried,
         (F.col("sessions") + new_sessions).alias("session_no"),
         (F.col("blocks") + new_blocks).alias("block_no"),
         F.coalesce(own_event, "open_event").alias("event"),

@@ -8,7 +8,9 @@ one row per chunk.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,8 +90,8 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunking: C
     """Add one column per fold, computed within each group of ``keys`` along ``order``.
 
     The first order column is a whole-number position; further ones break ties, and together they
-    must tell the rows of a group apart. The chunking bounds the work of a task and never changes
-    the result.
+    must tell the rows of a group apart. No key may be null. The chunking bounds the work of a task and
+    never changes the result.
     """
     values = rows.withColumns({name: fold.value for name, fold in folds.items()})
     carries = {name: f"_{name}_carry" for name in folds}
@@ -98,6 +100,8 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunking: C
     else:
         chunk = f"_chunk_{chunking.depth}"
         chunked = values.withColumn(chunk, chunk_of(F.col(order[0]), chunking.width))
+        # The join below would add this filter to one branch only, and the two could then not share their shuffles.
+        chunked = chunked.where(reduce(and_, map(F.isnotnull, [*keys, chunk])))
         totals = chunked.groupBy(*keys, chunk).agg(
             *(
                 fold.over_chunk(name, F.when(F.isnotnull(name), F.struct(*order))).alias(carries[name])

@@ -25,12 +25,12 @@ def line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its first marker, or null."""
-    return line_fields(spark, data_dir).select(*LINE_KEY, "marker")
+    return lines.with_fields(LINES.load(spark, data_dir)).select(*LINE_KEY, "marker").distinct()
 
 
 def search_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its first search id, or null."""
-    return line_fields(spark, data_dir).select(*LINE_KEY, "search_id")
+    return lines.with_fields(LINES.load(spark, data_dir)).select(*LINE_KEY, "search_id").distinct()
 
 
 def doc_refs(spark: SparkSession, data_dir: str) -> DataFrame:

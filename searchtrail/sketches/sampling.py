@@ -17,4 +17,4 @@ def sample_sessions(lines: DataFrame, fraction: float = 0.1, seed: int = 0) -> D
     if not 0 <= fraction <= 1:
         raise InvalidArgumentError("the fraction must lie between 0 and 1")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *SESSION_KEY), 11) / 2**53
-    return place_lines(lines).where(draw < fraction).select(*LINE_KEY, "session_no", "line")
+    return place_lines(lines, "line").where(draw < fraction).select(*LINE_KEY, "session_no", "line")

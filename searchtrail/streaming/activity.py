@@ -1,4 +1,4 @@
-"""Streaming jobs that judge each line by itself and count lines over time."""
+"""Streaming jobs that take each line by itself and count lines over time."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
