@@ -2,10 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchtrail.analytics import attribution, cards, documents, quick_searches, search_quality, sessions, shipping
+from searchtrail.analytics import (
+    attribution,
+    cards,
+    corrections,
+    documents,
+    quick_searches,
+    search_quality,
+    sessions,
+    shipping,
+)
 from searchtrail.sources.parsed import load_log
 from searchtrail.sources.tables import LINES, SHIPPED_LINES
-from searchtrail.vocabulary import DOC_OPEN, MARKERS, SEARCH_EVENTS
+from searchtrail.vocabulary import DOC_OPEN, MARKERS, QUICK_SEARCH, SEARCH_EVENTS
 
 
 def daily_doc_opens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +135,14 @@ def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping faults per log file."""
     return shipping.source_health(SHIPPED_LINES.load(spark, data_dir))
+
+
+def clean_open_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily opens of quick searches, and how many remain without robots and copied files."""
+    log = load_log(spark, data_dir, documents_of=[QUICK_SEARCH, DOC_OPEN])
+    return corrections.clean_open_counts(log, duplicate_files(spark, data_dir), sessions.robot_sessions(log))
+
+
+def split_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that begin in mid-session, with the session of another file that they continue."""
+    return corrections.split_sessions(load_log(spark, data_dir, MARKERS, documents_of=()))

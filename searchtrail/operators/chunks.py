@@ -45,6 +45,9 @@ def few_chunks_in_memory(spark: SparkSession) -> Iterator[None]:
     Spark's default of 128 groups suits small ones, but would be a gigabyte of full chunks that cannot spill.
     """
     earlier = spark.conf.get(_GROUPS_IN_MEMORY)
+    if int(earlier) <= _CHUNKS_IN_MEMORY:
+        yield
+        return
     spark.conf.set(_GROUPS_IN_MEMORY, _CHUNKS_IN_MEMORY)
     try:
         yield

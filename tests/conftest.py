@@ -18,7 +18,6 @@ def spark():
         .config("spark.sql.session.timeZone", "America/New_York")
         .config(map=SESSION_SETTINGS)
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -93,6 +93,8 @@ def shipped_lines(rng):
     files["unmarked.log"] = [documents(rng, 3) for _ in range(30)]
     burst = [datetime(2024, 2, 29, 23, 59, 30) + timedelta(seconds=5 * (step // 2)) for step in range(30)]
     files["robot.log"] = [f"QS {moment:%d.%m.%Y_%H:%M:%S} {{bot}} {7000 + step}" for step, moment in enumerate(burst)]
+    files["robot.log"] += ["LAW_1", "DOC_OPEN 01.03.2024_00:05:00 7029 LAW_1"]
+    files["robot.log.1"] = ["DOC_OPEN 01.03.2024_00:06:00 7029 LAW_1", "SESSION_END"]
     rows = []
     for source, lines in files.items():
         line_no = rng.choice([0, 0, 0, 70])
