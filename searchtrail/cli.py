@@ -28,8 +28,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return the exit status: 1 if an argument or the logs were refused."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name:30}{query.__doc__.splitlines()[0]}")
+        sys.stdout.write("".join(f"{name:30}{query.__doc__}\n" for name, query in named_queries().items()))
         return 0
     spark = spark or SparkSession.builder.appName("searchtrail").config(map=SESSION_SETTINGS).getOrCreate()
     try:

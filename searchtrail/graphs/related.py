@@ -75,47 +75,38 @@ def _short_session_pairs(visits: DataFrame) -> DataFrame:
 
 def _add_long_sessions(short_pairs: DataFrame, visits: DataFrame, count: int) -> DataFrame:
     """Add the long sessions to the short pairs, and add the pairs that only long sessions could put on a list."""
-    members = materialize(
-        visits.groupBy("doc_id").agg(
-            F.struct(F.count("*").alias("sessions"), set_fingerprint(F.col("session")).alias("id")).alias("cohort"),
-            F.max_by("session", F.struct("size", "session")).alias("longest"),
-        ),
-        "cohort-members",
-    )
+    # Cohorts sort by their longest session, which _with_overlap relies on.
+    cohort = F.max(F.struct("size", "session")).withField("id", set_fingerprint(F.col("session")))
+    members = materialize(visits.groupBy("doc_id").agg(cohort.alias("cohort")), "cohort-members")
     leaders = materialize(top_per_group(members, ["cohort"], ["doc_id"], count + 1), "cohort-leaders")
     delegates = leaders.where(F.col("list_pos") == 1)
-    attendance = materialize(visits.join(delegates, "doc_id").select("cohort", "session", "longest"), "attendance")
-    members, leaders = members.select("doc_id", "cohort"), leaders.select("doc_id", "cohort")
+    attendance = materialize(visits.join(delegates, "doc_id").select("session", "cohort"), "attendance")
 
-    shorter = attendance.where(F.col("session") != F.col("longest")).select("session", "cohort")
-    meetings = grid_join(shorter, shorter.toDF("session", "other_cohort"), "session").select(*_COHORT_PAIR).distinct()
-    overlaps = materialize(_overlaps(meetings, attendance).where(F.col("overlap") >= 2), "overlaps")
+    shorter = attendance.where(F.col("session") != F.col("cohort.session"))
+    met = grid_join(shorter, shorter.toDF("session", "other_cohort"), "session")
+    meetings = materialize(met.groupBy(*_COHORT_PAIR).agg(F.count("*").alias("meetings")), "meetings")
+    overlaps = _with_overlap(meetings, attendance).where(F.col("overlap") >= 2)
     favourites = top_per_group(
         overlaps.join(_as_other(leaders), "other_cohort"), ["cohort"], [F.desc("overlap"), "other_doc_id"], count + 1
     )
-    long_pairs = attach(members, favourites, ["cohort"]).where(F.col("doc_id") != F.col("other_doc_id"))
+    long_pairs = attach(members, favourites.select("cohort", "other_doc_id", "overlap"), ["cohort"])
 
-    placed = materialize(
-        short_pairs.join(members, "doc_id", "left").join(_as_other(members), "other_doc_id", "left"), "short-pairs"
-    )
-    asked = placed.select(*_COHORT_PAIR).dropna().distinct()
-    totalled = attach(placed, _overlaps(asked, attendance), _COHORT_PAIR, "left").select(
-        *_PAIR, (F.col("shared_sessions") + F.zeroifnull("overlap")).alias("shared_sessions")
+    placed = short_pairs.join(members, "doc_id", "left").join(_as_other(members), "other_doc_id", "left")
+    totalled = _with_overlap(skew_join(placed, meetings, _COHORT_PAIR, "left"), attendance).select(
+        *_PAIR, (F.col("shared_sessions") + F.col("overlap")).alias("shared_sessions")
     )
     # A pair on both sides is complete on the short side, where it counts more.
-    both = totalled.union(long_pairs.select(*_PAIR, "overlap"))
+    both = totalled.union(long_pairs.where(F.col("doc_id") != F.col("other_doc_id")).select(*_PAIR, "overlap"))
     return both.groupBy(*_PAIR).agg(F.max("shared_sessions").alias("shared_sessions"))
 
 
-def _overlaps(cohort_pairs: DataFrame, attendance: DataFrame) -> DataFrame:
-    """The long sessions that each pair of cohorts shares, found from the cohort that has fewer."""
-    return (
-        cohort_pairs.withColumns({"rarer": F.least(*_COHORT_PAIR), "commoner": F.greatest(*_COHORT_PAIR)})
-        .join(attendance.select(F.col("cohort").alias("rarer"), "session"), "rarer")
-        .join(attendance.select(F.col("cohort").alias("commoner"), "session"), ["commoner", "session"], "left_semi")
-        .groupBy(*_COHORT_PAIR)
-        .agg(F.count("*").alias("overlap"))
-    )
+def _with_overlap(cohort_pairs: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Add to each pair's ``meetings`` the one shared session that they can lack: the shorter of the two longest."""
+    asked = cohort_pairs.withColumns({"session": F.least(*_COHORT_PAIR)["session"], "guest": F.greatest(*_COHORT_PAIR)})
+    attended = attendance.toDF("session", "guest").withColumn("attends", F.lit(1))
+    missed = F.when(F.isnotnull("cohort") & F.isnotnull("other_cohort"), F.col("attends"))
+    overlap = F.zeroifnull("meetings") + F.zeroifnull(missed)
+    return skew_join(asked, attended, ["session", "guest"], "left").withColumn("overlap", overlap)
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

@@ -12,13 +12,16 @@ from searchtrail.functions.times import month_text
 from searchtrail.graphs.communities import closeness_edges, find_communities
 from searchtrail.graphs.edges import neighbours
 from searchtrail.graphs.forest import relabel
-from searchtrail.operators.joins import attach
+from searchtrail.operators.joins import attach, skew_join
 from searchtrail.operators.ordered import top_per_group
 from searchtrail.storage.scratch import materialize
 
 LABEL_WORDS = 5
 # Above 1, so that subjects which merely share a filler word stay apart.
 TOPIC_RESOLUTION = 3.0
+# Fewer different queries make no subject; mostly they are typing errors. They are reported together.
+MIN_TOPIC_QUERIES = 3
+NO_TOPIC = "(other)"
 
 
 def assign_topics(queries: DataFrame) -> DataFrame:
@@ -46,7 +49,10 @@ def topic_shares(searches: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("searches")),
         "monthly-queries",
     )
-    assigned = materialize(asked.join(assign_topics(asked), "query_text"), "query-topics")
+    topics = materialize(assign_topics(asked), "query-topics")
+    established = topics.groupBy("topic").count().where(F.col("count") >= MIN_TOPIC_QUERIES)
+    topics = skew_join(topics, established, ["topic"], "left_semi")
+    assigned = materialize(asked.join(topics, "query_text", "left").fillna({"topic": NO_TOPIC}), "monthly-topics")
     words = assigned.select("topic", F.explode("words").alias("word"), "searches")
     word_counts = words.groupBy("topic", "word").agg(F.sum("searches").alias("searches"))
     labels = (
@@ -57,6 +63,7 @@ def topic_shares(searches: DataFrame) -> DataFrame:
     monthly = assigned.groupBy("topic", "event_month").agg(F.sum("searches").alias("search_count"))
     totals = assigned.groupBy("event_month").agg(F.sum("searches").alias("month_total"))
     share = F.col("search_count") / F.col("month_total")
-    return attach(monthly.join(labels, "topic"), totals, ["event_month"]).select(
+    labelled = monthly.join(labels, "topic", "left").fillna({"top_words": ""})
+    return attach(labelled, totals, ["event_month"]).select(
         "topic", "top_words", "event_month", "search_count", share.alias("share")
     )

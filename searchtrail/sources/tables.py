@@ -23,7 +23,7 @@ class InputTable:
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
 
     def path(self, data_dir: str) -> str:
-        return f"{data_dir.rstrip('/')}/{self.name}.parquet"
+        return f"{data_dir}/{self.name}.parquet"
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a data folder."""
@@ -31,15 +31,13 @@ class InputTable:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the table from a Parquet file or folder."""
-        return self.check(spark.read.parquet(escape_glob(path)))
+        return self.check(spark.read.parquet(self._pattern(spark, path)))
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a Parquet file or folder as a stream with the declared schema."""
-        if not StoragePath(spark, path).exists():
-            raise InvalidArgumentError(f"the input path {path} does not exist")
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
         # The file source takes a folder or a pattern, so a pattern for just this name also admits a single file.
-        folder, slash, name = escape_glob(path.rstrip("/")).rpartition("/")
+        folder, slash, name = self._pattern(spark, path).rpartition("/")
         return spark.readStream.schema(self.schema).options(**limit).parquet(f"{folder}{slash}{{{name}}}")
 
     def check(self, rows: DataFrame) -> DataFrame:
@@ -54,6 +52,11 @@ class InputTable:
             raise SchemaError(f"{self.name}: {'; '.join(faults)}")
         return rows.select(*self.columns)
 
+    def _pattern(self, spark: SparkSession, path: str) -> str:
+        if not StoragePath(spark, path).exists():
+            raise InvalidArgumentError(f"there is no table {self.name} at {path}")
+        return escape_glob(path.rstrip("/"))
+
 
 # The part of the shipped lines that parsing needs.
 LINES = InputTable("log_lines", {"source": "string", "line_no": "bigint", "line": "string"})

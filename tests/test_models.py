@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import combinations
 from statistics import fmean
 
 import numpy as np
@@ -199,10 +200,22 @@ def test_planted_subjects_are_told_apart_despite_a_shared_word(spark):
     assert len({topic for _, topic, _ in assigned}) == len({(texts[text], topic) for text, topic, _ in assigned}) == 3
 
 
-def test_topic_shares_add_up_in_every_month(spark, small_dir):
-    shares = queries.query_topics(spark, small_dir).groupBy("event_month").agg(F.sum("share"))
-    assert [total for _, total in tuples(shares)] == pytest.approx([1] * shares.count())
-    assert shares.count() >= 4
+def test_topic_shares_cover_all_queries_of_every_month(spark, small_dir):
+    totals = queries.query_topics(spark, small_dir).groupBy("event_month").sum("search_count", "share")
+    asked = "SELECT left(event_date::TEXT, 7), count(*) FROM searches WHERE query_text NOTNULL GROUP BY ALL"
+    assert tuples(totals) == [(*month, pytest.approx(1)) for month in select(asked, small_dir)]
+
+
+def test_queries_of_one_topic_lead_to_the_same_documents(spark, medium_dir):
+    results = dict(
+        select("SELECT query_text, list(doc_id) FROM results WHERE query_text NOTNULL GROUP BY 1", medium_dir)
+    )
+    assigned = assign_topics(spark.createDataFrame([(query,) for query in results], "query_text string"))
+    overlaps = {True: [], False: []}
+    found = [(topic, set(results[query])) for query, topic, _ in tuples(assigned)]
+    for (topic, docs), (other_topic, other_docs) in combinations(found, 2):
+        overlaps[topic == other_topic].append(len(docs & other_docs) / len(docs | other_docs))
+    assert fmean(overlaps[True]) > 5 * fmean(overlaps[False])
 
 
 def test_a_scraper_and_a_broken_client_stand_out(spark, medium_dir, tmp_path):
