@@ -39,7 +39,7 @@ def pagerank(steps: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
     inflows, common_share = nodes.select("doc_id", "shards", F.lit(0.0).alias("inflow")), 1 / node_count
     each_shard = F.explode(F.when(F.col("shards") > 0, F.sequence(F.lit(0), F.col("shards") - 1)))
-    with clustered(materialize(edges, "edges"), ["doc_id", "shard"]) as edges:
+    with clustered(edges, ["doc_id", "shard"]) as edges:
         for _ in range(iterations):
             arriving = (
                 edges.join(inflows.withColumn("shard", each_shard), ["doc_id", "shard"], "left")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.aggregates import set_fingerprint
 from searchtrail.operators.eventlog import SESSION_KEY, EventLog
-from searchtrail.operators.joins import attach, grid_join, skew_join
+from searchtrail.operators.joins import attach, grid_join, skew_join, spread_out
 from searchtrail.operators.ordered import top_per_group
 from searchtrail.storage.scratch import materialize, materialize_measured
 
@@ -63,7 +63,8 @@ def related_documents(visits: DataFrame, count: int, short_session_docs: int = S
 
 def _short_session_pairs(visits: DataFrame) -> DataFrame:
     return (
-        visits.groupBy("session")
+        spread_out(visits, ["session"])
+        .groupBy("session")
         .agg(F.collect_list("doc_id").alias("docs"))
         .withColumn("doc_id", F.explode("docs"))
         .withColumn("other_doc_id", F.explode("docs"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.analytics.search_quality import shown_and_opened
 from searchtrail.operators.joins import clustered
-from searchtrail.storage.scratch import materialize, materialize_measured
+from searchtrail.storage.scratch import materialize_measured
 
 INITIAL_PROBABILITY = 0.5
 # The estimates of the ranks are broadcast unless some result list is longer than this.
@@ -18,7 +18,7 @@ def fit_position_bias(labelled_results: DataFrame, iterations: int = 10) -> Data
     Results with the same rank and document behave alike, so the iterations run over their counts.
     """
     items = labelled_results.withColumns({"rank": F.col("result_rank").cast("string"), "doc": F.col("doc_id")})
-    with clustered(materialize(shown_and_opened(items, "rank", "doc"), "cells"), ["doc"]) as cells:
+    with clustered(shown_and_opened(items, "rank", "doc"), ["doc"]) as cells:
         estimates = _reestimate(cells.withColumns(dict.fromkeys(["p_rank", "p_doc"], F.lit(INITIAL_PROBABILITY))))
         for _ in range(iterations - 1):
             rated = cells

@@ -36,14 +36,23 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
 
 @contextmanager
 def clustered(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """Cache rows partitioned and sorted by ``keys``, so that a loop can join them again and again without a shuffle."""
-    cached = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
+    """Cache rows partitioned and sorted by ``keys``, so that a loop can join them again and again without a shuffle.
+
+    They are stored first, which fits the number of partitions to their size and makes a lost one cheap to rebuild.
+    """
+    stored = materialize(rows, "clustered")
+    cached = stored.repartition(len(stored.inputFiles()), *keys).sortWithinPartitions(*keys).persist()
     try:
         yield cached
     finally:
         cached.unpersist()
 
 
+def spread_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows that are about to multiply. Adaptive execution would merge their partitions for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def grid_join(left: DataFrame, right: DataFrame, key: str, cell_rows: int = CELL_ROWS) -> DataFrame:
     """An inner join for keys that may have many rows on both sides.
 
@@ -60,10 +69,11 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, cell_rows: int = CELL
         .where((F.col("_height") > 0) & (F.col("_width") > 0)),
         "grids",
     )
+    cell = [key, "_height", "_width"]
 
-    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = rows.join(grids, key).withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return spread_out(placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))), cell)
 
-    cells = spread(left, "_height", "_width").join(spread(right, "_width", "_height"), [key, "_height", "_width"])
-    return cells.drop("_height", "_width")
+    matches = in_cells(left, "_height", "_width").join(in_cells(right, "_width", "_height"), cell)
+    return matches.drop("_height", "_width")

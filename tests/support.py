@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -87,6 +88,12 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+def side_by_side(work, items):
+    """A future of ``work(item)`` per item. Jobs on small inputs mostly wait for planning, so several run at once."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {item: pool.submit(work, item) for item in items}
+
+
 def tuples(result):
     """The rows of a DataFrame or an Arrow table in a canonical order."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

@@ -15,7 +15,7 @@ from searchtrail.streaming.activity import ActivityPeriods, HourlyActivity, Watc
 from searchtrail.streaming.events import AbandonedSearches, EventBlocks, SearchDocOpens
 from searchtrail.streaming.file_counts import EventDocCounts
 from searchtrail.streaming.landing import LineIngest, land_and_reparse
-from tests.support import assert_same_rows, run_sql, tuples, write_rows
+from tests.support import assert_same_rows, run_sql, side_by_side, tuples, write_rows
 
 JOBS = {
     LineIngest: (queries.stream_line_ingest, statement("streaming/landed_lines")),
@@ -42,29 +42,58 @@ class Inbox:
         return self.job.catch_up(self.spark, self.path, self.root)
 
 
+@pytest.fixture(scope="module", params=["medium_dir", "empty_dir"])
+def in_one_batch(spark, request):
+    data_dir = request.getfixturevalue(request.param)
+    return data_dir, side_by_side(lambda kind: JOBS[kind][0](spark, data_dir), JOBS)
+
+
+@pytest.fixture(scope="module", params=["messy_dir", "stretched_dir"])
+def in_shuffled_batches(spark, request, tmp_path_factory):
+    """Each job's result after two overlapping batches, a restart, and a small late batch with more resent rows."""
+    data_dir, folder = request.getfixturevalue(request.param), tmp_path_factory.mktemp("batches")
+
+    def run(kind):
+        job = kind(watched_targets(spark, data_dir)) if kind in (WatchedOpens, EventDocCounts) else kind()
+        path, root = str(folder / kind.__name__ / "in"), str(folder / kind.__name__ / "out")
+        rows = [tuple(row.values()) for row in pq.read_table(job.input.path(data_dir)).to_pylist()]
+        random.Random(5).shuffle(rows)
+        half, most = len(rows) // 2, len(rows) * 19 // 20
+        write_rows(f"{path}/0.parquet", job.input.name, rows[:half])
+        write_rows(f"{path}/1.parquet", job.input.name, rows[half - 20 : most])
+        job.catch_up(spark, path, root, files_per_batch=1)
+        write_rows(f"{path}/2.parquet", job.input.name, rows[most:] + rows[:20])
+        return job.catch_up(spark, path, root), Store(spark, root).version
+
+    return data_dir, side_by_side(run, JOBS)
+
+
 @pytest.mark.parametrize("kind", JOBS)
-@pytest.mark.parametrize("logs", ["medium_dir", "empty_dir"])
-def test_query_equals_its_statement(spark, request, logs, kind):
-    query, sql = JOBS[kind]
-    data_dir = request.getfixturevalue(logs)
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def test_query_equals_its_statement(in_one_batch, kind):
+    data_dir, results = in_one_batch
+    assert_same_rows(results[kind].result(), run_sql(JOBS[kind][1], data_dir))
 
 
 @pytest.mark.parametrize("kind", JOBS)
-def test_result_does_not_depend_on_batching(spark, stretched_dir, tmp_path, kind):
-    job = kind(watched_targets(spark, stretched_dir)) if kind in (WatchedOpens, EventDocCounts) else kind()
-    rows = [tuple(row.values()) for row in pq.read_table(job.input.path(stretched_dir)).to_pylist()]
-    random.Random(5).shuffle(rows)
-    half, most = len(rows) // 2, len(rows) * 19 // 20
-    write_rows(tmp_path / "in" / "0.parquet", job.input.name, rows[:half])
-    write_rows(tmp_path / "in" / "1.parquet", job.input.name, rows[half - 20 : most])
-    job.catch_up(spark, str(tmp_path / "in"), str(tmp_path / "out"), files_per_batch=1)
-
-    write_rows(tmp_path / "in" / "2.parquet", job.input.name, rows[most:] + rows[:20])
-    result = job.catch_up(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-
-    assert Store(spark, str(tmp_path / "out")).version == 3
-    assert_same_rows(result, run_sql(JOBS[kind][1], stretched_dir))
+def test_result_does_not_depend_on_batching(in_shuffled_batches, kind):
+    data_dir, results = in_shuffled_batches
+    result, commits = results[kind].result()
+    assert commits == 3
+    assert_same_rows(result, run_sql(JOBS[kind][1], data_dir))
+
+
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    job, path, root = LineIngest(), str(tmp_path / "in"), str(tmp_path / "out")
+    write_rows(f"{path}/1.parquet", "log_lines", [("a", 1, "first")])
+    running = job.start(job.input.stream(spark, path), root, interval="1 second")
+    try:
+        running.processAllAvailable()
+        write_rows(tmp_path / "2.parquet", "log_lines", [("a", 1, "first"), ("a", 2, None)])
+        (tmp_path / "2.parquet").rename(f"{path}/2.parquet")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(job.read(spark, root)) == [("a", 1, "first", None), ("a", 2, None, None)]
 
 
 @pytest.mark.parametrize("commits_first", [False, True], ids=["before_commit", "after_commit"])
