@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from searchtrail.errors import InvalidArgumentError
 from searchtrail.functions.aggregates import concat_in_order
 from searchtrail.functions.times import day_of
-from searchtrail.operators.chunks import few_chunks_in_memory
 from searchtrail.operators.ordered import Chunking
 from searchtrail.operators.parts import LIST_COLUMNS, ParseOptions, may_be_of, read_parts
 from searchtrail.operators.seams import stitch
 from searchtrail.storage.scratch import materialize_measured
+from searchtrail.tuning import few_groups_in_memory
 from searchtrail.vocabulary import CARD_END, CARD_START
 
 BLOCK_KEY = ("source", "block_no")
@@ -59,13 +59,14 @@ class BlockParts:
         return self.parts.where(is_first_part()).drop("part_line_no", *LIST_COLUMNS)
 
     def whole_blocks(self, condition: Column | None = None) -> DataFrame:
-        """One row per chosen block with its full lists, for outputs that are defined to hold them."""
+        """One row per chosen block with all its raw lines and distinct terms, for outputs defined to hold them."""
         parts = self.parts if condition is None else self.parts.where(condition)
         single = parts.where(~F.col("is_split")).drop("part_line_no")
         if not self.has_split_blocks:
             return single
         rejoined = (
             parts.where("is_split")
+            .withColumns({name: F.array_distinct(name) for name in ("head_terms", "tail_terms")})
             .groupBy(*(name for name in single.columns if name not in LIST_COLUMNS))
             .agg(*(concat_in_order(F.col(name), "part_line_no").alias(name) for name in LIST_COLUMNS))
         )
@@ -109,7 +110,7 @@ def parse_blocks(logs: DataFrame, **choices) -> BlockParts:
     options = ParseOptions(**choices)
     # Sorted like this, a reader that wants one type of event skips the pages of all others.
     by_event = read_parts(logs, options).sortWithinPartitions(F.when(~F.col("is_long"), F.hash("event")))
-    with few_chunks_in_memory(logs.sparkSession):
+    with few_groups_in_memory(logs.sparkSession):
         parts, found = materialize_measured(
             by_event, "blocks", last_line_no=F.max("last_line_no"), long_chunks=F.count_if("ends_chunk")
         )

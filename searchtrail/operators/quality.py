@@ -16,11 +16,16 @@ ERROR_MODES = ("skip", "fail")
 
 
 class CheckedLog(NamedTuple):
-    """A parsed log with its blocks sorted into ``complete`` ones and ``rejects``."""
+    """A parsed log with its blocks sorted into ``complete`` ones and ``rejects``.
+
+    ``rejected_parts`` is the form for storage: a reject of any length is cut into rows of bounded size,
+    each with the ``raw_lines`` from its ``part_line_no`` on.
+    """
 
     log: EventLog
     complete: DataFrame
     rejects: DataFrame
+    rejected_parts: DataFrame
 
 
 def check_blocks(lines: DataFrame, on_error: str = "skip", **choices) -> CheckedLog:
@@ -40,13 +45,13 @@ def check_blocks(lines: DataFrame, on_error: str = "skip", **choices) -> Checked
         .when(F.isnull("ts"), "missing_date")
         .otherwise("missing_id")
     )
-    rejects = parsed.whole_blocks(is_orphan | is_broken).select(
-        *BLOCK_KEY, "event", reason.alias("reason"), "first_line_no", F.array_join("raw_lines", "\n").alias("raw_text")
-    )
-    if on_error == "fail" and (reject := rejects.drop("raw_text").first()):
+    is_rejected, verdict = is_orphan | is_broken, [*BLOCK_KEY, "event", reason.alias("reason"), "first_line_no"]
+    rejects = parsed.whole_blocks(is_rejected).select(*verdict, F.array_join("raw_lines", "\n").alias("raw_text"))
+    rejected_parts = parsed.parts.where(is_rejected).select(*verdict, "part_line_no", "raw_lines")
+    if on_error == "fail" and (reject := rejected_parts.drop("raw_lines").first()):
         raise DataQualityError(f"{reject.reason} in {reject.source} at line {reject.first_line_no}")
     log = EventLog(parsed)
-    return CheckedLog(log, log.blocks_of().where("complete"), rejects)
+    return CheckedLog(log, log.blocks_of().where("complete"), rejects, rejected_parts)
 
 
 def event_presence(log: EventLog, required: Sequence[str] = ()) -> DataFrame:

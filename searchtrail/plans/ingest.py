@@ -57,5 +57,5 @@ def ingest_lines(lines: DataFrame, output: str, on_error: str = "skip") -> Inges
         return IngestedLogs(
             replace_table(blocks, f"{output}/blocks", "event_date"),
             replace_table(checked.log.mentions(), f"{output}/mentions", "event_date"),
-            replace_table(checked.rejects, f"{output}/quarantine"),
+            replace_table(checked.rejected_parts, f"{output}/quarantine"),
         )

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from searchtrail.errors import ConcurrentWriteError
 from searchtrail.storage.paths import StoragePath, escape_glob
 from searchtrail.storage.scratch import materialize_measured
+from searchtrail.tuning import parallel_partition_writes
 
 # A partition that has collected this many appended folders is rewritten as one with the next append.
 MAX_FOLDERS_PER_PARTITION = 32
@@ -124,7 +125,9 @@ class Store:
     def _write(self, table: StoredTable, rows: DataFrame) -> None:
         folder = uuid.uuid4().hex
         placed = rows.to(StructType.fromDDL(table.schema)).withColumn(_PARTITION, table.partition())
-        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(f"{self.root}/{table.name}/{folder}")
+        writer = placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+        with parallel_partition_writes(rows.sparkSession):
+            writer.parquet(f"{self.root}/{table.name}/{folder}")
         folders = self._folders.setdefault(table.name, {})
         for name in self._path(f"{table.name}/{folder}").child_names():
             column, _, partition = name.partition("=")

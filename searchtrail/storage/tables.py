@@ -1,8 +1,11 @@
 """Plain Parquet tables that a job writes whole, so that a rerun replaces them."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtrail.storage.paths import escape_glob
+from searchtrail.tuning import parallel_partition_writes
 
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str, balanced: bool = False) -> DataFrame:
@@ -13,7 +16,8 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str, balanced: bool
     """
     spread = rows if balanced else rows.hint("rebalance", *partition_by)
     writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    with parallel_partition_writes(rows.sparkSession) if partition_by else nullcontext():
+        writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)).select(*rows.columns)
 
 

@@ -12,8 +12,9 @@ from tests.support import write_data_dir
 @pytest.fixture(scope="session")
 def spark():
     # The zone has daylight saving, so any expression that leaks it into wall-clock times shows up.
+    # Tasks get a second attempt, as on a cluster.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config(map=SESSION_SETTINGS)

@@ -1,9 +1,10 @@
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from searchtrail import DataQualityError, EventLog, InvalidArgumentError, TokenShapes
 from searchtrail.operators import seams
-from searchtrail.operators.chunks import CHUNK_LINES
+from searchtrail.operators.chunks import CHUNK_LINES, as_chunks
 from searchtrail.operators.quality import check_blocks, event_presence
 from searchtrail.operators.records import block_records
 from searchtrail.sources.tables import LINES
@@ -46,6 +47,17 @@ def test_chunk_size_and_partitioning_do_not_change_the_parse(spark, messy_dir, m
     assert tuples(chunked.results) == tuples(whole.results)
 
 
+def test_tasks_that_fail_halfway_leave_no_trace(spark, stretched_dir):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    chunks = as_chunks(LINES.load(spark, stretched_dir))
+    disturbed = chunks.mapInArrow(fail_first_attempt, chunks.schema)
+    assert tuples(EventLog.parse(disturbed).blocks) == tuples(EventLog.parse(chunks).blocks)
+
+
 def test_a_block_longer_than_a_chunk_is_never_gathered(spark):
     size, distinct = 3 * CHUNK_LINES, 2 * CHUNK_LINES
     result_line = F.concat(F.lit("LAW_"), ((F.col("id") - 2) % distinct).cast("string"))

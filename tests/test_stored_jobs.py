@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchtrail import DataQualityError, SchemaError, daily_open_counts
+from searchtrail.operators.chunks import CHUNK_LINES
 from searchtrail.operators.matching import open_counts_of_mentions
 from searchtrail.plain_sql import over_terms, statement
 from searchtrail.plans import ingest, queries
@@ -48,6 +49,14 @@ def test_ingest_restarted_after_a_stop_equals_a_clean_run(spark, tmp_path, monke
     assert tuples(open_counts_of_mentions(restarted.mentions)) == tuples(daily_open_counts(lines))
 
 
+def test_the_quarantine_holds_every_line_of_a_long_reject_in_bounded_rows(spark, tmp_path):
+    texts = [f"stray {number}" for number in range(2 * CHUNK_LINES)]
+    quarantine = ingest.ingest_lines(line_table(spark, {"a": "\n".join(texts)}), str(tmp_path)).quarantine
+    parts = [lines for _, lines in tuples(quarantine.where("reason = 'orphan'").select("part_line_no", "raw_lines"))]
+    assert [line for lines in parts for line in lines] == texts
+    assert max(map(len, parts)) <= CHUNK_LINES
+
+
 def test_ingest_checks_its_input_before_writing(spark, tmp_path):
     with pytest.raises(SchemaError):
         ingest.ingest_lines(line_table(spark, ALL_FILES).drop("line_no"), str(tmp_path))
