@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from searchtrail.catalog import named_queries
 from searchtrail.errors import InvalidArgumentError, SearchTrailError
+from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
 from searchtrail.operators.counts import SCOPES
 from searchtrail.operators.matching import MATCHABLE_EVENTS
 from searchtrail.plans.daily_opens import run_daily_opens
@@ -47,6 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("logs", help="a text log file or a folder of them")
     report.add_argument("--output", required=True, help="the folder of the report, which is replaced")
     report.add_argument("--scope", choices=SCOPES, default="block", help="'file' applies the legacy rule")
+    report.add_argument("--id-pattern", default=STANDARD_SHAPES.search_id, help="a search id, for block scope")
+    report.add_argument("--doc-pattern", default=STANDARD_SHAPES.document, help="a document id, for block scope")
     report.add_argument("--many-files", action="store_true", help="write in parallel instead of as one file")
 
     counts = commands.add_parser("event-count", parents=[report], help="count targets in one type of event")
@@ -79,6 +82,7 @@ def _event_count(spark: SparkSession, arguments: argparse.Namespace) -> None:
         arguments.target,
         arguments.output,
         scope=arguments.scope,
+        shapes=TokenShapes(arguments.id_pattern, arguments.doc_pattern),
         single_file=not arguments.many_files,
     )
 
@@ -91,6 +95,7 @@ def _daily_opens(spark: SparkSession, arguments: argparse.Namespace) -> None:
         arguments.open_event,
         arguments.output,
         scope=arguments.scope,
+        shapes=TokenShapes(arguments.id_pattern, arguments.doc_pattern),
         chronological=arguments.chronological,
         single_file=not arguments.many_files,
     )

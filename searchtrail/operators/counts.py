@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.errors import require_one_of
-from searchtrail.functions.tokens import tokenize
+from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes, tokenize
 from searchtrail.operators.blocks import parse_blocks
 from searchtrail.operators.file_scope import file_target_mentions
 from searchtrail.operators.joins import attach, skew_join
@@ -15,6 +15,7 @@ from searchtrail.storage.scratch import materialize_measured
 from searchtrail.vocabulary import EVENT_WORDS
 
 # "block" reads every multi-line event by itself; "file" is the legacy rule of one context per file.
+# Token shapes can be chosen in block scope only, since the legacy rule is defined with its own.
 SCOPES = ("block", "file")
 # Up to this many targets travel inside the plan, and other tokens are dropped as each line is read.
 INLINE_TARGET_LIMIT = 1_000
@@ -30,7 +31,13 @@ def find_targets(lines: DataFrame, targets: DataFrame) -> DataFrame:
     return attach(_tokens(lines), targets.select(F.col("doc_id").alias("token")), ["token"], "left_semi").distinct()
 
 
-def target_mentions(lines: DataFrame, targets: DataFrame, events: Sequence[str], scope: str = "block") -> DataFrame:
+def target_mentions(
+    lines: DataFrame,
+    targets: DataFrame,
+    events: Sequence[str],
+    scope: str = "block",
+    shapes: TokenShapes = STANDARD_SHAPES,
+) -> DataFrame:
     """The mentions of the targets in the given events. A target may be any token, not only a document."""
     require_one_of(scope, SCOPES, "scope")
     for event in events:
@@ -39,7 +46,7 @@ def target_mentions(lines: DataFrame, targets: DataFrame, events: Sequence[str],
     candidates = _candidate_tokens(targets, measured["size"])
     if scope == "file":
         return file_target_mentions(lines, candidates(F.col("text")), targets, events)
-    parsed = parse_blocks(lines, events=events, terms=candidates)
+    parsed = parse_blocks(lines, events=events, terms=candidates, shapes=shapes)
     return skew_join(parsed.occurrences(events), targets, ["doc_id"], "left_semi").distinct()
 
 
@@ -54,9 +61,15 @@ def fill_zeros(counts: DataFrame, targets: DataFrame, events: Sequence[str]) ->
     return wanted.join(counts, ["event", "doc_id"], "left").fillna({"mention_count": 0})
 
 
-def count_targets(lines: DataFrame, targets: DataFrame, events: Sequence[str], scope: str = "block") -> DataFrame:
+def count_targets(
+    lines: DataFrame,
+    targets: DataFrame,
+    events: Sequence[str],
+    scope: str = "block",
+    shapes: TokenShapes = STANDARD_SHAPES,
+) -> DataFrame:
     """``(event, doc_id, mention_count)`` for each of the events and each of the distinct targets."""
-    return fill_zeros(count_mentions(target_mentions(lines, targets, events, scope)), targets, events)
+    return fill_zeros(count_mentions(target_mentions(lines, targets, events, scope, shapes)), targets, events)
 
 
 def _tokens(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.errors import require_one_of
+from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
 from searchtrail.operators.counts import SCOPES
 from searchtrail.operators.eventlog import MATCH_KEY, EventLog
 from searchtrail.operators.file_scope import file_mentions
@@ -27,14 +28,16 @@ def tally_keys(searched: DataFrame, opens: DataFrame, search_events: Sequence[st
     return _count_by_event(both, [*search_events, DOC_OPEN])
 
 
-def tally_lines(lines: DataFrame, search_event: str = QUICK_SEARCH, scope: str = "block") -> DataFrame:
+def tally_lines(
+    lines: DataFrame, search_event: str = QUICK_SEARCH, scope: str = "block", shapes: TokenShapes = STANDARD_SHAPES
+) -> DataFrame:
     """:func:`tally_keys` of a line table for one type of search, by the block rule or the legacy one."""
     require_one_of(search_event, MATCHABLE_EVENTS, "search event")
     require_one_of(scope, SCOPES, "scope")
     events = [search_event, DOC_OPEN]
     if scope == "file":
         return _count_by_event(file_mentions(lines, events), events)
-    log = EventLog.parse(lines, events=events)
+    log = EventLog.parse(lines, events=events, shapes=shapes)
     return tally_keys(log.occurrences([search_event]), log.opens, [search_event])
 
 
@@ -48,9 +51,11 @@ def matched_open_counts(tallies: DataFrame, search_event: str = QUICK_SEARCH, sc
     return tallies.where((searches > 0) & (opens > 0)).select(*MATCH_KEY, open_count.alias("open_count"))
 
 
-def daily_open_counts(lines: DataFrame, search_event: str = QUICK_SEARCH, scope: str = "block") -> DataFrame:
+def daily_open_counts(
+    lines: DataFrame, search_event: str = QUICK_SEARCH, scope: str = "block", shapes: TokenShapes = STANDARD_SHAPES
+) -> DataFrame:
     """Per day, search id and document: how often a document that the search returned was opened."""
-    return matched_open_counts(tally_lines(lines, search_event, scope), search_event, scope)
+    return matched_open_counts(tally_lines(lines, search_event, scope, shapes), search_event, scope)
 
 
 def open_counts_of_mentions(mentions: DataFrame, search_event: str = QUICK_SEARCH) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.errors import require_one_of
 from searchtrail.functions.times import report_date_text
+from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
 from searchtrail.operators.counts import SCOPES
 from searchtrail.operators.matching import MATCHABLE_EVENTS, matched_open_counts, tally_lines
 from searchtrail.operators.ordered import number_rows
@@ -23,6 +24,7 @@ def run_daily_opens(
     output: str,
     *,
     scope: str = "block",
+    shapes: TokenShapes = STANDARD_SHAPES,
     chronological: bool = False,
     single_file: bool = True,
 ) -> DataFrame:
@@ -33,13 +35,14 @@ def run_daily_opens(
 
     :param logs: a text file, a folder of them, or a line table.
     :param scope: ``block``, or ``file`` for the legacy rule.
+    :param shapes: what search ids and documents look like in block scope.
     :param chronological: see :func:`order_report`.
     """
     require_one_of(search_event, MATCHABLE_EVENTS, "search event")
     require_one_of(open_event, [DOC_OPEN], "open event")
     require_one_of(scope, SCOPES, "scope")
     found = Observation()
-    tallies = tally_lines(open_logs(spark, logs, output), search_event, scope).observe(
+    tallies = tally_lines(open_logs(spark, logs, output), search_event, scope, shapes).observe(
         found, *(F.sum(event).alias(event) for event in (search_event, open_event))
     )
     counts = materialize(matched_open_counts(tallies, search_event, scope), "open-counts")

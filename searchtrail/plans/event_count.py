@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.errors import require_one_of
+from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
 from searchtrail.operators.counts import SCOPES, count_targets
 from searchtrail.plans.inputs import LogArgument, open_logs
 from searchtrail.sources.targets import TargetArgument, load_targets
@@ -20,6 +21,7 @@ def run_event_count(
     output: str,
     *,
     scope: str = "block",
+    shapes: TokenShapes = STANDARD_SHAPES,
     single_file: bool = True,
 ) -> DataFrame:
     """Count the targets, replace the report at ``output`` and return ``(event, doc_id, mention_count)``.
@@ -27,11 +29,13 @@ def run_event_count(
     :param logs: a text file, a folder of them, or a line table.
     :param target: a file of targets, a comma list or one id. Every target gets a line, 0 if unseen.
     :param scope: ``block``, or ``file`` for the legacy rule.
+    :param shapes: what search ids and documents look like in block scope.
     """
     require_one_of(event, EVENT_WORDS, "event")
     require_one_of(scope, SCOPES, "scope")
     targets = load_targets(spark, target)
-    counts = materialize(count_targets(open_logs(spark, logs, output), targets, [event], scope), "event-counts")
+    lines = open_logs(spark, logs, output)
+    counts = materialize(count_targets(lines, targets, [event], scope, shapes), "event-counts")
     write_event_counts(counts, output, single_file)
     return counts
 

@@ -117,6 +117,14 @@ def test_searches_and_opens_that_never_match_give_an_empty_report(spark, output)
     assert report_lines(output) == [[]]
 
 
+def test_token_patterns_can_be_adapted_to_other_logs(spark, tmp_path, output):
+    text = "CARD_SEARCH_START 01.03.2024_10:00:00\nyear 2020\n7205704 doc-7\nDOC_OPEN 01.03.2024_10:01:00 7205704 doc-7"
+    logs = write_folder(tmp_path / "other", {"a.log": text})
+    patterns = ["--id-pattern", r"\d{5,}", "--doc-pattern", r"doc-\d+"]
+    assert main(["daily-opens", logs, "CARD_SEARCH_START", "--output", output, *patterns], spark) == 0
+    assert report_lines(output) == [["01.03.2024, 7205704, doc-7, 1"]]
+
+
 def test_a_report_never_replaces_its_own_logs(spark, logs, tmp_path, capsys):
     assert main(["event-count", logs, "QS", "LAW_7", "--output", str(tmp_path)], spark) == 1
     assert "would replace the input" in capsys.readouterr().err
