@@ -9,6 +9,8 @@ from searchtrail.storage.paths import StoragePath, escape_glob
 
 # A stream works off a backlog in micro-batches of at most this much input.
 BATCH_BYTES = 64 * 1024**3
+# By default Spark skips files dated over a week before the newest one, but late files must count.
+_MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,8 @@ class InputTable:
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
         # The file source takes a folder or a pattern, so a pattern for just this name also admits a single file.
         folder, slash, name = self._pattern(spark, path).rpartition("/")
-        return spark.readStream.schema(self.schema).options(**limit).parquet(f"{folder}{slash}{{{name}}}")
+        reader = spark.readStream.schema(self.schema).options(maxFileAge=_MAX_FILE_AGE, **limit)
+        return reader.parquet(f"{folder}{slash}{{{name}}}")
 
     def check(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``; raises :class:`SchemaError` if one is missing or mistyped."""

@@ -59,6 +59,7 @@ def event(rng):
     fields = rng.choices(
         [f"number {documents(rng, 1)}", 'title "LAW_1 2020"', "year 2020", "Year <x y>", ""], k=rng.randint(0, 4)
     )
+    strays = [None, "", " \t", "qs 1001", "CARD_SEARCH_END", f"CARD_SEARCH_END QS {stamp(rng)} REG011_1", "{QS}"]
     opened = [f"DOC_OPEN {stamp(rng)} {search_id(rng)} {rng.choice(DOCUMENTS)} {documents(rng, 1)}"]
     return rng.choice(
         [
@@ -71,11 +72,7 @@ def event(rng):
             opened * 2,
             ["[node 3] DOC_OPEN", stamp(rng), f"{search_id(rng)}\t{documents(rng, 2)}"],
             [f"{rng.choice(['SESSION_START', 'SESSION_END'])} {stamp(rng)} {documents(rng, 1)}"],
-            [
-                rng.choice(
-                    [None, "", " \t", "qs 1001", "CARD_SEARCH_END", f"CARD_SEARCH_END QS {stamp(rng)} REG011_1", "{QS}"]
-                )
-            ],
+            [rng.choice(strays)],
         ]
     )
 

@@ -1,5 +1,6 @@
 """A streaming job ends with the result of its SQL statement, however its input is batched, resent or interrupted."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -82,6 +83,14 @@ def test_result_does_not_depend_on_batching(in_shuffled_batches, kind):
     assert_same_rows(result, run_sql(JOBS[kind][1], data_dir))
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_ignored(spark, tmp_path):
+    inbox = Inbox(spark, LineIngest(), tmp_path)
+    inbox.deliver([("a", 1, "recent")])
+    write_rows(f"{inbox.path}/old.parquet", "log_lines", [("a", 2, "restored from a backup")])
+    os.utime(f"{inbox.path}/old.parquet", (10**9, 10**9))
+    assert inbox.job.catch_up(spark, inbox.path, inbox.root).count() == 2
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     job, path, root = LineIngest(), str(tmp_path / "in"), str(tmp_path / "out")
     write_rows(f"{path}/1.parquet", "log_lines", [("a", 1, "first")])
