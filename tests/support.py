@@ -106,7 +106,7 @@ def assert_same_rows(actual, expected):
     actual, expected = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(tuples(actual), tuples(expected)):
+    for found, wanted in zip(tuples(_times_as_numbers(actual)), tuples(_times_as_numbers(expected))):
         if found != wanted:
             assert found == tuple(
                 pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted
@@ -118,6 +118,12 @@ def report_lines(folder):
     return [part.read_text(encoding="utf-8").splitlines() for part in sorted(Path(folder).glob("part-*"))]
 
 
+def _times_as_numbers(table):
+    """A sliding window may start before year 1, which a Python datetime cannot hold."""
+    fields = [field.with_type(pa.int64()) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    return table.cast(pa.schema(fields))
+
+
 def _columns(table):
     return [
         (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema
