@@ -28,7 +28,7 @@ _PARTITION = "part"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's name, its DDL schema and the SQL expression, a date or small number, that partitions it."""
+    """A table's name, its DDL schema and the SQL expression, such as a day, that partitions it."""
 
     name: str
     schema: str
@@ -115,11 +115,17 @@ class Store:
         self.version = version
 
     def unused_folders(self) -> list[str]:
-        """The folders that this version does not use. They may go once no older reader or writer is running."""
+        """The folders that this version does not use. They may go once no older reader or writer is running.
+
+        A folder that is still used for some partitions is listed by its other partitions.
+        """
         unused = []
         for name, partitions in self._folders.items():
-            used = {folder for folders in partitions.values() for folder in folders}
-            unused += [f"{self.root}/{name}/{folder}" for folder in set(self._path(name).child_names()) - used]
+            for folder in self._path(name).child_names():
+                written = self._partitions_in(f"{name}/{folder}")
+                stale = [partition for partition in written if folder not in partitions.get(partition, ())]
+                below = [""] if stale == written else [f"/{_PARTITION}={partition}" for partition in stale]
+                unused += [f"{self.root}/{name}/{folder}{child}" for child in below]
         return sorted(unused)
 
     def _write(self, table: StoredTable, rows: DataFrame) -> None:
@@ -129,10 +135,12 @@ class Store:
         with parallel_partition_writes(rows.sparkSession):
             writer.parquet(f"{self.root}/{table.name}/{folder}")
         folders = self._folders.setdefault(table.name, {})
-        for name in self._path(f"{table.name}/{folder}").child_names():
-            column, _, partition = name.partition("=")
-            if column == _PARTITION:
-                folders.setdefault(partition, []).append(folder)
+        for partition in self._partitions_in(f"{table.name}/{folder}"):
+            folders.setdefault(partition, []).append(folder)
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        names = (name.partition("=") for name in self._path(folder).child_names())
+        return [partition for column, _, partition in names if column == _PARTITION]
 
     def _path(self, below_root: str) -> StoragePath:
         return StoragePath(self.spark, f"{self.root}/{below_root}")

@@ -55,6 +55,7 @@ def test_an_upsert_rewrites_only_its_partitions_and_spares_earlier_readers(spark
     assert store.partitions(TABLE) == ["1", "2"]
     assert store.read(TABLE, ["1"]).inputFiles() == untouched
     assert earlier.count() == 4
+    assert [Path(folder).name for folder in store.unused_folders()] == ["part=2", "part=3"]
 
 
 def test_many_small_appends_are_compacted(spark, tmp_path):
