@@ -1,10 +1,16 @@
 """Session settings that single steps override while they run. None of them changes a result."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+_lock = Lock()
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_earlier_values: dict[tuple[SparkSession, str], str] = {}
+
 
 def few_groups_in_memory(spark: SparkSession) -> AbstractContextManager[None]:
     """Let a task that gathers rows into arrays hold only a few groups on the heap before it turns to sorting.
@@ -19,13 +25,25 @@ def parallel_partition_writes(spark: SparkSession) -> AbstractContextManager[Non
     return _overridden(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of a write when it ends, instead of at some later garbage collection."""
+    return _overridden(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 @contextmanager
 def _overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    earlier = spark.conf.get(setting)
-    spark.conf.set(setting, value)
+    """The first thread to need the setting changes it, and the last to finish restores it."""
+    key = (spark, setting)
+    with _lock:
+        if not _users[key]:
+            _earlier_values[key] = spark.conf.get(setting)
+            spark.conf.set(setting, value)
+        _users[key] += 1
     try:
         yield
     finally:
-        # If another thread had already overridden the setting, that thread restores it.
-        if earlier != value:
-            spark.conf.set(setting, earlier)
+        with _lock:
+            _users[key] -= 1
+            if not _users[key]:
+                del _users[key]
+                spark.conf.set(setting, _earlier_values.pop(key))
