@@ -12,7 +12,7 @@ _SHARED_RELATIONS = ("sources/targets", "sources/current_files", "operators/log_
 
 def statement(name: str, lines: str = "table_lines") -> str:
     """The complete statement ``<package>/<name>``, such as ``analytics/query_stats``. See :func:`over_terms`."""
-    return over_terms(_text(name), lines)
+    return over_terms(table_statement(name), lines)
 
 
 def over_terms(select: str, lines: str = "table_lines") -> str:
@@ -21,16 +21,17 @@ def over_terms(select: str, lines: str = "table_lines") -> str:
     :param lines: ``table_lines`` to read the shipped lines, ``file_lines`` to read the delivered files,
         or ``merged_lines`` for the former overridden by the latter.
     """
-    inputs, terms = (",\n".join(map(_text, names)) for names in (_SHARED_RELATIONS[:2], _SHARED_RELATIONS[2:]))
+    inputs, terms = (",\n".join(map(table_statement, names)) for names in (_SHARED_RELATIONS[:2], _SHARED_RELATIONS[2:]))
     return f"WITH {inputs},\nlines AS (FROM {lines}),\n{terms}\nFROM (\n{select}\n)"
 
 
 def count_changes() -> str:
     """The daily opens of quick searches before and after the delivered files replace their sources."""
     before, after = (statement("operators/daily_open_counts", lines) for lines in ("table_lines", "merged_lines"))
-    return f"WITH old_counts AS ({before}), new_counts AS ({after})\n{_text('plans/count_changes')}"
+    return f"WITH old_counts AS ({before}), new_counts AS ({after})\n{table_statement('plans/count_changes')}"
 
 
-def _text(name: str) -> str:
+def table_statement(name: str) -> str:
+    """The statement ``<package>/<name>`` as it is written, without the shared relations."""
     package, _, stem = name.partition("/")
     return (files("searchtrail") / package / "sql" / f"{stem}.sql").read_text(encoding="utf-8").strip()

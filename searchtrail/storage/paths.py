@@ -21,6 +21,10 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path with the scheme of its file system, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def depth(self) -> int:
         """The number of names between the root of the file system and the end of the path."""
         return self._fs.makeQualified(self._path).depth()
@@ -54,9 +58,12 @@ class StoragePath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

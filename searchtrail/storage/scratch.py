@@ -7,10 +7,11 @@ this process creates; it is removed when the application, or an enclosing :func:
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -21,18 +22,24 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in shared storage that nothing has used yet."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a stored table."""
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``build`` returns, and remove all the scratch tables that it made on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        return _store(build(), path)
 
 
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -42,6 +49,19 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
     return stored, observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again, such as the earlier passes of a loop.
+
+    Only the very DataFrames that :func:`materialize` returned have any effect here, so nothing but this
+    process's own tables can be removed.
+    """
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            folder = StoragePath(table.sparkSession, path)
+            folder.make_temporary_folder()
+            folder.remove_temporary_folder()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block on leaving it.
@@ -58,13 +78,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         StoragePath(spark, folder).remove_temporary_folder()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The scratch folder that lasts as long as the application, whatever scope is open."""
     key = (spark.conf.get("spark.app.id"), _shared_root(spark))
     if key not in _application_folders:
         _application_folders[key] = _new_folder(spark)
     return _application_folders[key]
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    _table_paths[stored] = path
+    return stored
+
+
 def _new_folder(spark: SparkSession) -> str:
     folder = f"{_shared_root(spark).rstrip('/')}/searchtrail-{uuid.uuid4().hex}"
     StoragePath(spark, folder).make_temporary_folder()
@@ -72,11 +100,11 @@ def _new_folder(spark: SparkSession) -> str:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only on a single machine may its temporary folder stand in."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.partition("[")[0] != "local":
         raise InvalidArgumentError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="searchtrail-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
