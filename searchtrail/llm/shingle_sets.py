@@ -97,17 +97,21 @@ def ordered_shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> Da
     return sets
 
 
-def adaptive_prefix(frequencies: np.ndarray, least_overlap: int) -> tuple[int, int]:
+def adaptive_prefix(frequencies: np.ndarray, least_overlap: int, usual_overlap: int) -> tuple[int, int]:
     """The cheapest ``(prefix length, matches)`` for a set whose shared shingles have these ascending frequencies.
 
     Two sets that overlap enough share a shingle in their shortest prefixes, and one more for each
     shingle by which both prefixes are lengthened (Wang, Li and Feng, SIGMOD 2012). A longer prefix
-    meets more postings, but at most ``postings / matches`` candidates remain to be verified.
+    meets more postings, but divides the candidates that remain to be verified by ``matches``.
+
+    Any partner needs ``least_overlap``, and one of the same size ``usual_overlap``. Candidates are estimated
+    for the latter, so a set whose common shingles come too late to yield any does not reach further into them.
     """
     shortest = len(frequencies) - least_overlap + 1
     matches = np.arange(1, min(MAX_MATCHES, least_overlap) + 1)
     postings = np.cumsum(frequencies[: shortest + len(matches) - 1] - 1)[shortest - 1 :]
-    extra = int(np.argmin(postings + postings / matches * len(frequencies) * VERIFICATION_COST))
+    candidates = np.sum(frequencies[: max(len(frequencies) - usual_overlap + 1, 0)] - 1)
+    extra = int(np.argmin(postings + candidates / matches * len(frequencies) * VERIFICATION_COST))
     return shortest + extra, 1 + extra
 
 
@@ -163,8 +167,9 @@ def _describe_sets(sizes: np.ndarray, shared: np.ndarray, threshold: Fraction) -
         least_overlap = math.ceil(threshold * size)
         if len(keys) >= least_overlap > 0:
             doublings = (keys >> _HASH_BITS) / _STEPS_PER_DOUBLING
-            row["prefix_length"], row["matches"] = adaptive_prefix(np.exp2(doublings), least_overlap)
-            links_its_like = len(keys) >= threshold * (2 * size - len(keys))
+            usual_overlap = math.ceil(2 * size * threshold / (1 + threshold))
+            row["prefix_length"], row["matches"] = adaptive_prefix(np.exp2(doublings), least_overlap, usual_overlap)
+            links_its_like = len(keys) >= usual_overlap
             identity = np.append(keys, [size, 0, 0] if links_its_like else [size, 1, doc_id])
             row |= {"keys": keys, "digest": blake2b(identity, digest_size=16).digest()}
             row["centrality"] = doublings.sum() / size

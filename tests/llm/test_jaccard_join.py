@@ -81,10 +81,11 @@ def test_a_large_group_of_variants_is_not_compared_in_pairs(spark, monkeypatch):
 
 
 def test_a_prefix_grows_only_while_its_next_shingles_are_cheap():
-    assert adaptive_prefix(np.full(100, 5.0), 75) == (25 + MAX_MATCHES, MAX_MATCHES)
-    assert adaptive_prefix(np.repeat([5.0, 1e6], [28, 72]), 75) == (28, 3)
-    assert adaptive_prefix(np.repeat([5.0, 1e6], [26, 74]), 75) == (26, 1)
-    assert adaptive_prefix(np.array([2.0]), 1) == (1, 1)
+    assert adaptive_prefix(np.full(100, 5.0), 75, 86) == (25 + MAX_MATCHES, MAX_MATCHES)
+    assert adaptive_prefix(np.repeat([5.0, 1e6], [28, 72]), 75, 86) == (28, 3)
+    assert adaptive_prefix(np.repeat([5.0, 1e6], [26, 74]), 75, 86) == (26, 1)
+    assert adaptive_prefix(np.repeat([2.0, 3e3], [16, 84]), 75, 86) == (26, 1)
+    assert adaptive_prefix(np.array([2.0]), 1, 1) == (1, 1)
 
 
 def test_an_empty_table(spark):
