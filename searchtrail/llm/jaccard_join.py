@@ -117,6 +117,7 @@ class JaccardJoin:
         """The pairs from different groups that share as many prefix shingles as the less demanding of the two asks.
 
         Under each shingle the largest group stands on one side of the join only, so it never meets itself.
+        The postings are also listed by set size, and a set probes only the lists within its reach.
         """
         postings = self._postings(grouped, "group")
         largest = (
@@ -130,10 +131,14 @@ class JaccardJoin:
             skew_join(postings, largest, ["key"]).select(*postings.columns, F.expr("group = largest AS in_largest")),
             "contested",
         )
-        pairs = grid_join(contested.where("NOT in_largest"), _as_other(contested, but="key"), "key")
+        sizes = contested.groupBy("key", "n_shingles").agg(F.max("reach")).toDF("key", "size", "best_reach")
+        seekers = skew_join(contested.where("NOT in_largest"), sizes, ["key"])
+        seekers = seekers.where("size <= reach AND n_shingles <= best_reach").withColumn("list", F.array("key", "size"))
+        listed = _as_other(contested.withColumn("list", F.array("key", "n_shingles")), but="list")
+        pairs = grid_join(materialize(seekers, "seekers"), listed, "list")
         return (
             pairs.where("other_in_largest OR group < other_group")
-            .where("n_shingles <= other_reach AND other_n_shingles <= reach")
+            .where("n_shingles <= other_reach")
             .groupBy(*_in_order("doc_id"), *_in_order("group"), F.least("matches", "other_matches").alias("demanded"))
             .count()
             .where("count >= demanded")
