@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from functools import lru_cache
 from itertools import takewhile
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -91,7 +90,8 @@ class _Codec:
         if end is None:
             return self._splitter.findall(text, start, concurrent=False)
         # The scan must see beyond the end, since the pattern looks ahead.
-        return [piece[0] for piece in takewhile(lambda piece: piece.start() < end, self._splitter.finditer(text, start))]
+        pieces = self._splitter.finditer(text, start)
+        return [piece[0] for piece in takewhile(lambda piece: piece.start() < end, pieces)]
 
 
 def encode_texts(

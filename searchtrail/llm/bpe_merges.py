@@ -23,7 +23,7 @@ class Merges:
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._byte_pairs = np.array([ranks.get(pair.to_bytes(2), _NO_TOKEN) for pair in range(1 << 16)], np.int32)
         splits = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
-        joins = [(ranks[left] << 32 | ranks[right], rank) for left, right, rank in splits if {left, right} <= ranks.keys()]
+        joins = [(ranks[one] << 32 | ranks[two], rank) for one, two, rank in splits if one in ranks and two in ranks]
         self._pairs, self._joined = np.array(sorted(joins), np.int64).reshape(-1, 2).T.copy()
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())

@@ -106,7 +106,7 @@ def _blocks(page: str) -> Iterator[tuple[str, int]]:
 
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each tag with the text before it. Comments, declarations and raw elements come as tags without a name."""
-    position = 1 if page.startswith("﻿") else 0
+    position = 1 if page.startswith("\ufeff") else 0
     while markup := _MARKUP.search(page, position):
         slash, name, attributes = markup.groups("")
         text, name, position = page[position : markup.start()], name.lower(), markup.end()

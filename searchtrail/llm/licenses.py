@@ -102,9 +102,10 @@ class TemplateIndex:
             raise InvalidArgumentError(f"a template needs at least {SHINGLE_WORDS} words")
         shingles = words.shingles(SHINGLE_WORDS)
         self._templates, self._sets = templates, list(map(distinct, shingles))
-        self._needed = [len(own) if len(own) <= SHORT_NOTICE else math.ceil(containment * len(own)) for own in self._sets]
+        sizes = list(map(len, self._sets))
+        self._needed = [size if size <= SHORT_NOTICE else math.ceil(containment * size) for size in sizes]
         # An occurrence may be longer than its template by as many shingles as it may lack.
-        self._spans = (shingles.lengths + [len(own) for own in self._sets] - np.array(self._needed)).astype(int).tolist()
+        self._spans = [len(own) + size - needed for own, size, needed in zip(shingles, sizes, self._needed)]
         self._vocabulary = distinct(shingles.values)
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self._sieve[_sieve_slots(self._vocabulary)] = True

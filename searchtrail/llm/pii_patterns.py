@@ -25,7 +25,7 @@ WORD_START = r"(?<![\p{LC}\d])"
 WORD_END = r"(?![\p{LC}\d])"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_HEXTET = r"\p{XDigit}{1,4}+"
+_HEX = r"\p{XDigit}{1,4}+"
 _SECRET_LEAD = (
     r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)["']? {0,3}[=:] {0,3}"""
     r"""(?:["']|(?=[^\s"',;]{0,64}\d))(?=[^\s"',;]{0,8}\p{Alnum})"""
@@ -48,7 +48,7 @@ KINDS = (
     EntityKind("email", r"[\p{LC}\d][\p{LC}\d_.%+-]{0,127}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}"),
     EntityKind("iban", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2}(?: ?[A-Z\d]{4}){0,4}(?: ?\d{1,3})?"),
     EntityKind("mac", r"\p{XDigit}{2}(?:[:-]\p{XDigit}{2}){5}(?!:\p{XDigit})"),
-    EntityKind("ipv6", rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?=\p{{XDigit}}{{4}}:)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}"),
+    EntityKind("ipv6", rf"(?:{_HEX}:){{7}}{_HEX}|(?=\p{{XDigit}}{{4}}:)(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}}"),
     EntityKind("ipv4", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     EntityKind("card", r"(?=\d)(?<!\d\.)\d{4}(?:\d{10,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"),
     EntityKind("ssn", r"\d{3}-\d\d-\d{4}"),

@@ -125,7 +125,8 @@ class PivotIndex:
     def _visit(self, queries: DataFrame, k: int, skip_own_id: bool, at_home: bool) -> DataFrame:
         routed = map_batches(queries, partial(_route, self.geometry, at_home), f"{_PACKED}, floors binary")
         packs = materialize(routed, "query-packs").select("pivot", F.struct(*routed.columns[1:]).alias("pack"))
-        within_reach = grid_join(self.annuli, packs, "pivot", cell_rows=8).where("low <= pack.high AND pack.low <= high")
+        pairs = grid_join(self.annuli, packs, "pivot", cell_rows=8)
+        within_reach = pairs.where("low <= pack.high AND pack.low <= high")
         return map_partitions(within_reach, partial(_search_partition, self.geometry, k, skip_own_id), _HITS)
 
     @staticmethod

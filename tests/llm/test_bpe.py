@@ -19,14 +19,15 @@ def vocabulary(spark):
 
 @pytest.fixture(scope="module")
 def encode(vocabulary):
-    ranks = vocabulary.ranks()
-    return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    pattern, ranks = vocabulary.pattern, vocabulary.ranks()
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def test_short_and_long_pieces_are_merged_alike(vocabulary, encode):
     draw = random.Random(1)
     sizes = [size for size in range(1, 2 * SHORT_PIECE_BYTES) for _ in range(10)]
-    pieces = ["".join(draw.choices(letters, k=size)) for letters in ("a", "ab", "etaoinsré漢", "01", "=-") for size in sizes]
+    alphabets = ("a", "ab", "etaoinsré漢", "01", "=-")
+    pieces = ["".join(draw.choices(letters, k=size)) for letters in alphabets for size in sizes]
     assert Merges(vocabulary.ranks()).encode(pa.array(pieces, pa.binary())).to_pylist() == list(map(encode, pieces))
 
 
@@ -42,7 +43,8 @@ def test_chunks_stitch_to_the_ids_of_one_scan(spark, vocabulary, encode, chunk_c
 
 def test_odd_rows(spark, vocabulary, encode):
     long_text = prose(60_000, 1)
-    rows = [(None, long_text), (1, None), (2, ""), (3, "<|endoftext|>"), (4, long_text), (4, long_text), (5, "ab" * 20_000)]
+    rows = [(None, long_text), (1, None), (2, ""), (3, "<|endoftext|>")]
+    rows += [(4, long_text), (4, long_text), (5, "ab" * 20_000)]
     docs = texts_table(spark, rows, clashing=["token_ids", "start", "chunk_no", "text_no"])
     assert tuples(encode_texts(docs, vocabulary)) == [(doc_id, encode(text or "")) for doc_id, text in rows]
 

@@ -52,7 +52,8 @@ def test_edited_items_are_found_and_fragments_or_shuffles_are_not():
     index = BenchmarkIndex(range(100), list(map(" ".join, items)), MatchRule())
 
     def found(change):
-        return sum(map(len, index.matches([f"{prose(33, 501)} {' '.join(change(item))} {prose(9, 502)}" for item in items])))
+        texts = [f"{prose(33, 501)} {' '.join(change(item))} {prose(9, 502)}" for item in items]
+        return sum(map(len, index.matches(texts)))
 
     assert found(lambda item: [f"{word.upper()},\n" for word in item]) == 100
     assert found(lambda item: [*item[:25], "other", *item[26:]]) >= 98

@@ -5,7 +5,14 @@ import pytest
 
 from searchtrail.llm import queries
 from searchtrail.llm.license_templates import Template, standard_templates
-from searchtrail.llm.licenses import BAND_ROWS, CONTAINMENT, MISS_PROBABILITY, TemplateIndex, bands_needed, scan_licenses
+from searchtrail.llm.licenses import (
+    BAND_ROWS,
+    CONTAINMENT,
+    MISS_PROBABILITY,
+    TemplateIndex,
+    bands_needed,
+    scan_licenses,
+)
 from tests.llm.corpus import prose, records, texts_table, words
 from tests.support import tuples
 

@@ -45,7 +45,8 @@ def test_sites_decide_doubtful_documents_and_sparse_ones_shrink(spark):
 def test_odd_rows(spark, classifier):
     good, junk = prose(300, 1), "BUY!! NOW!! " * 200
     kept = [(1, good, "en", "s"), (1, good, "en", "s"), (None, good, None, None), (2, prose(20_000, 2), "en", "s")]
-    dropped = [(1, junk, "en", "s"), (None, junk, None, None), (3, None, "en", "s"), (4, "", None, "s"), (5, " ", "", "")]
+    dropped = [(1, junk, "en", "s"), (None, junk, None, None)]
+    dropped += [(3, None, "en", "s"), (4, "", None, "s"), (5, " ", "", "")]
     docs = table(spark, kept + dropped, DOCS, clashing=["score", "keep", "host", "row", "row_hash"])
     site = queries.document_site()
     result = drop_low_quality(docs, classifier, *site)

@@ -28,7 +28,8 @@ def model():
 
 
 def test_held_out_accuracy(spark, large_dir):
-    held_out = queries.document_toxicity(spark, large_dir).where("held_out").join(LABELS.load(spark, large_dir), "doc_id")
+    labels = LABELS.load(spark, large_dir)
+    held_out = queries.document_toxicity(spark, large_dir).where("held_out").join(labels, "doc_id")
     toxic, predicted, flagged = np.array(tuples(held_out.select("toxic", "predicted", "flagged")), bool).T
     for decision in (predicted, flagged):
         assert decision[toxic].mean() >= 0.85 and toxic[decision].mean() >= 0.9
@@ -64,7 +65,8 @@ def test_a_step_follows_the_gradient_in_every_layer():
 def test_wider_filters_learn_the_order_of_words():
     labels = np.arange(1_200) % 2
     phrases = ("zarg grobnik", "grobnik zarg")
-    texts = list(plain_words([f"{prose(5, n)} {phrases[label]} {prose(5, n + 5_000)}" for n, label in enumerate(labels)]))
+    written = [f"{prose(5, seed)} {phrases[label]} {prose(5, seed + 5_000)}" for seed, label in enumerate(labels)]
+    texts = list(plain_words(written))
     network = TextCnn.fit(texts[:1_000], labels[:1_000], epochs=10)
     assert np.mean([(network.logit(text) > 0) == label for text, label in zip(texts[1_000:], labels[1_000:])]) > 0.9
 
@@ -81,7 +83,8 @@ def test_odd_rows(spark, model):
     _, scores, thresholds, flagged = zip(*found)
     assert flagged == (True, False, False, True, True, True, False)
     assert scores[0] == scores[3] == scores[4] and 0 <= scores[1] == scores[2] < 0.5
-    assert thresholds[:4] == (model.common_threshold, model.thresholds["en"], model.common_threshold, model.thresholds["de"])
+    common = model.common_threshold
+    assert thresholds[:4] == (common, model.thresholds["en"], common, model.thresholds["de"])
 
 
 def test_empty_tables(spark):

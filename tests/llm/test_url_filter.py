@@ -54,7 +54,8 @@ def test_equally_long_rules_and_an_empty_vocabulary(spark):
 
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
     pages = table(spark, [(None, "x://xxx/xxx")] * 2, PAGES, clashing=["host", "verdict", "judgement"])
-    assert tuples(filter_urls(pages).select("page_id", "host", "verdict", "strict_hits")) == [(None, "xxx", "block", 2)] * 2
+    found = filter_urls(pages).select("page_id", "host", "verdict", "strict_hits")
+    assert tuples(found) == [(None, "xxx", "block", 2)] * 2
     assert filter_urls(table(spark, [], PAGES)).collect() == []
 
 
