@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.graphs.edges import neighbours, reading_lists
+from searchtrail.functions.aggregates import best_by
+from searchtrail.graphs.edges import reading_lists
 from searchtrail.graphs.forest import find_roots, relabel
 from searchtrail.operators.eventlog import SESSION_KEY, EventLog
-from searchtrail.operators.joins import attach
-from searchtrail.storage.scratch import materialize, materialize_measured
-
-# Merging stops once a pass would raise the modularity, which is at most 1, by less than this.
-MIN_MODULARITY_GAIN = 0.005
+from searchtrail.operators.joins import attach, skew_join
+from searchtrail.storage.scratch import materialize, materialize_measured, release
 
 
 def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -18,47 +16,57 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
 
     In each pass every community picks the neighbour with which it has the most weight beyond what
     chance would give, and joins it if that neighbour is the heavier one. The graph is then contracted,
-    so each pass is cheaper than the last. A higher ``resolution`` gives smaller communities.
+    so each pass is cheaper than the last, and merging goes on until no merge gains anything. A higher
+    ``resolution`` gives smaller communities.
     """
     merges = edges.limit(0).select("node", F.col("other").alias("parent"))
+    earlier = ()
     while True:
         edges, graph = materialize_measured(
             edges.groupBy("node", "other").agg(F.sum("weight").alias("weight")), "edges", weight=F.sum("weight")
         )
+        release(*earlier)
         if not graph["weight"]:
             break
         best = _best_merges(edges, graph["weight"], resolution)
-        choices, chosen = materialize_measured(best, "merges", gain=F.sum("gain"))
-        if (chosen["gain"] or 0) < MIN_MODULARITY_GAIN:
+        choices, chosen = materialize_measured(best, "merges", size=F.count("*"))
+        if not chosen["size"]:
             break
         roots = find_roots(choices)
         merges = merges.union(roots.select("node", "root"))
-        edges = relabel(edges, roots, "node", "other")
+        earlier, edges = (edges, choices), relabel(edges, roots, "node", "other")
     return find_roots(merges).drop("depth")
 
 
+def group_communities(memberships: DataFrame, resolution: float = 1.0) -> DataFrame:
+    """For stored, distinct ``(group, item)`` rows: each ``item`` with its number of ``groups`` and its ``community``.
+
+    Groups are nodes too, linked to their items. All items of a group are thus related, however many they
+    are, by one edge each. A community is named after the item of it that is in the most groups.
+    """
+    shared = memberships.groupBy("group").count().where("count > 1")
+    group, item = F.concat(F.lit("group "), "group"), F.concat(F.lit("item "), "item")
+    both_ways = F.stack(F.lit(2), group, item, item, group).alias("node", "other")
+    edges = skew_join(memberships, shared, ["group"], "left_semi").select(both_ways, F.lit(1).alias("weight"))
+    items = memberships.groupBy("item").agg(F.count("*").alias("groups")).withColumn("centre", item)
+    placed = materialize(relabel(items, find_communities(edges, resolution), "centre"), "communities")
+    names = placed.groupBy("centre").agg(best_by("item", F.col("groups")).alias("community"))
+    return skew_join(placed, names, ["centre"]).drop("centre")
+
+
 def doc_communities(log: EventLog, resolution: float = 1.0) -> DataFrame:
-    """Every opened document with its ``session_count``, its ``community`` and the ``community_size``.
+    """Every opened document with its ``community``, the ``community_size`` and its own ``session_count``.
 
-    Documents are linked when a session opens them close together, the more strongly the closer. A
-    community is named after the well-connected document around which it formed.
+    Documents belong together if the same sessions open them, at any distance from each other.
     """
-    lists = reading_lists(log)
-    roots = find_communities(closeness_edges(neighbours(lists, SESSION_KEY, "doc_id")), resolution)
-    documents = lists.groupBy("doc_id").agg(F.count("*").alias("session_count"))
-    alone = documents.withColumn("community", F.col("doc_id"))
-    assigned = materialize(relabel(alone, roots, "community"), "communities")
+    visits = reading_lists(log).select(F.concat_ws(" ", *SESSION_KEY), "doc_id").toDF("group", "item")
+    assigned = group_communities(visits, resolution).toDF("doc_id", "session_count", "community")
     sizes = assigned.groupBy("community").agg(F.count("*").alias("community_size"))
     return attach(assigned, sizes, ["community"]).select("doc_id", "community", "community_size", "session_count")
 
 
-def closeness_edges(pairs: DataFrame) -> DataFrame:
-    """Weigh :func:`neighbours` inversely to their distance, in whole numbers so that sums never depend on order."""
-    return pairs.select("node", "other", F.floor(60 / F.col("distance")).alias("weight"))
-
-
 def _best_merges(edges: DataFrame, total_weight: float, resolution: float) -> DataFrame:
-    """``(node, parent, gain)`` for the nodes whose best partner is heavier and worth joining."""
+    """``(node, parent)`` for the nodes whose best partner is heavier and worth joining."""
     shares = materialize(edges.groupBy("node").agg((F.sum("weight") / total_weight).alias("share")), "shares")
     gain = 2 * (F.col("weight") / total_weight - resolution * F.col("share") * F.col("other_share"))
     is_uphill = F.struct("share", "node") < F.struct(F.col("other_share").alias("share"), F.col("other").alias("node"))
@@ -71,5 +79,5 @@ def _best_merges(edges: DataFrame, total_weight: float, resolution: float) -> Da
         .groupBy("node")
         .agg(F.max(choice).alias("best"))
         .where("best.is_uphill")
-        .select("node", "best.parent", "best.gain")
+        .select("node", "best.parent")
     )

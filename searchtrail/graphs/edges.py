@@ -1,17 +1,12 @@
 """Edges from the order in which things occur. Their number grows linearly with the logs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.operators.eventlog import SESSION_KEY, EventLog
-from searchtrail.operators.ordered import last_before, total_before
+from searchtrail.operators.ordered import last_before
 from searchtrail.storage.scratch import materialize
 
-# Two documents of a session belong together if fewer than this many others were first opened between them.
-NEIGHBOURHOOD = 5
-
 
 def reading_steps(log: EventLog) -> DataFrame:
     """``(from_doc, to_doc, steps)``: how often one opened document directly follows another in a session.
@@ -26,24 +21,10 @@ def reading_steps(log: EventLog) -> DataFrame:
 
 
 def reading_lists(log: EventLog) -> DataFrame:
-    """Each session's distinct opened documents with their ``place``, from 0, and the day of that first open."""
+    """Each session's distinct opened documents with the ``line_no``, ``pos`` and day of their first open."""
     firsts = (
         log.opens.groupBy(*SESSION_KEY, "doc_id")
         .agg(F.min(F.struct("line_no", "pos", "event_date")).alias("first"))
         .select(*SESSION_KEY, "doc_id", "first.*")
     )
-    placed = log.scan_sessions(firsts, ["line_no", "pos"], place=total_before(F.lit(1)))
-    return materialize(placed.drop("line_no", "pos"), "reading-lists")
-
-
-def neighbours(lists: DataFrame, list_key: Sequence[str], item: str, reach: int = NEIGHBOURHOOD) -> DataFrame:
-    """``(node, other, distance)`` in both directions for items at most ``reach`` places apart in a list."""
-    offsets = [offset for offset in range(-reach, reach + 1) if offset]
-    wanted = lists.withColumn("offset", F.explode(F.lit(offsets))).select(
-        *list_key,
-        (F.col("place") + F.col("offset")).alias("place"),
-        F.col(item).alias("node"),
-        F.abs("offset").alias("distance"),
-    )
-    found = lists.select(*list_key, "place", F.col(item).alias("other"))
-    return wanted.where(F.col("place") >= 0).join(found, [*list_key, "place"]).select("node", "other", "distance")
+    return materialize(firsts, "reading-lists")

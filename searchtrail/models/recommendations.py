@@ -1,8 +1,11 @@
 """Suggest further documents after a session's first open.
 
-Three lists are blended: what is opened near that very document, what follows a first open in its
-base, and what is popular. The more sessions stand behind the specific list, the less the general
-ones count, so a document never seen before still gets sensible suggestions.
+Three kinds of evidence are blended: what is opened in the same sessions as that very document, what follows
+a first open in its base, and what is popular. The more sessions stand behind the specific evidence, the less
+the general kinds count, so a document never seen before still gets sensible suggestions.
+
+A training session links its first document with all its others, in both directions. That takes in whole
+sessions with two rows per document, and nothing is cut before the levels are blended.
 """
 
 from dataclasses import dataclass
@@ -11,92 +14,96 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.functions.tokens import document_base
-from searchtrail.graphs.edges import neighbours
 from searchtrail.operators.eventlog import SESSION_KEY
-from searchtrail.operators.joins import attach
+from searchtrail.operators.joins import attach, skew_join
 from searchtrail.operators.ordered import top_per_group
 from searchtrail.storage.scratch import materialize
 from searchtrail.storage.tables import read_table, replace_table
 
 SUGGESTIONS = 10
-# With this many sessions behind it, a list counts as much as all the more general ones together.
-EVEN_TRUST_SESSIONS = {"doc": 5, "base": 20, "all": 0}
+# From general to specific. With this many sessions behind it, a level counts as much as all earlier ones together.
+EVEN_TRUST_SESSIONS = {"all": 0, "base": 20, "doc": 5}
 
 
 def session_starts(lists: DataFrame) -> DataFrame:
     """From :func:`reading_lists`: each session's ``first_doc_id`` and the ``event_date`` of that open."""
-    return lists.where(F.col("place") == 0).select(*SESSION_KEY, F.col("doc_id").alias("first_doc_id"), "event_date")
+    first = F.min(F.struct("line_no", "pos", F.col("doc_id").alias("first_doc_id"), "event_date")).alias("first")
+    return lists.groupBy(*SESSION_KEY).agg(first).select(*SESSION_KEY, "first.first_doc_id", "first.event_date")
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """A stored table: per ``level`` and ``cue``, its ``sessions`` and the ``followers`` most often opened with it."""
+    """A stored table: per ``level`` and ``cue``, the ``sessions`` in which each ``doc_id`` went with it.
+
+    The row without a ``doc_id`` counts all sessions of the cue.
+    """
 
     table: DataFrame
 
     @classmethod
     def fit(cls, lists: DataFrame, starts: DataFrame, path: str) -> "Recommender":
         """Learn from the reading lists of the sessions in ``starts``, and store the model at ``path``."""
-        lists = materialize(attach(lists, starts.select(*SESSION_KEY, "first_doc_id"), SESSION_KEY), "training")
-        cues = _cues(F.col("first_doc_id"))
-
-        def evidence(rows: DataFrame, level: str, cue: Column | str, *follower: str) -> DataFrame:
-            return rows.select(F.lit(level), cue, *follower).toDF("level", "cue", *["doc_id"] * len(follower))
-
-        sessions = (
-            evidence(lists, "doc", "doc_id")
-            .union(evidence(starts, "base", cues["base"]))
-            .union(evidence(starts, "all", cues["all"]))
-            .groupBy("level", "cue")
-            .agg(F.count("*").alias("sessions"))
-        )
-        together = (
-            evidence(neighbours(lists, SESSION_KEY, "doc_id"), "doc", "node", "other")
-            .union(evidence(lists.where(F.col("place") > 0), "base", cues["base"], "doc_id"))
-            .union(evidence(lists, "all", cues["all"], "doc_id"))
-            .groupBy("level", "cue", "doc_id")
-            .agg(F.count("*").alias("together"))
+        first, doc = F.col("first_doc_id"), F.col("doc_id")
+
+        def evidence(condition: Column, level: str, cue_doc: Column, follower: Column | None) -> Column:
+            fields = {"level": F.lit(level), "cue": _cue(level, cue_doc), "doc_id": F.lit(follower).cast("string")}
+            return F.when(condition, F.struct(*(value.alias(name) for name, value in fields.items())))
+
+        always = F.lit(True)
+        observed = F.array(
+            evidence(doc == first, "all", first, None),
+            evidence(always, "all", first, doc),
+            evidence(doc == first, "base", first, None),
+            evidence(doc != first, "base", first, doc),
+            evidence(always, "doc", doc, None),
+            evidence(doc != first, "doc", first, doc),
+            evidence(doc != first, "doc", doc, first),
         )
-        # One spare, since the first document itself may be on a list.
-        followers = (
-            top_per_group(together, ["level", "cue"], [F.desc("together"), "doc_id"], SUGGESTIONS + 1)
-            .groupBy("level", "cue")
-            .agg(F.map_from_entries(F.collect_list(F.struct("doc_id", "together"))).alias("followers"))
-        )
-        return cls(replace_table(sessions.join(followers, ["level", "cue"]), path))
+        training = attach(lists, starts.select(*SESSION_KEY, "first_doc_id"), SESSION_KEY)
+        rows = training.select(F.inline(F.array_compact(observed)))
+        return cls(replace_table(rows.groupBy(*rows.columns).agg(F.count("*").alias("sessions")), path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Recommender":
         return cls(read_table(spark, path))
 
     def suggest(self, starts: DataFrame) -> DataFrame:
-        """For each session and its ``first_doc_id``: other documents as ``doc_id``, best first by ``list_pos``."""
-        blend = starts.select("first_doc_id").distinct().withColumn("scores", F.create_map().cast("map<string,double>"))
-        for level, cue in reversed(_cues(F.col("first_doc_id")).items()):
-            lists = self.table.where(F.col("level") == level)
-            blend = attach(blend.withColumn("cue", cue), lists, ["cue"], "left").select(
-                "first_doc_id", F.coalesce(_blended(EVEN_TRUST_SESSIONS[level]), "scores").alias("scores")
-            )
-        others = F.map_filter("scores", lambda doc_id, _: doc_id != F.col("first_doc_id"))
-        by_score = F.transform(F.map_entries(others), lambda entry: F.struct(-entry.value, entry.key.alias("doc_id")))
-        best = blend.select("first_doc_id", F.slice(F.sort_array(by_score)["doc_id"], 1, SUGGESTIONS).alias("best"))
-        return (
-            attach(starts, best, ["first_doc_id"])
-            .select(*SESSION_KEY, "first_doc_id", F.posexplode("best").alias("pos", "doc_id"))
-            .select(*SESSION_KEY, (F.col("pos") + 1).alias("list_pos"), "first_doc_id", "doc_id")
-        )
-
-
-def _cues(first_doc: Column) -> dict[str, Column]:
-    """What is looked up for a first document, from the most specific level to the most general."""
-    return {"doc": first_doc, "base": document_base(first_doc), "all": F.left(first_doc, F.lit(0))}
-
-
-def _blended(even_trust: int) -> Column:
-    """A level's follow-up rates, drawn towards the ``scores`` of the more general levels."""
-    return F.map_zip_with(
-        "followers",
-        "scores",
-        lambda _, together, general: (F.coalesce(together, F.lit(0)) + even_trust * F.coalesce(general, F.lit(0)))
-        / (F.col("sessions") + even_trust),
-    )
+        """For each session and its ``first_doc_id``: the best other documents as ``doc_id``, in order of ``list_pos``.
+
+        Documents without evidence at a level keep the order of the level before. So only that level's best,
+        after blending, can join those that have some, and the result equals a ranking of all documents.
+        """
+        firsts = materialize(starts.select("first_doc_id").distinct(), "first-documents")
+        levels, best = [], None
+        for level in EVEN_TRUST_SESSIONS:
+            asked = firsts.select(*(_cue(name, F.col("first_doc_id")).alias(name) for name in [*levels, level]))
+            candidates = self._sessions(level).where(F.isnotnull("doc_id")).join(asked.distinct(), level)
+            if best is not None:
+                candidates = candidates.unionByName(skew_join(asked.distinct(), best, levels), allowMissingColumns=True)
+            levels.append(level)
+            scored = self._blended(candidates.select(*levels, "doc_id").distinct(), levels)
+            if level == "doc":
+                scored = scored.where(F.col("doc_id") != F.col("doc"))
+            # One spare, since the first document itself may be among the best of a general level.
+            best = materialize(top_per_group(scored, levels, [F.desc("score"), "doc_id"], SUGGESTIONS + 1), "best")
+        lists = best.where(F.col("list_pos") <= SUGGESTIONS).withColumnRenamed("doc", "first_doc_id")
+        return skew_join(starts, lists, ["first_doc_id"]).select(*SESSION_KEY, "list_pos", "first_doc_id", "doc_id")
+
+    def _sessions(self, level: str) -> DataFrame:
+        return self.table.where(F.col("level") == level).select(F.col("cue").alias(level), "doc_id", "sessions")
+
+    def _blended(self, candidates: DataFrame, levels: list[str]) -> DataFrame:
+        """Add the ``score``: each level's follow-up rate, drawn towards the score of the levels before it."""
+        scored = candidates.withColumn("score", F.lit(0.0))
+        for level in levels:
+            counts, trust = self._sessions(level), EVEN_TRUST_SESSIONS[level]
+            totals = counts.where(F.isnull("doc_id")).select(level, F.col("sessions").alias("total"))
+            known = skew_join(skew_join(scored, counts, [level, "doc_id"], "left"), totals, [level], "left")
+            score = (F.zeroifnull("sessions") + trust * F.col("score")) / (F.zeroifnull("total") + trust)
+            scored = known.select(*candidates.columns, score.alias("score"))
+        return scored
+
+
+def _cue(level: str, doc: Column) -> Column:
+    """What is looked up for a document at a level."""
+    return {"all": F.left(doc, F.lit(0)), "base": document_base(doc), "doc": doc}[level]

@@ -1,7 +1,8 @@
 """The subjects that people search for, discovered from the words that they use together.
 
 Queries are too short for a per-document topic mixture, so subjects are taken to be the communities
-of the graph that links words standing near each other. Their number need not be chosen beforehand.
+of the graph that links a query's first word to all its others: one edge per word, however long the
+query is. Their number need not be chosen beforehand.
 """
 
 from pyspark.sql import DataFrame
@@ -9,27 +10,27 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.aggregates import concat_in_order, short_id
 from searchtrail.functions.times import month_text
-from searchtrail.graphs.communities import closeness_edges, find_communities
-from searchtrail.graphs.edges import neighbours
+from searchtrail.graphs.communities import find_communities
 from searchtrail.graphs.forest import relabel
-from searchtrail.operators.joins import attach, skew_join
+from searchtrail.operators.joins import attach
 from searchtrail.operators.ordered import top_per_group
 from searchtrail.storage.scratch import materialize
 
 LABEL_WORDS = 5
 # Above 1, so that subjects which merely share a filler word stay apart.
 TOPIC_RESOLUTION = 3.0
-# Fewer different queries make no subject; mostly they are typing errors. They are reported together.
-MIN_TOPIC_QUERIES = 3
-NO_TOPIC = "(other)"
+# The topic of queries that consist of numbers and symbols only.
+NO_TOPIC = "(no words)"
 
 
 def assign_topics(queries: DataFrame) -> DataFrame:
     """Each distinct ``query_text`` that has a word with the ``topic`` to which most of its words belong."""
     words = F.array_distinct(F.regexp_extract_all("query_text", F.lit(r"\p{L}[\p{L}\p{M}\p{N}_]*+"), 0))
     identified = queries.select("query_text").distinct().withColumn("query_id", short_id("query_text"))
-    usage = materialize(identified.select("query_id", F.posexplode(words).alias("place", "word")), "words")
-    roots = find_communities(closeness_edges(neighbours(usage, ["query_id"], "word")), TOPIC_RESOLUTION)
+    worded = identified.select("query_id", F.get(words, 0).alias("head"), F.posexplode(words).alias("place", "word"))
+    usage = materialize(worded, "words")
+    both_ways = F.stack(F.lit(2), "head", "word", "word", "head").alias("node", "other")
+    roots = find_communities(usage.where("place > 0").select(both_ways, F.lit(1).alias("weight")), TOPIC_RESOLUTION)
     return (
         relabel(usage.withColumn("topic", F.col("word")), roots, "topic")
         .groupBy("query_id", "topic")
@@ -49,9 +50,7 @@ def topic_shares(searches: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("searches")),
         "monthly-queries",
     )
-    topics = materialize(assign_topics(asked), "query-topics")
-    established = topics.groupBy("topic").count().where(F.col("count") >= MIN_TOPIC_QUERIES)
-    topics = skew_join(topics, established, ["topic"], "left_semi")
+    topics = assign_topics(asked)
     assigned = materialize(asked.join(topics, "query_text", "left").fillna({"topic": NO_TOPIC}), "monthly-topics")
     words = assigned.select("topic", F.explode("words").alias("word"), "searches")
     word_counts = words.groupBy("topic", "word").agg(F.sum("searches").alias("searches"))

@@ -1,6 +1,7 @@
 """The models beat simple baselines on held-out days, and learn nothing from those days."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import combinations
@@ -17,9 +18,9 @@ from searchtrail.models.forecast import forecast_volumes
 from searchtrail.models.open_prediction import OpenModel
 from searchtrail.models.queries import CUTOFF
 from searchtrail.models.query_routing import BaseClassifier
-from searchtrail.models.recommendations import Recommender
+from searchtrail.models.recommendations import EVEN_TRUST_SESSIONS, Recommender
 from searchtrail.models.session_clusters import ACTIVITY_COUNTS, cluster_sessions
-from searchtrail.models.topics import assign_topics
+from searchtrail.models.topics import assign_topics, topic_shares
 from tests.support import line_rows, line_table, select, tuples, write_data_dir
 
 
@@ -72,18 +73,20 @@ def test_open_prediction_beats_the_overall_rate(spark, medium_dir, tmp_path):
     assert 0 < OpenModel.load(spark, str(tmp_path)).score(unseen).first().probability < 0.01
 
 
-def test_recommendations_beat_the_most_popular_documents(spark, medium_dir, tmp_path):
+@pytest.mark.parametrize("logs", ["medium_dir", "large_dir"])
+def test_recommendations_beat_the_most_popular_documents(spark, request, logs, tmp_path):
+    data_dir = request.getfixturevalue(logs)
     sessions = select(
         """SELECT source, session_no, first(event_date ORDER BY place), list(doc_id ORDER BY place)
         FROM opens GROUP BY ALL""",
-        medium_dir,
+        data_dir,
     )
     popularity = Counter(doc for *_, day, docs in sessions if day < CUTOFF for doc in set(docs))
     popular = sorted(popularity, key=lambda doc: (-popularity[doc], doc))[:11]
     later = {(source, number): docs for source, number, day, docs in sessions if day >= CUTOFF}
     suggested = defaultdict(list)
     for source, number, place, first, doc in tuples(
-        queries.next_doc_recommendations(spark, medium_dir, output=str(tmp_path))
+        queries.next_doc_recommendations(spark, data_dir, output=str(tmp_path))
     ):
         suggested[source, number].append(doc)
         assert (place, first) == (len(suggested[source, number]), later[source, number][0])
@@ -97,6 +100,26 @@ def test_recommendations_beat_the_most_popular_documents(spark, medium_dir, tmp_
     assert [row[-1] for row in tuples(Recommender.load(spark, str(tmp_path)).suggest(stranger))] == popular[:10]
 
 
+def test_suggestions_are_the_best_ten_of_all_documents_after_blending(spark):
+    rng = random.Random(3)
+    docs = [f"{base}_{number}" for base in "AB" for number in range(25)]
+    cues = [("all", ""), ("base", "A"), *(("doc", doc) for doc in docs[::2])]
+    counts = {cue: {doc: rng.randint(1, 9) for doc in rng.sample(docs, 50 if cue[0] == "all" else 20)} for cue in cues}
+    rows = [(*cue, doc, count) for cue in cues for doc, count in [(None, 10), *counts[cue].items()]]
+
+    def score(first, doc):
+        blended = 0
+        for cue in filter(counts.get, [("all", ""), ("base", first[0]), ("doc", first)]):
+            trust = EVEN_TRUST_SESSIONS[cue[0]]
+            blended = (counts[cue].get(doc, 0) + trust * blended) / (10 + trust)
+        return blended
+
+    model = Recommender(spark.createDataFrame(rows, "level string, cue string, doc_id string, sessions long"))
+    starts = spark.createDataFrame([(doc, 1, doc) for doc in docs], ["source", "session_no", "first_doc_id"])
+    best = [sorted((score(first, doc) for doc in docs if doc != first), reverse=True)[:10] for first in sorted(docs)]
+    assert [score(first, doc) for *_, first, doc in tuples(model.suggest(starts))] == pytest.approx(sum(best, []))
+
+
 def test_base_classifier_beats_the_commonest_base(spark, medium_dir, tmp_path):
     labelled = select(
         r"""SELECT source, block_no, s.query_text,
@@ -200,6 +223,12 @@ def test_planted_subjects_are_told_apart_despite_a_shared_word(spark):
     assert len({topic for _, topic, _ in assigned}) == len({(texts[text], topic) for text, topic, _ in assigned}) == 3
 
 
+def test_a_single_query_that_dominates_the_searches_has_its_topic(spark):
+    texts = ["income tax"] * 900 + ["lease rent", "rent flat", "flat lease"] * 10
+    searches = spark.createDataFrame([(text, CUTOFF) for text in texts], "query_text string, event_date date")
+    assert ("income tax", 900) in tuples(topic_shares(searches).select("top_words", "search_count"))
+
+
 def test_topic_shares_cover_all_queries_of_every_month(spark, small_dir):
     totals = queries.query_topics(spark, small_dir).groupBy("event_month").sum("search_count", "share")
     asked = "SELECT left(event_date::TEXT, 7), count(*) FROM searches WHERE query_text NOTNULL GROUP BY ALL"
