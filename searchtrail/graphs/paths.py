@@ -1,11 +1,14 @@
 """The paths that readers take from one opened document to the next."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.graphs.forest import find_roots
 from searchtrail.operators.joins import clustered, skew_join
-from searchtrail.storage.scratch import materialize, materialize_measured
+from searchtrail.storage.scratch import materialize, materialize_measured, release
 
 # The edges that leave a much-read document are divided into shards of about this many.
 SHARD_EDGES = 10_000
@@ -47,8 +50,9 @@ def pagerank(steps: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
                 .agg(F.sum(F.col("passes_on") * (common_share + F.zeroifnull("inflow"))))
                 .toDF(*inflows.columns)
             )
-            inflows, measured = materialize_measured(arriving, "inflows", total=F.sum("inflow"))
-            common_share = (1 - (measured["total"] or 0)) / node_count
+            arriving, measured = materialize_measured(arriving, "inflows", total=F.sum("inflow"))
+            release(inflows)
+            inflows, common_share = arriving, (1 - (measured["total"] or 0)) / node_count
     score = common_share + F.zeroifnull("inflow")
     return nodes.join(inflows, "doc_id", "left").select("doc_id", score.alias("score"), "out_steps")
 
@@ -56,44 +60,54 @@ def pagerank(steps: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 def reach(steps: DataFrame, targets: DataFrame) -> DataFrame:
     """Every document that steps lead to from an opened target: the fewest ``hops`` and the ``nearest_target``.
 
-    A crawler leaves long chains of documents that have just one way in. These are folded into single
-    weighted edges first, so the search takes one pass per junction rather than one per document.
+    The search runs on :func:`_shortcuts`, so it takes one pass per junction rather than one per document.
+    The shortcuts are partitioned once, and a pass writes only the routes that it improves.
     """
     steps = materialize(steps.select("from_doc", F.col("to_doc").alias("doc_id")), "steps")
-    origins = materialize(targets.join(steps.select("doc_id").distinct(), "doc_id"), "origins")
-    edges = skew_join(steps.where(F.isnotnull("from_doc")), origins, ["doc_id"], "left_anti")
-    ways_in = edges.groupBy("doc_id").agg(F.first("from_doc"), F.count("*")).toDF("node", "parent", "ways")
-    chained = materialize(ways_in.where(F.col("ways") == 1), "chained")
-    chains = find_roots(chained)
-    shortcuts = materialize(
-        edges.join(chained.select(F.col("node").alias("doc_id")), "doc_id", "left_anti")
-        .join(chains.withColumnRenamed("node", "from_doc"), "from_doc", "left")
-        .select(
-            F.coalesce("root", "from_doc").alias("root"),
-            F.col("doc_id").alias("node"),
-            (F.zeroifnull("depth") + 1).alias("depth"),
-        ),
-        "shortcuts",
+    origins = targets.join(steps.select("doc_id").distinct(), "doc_id")
+    start = F.struct(F.lit(0).alias("hops"), F.col("doc_id").alias("nearest_target")).alias("route")
+    improved, measured = materialize_measured(origins.select("doc_id", start), "routes", size=F.count("*"))
+    found = [(improved, measured["size"])]
+    longer = F.col("route").withField("hops", F.col("route.hops") + F.col("hops"))
+    with clustered(_shortcuts(steps, improved), ["from_doc"]) as shortcuts:
+        while measured["size"]:
+            continued = shortcuts.join(improved.withColumnRenamed("doc_id", "from_doc"), "from_doc")
+            offers = materialize(continued.groupBy("doc_id").agg(F.min(longer).alias("route")), "offers")
+            # Tables of similar size are merged, so there are few of them and no route is rewritten often.
+            while len(found) > 4 and found[-2][1] <= 2 * found[-1][1]:
+                tables, sizes = zip(found.pop(), found.pop())
+                found.append((materialize(_best_routes(tables), "routes"), sum(sizes)))
+                release(*tables)
+            known = reduce(DataFrame.union, (table for table, _ in found)).toDF("doc_id", "known")
+            beaten = known.join(offers, "doc_id").where("known <= route").select("doc_id")
+            better = offers.join(beaten, "doc_id", "left_anti")
+            improved, measured = materialize_measured(better, "routes", size=F.count("*"))
+            found.append((improved, measured["size"]))
+            release(offers)
+    return _best_routes([table for table, _ in found]).select("doc_id", "route.*")
+
+
+def _shortcuts(steps: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each step, prolonged backwards to the last junction or origin: ``(from_doc, doc_id, hops)``.
+
+    A shortest path never turns back. So if a step starts at a document with just one other way in, that
+    way must precede it. This folds the chains that crawlers leave, also if they were paged in both directions.
+    """
+    edges = skew_join(steps.where(F.isnotnull("from_doc")), origins.select("doc_id"), ["doc_id"], "left_anti")
+    ways_in = edges.groupBy("doc_id").agg(F.array(F.min("from_doc"), F.max("from_doc")), F.count("*"))
+    narrow = ways_in.toDF("from_doc", "ways", "way_count").where("way_count <= 2")
+    other_ways = F.array_except("ways", F.array("doc_id"))
+    previous = F.when(F.size(other_ways) == 1, F.array(other_ways[0], "from_doc"))
+    linked = materialize(
+        edges.join(narrow, "from_doc", "left").select(F.array("from_doc", "doc_id"), previous).toDF("node", "parent"),
+        "linked-steps",
+    )
+    return linked.join(find_roots(linked.where(F.isnotnull("parent"))), "node", "left").select(
+        F.coalesce("root", "node")[0].alias("from_doc"),
+        F.col("node")[1].alias("doc_id"),
+        (F.zeroifnull("depth") + 1).alias("hops"),
     )
 
-    start = F.struct(F.lit(0).alias("hops"), F.col("doc_id").alias("nearest_target"))
-    routes = origins.select("doc_id", start.alias("route"), F.lit(True).alias("improved"))
-    while True:
-        offers = _extend(routes.where("improved"), shortcuts).withColumn("improved", F.lit(True))
-        best = (
-            routes.withColumn("improved", F.lit(False))
-            .unionByName(offers)
-            .groupBy("doc_id")
-            .agg(F.min(F.struct("route", "improved")).alias("best"))
-            .select("doc_id", "best.*")
-        )
-        routes, measured = materialize_measured(best, "routes", improved=F.count_if("improved"))
-        if measured["improved"] == 0:
-            return routes.drop("improved").unionByName(_extend(routes, chains)).select("doc_id", "route.*")
-
-
-def _extend(routes: DataFrame, edges: DataFrame) -> DataFrame:
-    """The routes continued along ``(root, node, depth)`` edges."""
-    longer = F.col("route").withField("hops", F.col("route.hops") + F.col("depth"))
-    continued = edges.join(routes.withColumnRenamed("doc_id", "root"), "root")
-    return continued.select(F.col("node").alias("doc_id"), longer.alias("route"))
+
+def _best_routes(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables).groupBy("doc_id").agg(F.min("route").alias("route"))

@@ -9,19 +9,25 @@ long sessions, and three facts keep the result exact:
   by name can enter anyone's list.
 * Cohorts that share two long sessions share one that is not the longest of either, so each cohort's
   longest session, however large, is not needed to find them.
+
+Pairs of cohorts are not stored either. A cohort carries its longest sessions as a bounded *profile*, so an
+overlap is known the moment two cohorts meet. A first look at a few likely partners gives each cohort a floor
+for its list, and the search then skips every session and partner that cannot reach that floor.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.aggregates import set_fingerprint
 from searchtrail.operators.eventlog import SESSION_KEY, EventLog
 from searchtrail.operators.joins import attach, grid_join, skew_join, spread_out
-from searchtrail.operators.ordered import top_per_group
+from searchtrail.operators.ordered import number_rows, top_per_group
 from searchtrail.storage.scratch import materialize, materialize_measured
 
 # The most distinct documents of a short session.
 SHORT_SESSION_DOCS = 256
+# The most sessions in a profile. A cohort's further ones are counted pair by pair.
+PROFILE_SESSIONS = 64
 
 _PAIR = ["doc_id", "other_doc_id"]
 _COHORT_PAIR = ["cohort", "other_cohort"]
@@ -49,7 +55,8 @@ def related_documents(visits: DataFrame, count: int, short_session_docs: int = S
     )
     pairs = _short_session_pairs(skew_join(visits, long_sessions, ["session"], "left_anti"))
     if measured["sessions"]:
-        pairs = _add_long_sessions(pairs, visits.join(long_sessions, "session"), count)
+        ranked = number_rows(long_sessions, ["size", "session"], "session_rank")
+        pairs = _add_long_sessions(pairs, visits.join(ranked, "session"), count)
 
     related = pairs.where(F.col("shared_sessions") >= 2)
     best = top_per_group(related, ["doc_id"], [F.desc("shared_sessions"), "other_doc_id"], count)
@@ -76,24 +83,25 @@ def _short_session_pairs(visits: DataFrame) -> DataFrame:
 
 def _add_long_sessions(short_pairs: DataFrame, visits: DataFrame, count: int) -> DataFrame:
     """Add the long sessions to the short pairs, and add the pairs that only long sessions could put on a list."""
-    # Cohorts sort by their longest session, which _with_overlap relies on.
-    cohort = F.max(F.struct("size", "session")).withField("id", set_fingerprint(F.col("session")))
-    members = materialize(visits.groupBy("doc_id").agg(cohort.alias("cohort")), "cohort-members")
+    fingerprints = visits.groupBy("doc_id").agg(set_fingerprint(F.col("session")).alias("fingerprint"))
+    numbered = fingerprints.select("fingerprint").distinct().withColumn("cohort", F.monotonically_increasing_id())
+    members = materialize(attach(fingerprints, numbered, ["fingerprint"]).drop("fingerprint"), "cohort-members")
     leaders = materialize(top_per_group(members, ["cohort"], ["doc_id"], count + 1), "cohort-leaders")
     delegates = leaders.where(F.col("list_pos") == 1)
-    attendance = materialize(visits.join(delegates, "doc_id").select("session", "cohort"), "attendance")
-
-    shorter = attendance.where(F.col("session") != F.col("cohort.session"))
-    met = grid_join(shorter, shorter.toDF("session", "other_cohort"), "session")
-    meetings = materialize(met.groupBy(*_COHORT_PAIR).agg(F.count("*").alias("meetings")), "meetings")
-    overlaps = _with_overlap(meetings, attendance).where(F.col("overlap") >= 2)
-    favourites = top_per_group(
-        overlaps.join(_as_other(leaders), "other_cohort"), ["cohort"], [F.desc("overlap"), "other_doc_id"], count + 1
-    )
+    attendance = materialize(visits.join(delegates, "doc_id").select("session_rank", "cohort"), "attendance")
+    longest = top_per_group(attendance, ["cohort"], [F.desc("session_rank")], PROFILE_SESSIONS)
+    profile = F.sort_array(F.collect_list("session_rank")).alias("profile")
+    profiles = materialize(longest.groupBy("cohort").agg(profile), "profiles")
+    meetings = materialize(_meetings_beyond_profiles(attendance, profiles), "meetings")
+
+    overlaps = _best_profile_overlaps(profiles, delegates, count + 1)
+    overlaps = overlaps.unionByName(_with_overlap(meetings, profiles).select(*overlaps.columns))
+    overlaps = overlaps.where("overlap >= 2").groupBy(*_COHORT_PAIR).agg(F.max("overlap").alias("overlap"))
+    favourites = top_per_group(overlaps.join(_as_other(leaders), "other_cohort"), ["cohort"], _by_overlap(), count + 1)
     long_pairs = attach(members, favourites.select("cohort", "other_doc_id", "overlap"), ["cohort"])
 
     placed = short_pairs.join(members, "doc_id", "left").join(_as_other(members), "other_doc_id", "left")
-    totalled = _with_overlap(skew_join(placed, meetings, _COHORT_PAIR, "left"), attendance).select(
+    totalled = _with_overlap(skew_join(placed, meetings, _COHORT_PAIR, "left"), profiles).select(
         *_PAIR, (F.col("shared_sessions") + F.col("overlap")).alias("shared_sessions")
     )
     # A pair on both sides is complete on the short side, where it counts more.
@@ -101,13 +109,52 @@ def _add_long_sessions(short_pairs: DataFrame, visits: DataFrame, count: int) ->
     return both.groupBy(*_PAIR).agg(F.max("shared_sessions").alias("shared_sessions"))
 
 
-def _with_overlap(cohort_pairs: DataFrame, attendance: DataFrame) -> DataFrame:
-    """Add to each pair's ``meetings`` the one shared session that they can lack: the shorter of the two longest."""
-    asked = cohort_pairs.withColumns({"session": F.least(*_COHORT_PAIR)["session"], "guest": F.greatest(*_COHORT_PAIR)})
-    attended = attendance.toDF("session", "guest").withColumn("attends", F.lit(1))
-    missed = F.when(F.isnotnull("cohort") & F.isnotnull("other_cohort"), F.col("attends"))
-    overlap = F.zeroifnull("meetings") + F.zeroifnull(missed)
-    return skew_join(asked, attended, ["session", "guest"], "left").withColumn("overlap", overlap)
+def _best_profile_overlaps(profiles: DataFrame, delegates: DataFrame, count: int) -> DataFrame:
+    """For each cohort, the ``count`` whose profiles overlap most with its own. The lesser first document wins a tie.
+
+    Two profiles meet in the shortest session that they share. At most the ``rest`` of each, from that
+    session on, can be common to both.
+    """
+    postings = (
+        profiles.join(delegates.select("cohort", "doc_id"), "cohort")
+        .select("*", F.posexplode("profile").alias("pos", "session_rank"))
+        .select("session_rank", "cohort", "doc_id", "profile", (F.size("profile") - F.col("pos")).alias("rest"))
+        .where("rest >= 2")
+    )
+    shared = F.array_intersect("profile", "other_profile")
+
+    def best(seekers: DataFrame, partners: DataFrame) -> DataFrame:
+        partners = _as_other(partners).withColumnRenamed("other_session_rank", "session_rank")
+        met = grid_join(seekers.where("rest >= floor"), partners, "session_rank").where("other_rest >= floor")
+        overlap = F.when(F.get(shared, 0) == F.col("session_rank"), F.size(shared))
+        reaching = met.where(overlap >= F.col("floor")).select(*_COHORT_PAIR, "other_doc_id", overlap.alias("overlap"))
+        return top_per_group(reaching, ["cohort"], _by_overlap(), count)
+
+    likely = top_per_group(postings, ["session_rank"], [F.desc("rest"), "doc_id"], 4 * count)
+    glance = best(postings.withColumn("floor", F.lit(2)), likely).where(F.col("list_pos") == count)
+    floors = glance.select("cohort", F.col("overlap").alias("floor"))
+    return best(attach(postings, floors, ["cohort"], "left").fillna(2), postings).select(*_COHORT_PAIR, "overlap")
+
+
+def _meetings_beyond_profiles(attendance: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per pair of cohorts, the shared sessions that are missing from one profile or both."""
+    shortest = profiles.select("cohort", F.get("profile", 0).alias("shortest"))
+    marked = attendance.join(shortest, "cohort").selectExpr(*attendance.columns, "session_rank < shortest AS is_beyond")
+    met = grid_join(marked.where("is_beyond"), marked.toDF("session_rank", "other_cohort", "is_mutual"), "session_rank")
+    # If the session is beyond both profiles, the join yields the opposite direction by itself.
+    directed = met.select(*_COHORT_PAIR).union(met.where("NOT is_mutual").select(*reversed(_COHORT_PAIR)))
+    return directed.groupBy(*_COHORT_PAIR).agg(F.count("*").alias("meetings"))
+
+
+def _with_overlap(cohort_pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add to each pair's ``meetings`` the sessions that both profiles hold."""
+    both = cohort_pairs.join(profiles, "cohort", "left").join(_as_other(profiles), "other_cohort", "left")
+    in_profiles = F.array_size(F.array_intersect("profile", "other_profile"))
+    return both.withColumn("overlap", F.zeroifnull("meetings") + F.zeroifnull(in_profiles))
+
+
+def _by_overlap() -> list[Column | str]:
+    return [F.desc("overlap"), "other_doc_id"]
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

@@ -3,18 +3,35 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import pairwise, permutations
 
 import pytest
+from pyarrow.dataset import dataset
 
-from searchtrail.graphs import paths, queries
-from searchtrail.graphs.communities import find_communities
+from searchtrail import EventLog
+from searchtrail.graphs import paths, queries, related
+from searchtrail.graphs.communities import doc_communities, find_communities
 from searchtrail.graphs.components import connected_components
 from searchtrail.graphs.forest import find_roots
 from searchtrail.graphs.paths import reach
 from searchtrail.graphs.related import related_documents
 from searchtrail.plain_sql import statement
-from tests.support import assert_same_rows, run_sql, select, tuples
+from searchtrail.storage import scratch
+from tests.support import assert_same_rows, line_table, run_sql, select, tuples
+
+
+@pytest.fixture
+def stored_sizes(monkeypatch):
+    """The number of rows of every scratch table that is written."""
+    sizes, store = [], scratch._store
+
+    def counting(rows, path):
+        stored = store(rows, path)
+        sizes.append(dataset(path.removeprefix("file:")).count_rows())
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", counting)
+    return sizes
 
 
 def opened_documents(data_dir):
@@ -37,13 +54,25 @@ def test_co_opened_docs_equal_their_statement(spark, request, logs):
     assert_same_rows(queries.co_opened_docs(spark, data_dir), run_sql(statement("graphs/co_opened_docs"), data_dir))
 
 
-@pytest.mark.parametrize("short_session_docs", [0, 6, 1_000])
-def test_long_sessions_give_the_same_lists_as_all_pairs(spark, short_session_docs):
+@pytest.mark.parametrize("short_session_docs, profile_sessions", [(0, 64), (6, 3), (1_000, 64)])
+def test_long_sessions_give_the_same_lists_as_all_pairs(spark, monkeypatch, short_session_docs, profile_sessions):
+    monkeypatch.setattr(related, "PROFILE_SESSIONS", profile_sessions)
     rng = random.Random(4)
     docs = [f"D_{number}" for number in range(150)]
     sessions = [docs, docs[:90], docs[:90], docs[60:120]] + [
         rng.sample(docs[40:], rng.choice([1, 2, 3, 6, 7, 20])) for _ in range(40)
     ]
+    assert_lists_equal_all_pairs(spark, docs, sessions, short_session_docs)
+
+
+def test_overlapping_long_sessions_store_no_table_of_all_pairs(spark, stored_sizes):
+    rng = random.Random(5)
+    docs = [f"D_{number}" for number in range(600)]
+    assert_lists_equal_all_pairs(spark, docs, [rng.sample(docs, 300) for _ in range(20)], related.SHORT_SESSION_DOCS)
+    assert max(stored_sizes) <= 20 * 300
+
+
+def assert_lists_equal_all_pairs(spark, docs, sessions, short_session_docs):
     totals = Counter(doc for session in sessions for doc in session)
     shared = Counter(pair for session in sessions for pair in permutations(session, 2))
     expected = []
@@ -93,6 +122,15 @@ def test_reach_follows_long_chains_and_takes_shortcuts(spark):
     assert tuples(reach(steps, targets)) == breadth_first(edges, ["C_0", "B_0"])
 
 
+def test_a_session_that_pages_there_and_back_takes_few_passes(spark, stored_sizes):
+    pages = [f"P_{number}" for number in range(2_000)]
+    edges = list(pairwise(pages + pages[-2::-1]))
+    steps = spark.createDataFrame(edges, "from_doc string, to_doc string")
+    targets = spark.createDataFrame([("P_700",)], "doc_id string")
+    assert tuples(reach(steps, targets)) == breadth_first(edges, ["P_700"])
+    assert len(stored_sizes) <= 2 * math.log2(len(pages)) + 4
+
+
 def test_components_equal_a_merge_of_sets(spark, medium_dir):
     links = """SELECT query_text, doc_id FROM results WHERE opened AND query_text NOTNULL
         GROUP BY ALL HAVING count(*) > 1"""
@@ -134,6 +172,40 @@ def test_planted_communities_are_recovered(spark):
     assert sorted(found.values()) == [list(clique) for clique in cliques]
 
 
+def test_small_cliques_stay_whole_beside_a_heavy_pair(spark):
+    edges = [(*pair, 1) for start in range(0, 40, 8) for pair in permutations(range(start, start + 8), 2)]
+    edges += [(100, 101, 10**6), (101, 100, 10**6)]
+    roots = dict(tuples(find_communities(spark.createDataFrame(edges, "node int, other int, weight int"))))
+    assert sorted(Counter((node // 8, roots.get(node, node)) for node in range(40)).values()) == [8] * 5
+
+
+def test_documents_far_apart_in_the_same_sessions_are_linked(spark):
+    def session(group, number):
+        docs = [f"FIRST_{group}", *(f"G{group}S{number}_{place}" for place in range(12)), f"LAST_{group}"]
+        return "\n".join(f"DOC_OPEN 01.03.2024_10:00:00 1001 {doc}" for doc in docs)
+
+    files = {f"{group}-{number}": session(group, number) for group in range(8) for number in range(3)}
+    community = dict(row[:2] for row in tuples(doc_communities(EventLog.parse(line_table(spark, files)))))
+    assert [community[f"LAST_{group}"] for group in range(8)] == [f"FIRST_{group}" for group in range(8)]
+
+
+def test_communities_of_the_large_logs_are_closely_knit(spark, large_dir):
+    community = dict(row[:2] for row in tuples(queries.doc_communities(spark, large_dir)))
+    sessions = select("SELECT list(DISTINCT doc_id) FROM opens GROUP BY source, session_no", large_dir)
+
+    def modularity(pair_weight):
+        inside, ends = 0, Counter()
+        for docs in (docs for (docs,) in sessions if len(docs) > 1):
+            for name, count in Counter(map(community.get, docs)).items():
+                inside += count * (count - 1) * pair_weight(len(docs))
+                ends[name] += count * (len(docs) - 1) * pair_weight(len(docs))
+        return inside / ends.total() - sum(count**2 for count in ends.values()) / ends.total() ** 2
+
+    # Robots make most of the pairs, unless each open has one unit of weight to share among its partners.
+    assert modularity(lambda size: 1 / (size - 1)) > 0.5
+    assert modularity(lambda size: 1) > 0.24
+
+
 def test_document_communities_are_closely_knit(spark, medium_dir):
     rows = tuples(queries.doc_communities(spark, medium_dir))
     community, sizes = {doc: name for doc, name, *_ in rows}, Counter(name for _, name, *_ in rows)
