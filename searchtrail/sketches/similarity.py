@@ -8,6 +8,7 @@ partners, an exact search through its rarest documents makes up for whatever the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.functions.aggregates import short_id
 from searchtrail.operators.eventlog import EventLog
 from searchtrail.operators.joins import attach, grid_join
 from searchtrail.operators.ordered import Chunking, scan, top_per_group, total_before
@@ -19,8 +20,8 @@ HASHES_PER_BAND = 3
 # About how many queries of a bucket are compared with each other.
 SLICE_SIZE = 32
 
-_PAIR = ["query_text", "other_query"]
-_SIZED_PAIR = ["query_text", "size", "other_query", "other_size"]
+_PAIR = ["query_id", "other_id"]
+_SIZED_PAIR = ["query_id", "size", "other_id", "other_size"]
 # Documents of about the same frequency are spread over this many positions when a set is ordered by rarity.
 _RARITY_SPREAD = 1 << 20
 
@@ -32,7 +33,9 @@ def similar_queries(log: EventLog, threshold: float = 0.6, count: int = 5) -> Da
 
 def similar_sets(members: DataFrame, threshold: float, count: int, slice_size: int = SLICE_SIZE) -> DataFrame:
     """From ``(query_text, doc_id)`` rows: ``(query_text, other_query, shared_docs, similarity)``."""
-    members = materialize(members.distinct(), "result-sets")
+    identified = members.withColumn("query_id", short_id("query_text"))
+    texts = materialize(identified.select("query_id", "query_text").distinct(), "query-texts")
+    members = materialize(identified.select("query_id", "doc_id").distinct(), "result-sets")
     buckets = materialize(_buckets(members), "buckets")
     crowded, measured = materialize_measured(
         buckets.groupBy("bucket").agg(F.ceil(F.count("*") / slice_size).alias("slices")).where(F.col("slices") > 1),
@@ -43,33 +46,38 @@ def similar_sets(members: DataFrame, threshold: float, count: int, slice_size: i
     partners = _verified(_slice_mates(sliced), members, threshold)
     if measured["buckets"]:
         partners = materialize(partners, "partners")
-        served = partners.groupBy("query_text").agg(F.count("*").alias("found")).where(F.col("found") >= count)
-        in_crowd = sliced.where(F.isnotnull("slices")).select("query_text").distinct()
-        waiting = materialize(in_crowd.join(served, "query_text", "left_anti"), "waiting")
+        served = partners.groupBy("query_id").agg(F.count("*").alias("found")).where(F.col("found") >= count)
+        in_crowd = sliced.where(F.isnotnull("slices")).select("query_id").distinct()
+        waiting = materialize(in_crowd.join(served, "query_id", "left_anti"), "waiting")
         if not waiting.isEmpty():
             candidates = _rare_document_mates(waiting, members, threshold)
             partners = partners.union(_verified(candidates, members, threshold)).distinct()
-    return top_per_group(partners, ["query_text"], [F.desc("similarity"), "other_query"], count).drop("list_pos")
+    return (
+        top_per_group(partners, ["query_id"], [F.desc("similarity"), "other_id"], count)
+        .join(texts, "query_id")
+        .join(texts.toDF("other_id", "other_query"), "other_id")
+        .select("query_text", "other_query", "shared_docs", "similarity")
+    )
 
 
 def _buckets(members: DataFrame) -> DataFrame:
     hashes = range(BANDS * HASHES_PER_BAND)
     signatures = (
         members.withColumn("doc_hash", F.xxhash64("doc_id"))
-        .groupBy("query_text")
+        .groupBy("query_id")
         .agg(F.count("*").alias("size"), *(F.expr(f"min(xxhash64({index}, doc_hash)) AS h{index}") for index in hashes))
     )
     bands = [F.xxhash64(*(f"h{index}" for index in hashes[band::BANDS])) for band in range(BANDS)]
-    return signatures.select("query_text", "size", F.explode(F.array(*bands)).alias("bucket"))
+    return signatures.select("query_id", "size", F.explode(F.array(*bands)).alias("bucket"))
 
 
 def _slice_mates(sliced: DataFrame) -> DataFrame:
     return (
-        sliced.groupBy(F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "query_text"), "slices")))
-        .agg(F.collect_list(F.struct("query_text", "size")).alias("mates"))
+        sliced.groupBy(F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "query_id"), "slices")))
+        .agg(F.collect_list(F.struct("query_id", "size")).alias("mates"))
         .where(F.size("mates") > 1)
         .select("mates", F.inline("mates"))
-        .select("query_text", "size", F.inline("mates").alias("other_query", "other_size"))
+        .select("query_id", "size", F.inline("mates").alias("other_id", "other_size"))
     )
 
 
@@ -77,39 +85,42 @@ def _rare_document_mates(waiting: DataFrame, members: DataFrame, threshold: floa
     """Every possible partner of the waiting queries.
 
     With all sets in the same order, rarest documents first, two similar sets must share a document
-    that stands among the first ``1 - threshold`` of each.
+    that stands among the first ``1 - threshold`` of each. From their first shared document on, at most
+    the shorter ``rest`` can be common to both, which rules out most pairs inside the join.
     """
     frequencies = members.groupBy("doc_id").agg(F.floor(4 * F.log2(F.count("*"))).alias("frequency_class"))
     rarity = F.col("frequency_class") * _RARITY_SPREAD + F.pmod(F.xxhash64("doc_id"), F.lit(_RARITY_SPREAD))
     ordered = scan(
         materialize(attach(members, frequencies, ["doc_id"]).withColumn("rarity", rarity), "rarities"),
-        ["query_text"],
+        ["query_id"],
         ["rarity", "doc_id"],
         Chunking(width=_RARITY_SPREAD // 256, depth=1),
         rarer=total_before(F.lit(1)),
     )
-    sized = attach(ordered, members.groupBy("query_text").agg(F.count("*").alias("size")), ["query_text"])
-    is_early = _reaches(F.col("size") - F.col("rarer"), F.col("size"), threshold)
-    rarest = materialize(sized.where(is_early).select("doc_id", "query_text", "size"), "rarest")
-    own = rarest.join(waiting, "query_text", "left_semi")
-    return grid_join(own, rarest.toDF("doc_id", "other_query", "other_size"), "doc_id")
+    sized = attach(ordered, members.groupBy("query_id").agg(F.count("*").alias("size")), ["query_id"])
+    placed = sized.select("doc_id", "query_id", "size", (F.col("size") - F.col("rarer")).alias("rest"))
+    rarest = materialize(placed.where(_reaches(F.col("rest"), F.col("size"), threshold)), "rarest")
+    own = rarest.join(waiting, "query_id", "left_semi")
+    mates = grid_join(own, rarest.toDF("doc_id", "other_id", "other_size", "other_rest"), "doc_id")
+    most_shared = F.least("rest", "other_rest")
+    return mates.where(_reaches(most_shared, F.col("size") + F.col("other_size") - most_shared, threshold))
 
 
 def _verified(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """The candidates that are partners, in both directions. The smaller set is looked up in the larger."""
-    one = F.struct("size", "query_text")
-    other = F.struct(F.col("other_size").alias("size"), F.col("other_query").alias("query_text"))
+    one = F.struct("size", "query_id")
+    other = F.struct(F.col("other_size").alias("size"), F.col("other_id").alias("query_id"))
     smaller, larger = F.least(one, other), F.greatest(one, other)
     union_size = F.col("size") + F.col("other_size") - F.col("shared_docs")
-    swapped = F.struct(F.col("other_query").alias("query_text"), F.col("query_text").alias("other_query"))
+    swapped = F.struct(F.col("other_id").alias("query_id"), F.col("query_id").alias("other_id"))
     both_ways = F.array(F.struct(*_PAIR), swapped)
     return (
-        candidates.select(smaller["query_text"], smaller["size"], larger["query_text"], larger["size"])
+        candidates.select(smaller["query_id"], smaller["size"], larger["query_id"], larger["size"])
         .toDF(*_SIZED_PAIR)
-        .where((F.col("query_text") != F.col("other_query")) & _reaches(F.col("size"), F.col("other_size"), threshold))
+        .where((F.col("query_id") != F.col("other_id")) & _reaches(F.col("size"), F.col("other_size"), threshold))
         .distinct()
-        .join(members, "query_text")
-        .join(members.withColumnRenamed("query_text", "other_query"), ["other_query", "doc_id"], "left_semi")
+        .join(members, "query_id")
+        .join(members.withColumnRenamed("query_id", "other_id"), ["other_id", "doc_id"], "left_semi")
         .groupBy(*_SIZED_PAIR)
         .agg(F.count("*").alias("shared_docs"))
         .where(_reaches(F.col("shared_docs"), union_size, threshold))
