@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from searchtrail.graphs.forest import find_roots, relabel
 from searchtrail.operators.eventlog import EventLog
 from searchtrail.operators.joins import attach
-from searchtrail.storage.scratch import materialize, materialize_measured
+from searchtrail.storage.scratch import materialize, materialize_measured, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,14 +16,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     at least halves every two passes, however long the paths are.
     """
     merges = edges.limit(0).toDF("node", "parent")
+    earlier = ()
     while True:
         downhill = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
         edges, measured = materialize_measured(downhill.where("node != other").distinct(), "edges", size=F.count("*"))
+        release(*earlier)
         if measured["size"] == 0:
             return find_roots(merges).drop("depth")
-        roots = find_roots(materialize(edges.groupBy("node").agg(F.min("other").alias("parent")), "parents"))
+        parents = materialize(edges.groupBy("node").agg(F.min("other").alias("parent")), "parents")
+        roots = find_roots(parents)
         merges = merges.union(roots.select("node", "root"))
-        edges = relabel(edges, roots, "node", "other")
+        earlier, edges = (edges, parents), relabel(edges, roots, "node", "other")
 
 
 def query_doc_components(log: EventLog, min_searches: int = 2) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.storage.scratch import materialize_measured
+from searchtrail.storage.scratch import materialize_measured, release
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -22,7 +22,9 @@ def find_roots(parents: DataFrame) -> DataFrame:
             (F.col("depth") + F.zeroifnull("rest")).alias("depth"),
             F.isnotnull("next").alias("moved"),
         )
-        pointers, measured = materialize_measured(jumped, "pointers", moving=F.count_if("moved"))
+        jumped, measured = materialize_measured(jumped, "pointers", moving=F.count_if("moved"))
+        release(pointers)
+        pointers = jumped
         if measured["moving"] in (0, still_moving):
             return pointers.where(~F.col("moved")).drop("moved")
         still_moving = measured["moving"]

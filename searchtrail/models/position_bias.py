@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.analytics.search_quality import shown_and_opened
 from searchtrail.operators.joins import clustered
-from searchtrail.storage.scratch import materialize_measured
+from searchtrail.storage.scratch import materialize_measured, release
 
 INITIAL_PROBABILITY = 0.5
 # The estimates of the ranks are broadcast unless some result list is longer than this.
@@ -19,16 +19,21 @@ def fit_position_bias(labelled_results: DataFrame, iterations: int = 10) -> Data
     """
     items = labelled_results.withColumns({"rank": F.col("result_rank").cast("string"), "doc": F.col("doc_id")})
     with clustered(shown_and_opened(items, "rank", "doc"), ["doc"]) as cells:
-        estimates = _reestimate(cells.withColumns(dict.fromkeys(["p_rank", "p_doc"], F.lit(INITIAL_PROBABILITY))))
+        undecided = cells.withColumns(dict.fromkeys(["p_rank", "p_doc"], F.lit(INITIAL_PROBABILITY)))
+        estimates, rank_count = _reestimate(undecided)
         for _ in range(iterations - 1):
-            rated = cells
+            rated, earlier = cells, estimates
             for factor in ("doc", "rank"):
-                rated = rated.join(estimates[factor].select("item", "probability").toDF(factor, f"p_{factor}"), factor)
-            estimates = _reestimate(rated)
-    return estimates["rank"].unionByName(estimates["doc"])
+                own = earlier.where(F.col("factor") == factor).select("item", "probability").toDF(factor, f"p_{factor}")
+                is_small = factor == "rank" and rank_count <= BROADCAST_RANKS
+                rated = rated.join(F.broadcast(own) if is_small else own, factor)
+            estimates, rank_count = _reestimate(rated)
+            release(earlier)
+    return estimates
 
 
-def _reestimate(rated: DataFrame) -> dict[str, DataFrame]:
+def _reestimate(rated: DataFrame) -> tuple[DataFrame, int]:
+    """The stored estimates after one more step, and how many of them are of ranks."""
     unopened = F.col("shown_count") - F.col("opened_count")
 
     def credit(factor: str, other: str) -> Column:
@@ -43,5 +48,4 @@ def _reestimate(rated: DataFrame) -> dict[str, DataFrame]:
         .agg((F.sum("credit") / F.sum("shown_count")).alias("probability"), F.sum("shown_count").alias("observations"))
     )
     stored, measured = materialize_measured(estimates, "estimates", ranks=F.count_if(F.col("factor") == "rank"))
-    ranks, docs = (stored.where(F.col("factor") == factor) for factor in ("rank", "doc"))
-    return {"rank": F.broadcast(ranks) if measured["ranks"] <= BROADCAST_RANKS else ranks, "doc": docs}
+    return stored, measured["ranks"]

@@ -9,7 +9,7 @@ from searchtrail.functions.aggregates import best_by, short_id
 from searchtrail.functions.tokens import document_base
 from searchtrail.operators.blocks import BLOCK_KEY
 from searchtrail.operators.eventlog import EventLog
-from searchtrail.operators.joins import attach
+from searchtrail.operators.joins import attach, skew_join
 from searchtrail.storage.scratch import materialize
 from searchtrail.storage.tables import read_table, replace_table
 
@@ -44,8 +44,9 @@ class BaseClassifier:
         counts = materialize(cued.groupBy("cue", "base").agg(F.count("*").alias("searches")), "cues")
         totals = counts.groupBy("cue").agg(F.sum("searches").alias("total"))
         vote = (F.col("searches") / (F.col("total") + DOUBT_SEARCHES)).cast("decimal(8,7)")
+        votes = skew_join(counts, totals, ["cue"]).select("cue", "base", vote.alias("vote"))
         return cls(
-            replace_table(attach(counts, totals, ["cue"]).select("cue", "base", vote.alias("vote")), f"{path}/votes"),
+            replace_table(votes, f"{path}/votes"),
             replace_table(examples.groupBy("base").agg(F.count("*").alias("searches")), f"{path}/bases"),
         )
 

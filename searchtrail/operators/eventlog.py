@@ -143,11 +143,12 @@ class EventLog:
     @cached_property
     def timed_results(self) -> DataFrame:
         """:attr:`opened_results` with ``seconds_to_open``, null if all their opens precede the search."""
-        opened = materialize(self.opened_results.drop("query_text"), "opened-results")
         moment_key = [*MATCH_KEY, "ts"]
+        opens = materialize(self.occurrences([DOC_OPEN]).select(*moment_key).distinct(), "open-times")
+        opened = materialize(skew_join(self.results.drop("query_text"), opens, MATCH_KEY, "semi"), "opened-results")
         moments = (
             opened.select(*moment_key, F.lit(False).alias("is_open"))
-            .union(self.occurrences([DOC_OPEN]).select(*moment_key, F.lit(True)))
+            .union(opens.select(*moment_key, F.lit(True)))
             .groupBy(*moment_key)
             .agg(F.bool_or("is_open").alias("has_open"), (~F.bool_and("is_open")).alias("has_search"))
         )
