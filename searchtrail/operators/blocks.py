@@ -119,5 +119,5 @@ def parse_blocks(logs: DataFrame, **choices) -> BlockParts:
         stitched = stitch(parts.where("is_long"), chunking, found["long_chunks"]).where(may_be_of(options.events))
         stitched, found = materialize_measured(stitched, "stitched-blocks", split_parts=F.count_if("is_split"))
         parts, has_split_blocks = parts.where(~F.col("is_long")).unionByName(stitched), found["split_parts"] > 0
-    parts = parts.drop("chunk", "is_long", "ends_chunk").withColumn("event_date", day_of("ts"))
+    parts = parts.drop("chunk", "piece", "is_long", "ends_chunk").withColumn("event_date", day_of("ts"))
     return BlockParts(parts, options, chunking, has_split_blocks)

@@ -1,18 +1,23 @@
 """The two forms of a log table: single lines, and chunks of neighbouring lines.
 
 A line table has the columns ``(source, line_no, line)``. A chunk table has one row per ``source`` and
-``chunk`` of line numbers, with the distinct lines in order as ``members`` and a flag whether the source
-``is_long``, that is, reaches beyond its first chunk. The parser works on chunks. Shipped lines have to be
-shuffled into them; whole files are cut into them where they are read.
+``chunk`` of line numbers, with the distinct lines in order as ``members``. A chunk with too many bytes
+takes several rows, told apart by ``piece``. A source ``is_long`` if it may have more than one row. The parser
+works on chunks. Shipped lines have to be shuffled into them; whole files are cut into them where they are read.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.operators.joins import skew_join
 from searchtrail.operators.ordered import chunk_of
+from searchtrail.storage.scratch import materialize_measured
 
-# The most lines of one source that are processed together: a few megabytes of text.
+CHUNK_KEY = ("source", "chunk", "piece")
+# The most lines of one source that are processed together.
 CHUNK_LINES = 32_768
+# A row holds at most twice so many bytes of text, unless a single line is longer.
+CHUNK_BYTES = 8 * 1024**2
 
 
 def as_chunks(logs: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
@@ -23,12 +28,16 @@ def as_chunks(logs: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     if _is_chunked(logs):
         return logs
     home = chunk_of(F.col("line_no"), chunk_lines)
-    member = F.when(F.col("chunk") == home, F.struct("line_no", "line"))
+    at_home = F.col("chunk") == home
     # A later line also reports to the first chunk, without its text, to tell it that the source is long.
     return (
-        logs.withColumn("chunk", F.explode(F.when(home > 0, F.array(home, F.lit(0))).otherwise(F.array(home))))
-        .groupBy("source", "chunk")
-        .agg(F.sort_array(F.collect_set(member)).alias("members"), F.bool_or(home > 0).alias("is_long"))
+        _with_pieces(logs, home)
+        .withColumn("chunk", F.explode(F.when(home > 0, F.array(home, F.lit(0))).otherwise(F.array(home))))
+        .groupBy("source", "chunk", F.zeroifnull(F.when(at_home, F.col("cut_piece"))).alias("piece"))
+        .agg(
+            F.sort_array(F.collect_set(F.when(at_home, F.struct("line_no", "line")))).alias("members"),
+            F.bool_or((home > 0) | F.isnotnull("cut_piece")).alias("is_long"),
+        )
     )
 
 
@@ -50,7 +59,29 @@ def chunks_of_files(files: DataFrame, texts: Column) -> DataFrame:
 
     last_chunk = chunk_of(F.size("numbered"), CHUNK_LINES)
     chunks = F.transform(F.sequence(F.lit(0), last_chunk), chunk_row)
-    return files.withColumn("numbered", F.transform(texts, numbered)).select("source", F.inline(chunks))
+    cut = files.withColumn("numbered", F.transform(texts, numbered)).select("source", F.inline(chunks))
+    return cut.select("source", "chunk", F.lit(0).cast("long").alias("piece"), "members", "is_long")
+
+
+def _with_pieces(lines: DataFrame, home: Column) -> DataFrame:
+    """Add ``cut_piece`` to the lines of overweight chunks, which are cut to suit their longest line.
+
+    Finding them takes one more scan, but only of the lines that exceed their share of a chunk's bytes.
+    """
+    size, placed = F.octet_length("line"), lines.withColumn("home", home)
+    overweight, measured = materialize_measured(
+        placed.where(size > CHUNK_BYTES // CHUNK_LINES)
+        .groupBy("source", "home")
+        .agg(F.sum(size).alias("bytes"), F.ceil(CHUNK_BYTES / F.max(size)).alias("piece_lines"))
+        .where(F.col("bytes") > CHUNK_BYTES),
+        "overweight-chunks",
+        chunks=F.count("*"),
+    )
+    if not measured["chunks"]:
+        return lines.withColumn("cut_piece", F.lit(None).cast("long"))
+    return skew_join(placed, overweight, ["source", "home"], "left").withColumn(
+        "cut_piece", F.expr("line_no div piece_lines")
+    )
 
 
 def _is_chunked(logs: DataFrame) -> bool:

@@ -46,7 +46,7 @@ def target_mentions(
     candidates = _candidate_tokens(targets, measured["size"])
     if scope == "file":
         return file_target_mentions(lines, candidates(F.col("text")), targets, events)
-    parsed = parse_blocks(lines, events=events, terms=candidates, shapes=shapes)
+    parsed = parse_blocks(lines, events=events, terms=candidates, only_with_terms=True, shapes=shapes)
     return skew_join(parsed.occurrences(events), targets, ["doc_id"], "left_semi").distinct()
 
 

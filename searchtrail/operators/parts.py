@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from searchtrail.functions import tokens
 from searchtrail.functions.times import STAMP_SHAPE, parse_stamp
 from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
-from searchtrail.operators.chunks import CHUNK_LINES, as_chunks
-from searchtrail.operators.lines import MARKER_SHAPE
+from searchtrail.operators.chunks import CHUNK_KEY, CHUNK_LINES, as_chunks
+from searchtrail.operators.lines import MARKER_SHAPE, keep_parsed
 from searchtrail.vocabulary import CARD_END, CARD_START, DOCUMENT_EVENTS, MARKERS, QUICK_SEARCH, SESSION_START
 
 LIST_COLUMNS = ("head_terms", "tail_terms", "field_names", "raw_lines")
@@ -39,6 +39,7 @@ class ParseOptions:
     :param terms_of: the events whose terms are needed too. Result lists are the bulk of a log.
     :param terms: gives the tokens to list for the text of a line. By default they are its documents.
     :param keep_text: keep the raw lines of incomplete blocks.
+    :param only_with_terms: blocks without a term are not needed.
     :param shapes: what search ids and documents look like.
     :param chunk_lines: the most shipped lines that are parsed together. It never changes a result.
     """
@@ -47,6 +48,7 @@ class ParseOptions:
     terms_of: Collection[str] = MARKERS
     terms: Callable[[Column], Column] | None = None
     keep_text: bool = False
+    only_with_terms: bool = False
     shapes: TokenShapes = STANDARD_SHAPES
     chunk_lines: int = CHUNK_LINES
 
@@ -59,7 +61,10 @@ def read_parts(logs: DataFrame, options: ParseOptions) -> DataFrame:
     the chunk has.
     """
     parts = _cut(as_chunks(logs, options.chunk_lines)).where(may_be_of(options.events) | F.col("ends_chunk"))
-    return _with_lists(_with_context(parts, options.shapes), options).drop("lines", "times", "head_size")
+    parts = _with_terms(parts, options)
+    if options.only_with_terms:
+        parts = keep_parsed(parts, F.col("is_long") | (F.size("head_terms") + F.size("tail_terms") > 0))
+    return _with_texts(_with_context(parts, options.shapes), options).drop("lines", "times", "head_size")
 
 
 def may_be_of(events: Collection[str]) -> Column:
@@ -84,14 +89,14 @@ def _cut(chunks: DataFrame) -> DataFrame:
     starts = f"filter(sequence(0, size(lines) - 1), i -> markers[i] NOT IN ('', '{CARD_END}'))"
     return (
         chunks.where(F.size("members") > 0)
-        .select("source", "chunk", "is_long", F.transform("members", with_plain).alias("lines"))
+        .select(*CHUNK_KEY, "is_long", F.transform("members", with_plain).alias("lines"))
         .withColumn("markers", _first_on_each_line(MARKER_SHAPE))
         .withColumn("starts", F.expr(starts))
         .withColumn("session_starts", F.expr(f"filter(starts, i -> markers[i] = '{SESSION_START}')"))
         .withColumn("session_of_line", F.expr(_SESSION_OF_EACH_LINE))
-        .select("source", "chunk", "is_long", F.posexplode(F.expr(_PARTS_OF_CHUNK)).alias("pos", "part"))
+        .select(*CHUNK_KEY, "is_long", F.posexplode(F.expr(_PARTS_OF_CHUNK)).alias("pos", "part"))
         .where(F.size("part.lines") > 0)
-        .select("source", "chunk", "is_long", F.col("pos").cast("long").alias("block_no"), "part.*")
+        .select(*CHUNK_KEY, "is_long", F.col("pos").cast("long").alias("block_no"), "part.*")
     )
 
 
@@ -114,7 +119,7 @@ def _with_context(parts: DataFrame, shapes: TokenShapes) -> DataFrame:
     return parts.withColumn("times", times).withColumns(context).withColumn("complete", is_complete())
 
 
-def _with_lists(parts: DataFrame, options: ParseOptions) -> DataFrame:
+def _with_terms(parts: DataFrame, options: ParseOptions) -> DataFrame:
     head, tail = F.slice("lines", 1, "head_size"), F.slice("lines", F.col("head_size") + 1, F.size("lines"))
 
     def terms_on(lines: Column) -> Column:
@@ -122,13 +127,19 @@ def _with_lists(parts: DataFrame, options: ParseOptions) -> DataFrame:
             return tokens.all_matches(F.array_join(lines["plain"], " "), options.shapes.document)
         return F.flatten(F.transform(lines["text"], options.terms))
 
-    field_lines = F.filter(head["text"], lambda _, index: F.isnull("event") | (index > 0))
-    field_names = F.array_distinct(F.array_compact(F.transform(field_lines, tokens.first_token)))
     wants_terms = may_be_of(options.terms_of) & F.lit(bool(options.terms_of))
-    may_be_rejected = F.col("ends_chunk") | ~F.col("complete")
     lists = {
         "head_terms": F.when(wants_terms, terms_on(head)),
-        "tail_terms": F.when(wants_terms & F.isnotnull("tail_line_no"), terms_on(tail)),
+        "tail_terms": F.when(wants_terms & (F.col("head_size") < F.size("lines")), terms_on(tail)),
+    }
+    return parts.withColumns({name: value.otherwise(F.array()) for name, value in lists.items()})
+
+
+def _with_texts(parts: DataFrame, options: ParseOptions) -> DataFrame:
+    field_lines = F.filter(F.slice("lines", 1, "head_size")["text"], lambda _, index: F.isnull("event") | (index > 0))
+    field_names = F.array_distinct(F.array_compact(F.transform(field_lines, tokens.first_token)))
+    may_be_rejected = F.col("ends_chunk") | ~F.col("complete")
+    lists = {
         "field_names": F.when(may_be_of([CARD_START]), field_names),
         "raw_lines": F.when(may_be_rejected & F.lit(options.keep_text), F.col("lines.text")),
     }

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.aggregates import first_present
+from searchtrail.operators.chunks import CHUNK_KEY
 from searchtrail.operators.ordered import Chunking, scan, total_before
 from searchtrail.operators.parts import LIST_COLUMNS, is_complete
 from searchtrail.storage.scratch import materialize
@@ -18,7 +19,7 @@ def stitch(parts: DataFrame, chunking: Chunking, chunk_count: int) -> DataFrame:
     """Finish the parts of long sources. Only the first and last part of each chunk are shuffled to find the seams."""
     seams = _seams(parts, replace(chunking, depth=max(chunking.depth - 1, 0)))
     seams = F.broadcast(seams) if chunk_count <= BROADCAST_CHUNKS else materialize(seams, "seams")
-    return _apply_seams(parts.join(seams, ["source", "chunk"])).select(*parts.columns)
+    return _apply_seams(parts.join(seams, list(CHUNK_KEY))).select(*parts.columns)
 
 
 def _context_aggregates() -> dict[str, Column]:
@@ -43,7 +44,7 @@ def _seams(parts: DataFrame, chunking: Chunking) -> DataFrame:
     edges = scan(
         parts.where(starts_chunk | ends_chunk).drop(*LIST_COLUMNS),
         ["source"],
-        ["chunk", "block_no"],
+        ["chunk", "piece", "block_no"],
         chunking,
         blocks_before=total_before(F.when(ends_chunk, F.col("block_no"))),
         sessions_before=total_before(F.when(ends_chunk, F.col("session_no"))),
@@ -56,7 +57,7 @@ def _seams(parts: DataFrame, chunking: Chunking) -> DataFrame:
     )
     return (
         edges.join(split_blocks, ["source", "final_no"], "left")
-        .groupBy("source", "chunk", "blocks_before", "sessions_before")
+        .groupBy(*CHUNK_KEY, "blocks_before", "sessions_before")
         .agg(
             F.first(F.when(starts_chunk, F.col("block")), ignorenulls=True).alias("entering"),
             F.first(F.when(ends_chunk, F.col("block")), ignorenulls=True).alias("leaving"),

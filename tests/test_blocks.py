@@ -3,7 +3,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from searchtrail import DataQualityError, EventLog, InvalidArgumentError, TokenShapes
-from searchtrail.operators import seams
+from searchtrail.operators import chunks, seams
 from searchtrail.operators.chunks import CHUNK_LINES, as_chunks
 from searchtrail.operators.quality import check_blocks, event_presence
 from searchtrail.operators.records import block_records
@@ -81,3 +81,12 @@ def test_documents_that_were_not_parsed_cannot_be_asked_for(spark):
     assert log.opens.count() == 9
     with pytest.raises(InvalidArgumentError, match="without the documents of CARD_SEARCH_START, QS"):
         log.mentions()
+
+
+@pytest.mark.parametrize("logs", ["messy_dir", "stretched_dir"])
+def test_cutting_chunks_by_their_bytes_changes_no_block(spark, request, monkeypatch, logs):
+    lines = LINES.load(spark, request.getfixturevalue(logs))
+    expected = tuples(block_records(EventLog.parse(lines).parsed))
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", 120)
+    assert as_chunks(lines).where("piece > 0").count() > 0
+    assert tuples(block_records(EventLog.parse(lines).parsed)) == expected
