@@ -9,11 +9,14 @@ from searchtrail.operators.lines import LINE_KEY
 from searchtrail.sources.deliveries import current_files
 from searchtrail.sources.tables import DELIVERIES, LINES, SHIPPED_LINES
 from searchtrail.sources.text_logs import file_lines
+from searchtrail.storage.index import SourceIndex
 from searchtrail.storage.scratch import materialize
-from searchtrail.storage.store import Store, StoredTable
+from searchtrail.storage.store import Store, StoredTable, by_day_or_source
 
 # Lines lie in the partition of the day they came. Redeliveries concern recent files, so older days stay as they are.
-STORED_LINES = StoredTable("lines", f"{LINES.schema}, came_on date", "came_on")
+STORED_LINES = StoredTable("lines", f"{LINES.schema}, came_on date", by_day_or_source("came_on"))
+# How many lines of a source each merge added to a partition, or took from it.
+LINE_COUNTS = SourceIndex("line_counts", "source string, stored_in string, lines bigint")
 
 
 def create_line_table(shipped: DataFrame, root: str) -> None:
@@ -21,6 +24,7 @@ def create_line_table(shipped: DataFrame, root: str) -> None:
     store = Store(shipped.sparkSession, root)
     lines = SHIPPED_LINES.check(shipped).select(*LINES.columns, day_of("received_at").alias("came_on"))
     store.replace(STORED_LINES, lines.distinct())
+    LINE_COUNTS.replace(store, _line_counts(store.read(STORED_LINES), 1))
     store.commit()
 
 
@@ -32,20 +36,30 @@ def read_line_table(spark: SparkSession, root: str) -> DataFrame:
 def merge_deliveries(deliveries: DataFrame, root: str) -> DataFrame:
     """Let each current file replace all lines of its source, and report the changes per source.
 
-    New lines are appended, and only days with an updated or deleted line are rewritten. All changes
-    become visible in one commit: readers never see half a file, and after a stop the merge is simply
-    run again. The ``action`` of a source is ``kept`` (not delivered), ``added``, ``unchanged`` or ``replaced``.
+    Only the days on which these sources have lines are read. New lines are appended, and only days
+    with an updated or deleted line are rewritten. All changes become visible in one commit: readers
+    never see half a file, and after a stop the merge is simply run again.
+
+    The ``action`` of a source is ``kept`` (not delivered), ``added``, ``unchanged`` or ``replaced``.
     """
     store = Store(deliveries.sparkSession, root)
-    stored = store.read(STORED_LINES)
+    old_counts = LINE_COUNTS.read(store)
     files = materialize(current_files(DELIVERIES.check(deliveries)), "current-files")
+    stored = store.read(STORED_LINES, LINE_COUNTS.partitions_of(store, files.select("source")))
     old = attach(stored, files.select("source"), ["source"], "left_semi")
     new = file_lines(files.withColumn("came_on", day_of("modified_at")), "came_on")
     changes = materialize(_line_changes(old, new), "line-changes")
     outdated = changes.where(F.col("change") != "inserted").select(*LINE_KEY, F.col("old_came_on").alias("came_on"))
-    store.upsert(STORED_LINES, changes.where(F.col("change") != "deleted"), outdated)
+    written = changes.where(F.col("change") != "deleted")
+    store.upsert(STORED_LINES, written, outdated)
+    LINE_COUNTS.append(store, _line_counts(written, 1).union(_line_counts(outdated, -1)))
     store.commit()
-    return _change_report(stored, files, changes)
+    return _change_report(old_counts, files, changes)
+
+
+def _line_counts(lines: DataFrame, sign: int) -> DataFrame:
+    by_place = lines.groupBy("source", STORED_LINES.partition().alias("stored_in"))
+    return by_place.agg((sign * F.count("*")).alias("lines"))
 
 
 def _line_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -63,14 +77,16 @@ def _line_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _change_report(stored: DataFrame, files: DataFrame, changes: DataFrame) -> DataFrame:
+def _change_report(old_counts: DataFrame, files: DataFrame, changes: DataFrame) -> DataFrame:
     facts = (
-        changes.select("source", "change")
-        .union(stored.select("source", F.lit("stored")))
-        .union(files.select("source", F.lit("delivered")))
+        changes.select("source", "change", F.lit(1).alias("lines"))
+        .union(old_counts.select("source", F.lit("stored"), "lines"))
+        .union(files.select("source", F.lit("delivered"), F.lit(1)))
+    )
+    old_lines, delivered, inserted, updated, deleted = (
+        F.sum(F.when(F.col("change") == kind, F.col("lines")).otherwise(0))
+        for kind in ("stored", "delivered", "inserted", "updated", "deleted")
     )
-    kinds = ("stored", "delivered", "inserted", "updated", "deleted")
-    old_lines, delivered, inserted, updated, deleted = (F.count_if(F.col("change") == kind) for kind in kinds)
     action = (
         F.when(delivered == 0, "kept")
         .when(old_lines == 0, "added")

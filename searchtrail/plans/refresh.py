@@ -2,7 +2,8 @@
 
 A search in one file may be opened in another, so the counts alone cannot be corrected. The store
 also keeps a ledger of the quick search and open mentions behind them. The ledger is by far the larger
-table, so it is only appended to: a mention is withdrawn by a row with negative ``occurrences``.
+table, so it is only appended to: a mention is withdrawn by a row with negative ``occurrences``. An
+index of each source's days tells which part of it a refresh has to read.
 """
 
 from collections.abc import Collection
@@ -18,6 +19,7 @@ from searchtrail.operators.matching import open_counts_of_mentions
 from searchtrail.sources.deliveries import current_files
 from searchtrail.sources.tables import DELIVERIES, LINES
 from searchtrail.sources.text_logs import file_chunks
+from searchtrail.storage.index import SourceIndex
 from searchtrail.storage.scratch import materialize, scratch_scope
 from searchtrail.storage.store import Store, StoredTable
 from searchtrail.vocabulary import DOC_OPEN, QUICK_SEARCH
@@ -31,6 +33,7 @@ MENTION_LEDGER = StoredTable(
     "occurrences bigint",
     "event_date",
 )
+LEDGER_DAYS = SourceIndex("ledger_days", "source string, stored_in string")
 REPORT_EVENTS = (QUICK_SEARCH, DOC_OPEN)
 
 
@@ -41,6 +44,7 @@ def create_daily_opens(lines: DataFrame, root: str) -> None:
         parsed = parse_blocks(LINES.check(lines), events=REPORT_EVENTS)
         mentions = materialize(_net(weighted_mentions(parsed)), "mentions")
         store.replace(MENTION_LEDGER, mentions)
+        LEDGER_DAYS.replace(store, _days_of_sources(mentions))
         store.replace(DAILY_OPENS, open_counts_of_mentions(mentions))
     store.commit()
 
@@ -53,16 +57,17 @@ def read_daily_opens(spark: SparkSession, root: str, days: Collection[date] | No
 def refresh_daily_opens(deliveries: DataFrame, root: str) -> DataFrame:
     """Let each current file replace its source, and return every key with its ``old_count`` and ``new_count``.
 
-    Only days on which a mention changes are written, in one commit. Repeating the refresh, or
-    restarting it after a stop, gives the same table.
+    Only the days of these sources are read, and those that change are written in one commit. Repeating
+    the refresh, or restarting it after a stop, gives the same table.
     """
     store = Store(deliveries.sparkSession, root)
     before = store.read(DAILY_OPENS).withColumnRenamed("open_count", "old_count")
     with scratch_scope(deliveries.sparkSession):
         files = materialize(current_files(DELIVERIES.check(deliveries)), "current-files")
+        ledger = store.read(MENTION_LEDGER, LEDGER_DAYS.partitions_of(store, files.select("source")))
         change_mentions(
             store,
-            withdrawn=attach(store.read(MENTION_LEDGER), files.select("source"), ["source"], "left_semi"),
+            withdrawn=attach(ledger, files.select("source"), ["source"], "left_semi"),
             added=weighted_mentions(parse_blocks(file_chunks(files), events=REPORT_EVENTS)),
         )
     store.commit()
@@ -83,9 +88,14 @@ def change_mentions(store: Store, withdrawn: DataFrame, added: DataFrame) -> Non
     if store.holds(MENTION_LEDGER, days):
         mentions = _net(changes.unionByName(attach(store.read(MENTION_LEDGER, days), keys, MATCH_KEY, "left_semi")))
     store.append(MENTION_LEDGER, changes)
+    LEDGER_DAYS.append(store, _days_of_sources(changes))
     store.upsert(DAILY_OPENS, open_counts_of_mentions(mentions), keys)
 
 
+def _days_of_sources(entries: DataFrame) -> DataFrame:
+    return entries.where("occurrences > 0").select("source", MENTION_LEDGER.partition().alias("stored_in")).distinct()
+
+
 def _net(entries: DataFrame) -> DataFrame:
     balances = entries.groupBy(*entries.drop("occurrences").columns).agg(F.sum("occurrences").alias("occurrences"))
     return balances.where(F.col("occurrences") != 0)

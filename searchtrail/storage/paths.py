@@ -36,14 +36,13 @@ class StoragePath:
             while statuses.hasNext():
                 yield statuses.next().getPath().getName()
 
-    def last_match(self) -> "StoragePath | None":
-        """Taking the path as a pattern: the greatest path that matches it, if any does."""
-        matches = self._fs.globStatus(self._path)
-        return StoragePath(self._spark, matches[-1].getPath().toString()) if matches else None
+    def file_count(self) -> int:
+        """The number of files at or below this path."""
+        return self._fs.getContentSummary(self._path).getFileCount()
 
     def contains(self, other: "StoragePath") -> bool:
         """Whether ``other`` is this path or lies below it."""
-        outer, inner = (place._fs.makeQualified(place._path).toString().rstrip("/") + "/" for place in (self, other))
+        outer, inner = (place.qualified().rstrip("/") + "/" for place in (self, other))
         return inner.startswith(outer)
 
     def probe(self) -> None:
@@ -67,6 +66,11 @@ class StoragePath:
         finally:
             stream.close()
 
+    def copy_to(self, target: "StoragePath") -> None:
+        """Stream this file's bytes into a new one."""
+        configuration = self._spark._jsc.hadoopConfiguration()
+        self._hadoop.FileUtil.copy(self._fs, self._path, target._fs, target._path, False, configuration)
+
     def rename_if_absent(self, target: "StoragePath") -> bool:
         """Give this file the target's name, unless that is taken."""
         return not target.exists() and self._fs.rename(self._path, target._path)

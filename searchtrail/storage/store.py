@@ -8,6 +8,7 @@ stopped job had written is simply never listed.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -22,10 +23,17 @@ from searchtrail.tuning import parallel_partition_writes
 
 # A partition that has collected this many appended folders is rewritten as one with the next append.
 MAX_FOLDERS_PER_PARTITION = 32
+# Rows without a day are spread over this many partitions by their source.
+UNDATED_PARTITIONS = 32
 
 _PARTITION = "part"
 
 
+def by_day_or_source(time_column: str) -> str:
+    """A partitioning by the day of a column that may be null."""
+    return f"coalesce(string(date({time_column})), 'undated-' || pmod(xxhash64(source), {UNDATED_PARTITIONS}))"
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table's name, its DDL schema and the SQL expression, such as a day, that partitions it."""
@@ -53,9 +61,10 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        manifest = StoragePath(spark, f"{escape_glob(self.root)}/commits/*.json").last_match()
-        latest = json.loads(manifest.read_text()) if manifest else {}
-        self.version: int = latest.get("version", 0)
+        self.version = self._latest_version()
+        latest = json.loads(self._manifest(self.version).read_text()) if self.version else {}
+        # The sizes of those tables whose layout follows their size.
+        self.row_counts: dict[str, int] = latest.get("row_counts", {})
         self._folders: dict[str, dict[str, list[str]]] = latest.get("folders", {})
 
     def partitions(self, table: StoredTable) -> list[str]:
@@ -84,11 +93,15 @@ class Store:
         if crowded:
             self.replace(table, self.read(table, crowded), crowded)
 
-    def replace(self, table: StoredTable, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Empty the named partitions, or the whole table, and add ``rows``."""
+    def clear(self, table: StoredTable, partitions: Collection[str] | None = None) -> None:
+        """Empty the named partitions, or the whole table."""
         folders = self._folders.get(table.name, {})
         for partition in list(folders if partitions is None else partitions):
             folders.pop(partition, None)
+
+    def replace(self, table: StoredTable, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """:meth:`clear`, and add ``rows``."""
+        self.clear(table, partitions)
         self.append(table, rows)
 
     def upsert(self, table: StoredTable, rows: DataFrame, outdated: DataFrame) -> None:
@@ -109,8 +122,8 @@ class Store:
         """Publish all changes at once."""
         version = self.version + 1
         draft = self._path(f"commits/{uuid.uuid4().hex}.draft")
-        draft.write_text(json.dumps({"version": version, "folders": self._folders}))
-        if not draft.rename_if_absent(self._path(f"commits/{version:012d}.json")):
+        draft.write_text(json.dumps({"version": version, "folders": self._folders, "row_counts": self.row_counts}))
+        if not draft.rename_if_absent(self._manifest(version)):
             raise ConcurrentWriteError(f"version {version} of {self.root} was committed by another writer")
         self.version = version
 
@@ -128,6 +141,16 @@ class Store:
                 unused += [f"{self.root}/{name}/{folder}{child}" for child in below]
         return sorted(unused)
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one without listing all commits."""
+        beyond = 1
+        while self._manifest(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda at: not self._manifest(at).exists()) - 1
+
+    def _manifest(self, version: int) -> StoragePath:
+        return self._path(f"commits/{version:012d}.json")
+
     def _write(self, table: StoredTable, rows: DataFrame) -> None:
         folder = uuid.uuid4().hex
         placed = rows.to(StructType.fromDDL(table.schema)).withColumn(_PARTITION, table.partition())

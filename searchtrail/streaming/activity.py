@@ -1,12 +1,13 @@
 """Streaming jobs that take each line by itself and count lines over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.aggregates import whole_quotient
-from searchtrail.functions.times import clock_seconds
+from searchtrail.functions.times import SECONDS_PER_DAY, clock_seconds
 from searchtrail.operators.joins import attach
 from searchtrail.operators.lines import LINE_KEY, keep_parsed, with_fields
+from searchtrail.storage.index import SourceIndex
 from searchtrail.storage.scratch import materialize
 from searchtrail.storage.store import Store, StoredTable
 from searchtrail.storage.updates import accumulate, admit, exchange
@@ -84,6 +85,8 @@ class ActivityPeriods(StreamJob):
         "source string, started_at timestamp_ntz, ended_at timestamp_ntz, line_count bigint, open_lines bigint",
         "cast(started_at AS date)",
     )
+    # Where the periods lie that reach into a given day of a source.
+    days = SourceIndex("period_days", "source string, day_no bigint, stored_in string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         stamped = keep_parsed(with_fields(stream), F.isnotnull("ts"))
@@ -103,7 +106,8 @@ class ActivityPeriods(StreamJob):
             .drop("slot"),
             "slots",
         )
-        known = attach(store.read(self.result), slots.select("source").distinct(), ["source"], "left_semi")
+        nearby = self.days.partitions_of(store, slots.select("source", _each_day(SILENCE_SECONDS)))
+        known = attach(store.read(self.result, nearby), slots.select("source").distinct(), ["source"], "left_semi")
         reach = F.make_interval(secs=clock_seconds("ended_at") - clock_seconds("started_at") + SILENCE_SECONDS)
         merged = (
             known.unionByName(slots)
@@ -115,4 +119,12 @@ class ActivityPeriods(StreamJob):
                 F.sum("open_lines").alias("open_lines"),
             )
         )
-        exchange(store, self.result, known, merged.select(*known.columns))
+        changed, _ = exchange(store, self.result, known, merged.select(*known.columns))
+        placed = changed.select("source", _each_day(0), self.result.partition().alias("stored_in"))
+        self.days.append(store, placed.distinct())
+
+
+def _each_day(margin_seconds: int) -> Column:
+    """One ``day_no`` for every day that a period touches if it is widened by the margin."""
+    first, last = clock_seconds("started_at") - margin_seconds, clock_seconds("ended_at") + margin_seconds
+    return F.explode(F.sequence(*(whole_quotient(end, SECONDS_PER_DAY) for end in (first, last)))).alias("day_no")

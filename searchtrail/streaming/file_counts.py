@@ -7,6 +7,7 @@ from searchtrail.operators.counts import fill_zeros, target_mentions
 from searchtrail.sources.deliveries import current_files, file_version
 from searchtrail.sources.tables import DELIVERIES
 from searchtrail.sources.text_logs import file_chunks
+from searchtrail.storage.index import SourceIndex
 from searchtrail.storage.scratch import materialize
 from searchtrail.storage.store import Store, StoredTable
 from searchtrail.storage.updates import accumulate
@@ -25,19 +26,22 @@ class EventDocCounts(StreamJob):
         f"source string, modified_at timestamp_ntz, delivery_id bigint, counts array<struct<{result.schema}>>",
         "cast(modified_at AS date)",
     )
+    file_days = SourceIndex("file_days", "source string, stored_in string")
 
     def __init__(self, targets: DataFrame):
         self.targets = targets
 
     def apply(self, store: Store, batch: DataFrame) -> None:
         arrived = materialize(current_files(batch), "arrived-files")
-        held = materialize(store.read(self.files).join(arrived.select("source"), "source", "left_semi"), "held-files")
+        stored = store.read(self.files, self.file_days.partitions_of(store, arrived.select("source")))
+        held = materialize(stored.join(arrived.select("source"), "source", "left_semi"), "held-files")
         newer = arrived.join(held.select("source", file_version().alias("held_version")), "source", "left").where(
             F.isnull("held_version") | (file_version() > F.col("held_version"))
         )
         added = materialize(self._counted(newer), "added-files")
         withdrawn = held.join(added, "source", "left_semi")
         store.upsert(self.files, added, withdrawn.select("source", "modified_at"))
+        self.file_days.append(store, added.select("source", self.files.partition().alias("stored_in")))
         losses = withdrawn.select(F.inline("counts")).withColumn("mention_count", -F.col("mention_count"))
         accumulate(store, self.result, added.select(F.inline("counts")).union(losses), "mention_count")
 

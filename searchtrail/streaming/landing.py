@@ -9,21 +9,19 @@ from pyspark.sql import functions as F
 
 from searchtrail.operators.blocks import BlockParts, parse_blocks
 from searchtrail.operators.chunks import CHUNK_LINES
-from searchtrail.operators.joins import attach
 from searchtrail.operators.lines import LINE_KEY, starts_block, with_fields
 from searchtrail.operators.ordered import Chunking, chunk_of, first_after, last_before, scan
 from searchtrail.sources.tables import LINES, SHIPPED_LINES
+from searchtrail.storage.index import SourceIndex
 from searchtrail.storage.scratch import materialize, materialize_measured
-from searchtrail.storage.store import Store, StoredTable
+from searchtrail.storage.store import Store, StoredTable, by_day_or_source
 from searchtrail.storage.updates import admit
 from searchtrail.streaming.job import StreamJob
 
-LANDED_LINES = StoredTable("lines", SHIPPED_LINES.schema, "cast(received_at AS date)")
+LANDED_LINES = StoredTable("lines", SHIPPED_LINES.schema, by_day_or_source("received_at"))
 # Which partitions hold lines of each chunk of a source, and where its first and last block start.
-CHUNK_INDEX = StoredTable(
-    "chunk_index",
-    "source string, chunk bigint, landed_in string, first_start bigint, last_start bigint",
-    "trunc(try_cast(landed_in AS date), 'month')",
+CHUNK_INDEX = SourceIndex(
+    "chunk_index", "source string, chunk bigint, landed_in string, first_start bigint, last_start bigint"
 )
 
 
@@ -56,8 +54,8 @@ def land_and_reparse(store: Store, batch: DataFrame, events: Sequence[str]) -> B
     earlier = Store(store.spark, store.root)
     fresh = admit(store, LANDED_LINES, batch, LINE_KEY).withColumn("chunk", chunk_of(F.col("line_no"), CHUNK_LINES))
     start = F.when(starts_block(), F.col("line_no"))
-    store.append(
-        CHUNK_INDEX,
+    CHUNK_INDEX.append(
+        store,
         with_fields(fresh)
         .groupBy("source", "chunk", LANDED_LINES.partition().alias("landed_in"))
         .agg(F.min(start).alias("first_start"), F.max(start).alias("last_start")),
@@ -72,7 +70,7 @@ def land_and_reparse(store: Store, batch: DataFrame, events: Sequence[str]) -> B
 
 def _surroundings(store: Store, touched: DataFrame) -> DataFrame:
     """The stored lines of all blocks that have, or could have, a line in one of the touched chunks."""
-    indexed = attach(store.read(CHUNK_INDEX), touched.select("source").distinct(), ["source"], "left_semi")
+    indexed = CHUNK_INDEX.look_up(store, touched.select("source"))
     chunks, measured = materialize_measured(
         indexed.unionByName(touched, allowMissingColumns=True)
         .groupBy("source", "chunk")

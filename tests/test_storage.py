@@ -5,8 +5,9 @@ import pytest
 
 from searchtrail.errors import ConcurrentWriteError, InvalidArgumentError
 from searchtrail.storage.paths import StoragePath
-from searchtrail.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
+from searchtrail.storage.scratch import CHECKPOINT_SETTING, materialize, release, scratch_path, scratch_scope
 from searchtrail.storage.store import MAX_FOLDERS_PER_PARTITION, Store, StoredTable
+from searchtrail.tuning import few_groups_in_memory
 from tests.support import session_settings, tuples
 
 TABLE = StoredTable("things", "day int, name string", "day")
@@ -75,3 +76,30 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     first.commit()
     with pytest.raises(ConcurrentWriteError):
         second.commit()
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "own"))
+    own, stored = spark.read.parquet(str(tmp_path / "own")), materialize(spark.range(1), "numbers")
+    files = [StoragePath(spark, table.inputFiles()[0]) for table in (own, stored)]
+    release(own, stored.select("id"))
+    assert [file.exists() for file in files] == [True, True]
+    release(stored)
+    assert [file.exists() for file in files] == [True, False]
+
+
+def test_a_setting_is_restored_by_its_last_user(spark):
+    setting = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    earlier, first, second = spark.conf.get(setting), few_groups_in_memory(spark), few_groups_in_memory(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(setting) != earlier
+    assert spark.conf.get(setting) == earlier
+
+
+def test_the_latest_of_any_number_of_commits_is_found(spark, tmp_path):
+    for version in range(20):
+        store = Store(spark, str(tmp_path))
+        assert store.version == version
+        store.commit()
