@@ -1,6 +1,7 @@
 """Target lists: the documents, or other tokens, that a report is asked to count."""
 
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,8 +12,9 @@ from searchtrail.errors import InvalidArgumentError
 from searchtrail.functions.tokens import trim_white_space
 from searchtrail.operators.joins import attach, grid_join
 from searchtrail.sources.tables import WATCH_LIST
-from searchtrail.sources.text_logs import read_logs
+from searchtrail.sources.text_logs import HIDDEN_PREFIXES, UPLOAD_SUFFIX, read_logs
 from searchtrail.storage.paths import StoragePath
+from searchtrail.storage.scratch import scratch_path
 
 TargetArgument = str | Sequence[str] | DataFrame
 
@@ -31,14 +33,14 @@ def watched_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_targets(spark: SparkSession, target: TargetArgument) -> DataFrame:
     """Resolve a report's target argument into a table of distinct ``doc_id``.
 
-    A string is tried as the path of a file with one target per line, and otherwise read as a comma
-    list or a single id. A sequence of ids and a one-column DataFrame are accepted too. Anything but
+    A string is tried as the path of a file of any name with one target per line, and otherwise read as
+    a comma list or a single id. A sequence of ids and a one-column DataFrame are accepted too. Anything but
     a DataFrame must name at least one target.
     """
     if isinstance(target, DataFrame):
         return clean_targets(target.toDF("entry"))
     if isinstance(target, str) and _names_file(spark, target):
-        entries = read_logs(spark, target).select("line")
+        entries = read_logs(spark, _visible_path(spark, target)).select("line")
     else:
         listed = target.split(",") if isinstance(target, str) else list(target or ())
         entries = spark.createDataFrame([(entry,) for entry in listed], "entry string")
@@ -67,6 +69,16 @@ def request_targets(requests: DataFrame, target_files: DataFrame) -> DataFrame:
     )
 
 
+def _visible_path(spark: SparkSession, path: str) -> str:
+    """Spark's readers skip some names even if asked for that very file, so such a file is read from a copy."""
+    name = path.rstrip("/").rpartition("/")[2]
+    if not name.startswith(HIDDEN_PREFIXES) and not name.endswith(UPLOAD_SUFFIX):
+        return path
+    copy = f"{scratch_path(spark, 'target-file')}/targets{PurePosixPath(name.removesuffix(UPLOAD_SUFFIX)).suffix}"
+    StoragePath(spark, path).copy_to(StoragePath(spark, copy))
+    return copy
+
+
 def _names_file(spark: SparkSession, argument: str) -> bool:
     try:
         location = StoragePath(spark, argument)

@@ -16,6 +16,7 @@ from searchtrail.storage.scratch import materialize
 WHOLE_FILE_BYTES = 4 * 1024 * 1024
 # Writers mark unfinished and bookkeeping files with these first characters.
 HIDDEN_PREFIXES = ("_", ".")
+UPLOAD_SUFFIX = "._COPYING_"
 
 # The extensions of the compression formats that Spark's text reader unpacks.
 _COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
@@ -33,6 +34,9 @@ def read_logs(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE
     files are recognised by their extension. Small files are packed into tasks and numbered without a
     shuffle; a file of any size is read in parallel and never held in memory.
 
+    Files whose name starts with ``_`` or ``.`` are hidden. So are those ending in ``._COPYING_``, the mark of
+    an upload to HDFS that is still running.
+
     A blank, missing or unreadable path and a folder without visible entries are refused.
     """
     small_files, large_lines = _read_by_size(spark, path, whole_file_bytes)

@@ -85,3 +85,9 @@ def test_blank_target_arguments_are_refused(spark, target):
 def test_missing_and_mistyped_columns_are_named(spark):
     with pytest.raises(SchemaError, match="line_no must be bigint but is string; line must be string but is missing"):
         LINES.check(spark.createDataFrame([], "source string, line_no string"))
+
+
+@pytest.mark.parametrize("name", ["_ids.txt", ".ids", "ids._COPYING_"])
+def test_a_target_file_may_have_a_name_that_would_hide_a_log(spark, tmp_path, name):
+    folder = write_folder(tmp_path, {name: "LAW_1\n LAW_2\n"})
+    assert tuples(load_targets(spark, f"{folder}/{name}")) == [("LAW_1",), ("LAW_2",)]
