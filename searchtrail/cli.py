@@ -3,6 +3,7 @@
 import argparse
 import sys
 from collections.abc import Sequence
+from datetime import date
 from inspect import signature
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,8 @@ from searchtrail.operators.counts import SCOPES
 from searchtrail.operators.matching import MATCHABLE_EVENTS
 from searchtrail.plans.daily_opens import run_daily_opens
 from searchtrail.plans.event_count import run_event_count
+from searchtrail.plans.ingest import IngestedLogs
+from searchtrail.plans.inputs import LogArgument
 from searchtrail.storage.reports import check_output_path
 from searchtrail.storage.tables import replace_table
 from searchtrail.vocabulary import DOC_OPEN, EVENT_WORDS
@@ -49,7 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--output", required=True, help="the folder of the report, which is replaced")
     report.add_argument("--scope", choices=SCOPES, default="block", help="'file' applies the legacy rule")
     report.add_argument("--id-pattern", default=STANDARD_SHAPES.search_id, help="a search id, for block scope")
-    report.add_argument("--doc-pattern", default=STANDARD_SHAPES.document, help="a document id, for block scope")
+    report.add_argument("--ingested", action="store_true", help="logs is the output of log_ingest; skip the parsing")
+    report.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="with --ingested")
     report.add_argument("--many-files", action="store_true", help="write in parallel instead of as one file")
 
     counts = commands.add_parser("event-count", parents=[report], help="count targets in one type of event")
@@ -61,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     opens.add_argument("search_event", choices=MATCHABLE_EVENTS)
     opens.add_argument("open_event", choices=[DOC_OPEN], nargs="?", default=DOC_OPEN)
     opens.add_argument("--chronological", action="store_true", help="sort by the calendar, not by the printed date")
+    opens.add_argument("--doc-pattern", default=STANDARD_SHAPES.document, help="a document id, for block scope")
     opens.set_defaults(run=_daily_opens)
 
     query = commands.add_parser("query", help="run a named query on a folder of Parquet tables")
@@ -74,15 +79,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _logs(spark: SparkSession, arguments: argparse.Namespace) -> LogArgument:
+    if arguments.ingested:
+        return IngestedLogs.load(spark, arguments.logs).between(*arguments.days or ())
+    if arguments.days:
+        raise InvalidArgumentError("--days needs --ingested")
+    return arguments.logs
+
+
 def _event_count(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_event_count(
         spark,
-        arguments.logs,
+        _logs(spark, arguments),
         arguments.event,
         arguments.target,
         arguments.output,
         scope=arguments.scope,
-        shapes=TokenShapes(arguments.id_pattern, arguments.doc_pattern),
+        shapes=TokenShapes(search_id=arguments.id_pattern),
         single_file=not arguments.many_files,
     )
 
@@ -90,7 +103,7 @@ def _event_count(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _daily_opens(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_daily_opens(
         spark,
-        arguments.logs,
+        _logs(spark, arguments),
         arguments.search_event,
         arguments.open_event,
         arguments.output,

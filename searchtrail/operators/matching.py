@@ -41,6 +41,12 @@ def tally_lines(
     return tally_keys(log.occurrences([search_event]), log.opens, [search_event])
 
 
+def tally_mentions(mentions: DataFrame, search_event: str = QUICK_SEARCH) -> DataFrame:
+    """:func:`tally_keys` of a stored table of distinct mentions, without parsing."""
+    events = [search_event, DOC_OPEN]
+    return _count_by_event(mentions.where(F.col("event").isin(events)), events)
+
+
 def matched_open_counts(tallies: DataFrame, search_event: str = QUICK_SEARCH, scope: str = "block") -> DataFrame:
     """``open_count`` for each key that was both returned and opened.
 
@@ -60,8 +66,7 @@ def daily_open_counts(
 
 def open_counts_of_mentions(mentions: DataFrame, search_event: str = QUICK_SEARCH) -> DataFrame:
     """:func:`daily_open_counts` from a stored table of distinct mentions, without parsing."""
-    events = [search_event, DOC_OPEN]
-    return matched_open_counts(_count_by_event(mentions.where(F.col("event").isin(events)), events), search_event)
+    return matched_open_counts(tally_mentions(mentions, search_event), search_event)
 
 
 def traced_opens(log: EventLog) -> DataFrame:

@@ -21,7 +21,8 @@ def over_terms(select: str, lines: str = "table_lines") -> str:
     :param lines: ``table_lines`` to read the shipped lines, ``file_lines`` to read the delivered files,
         or ``merged_lines`` for the former overridden by the latter.
     """
-    inputs, terms = (",\n".join(map(table_statement, names)) for names in (_SHARED_RELATIONS[:2], _SHARED_RELATIONS[2:]))
+    shared = list(map(table_statement, _SHARED_RELATIONS))
+    inputs, terms = ",\n".join(shared[:2]), ",\n".join(shared[2:])
     return f"WITH {inputs},\nlines AS (FROM {lines}),\n{terms}\nFROM (\n{select}\n)"
 
 

@@ -7,9 +7,10 @@ from searchtrail.errors import require_one_of
 from searchtrail.functions.times import report_date_text
 from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
 from searchtrail.operators.counts import SCOPES
-from searchtrail.operators.matching import MATCHABLE_EVENTS, matched_open_counts, tally_lines
+from searchtrail.operators.matching import MATCHABLE_EVENTS, matched_open_counts, tally_lines, tally_mentions
 from searchtrail.operators.ordered import number_rows
 from searchtrail.operators.quality import require_mentions
+from searchtrail.plans.ingest import IngestedLogs
 from searchtrail.plans.inputs import LogArgument, open_logs
 from searchtrail.storage.reports import FIELD_SEPARATOR, write_report
 from searchtrail.storage.scratch import materialize
@@ -33,7 +34,7 @@ def run_daily_opens(
     The earlier report stays as it is if an argument is refused, or if the logs hold no mentions of
     the search event or no opens, which usually means that the wrong logs were given.
 
-    :param logs: a text file, a folder of them, or a line table.
+    :param logs: a text file, a folder of them, a line table, or ingested tables, which need no parsing.
     :param scope: ``block``, or ``file`` for the legacy rule.
     :param shapes: what search ids and documents look like in block scope.
     :param chronological: see :func:`order_report`.
@@ -41,10 +42,13 @@ def run_daily_opens(
     require_one_of(search_event, MATCHABLE_EVENTS, "search event")
     require_one_of(open_event, [DOC_OPEN], "open event")
     require_one_of(scope, SCOPES, "scope")
+    logs = open_logs(spark, logs, output, scope, shapes)
+    if isinstance(logs, IngestedLogs):
+        tallies = tally_mentions(logs.mentions_of([search_event, open_event]), search_event)
+    else:
+        tallies = tally_lines(logs, search_event, scope, shapes)
     found = Observation()
-    tallies = tally_lines(open_logs(spark, logs, output), search_event, scope, shapes).observe(
-        found, *(F.sum(event).alias(event) for event in (search_event, open_event))
-    )
+    tallies = tallies.observe(found, *(F.sum(event).alias(event) for event in (search_event, open_event)))
     counts = materialize(matched_open_counts(tallies, search_event, scope), "open-counts")
     require_mentions(found.get)
     report = order_report(counts, chronological)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from searchtrail.errors import require_one_of
 from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
 from searchtrail.operators.counts import SCOPES, count_targets
+from searchtrail.plans.ingest import IngestedLogs
 from searchtrail.plans.inputs import LogArgument, open_logs
 from searchtrail.sources.targets import TargetArgument, load_targets
 from searchtrail.storage.reports import FIELD_SEPARATOR, write_report
@@ -26,16 +27,20 @@ def run_event_count(
 ) -> DataFrame:
     """Count the targets, replace the report at ``output`` and return ``(event, doc_id, mention_count)``.
 
-    :param logs: a text file, a folder of them, or a line table.
+    :param logs: a text file, a folder of them, a line table, or ingested tables, which need no parsing.
     :param target: a file of targets, a comma list or one id. Every target gets a line, 0 if unseen.
     :param scope: ``block``, or ``file`` for the legacy rule.
-    :param shapes: what search ids and documents look like in block scope.
+    :param shapes: what search ids look like in block scope. A target needs no shape.
     """
     require_one_of(event, EVENT_WORDS, "event")
     require_one_of(scope, SCOPES, "scope")
     targets = load_targets(spark, target)
-    lines = open_logs(spark, logs, output)
-    counts = materialize(count_targets(lines, targets, [event], scope, shapes), "event-counts")
+    logs = open_logs(spark, logs, output, scope, shapes)
+    if isinstance(logs, IngestedLogs):
+        counts = logs.count_targets(targets, [event])
+    else:
+        counts = count_targets(logs, targets, [event], scope, shapes)
+    counts = materialize(counts, "event-counts")
     write_event_counts(counts, output, single_file)
     return counts
 

@@ -1,27 +1,76 @@
 """Parse raw lines once into typed tables by day, so that later reports need no parsing."""
 
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from searchtrail.functions.tokens import normalize_query
+from searchtrail.errors import InvalidArgumentError, require_one_of
+from searchtrail.functions.tokens import STANDARD_SHAPES, normalize_query
 from searchtrail.operators.blocks import BLOCK_KEY
+from searchtrail.operators.counts import count_mentions, fill_zeros
+from searchtrail.operators.joins import attach
 from searchtrail.operators.quality import check_blocks
 from searchtrail.sources.tables import LINES
+from searchtrail.storage.paths import StoragePath, escape_glob
 from searchtrail.storage.reports import check_output_path
 from searchtrail.storage.scratch import scratch_scope
-from searchtrail.storage.tables import replace_table
+from searchtrail.storage.tables import read_table, replace_table
 from searchtrail.vocabulary import DOCUMENT_EVENTS
 
+# A table by day has no file at all if it is empty, so its schema cannot be left to the reader.
+_SCHEMAS = {
+    "blocks": "source string, block_no bigint, session_no bigint, first_line_no bigint, event string, "
+    "ts timestamp_ntz, search_id string, query_text string, event_date date",
+    "mentions": "source string, event string, ts timestamp_ntz, event_date date, search_id string, doc_id string",
+}
 
-class IngestedLogs(NamedTuple):
-    """The stored tables. ``blocks`` and ``mentions`` are partitioned by ``event_date``."""
 
+@dataclass(frozen=True)
+class IngestedLogs:
+    """The tables stored below ``root``. ``blocks`` and ``mentions`` are partitioned by ``event_date``."""
+
+    root: str
     blocks: DataFrame
     mentions: DataFrame
     quarantine: DataFrame
 
+    def __iter__(self) -> Iterator[DataFrame]:
+        return iter((self.blocks, self.mentions, self.quarantine))
+
+    @classmethod
+    def load(cls, spark: SparkSession, root: str) -> "IngestedLogs":
+        """The tables that :func:`ingest_lines` left below ``root``. Both reports take them in place of raw logs."""
+        for name in (*_SCHEMAS, "quarantine"):
+            if not StoragePath(spark, f"{root}/{name}").exists():
+                raise InvalidArgumentError(f"there is no table {name} below {root}")
+        blocks, mentions = (
+            spark.read.schema(ddl).parquet(escape_glob(f"{root}/{name}")).to(StructType.fromDDL(ddl))
+            for name, ddl in _SCHEMAS.items()
+        )
+        return cls(root, blocks, mentions, read_table(spark, f"{root}/quarantine"))
+
+    def between(self, first_day: date = date.min, last_day: date = date.max) -> "IngestedLogs":
+        """Only the blocks and mentions of these days and those between. No other day's files are read."""
+        chosen = F.col("event_date").between(first_day.isoformat(), last_day.isoformat())
+        return replace(self, blocks=self.blocks.where(chosen), mentions=self.mentions.where(chosen))
+
+    def mentions_of(self, events: Sequence[str]) -> DataFrame:
+        """The mentions of some events. A card's tail is not stored apart, so its end marker is refused."""
+        for event in events:
+            require_one_of(event, DOCUMENT_EVENTS, "stored event")
+        return self.mentions.where(F.col("event").isin(*events))
+
+    def count_targets(self, targets: DataFrame, events: Sequence[str]) -> DataFrame:
+        """``(event, doc_id, mention_count)`` for each event and target. Only documents are stored, and may be asked."""
+        if other := targets.where(~F.col("doc_id").rlike(rf"\A(?:{STANDARD_SHAPES.document})\z")).first():
+            raise InvalidArgumentError(f"{other.doc_id!r} is no document, and can be counted in raw logs only")
+        found = attach(self.mentions_of(events), targets, ["doc_id"], "left_semi")
+        return fill_zeros(count_mentions(found), targets, events)
+
     def summary(self) -> DataFrame:
         """Per day and event: the stored blocks and their sources, the stored mentions and their documents."""
         key = ["event_date", "event"]
@@ -55,6 +104,7 @@ def ingest_lines(lines: DataFrame, output: str, on_error: str = "skip") -> Inges
             "event_date",
         )
         return IngestedLogs(
+            output,
             replace_table(blocks, f"{output}/blocks", "event_date"),
             replace_table(checked.log.mentions(), f"{output}/mentions", "event_date"),
             replace_table(checked.rejected_parts, f"{output}/quarantine"),

@@ -2,15 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from searchtrail.errors import InvalidArgumentError
+from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
+from searchtrail.plans.ingest import IngestedLogs
 from searchtrail.sources.tables import LINES
 from searchtrail.sources.text_logs import locate_logs, read_log_chunks
 from searchtrail.storage.reports import check_output_path
 
-LogArgument = str | DataFrame
+LogArgument = str | DataFrame | IngestedLogs
 
 
-def open_logs(spark: SparkSession, logs: LogArgument, output: str) -> DataFrame:
-    """The log table for a path or a table, once it is clear that ``output`` may safely be replaced."""
+def open_logs(
+    spark: SparkSession, logs: LogArgument, output: str, scope: str, shapes: TokenShapes
+) -> DataFrame | IngestedLogs:
+    """The logs to count in, once it is clear that they suit the rule and that ``output`` may safely be replaced."""
+    if isinstance(logs, IngestedLogs):
+        if (scope, shapes) != ("block", STANDARD_SHAPES):
+            raise InvalidArgumentError("ingested tables were parsed in block scope with the standard patterns")
+        check_output_path(spark, output, logs.root)
+        return logs
     if isinstance(logs, DataFrame):
         check_output_path(spark, output)
         return LINES.check(logs)

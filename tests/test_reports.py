@@ -1,13 +1,18 @@
 """The two text reports from raw files, against results traced by hand."""
 
+from datetime import date
+
 import pytest
 
 from searchtrail import (
     DataQualityError,
+    IngestedLogs,
     InvalidArgumentError,
     count_targets,
     daily_open_counts,
+    ingest_lines,
     load_targets,
+    read_logs,
     run_daily_opens,
     run_event_count,
 )
@@ -163,3 +168,27 @@ def test_named_queries_run_from_the_command_line(spark, small_dir, tmp_path, cap
     assert main(["query", "event_presence", small_dir, "--result", str(tmp_path / "result")], spark) == 0
     assert spark.read.parquet(str(tmp_path / "result")).where("present").count() == 3
     assert main(["query", "event_presence", small_dir, "--output", str(tmp_path / "other")], spark) == 1
+
+
+@pytest.mark.parametrize("report", [["daily-opens", "QS"], ["event-count", "DOC_OPEN", "LAW_7,REG030_1,UNSEEN_1"]])
+def test_reports_from_ingested_tables_equal_those_from_raw_logs(spark, logs, tmp_path, output, report):
+    (command, *arguments), root = report, str(tmp_path / "ingested")
+    ingest_lines(read_logs(spark, logs), root)
+    assert main([command, logs, *arguments, "--output", output], spark) == 0
+    expected = report_lines(output)
+    assert main([command, root, *arguments, "--ingested", "--output", f"{output}-stored"], spark) == 0
+    assert report_lines(f"{output}-stored") == expected != [[]]
+
+
+def test_ingested_tables_are_pruned_by_day_and_refuse_what_they_lack(spark, logs, tmp_path, output):
+    ingest_lines(read_logs(spark, logs), str(tmp_path / "ingested"))
+    stored, day = IngestedLogs.load(spark, str(tmp_path / "ingested")), date(2020, 3, 1)
+    plan = stored.between(day, day).mentions._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    report = run_daily_opens(spark, stored.between(day, day), "QS", "DOC_OPEN", output)
+    assert {row.event_date for row in report.collect()} == {day}
+    for event, target, scope in [("CARD_SEARCH_END", "A_7", "block"), ("QS", "1001", "block"), ("QS", "A_7", "file")]:
+        with pytest.raises(InvalidArgumentError):
+            run_event_count(spark, stored, event, target, output, scope=scope)
+    with pytest.raises(InvalidArgumentError):
+        run_event_count(spark, stored, "QS", "LAW_7", stored.root)
