@@ -24,9 +24,10 @@ _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments
     complementary consent contentinfo cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar
     navigation newsletter notice pager pagination popup promo related replies share sharing sidebar social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    sponsored subscribe teaser toolbar topbar widget""".split()
 )
-_ARTICLE_NAMES = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)|article")
+_ARTICLE_WORDS = ("article", "entry", "post", "story")
+_ARTICLE_NAMES = re.compile(rf"(?:{'|'.join(_ARTICLE_WORDS)})[-_]*(?:body|content|text)|article")
 # An open element that the start of one of these others closes.
 _CLOSED_BY = {
     "p": _BLOCKS - {"br"},
@@ -46,10 +47,14 @@ _MARKUP = re.compile(
 )
 _RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in _RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
-_IN_FURNITURE, _IN_MAIN, _IN_ARTICLE, _IN_PROSE, _IN_HEADER, _IN_FORM, _IN_LINK, _IN_TITLE = (1 << n for n in range(8))
+# What a piece of text stands in, as bits. An article is *wrapped* if it, or an element around it, looks like furniture.
+_IN_FURNITURE, _IN_MAIN, _IN_ARTICLE, _IN_WRAPPED, _IN_PROSE, _IN_HEADER, _IN_FORM, _IN_LINK, _IN_TITLE = (
+    1 << bit for bit in range(9)
+)
 
 
 class Line(NamedTuple):
@@ -63,20 +68,23 @@ class Line(NamedTuple):
 def page_lines(page: str) -> list[Line]:
     """The lines in page order, with character references decoded and ASCII white space as single spaces.
 
-    Furniture is what tags, roles or class names declare to be so, and whatever lies outside a declared
+    Furniture is what tags, roles or class names declare to be so, and all but a headline outside a declared
     article. Content is the prose inside a declared article.
     """
     blocks = list(_blocks(page))
-    shown = [flags for _, flags in blocks if not flags & _IN_FURNITURE]
+    unwanted = _IN_FURNITURE | _IN_HEADER
+    # A wrapped article is a comment or teaser, and a form is for input, unless it holds all the text or the only
+    # headlines. Then it is the layout of the whole page.
+    for wrapper in (_IN_WRAPPED, _IN_FORM):
+        shown = [flags for _, flags in blocks if not flags & unwanted]
+        if not all(flags & wrapper for flags in [flags for flags in shown if flags & _IN_TITLE] or shown):
+            unwanted |= wrapper
+    shown = [flags for _, flags in blocks if not flags & unwanted]
     region = next((flag for flag in (_IN_ARTICLE, _IN_MAIN) if any(flags & flag for flags in shown)), 0)
-    # Some sites wrap the whole page in one form.
-    unwanted = _IN_FURNITURE | _IN_HEADER | (_IN_FORM if any(not flags & _IN_FORM for flags in shown) else 0)
-    if not region:
-        unwanted |= _IN_LINK
     lines = []
     for text, flags in blocks:
-        is_headline = _has(flags, _IN_MAIN | _IN_TITLE)
-        is_furniture = bool(flags & unwanted) or not (_has(flags, region) or is_headline)
+        is_astray = not flags & region if region else flags & _IN_LINK
+        is_furniture = bool(flags & unwanted or (is_astray and not flags & _IN_TITLE))
         lines.append(Line(text, is_furniture, not is_furniture and _has(flags, _IN_ARTICLE | _IN_PROSE)))
     return lines
 
@@ -140,8 +148,10 @@ class _OpenElements:
         _, flags, block, block_flags = self._stack[-1]
         own = _own_flags(name, attributes) if len(attributes) < 200 else _own_flags.__wrapped__(name, attributes)
         if own & (_IN_ARTICLE | _IN_MAIN):
-            flags &= ~_IN_FORM
-        flags |= own
+            flags = (flags | own) & ~_IN_FORM
+            flags = flags & ~_IN_FURNITURE | _IN_WRAPPED if flags & _IN_FURNITURE else flags
+        else:
+            flags |= own
         if flags & (_IN_ARTICLE | _IN_MAIN):
             flags &= ~_IN_HEADER
         self._stack.append((name, flags, name, flags) if name in _BLOCKS else (name, flags, block, block_flags))
@@ -157,7 +167,7 @@ class _OpenElements:
 
 @lru_cache(maxsize=8_192)
 def _own_flags(name: str, attributes: str) -> int:
-    values = {key: "".join(forms) for key, *forms in _ATTRIBUTE.findall(attributes.lower())}
+    values = {key: "".join(forms) for key, *forms in _ATTRIBUTE.findall(_HUMP.sub("-", attributes).lower())}
     # Classes of the whole page or of the article describe its layout, and those in code its syntax. The
     # ids of headings repeat their words.
     keys = () if name in ("html", "body", "main", "code") else ("class",) if name[1:].isdigit() else ("class", "id")
@@ -175,7 +185,7 @@ def _own_flags(name: str, attributes: str) -> int:
         _IN_MAIN: name == "main" or values.get("role") == "main",
         _IN_ARTICLE: any(map(_ARTICLE_NAMES.fullmatch, (name, values.get("itemprop", ""), *names))),
         _IN_PROSE: name in _PROSE,
-        _IN_HEADER: name == "header" or "header" in words,
+        _IN_HEADER: "header" in {name, *words} and words.isdisjoint(_ARTICLE_WORDS),
         _IN_FORM: name == "form",
         _IN_LINK: name == "a" and "href" in values,
         _IN_TITLE: name == "h1",

@@ -58,6 +58,9 @@ def test_long_pages_are_aligned_from_landmarks():
         ("<p>out<article><header><h1>t</h1></header><p>in<div class='x ad-slot'>ad</div></article>out", ["t", "in"]),
         ("<article><p>in</article><div id=comments><article><p>first!</article></div>", ["in"]),
         ("<main><h1>t</h1><p>teaser<article><p>in</article></main>", ["t", "in"]),
+        ("<div class=sidebar-layout><article><h1>t</h1><p>in<aside>a</aside></article>side</div>", ["t", "in"]),
+        ("<div class=post-header><h1>t</h1></div><div class=postBody><p>in</div>out", ["t", "in"]),
+        ("<h1>t</h1><p>text<div class=cookieBanner>c</div><article class=comment>first!</article>", ["t", "text"]),
         ("<body class=sidebar><div class=has-sidebar><h2 id=social-life>t</h2>", ["t"]),
         ("<p>a <button>Like</button>b<span hidden>c</span><p style='display: none'>d", ["a b"]),
         ("<div><a href=/>Home</a> | <a href=/b>Blog</a></div><p>See <a href=/c>this</a>", ["See this"]),
