@@ -10,7 +10,8 @@ keys sort from rare to common.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from searchtrail.llm.arrays import distinct, look_up, mix, runs
@@ -30,6 +31,8 @@ from searchtrail.tuning import prompt_shuffle_cleanup
 
 # About so many (shingle, document) postings are sorted at once.
 BUCKET_POSTINGS = 1_000_000
+# With more buckets, a batch would have too few postings for each to pack them. They then travel in two steps.
+MAX_FAN_OUT = 16_384
 # The commonest shingles are spread over all buckets, so their counts are broadcast: 4 MB at most.
 MAX_HOT_SHINGLES = 250_000
 HOT_DOCUMENTS = 1_000
@@ -47,6 +50,24 @@ _SETS = (
 )
 
 
+@dataclass(frozen=True)
+class _Exchange:
+    """Sends ``(doc_id, value)`` pairs to their buckets in packed rows, each meant for ``span`` buckets at first."""
+
+    bucket_of: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    span: int
+
+    def pack(self, doc_ids: np.ndarray, values: np.ndarray) -> dict:
+        return _pack(self.bucket_of(doc_ids, values) // self.span, doc_ids, values)
+
+    def deliver(self, packets: DataFrame) -> GroupedData:
+        if self.span > 1:
+            gathered = packets.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+            onward = _Exchange(self.bucket_of, span=1)
+            packets = map_batches(gathered, lambda batch: [onward.pack(*_unpack(batch))], _PACKETS)
+        return packets.groupBy("bucket")
+
+
 def ordered_shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """A stored table with one row per ``doc_id``: its number of input rows and of different shingles.
 
@@ -69,29 +90,32 @@ def ordered_shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> Da
     hot = _hot_shingles(tallies.where("is_shingle"))
     packet_schema, set_schema = arrow_schema(_PACKETS), arrow_schema(_SETS)
 
+    def bucket_by_shingle(doc_ids: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+        destinations, is_hot = shingles % buckets, look_up(*hot.value, shingles) > 0
+        destinations[is_hot] = _document_bucket(doc_ids[is_hot], buckets)
+        return destinations
+
+    span = 1 if buckets <= MAX_FAN_OUT else math.isqrt(buckets)
+    to_shingles = _Exchange(bucket_by_shingle, span)
+    to_documents = _Exchange(lambda doc_ids, _: _document_bucket(doc_ids, buckets), span)
+
     def send_postings(batch: pa.RecordBatch) -> Iterator[Columns]:
         sizes, shingles = _shingle_sets(batch, width)
-        doc_ids = np.repeat(batch["doc_id"].to_numpy(), sizes)
-        is_hot = look_up(*hot.value, shingles) > 0
-        destinations = shingles % buckets
-        destinations[is_hot] = _document_bucket(doc_ids[is_hot], buckets)
-        yield _pack(destinations, doc_ids, shingles)
+        yield to_shingles.pack(np.repeat(batch["doc_id"].to_numpy(), sizes), shingles)
 
     def return_shared(packets: pa.Table) -> pa.Table:
-        doc_ids, keys = _shared_keys(*_unpack(packets), hot.value)
-        return pa.table(_pack(_document_bucket(doc_ids, buckets), doc_ids, keys), packet_schema)
+        return pa.table(to_documents.pack(*_shared_keys(*_unpack(packets), hot.value)), packet_schema)
 
     def send_sizes(batch: pa.RecordBatch) -> Iterator[Columns]:
-        doc_ids = batch["id"].to_numpy()
-        yield _pack(_document_bucket(doc_ids, buckets), doc_ids, batch["tally"].to_numpy())
+        yield to_documents.pack(batch["id"].to_numpy(), batch["tally"].to_numpy())
 
     def assemble(sizes: pa.Table, shared: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(_describe_sets(_unpack(sizes), _unpack(shared), threshold)), set_schema)
 
-    shared = map_batches(texts, send_postings, _PACKETS).groupBy("bucket").applyInArrow(return_shared, _PACKETS)
+    shared = to_shingles.deliver(map_batches(texts, send_postings, _PACKETS)).applyInArrow(return_shared, _PACKETS)
     sizes = map_batches(tallies.where("NOT is_shingle"), send_sizes, _PACKETS)
+    by_document = to_documents.deliver(sizes).cogroup(to_documents.deliver(shared))
     with prompt_shuffle_cleanup(docs.sparkSession):
-        by_document = sizes.groupBy("bucket").cogroup(shared.groupBy("bucket"))
         sets = materialize(by_document.applyInArrow(assemble, _SETS), "shingle-sets")
     release(tallies)
     return sets
@@ -190,7 +214,7 @@ def _pack(destinations: np.ndarray, doc_ids: np.ndarray, values: np.ndarray) ->
     return {"bucket": destinations[order[starts]], "postings": packets}
 
 
-def _unpack(packets: pa.Table) -> np.ndarray:
+def _unpack(packets: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The documents and the values of packed rows, as the two rows of an array."""
     decompress = zstandard.ZstdDecompressor().decompress
     planes = (np.frombuffer(decompress(packet.as_py()), np.uint8).reshape(16, -1) for packet in packets["postings"])

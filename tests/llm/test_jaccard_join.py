@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from searchtrail.llm import jaccard_join, queries
+from searchtrail.llm import jaccard_join, queries, shingle_sets
 from searchtrail.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from searchtrail.llm.shingle_sets import MAX_MATCHES, adaptive_prefix
 from tests.llm.corpus import by_sql, prose, texts_table, words
@@ -38,8 +38,13 @@ def test_the_sample_documents_equal_their_sql(spark, medium_dir):
     assert_same_rows(queries.near_duplicate_groups(spark, medium_dir), expected)
 
 
-@pytest.mark.parametrize("width, threshold", [(5, 0.75), (1, 0.5)])
-def test_drifting_copies_equal_brute_force(spark, width, threshold):
+@pytest.mark.parametrize(
+    "width, threshold, sizing",
+    [(5, 0.75, {}), (1, 0.5, {"BUCKET_POSTINGS": 200, "MAX_FAN_OUT": 8, "HOT_DOCUMENTS": 20})],
+)
+def test_drifting_copies_equal_brute_force(spark, monkeypatch, width, threshold, sizing):
+    for name, value in sizing.items():
+        monkeypatch.setattr(shingle_sets, name, value)
     draw = random.Random(width)
     texts = [words(draw.choice([2, 6, 12, 40, 90]), seed) for seed in range(25)]
     for seed in range(400):
