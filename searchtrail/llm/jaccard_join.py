@@ -124,7 +124,7 @@ class JaccardJoin:
             postings.groupBy("key", "group")
             .count()
             .groupBy("key")
-            .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
+            .agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
             .where("groups > 1")
         )
         contested = materialize(
