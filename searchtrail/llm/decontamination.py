@@ -18,7 +18,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark import Broadcast
@@ -61,11 +61,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, rule: MatchRule = Matc
 
     The span is that of the most similar place, the first of equals, in code points from 0 with the end excluded.
     """
-    found = None
+    found = []
     for matches in _match_columns(items, rule):
-        more = docs.select("doc_id", F.inline(matches))
-        found = more if found is None else materialize(found, "contamination").union(more)
-    return found
+        # Earlier passes are stored, so that executors hold one index at a time.
+        if found:
+            found[-1] = materialize(found[-1], "contamination")
+        found.append(docs.select("doc_id", F.inline(matches)))
+    return reduce(DataFrame.union, found)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
