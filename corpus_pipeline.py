@@ -23,24 +23,24 @@ from searchtrail.storage.scratch import materialize_alone, release
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, null and blank texts included. It learns from the folder's labels."""
     classifier = TextClassifier.fit(DOCUMENTS.load(spark, sf_dir), LABELS.load(spark, sf_dir))
-    return drop_low_quality(_documents(docs), classifier, *document_site())
+    return drop_low_quality(DOCUMENTS.check(docs), classifier, *document_site())
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact or near copies, keep one row with the least id. Texts without words all stay."""
-    return drop_near_duplicates(_documents(docs))
+    return drop_near_duplicates(DOCUMENTS.check(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that contains an item of the folder's benchmark. Null and empty texts stay."""
-    return drop_contaminated(_documents(docs), BENCHMARK.load(spark, sf_dir))
+    return drop_contaminated(DOCUMENTS.check(docs), BENCHMARK.load(spark, sf_dir))
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by surrogates, and recount ``n_chars`` where the text changed. Every row stays."""
-    replaced = replace_pii(_documents(docs), pii_key(spark), count_as="n_replaced")
+    replaced = replace_pii(DOCUMENTS.check(docs), pii_key(spark), count_as="n_replaced")
     n_chars = F.when(F.col("n_replaced") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return _documents(replaced.withColumn("n_chars", n_chars))
+    return DOCUMENTS.check(replaced.withColumn("n_chars", n_chars))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,7 +78,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
-
-
-def _documents(rows: DataFrame) -> DataFrame:
-    return rows.select(*DOCUMENTS.columns)

@@ -1,11 +1,34 @@
 """The corpus tables of a data folder."""
 
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from searchtrail.errors import SchemaError
 from searchtrail.sources.tables import InputTable
 
-DOCUMENTS = InputTable(
-    "documents", {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
+
+@dataclass(frozen=True)
+class CorpusTable(InputTable):
+    """Corpora come from many tools, so columns are cast to their declared types, and ``optional`` ones may lack."""
+
+    optional: tuple[str, ...] = ()
+
+    def check(self, rows: DataFrame) -> DataFrame:
+        present = rows.columns
+        if missing := [name for name in self.columns if name not in (*present, *self.optional)]:
+            raise SchemaError(f"{self.name} lacks {', '.join(missing)}")
+        values = {name: F.col(name) if name in present else F.lit(None) for name in self.columns}
+        return rows.select(*(values[name].cast(kind).alias(name) for name, kind in self.columns.items()))
+
+
+DOCUMENTS = CorpusTable(
+    "documents",
+    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    optional=("lang", "source", "n_chars"),
 )
-LABELS = InputTable("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
-BENCHMARK = InputTable("benchmark", {"item_id": "bigint", "text": "string"})
-PAGES = InputTable("pages", {"page_id": "bigint", "url": "string", "html": "string"})
-EMBEDDINGS = InputTable("embeddings", {"vec_id": "bigint", "embedding": "array<float>"})
+LABELS = CorpusTable("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
+BENCHMARK = CorpusTable("benchmark", {"item_id": "bigint", "text": "string"})
+PAGES = CorpusTable("pages", {"page_id": "bigint", "url": "string", "html": "string"})
+EMBEDDINGS = CorpusTable("embeddings", {"vec_id": "bigint", "embedding": "array<double>"})
