@@ -7,6 +7,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+# A declared article without a headline is trusted only if it holds this share of the page's text.
+ARTICLE_SHARE = 0.2
+
 _BLOCKS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary
@@ -49,6 +52,12 @@ _RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Headings after which readers' comments or links to other pages follow, in English, German, French and Spanish.
+_APPENDIX_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader )?comments?|responses|replies|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 # What a piece of text stands in, as bits. An article is *wrapped* if it, or an element around it, looks like furniture.
@@ -79,8 +88,7 @@ def page_lines(page: str) -> list[Line]:
         shown = [flags for _, flags in blocks if not flags & unwanted]
         if not all(flags & wrapper for flags in [flags for flags in shown if flags & _IN_TITLE] or shown):
             unwanted |= wrapper
-    shown = [flags for _, flags in blocks if not flags & unwanted]
-    region = next((flag for flag in (_IN_ARTICLE, _IN_MAIN) if any(flags & flag for flags in shown)), 0)
+    region = _declared_region([(text, flags) for text, flags in blocks if not flags & (unwanted | _IN_LINK)])
     lines = []
     for text, flags in blocks:
         is_astray = not flags & region if region else flags & _IN_LINK
@@ -89,6 +97,16 @@ def page_lines(page: str) -> list[Line]:
     return lines
 
 
+def _declared_region(blocks: list[tuple[str, int]]) -> int:
+    """The flag of the narrowest element that holds the main text, or 0. Some pages declare only teasers as articles."""
+    for region in (_IN_ARTICLE, _IN_MAIN):
+        inside = [(text, flags) for text, flags in blocks if flags & region]
+        size, total = (sum(len(text) for text, _ in part) for part in (inside, blocks))
+        if inside and (size >= ARTICLE_SHARE * total or any(flags & _IN_TITLE for _, flags in inside)):
+            return region
+    return 0
+
+
 def _has(flags: int, wanted: int) -> bool:
     return flags & wanted == wanted
 
@@ -103,6 +121,10 @@ def _blocks(page: str) -> Iterator[tuple[str, int]]:
                 common &= -1 if text.isspace() else elements.flags
         if name in _BLOCKS and pieces:
             line = b" ".join("".join(pieces).encode().split()).decode().strip()
+            if is_end and name[1:].isdigit() and _is_appendix(line, common):
+                elements.close(name)
+                elements.make_furniture()
+                common |= _IN_FURNITURE
             if line:
                 yield line, common
             pieces, common = [], -1
@@ -112,6 +134,10 @@ def _blocks(page: str) -> Iterator[tuple[str, int]]:
             elements.open(name, attributes)
 
 
+def _is_appendix(heading: str, flags: int) -> bool:
+    return not flags & (_IN_ARTICLE | _IN_TITLE) and bool(_APPENDIX_HEADING.fullmatch(heading))
+
+
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each tag with the text before it. Comments, declarations and raw elements come as tags without a name."""
     position = 1 if page.startswith("\ufeff") else 0
@@ -140,6 +166,11 @@ class _OpenElements:
         _, flags, _, block_flags = self._stack[-1]
         return bool(flags & ~block_flags & _IN_FURNITURE)
 
+    def make_furniture(self) -> None:
+        """Count the rest of the innermost element as furniture."""
+        name, flags, block, block_flags = self._stack.pop()
+        self._stack.append((name, flags | _IN_FURNITURE, block, block_flags | _IN_FURNITURE))
+
     def open(self, name: str, attributes: str) -> None:
         if name == "a":
             self.close("a")
@@ -147,11 +178,11 @@ class _OpenElements:
             self.close(self._stack[-1][2])
         _, flags, block, block_flags = self._stack[-1]
         own = _own_flags(name, attributes) if len(attributes) < 200 else _own_flags.__wrapped__(name, attributes)
+        flags |= own
         if own & (_IN_ARTICLE | _IN_MAIN):
-            flags = (flags | own) & ~_IN_FORM
-            flags = flags & ~_IN_FURNITURE | _IN_WRAPPED if flags & _IN_FURNITURE else flags
-        else:
-            flags |= own
+            flags &= ~_IN_FORM
+            if flags & _IN_FURNITURE and not flags & _IN_WRAPPED:
+                flags ^= _IN_FURNITURE | _IN_WRAPPED
         if flags & (_IN_ARTICLE | _IN_MAIN):
             flags &= ~_IN_HEADER
         self._stack.append((name, flags, name, flags) if name in _BLOCKS else (name, flags, block, block_flags))

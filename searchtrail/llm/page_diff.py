@@ -6,7 +6,8 @@ aligned by longest common subsequence, and the shared lines are deleted.
 
 Explicit markup corrects the two faults of differencing. Declared furniture goes even if it changes from
 page to page, as adverts and comments do. Prose in a declared article stays even if the neighbour repeats it.
-A neighbour that would leave next to nothing is a copy rather than a sibling, and the other one is tried.
+A neighbour is a copy rather than a sibling if it would leave next to nothing, or if it alone shares the
+page's longest line. The other one then takes its place.
 
 A null or empty page has an empty text. A page without a host, or alone on it, is judged by its markup
 only. Pages are read in full. Every input row gives one output row; repeated rows give the same text and
@@ -136,7 +137,9 @@ def _shared_lines(pages: list[dict], befores: list[dict | None], afters: list[di
         deletable = (1 - COPY_REMAINDER) * (sum(lengths) + page["outline"]["fixed"])
         nearest = sorted(filter(None, adjacent), key=lambda other: -len(commonprefix([page["path"], other["path"]])))
         alignments = (common_subsequence(_line_hashes(page), _line_hashes(other)) for other in nearest)
-        shared = next((lines for lines in alignments if sum(lengths[line] for line in lines) <= deletable), [])
+        siblings = (lines for lines in alignments if sum(lengths[line] for line in lines) <= deletable)
+        longest = max(range(len(lengths)), key=lengths.__getitem__, default=None)
+        shared = min(siblings, key=lambda lines: longest in lines, default=[])
         yield [line for line in shared if lengths[line]]
 
 

@@ -61,6 +61,9 @@ def test_long_pages_are_aligned_from_landmarks():
         ("<div class=sidebar-layout><article><h1>t</h1><p>in<aside>a</aside></article>side</div>", ["t", "in"]),
         ("<div class=post-header><h1>t</h1></div><div class=postBody><p>in</div>out", ["t", "in"]),
         ("<h1>t</h1><p>text<div class=cookieBanner>c</div><article class=comment>first!</article>", ["t", "text"]),
+        ("<main class=sidebar-left><h1>t</h1><p>in<div id=comments><article>first!</article></div>", ["t", "in"]),
+        ("<p>the text of the page</p><article><a href=/b>next</a></article>", ["the text of the page"]),
+        ("<p>text<div><h3>2 Comments</h3><div><p>first!</div>second</div><p>end", ["text", "end"]),
         ("<body class=sidebar><div class=has-sidebar><h2 id=social-life>t</h2>", ["t"]),
         ("<p>a <button>Like</button>b<span hidden>c</span><p style='display: none'>d", ["a b"]),
         ("<div><a href=/>Home</a> | <a href=/b>Blog</a></div><p>See <a href=/c>this</a>", ["See this"]),
@@ -93,6 +96,7 @@ def test_shared_lines_go_across_the_ranges_of_a_large_host(spark):
 
 def test_odd_pages(spark):
     long_lines = [f"line {number}" for number in range(50_000)]
+    story = prose(30, 1)
     quoted = "<article><p>A common saying.<p>{}</p><div>Print this page</div></article>"
     cases = [
         ((1, "http://a.test/1", plain_page("One")), "One"),
@@ -105,6 +109,10 @@ def test_odd_pages(spark):
         ((7, "http://alone.test/", "<p>Imprint<p>Seven"), "Imprint\nSeven"),
         ((8, "http://copy.test/x", "<p>Twice"), "Twice"),
         ((9, "http://copy.test/x?print", "<p>Twice"), "Twice"),
+        ((20, "http://near.test/a", plain_page("Twenty")), "Twenty"),
+        ((21, "http://near.test/b1", plain_page(story, "Monday")), f"{story}\nMonday"),
+        ((22, "http://near.test/b2", plain_page(story, "Friday")), f"{story}\nFriday"),
+        ((23, "http://near.test/c", plain_page("More")), "More"),
         ((10, "http://c.test/1", quoted.format("Ten")), "A common saying.\nTen"),
         ((11, "http://c.test/2", quoted.format("😀")), "A common saying.\n😀"),
     ]
