@@ -69,15 +69,17 @@ def related_documents(visits: DataFrame, count: int, short_session_docs: int = S
 
 
 def _short_session_pairs(visits: DataFrame) -> DataFrame:
+    """Each pair is made and counted once, and only then listed in both directions."""
     return (
         spread_out(visits, ["session"])
         .groupBy("session")
         .agg(F.collect_list("doc_id").alias("docs"))
         .withColumn("doc_id", F.explode("docs"))
         .withColumn("other_doc_id", F.explode("docs"))
-        .where(F.col("doc_id") != F.col("other_doc_id"))
+        .where(F.col("doc_id") < F.col("other_doc_id"))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared_sessions"))
+        .select(F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR), "shared_sessions")
     )
 
 
