@@ -28,13 +28,14 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
         release(*earlier)
         if not graph["weight"]:
             break
-        best = _best_merges(edges, graph["weight"], resolution)
+        shares = materialize(edges.groupBy("node").agg((F.sum("weight") / graph["weight"]).alias("share")), "shares")
+        best = _best_merges(edges, shares, graph["weight"], resolution)
         choices, chosen = materialize_measured(best, "merges", size=F.count("*"))
         if not chosen["size"]:
             break
         roots = find_roots(choices)
         merges = merges.union(roots.select("node", "root"))
-        earlier, edges = (edges, choices), relabel(edges, roots, "node", "other")
+        earlier, edges = (edges, shares, choices), relabel(edges, roots, "node", "other")
     return find_roots(merges).drop("depth")
 
 
@@ -65,9 +66,8 @@ def doc_communities(log: EventLog, resolution: float = 1.0) -> DataFrame:
     return attach(assigned, sizes, ["community"]).select("doc_id", "community", "community_size", "session_count")
 
 
-def _best_merges(edges: DataFrame, total_weight: float, resolution: float) -> DataFrame:
+def _best_merges(edges: DataFrame, shares: DataFrame, total_weight: float, resolution: float) -> DataFrame:
     """``(node, parent)`` for the nodes whose best partner is heavier and worth joining."""
-    shares = materialize(edges.groupBy("node").agg((F.sum("weight") / total_weight).alias("share")), "shares")
     gain = 2 * (F.col("weight") / total_weight - resolution * F.col("share") * F.col("other_share"))
     is_uphill = F.struct("share", "node") < F.struct(F.col("other_share").alias("share"), F.col("other").alias("node"))
     choice = F.struct(gain.alias("gain"), is_uphill.alias("is_uphill"), F.col("other").alias("parent"))
