@@ -67,10 +67,11 @@ _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 # A name is trusted after a title, as a known given name with a family name, or as one in a greeting. Group 1 holds it.
 PERSON = (
     rf"(?=[\p{{Lu}}гκn])(?:(?:{_TITLE}){{1,3}}+|(?:{'|'.join(GREETINGS)}),? (?={_GIVEN}{WORD_END})"
-    rf"|(?={_GIVEN} (?:\p{{Lu}}\. )?{_CAPITALISED}))"
+    rf"|(?=\p{{L}}++ (?:\p{{Lu}}\. )?{_CAPITALISED})(?={_GIVEN} ))"
     rf"({_CAPITALISED}(?: {_GIVEN}{WORD_END})?(?: (?:\p{{Lu}}\. )?{_CAPITALISED})?)"
 )
-STRUCTURED = "|".join(kind.pattern for kind in KINDS)
+# Most words are plain lower case and are assigned nothing. One test spares them a trial of every kind.
+STRUCTURED = rf"(?!\s|\p{{Ll}}++[,.]?\s[^\s=:])(?:{'|'.join(kind.pattern for kind in KINDS)})"
 
 
 def whole_words(pattern: str) -> str:
