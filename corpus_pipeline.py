@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtrail.llm.bpe import decode_tokens, encode_texts
+from searchtrail.llm.bpe import encode_texts
 from searchtrail.llm.decontamination import drop_contaminated
 from searchtrail.llm.jaccard_join import drop_near_duplicates
 from searchtrail.llm.pii import replace_pii
@@ -48,8 +48,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens.
     """
-    vocabulary = default_vocabulary(spark)
-    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).select(
+    return encode_texts(docs, default_vocabulary(spark), round_trip=True).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -95,9 +95,17 @@ class _Codec:
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int = CHUNK_CHARS,
+    overlap_chars: int = OVERLAP_CHARS,
+    round_trip: bool = False,
 ) -> DataFrame:
-    """``doc_id`` and ``token_ids`` for every row of ``docs``. No other column than these and ``text`` is read."""
+    """``doc_id`` and ``token_ids`` for every row of ``docs``, of which only ``doc_id`` and ``text`` are read.
+
+    :param round_trip: also give ``decoded``, as :func:`decode_tokens` would. Calling that on the result
+        instead would take a second Python worker in every task.
+    """
     if not _LOOKAHEAD_CHARS < overlap_chars <= chunk_chars:
         raise InvalidArgumentError(f"the overlap must exceed {_LOOKAHEAD_CHARS} characters and fit into a chunk")
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -110,8 +118,11 @@ def encode_texts(
         _encode_spans(_stitch(chunks, chunk_chars), shared)
         .groupBy("text_no", "doc_id")
         .agg(F.flatten(in_order).alias("token_ids"))
+        .drop("text_no")
     )
-    return _encode_spans(whole, shared).unionByName(stitched.drop("text_no"))
+    if round_trip:
+        stitched = decode_tokens(stitched, vocabulary)
+    return _encode_spans(whole, shared, round_trip).unionByName(stitched)
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -177,16 +188,18 @@ def _stitch(chunks: DataFrame, chunk_chars: int) -> DataFrame:
     return spread_out(spans.withColumnRenamed("span_no", "chunk_no"), ["text_no", "chunk_no"])
 
 
-def _encode_spans(spans: DataFrame, shared: Broadcast) -> DataFrame:
-    """Replace ``text``, ``start`` and ``end`` by ``token_ids``."""
+def _encode_spans(spans: DataFrame, shared: Broadcast, round_trip: bool = False) -> DataFrame:
+    """Replace ``text``, ``start`` and ``end`` by ``token_ids``, and for a round trip ``decoded``."""
     carried = spans.drop("text", "start", "end")
     names = carried.columns
 
     def encode(batch: pa.RecordBatch) -> Iterator[Columns]:
-        token_ids = _codec(shared.value).encode(*(batch[name].to_pylist() for name in ("text", "start", "end")))
-        yield {**_columns(batch, names), "token_ids": token_ids}
+        codec = _codec(shared.value)
+        token_ids = codec.encode(*(batch[name].to_pylist() for name in ("text", "start", "end")))
+        decoded = {"decoded": codec.decode(token_ids)} if round_trip else {}
+        yield {**_columns(batch, names), "token_ids": token_ids, **decoded}
 
-    return map_batches(spans, encode, f"{_ddl(carried)}, token_ids array<int>")
+    return map_batches(spans, encode, f"{_ddl(carried)}, token_ids array<int>" + ", decoded binary" * round_trip)
 
 
 @lru_cache(maxsize=1)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.errors import InvalidArgumentError
-from searchtrail.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from searchtrail.llm.bpe import Vocabulary, encode_texts
 from searchtrail.llm.decontamination import find_contamination
 from searchtrail.llm.jaccard_join import JaccardJoin
 from searchtrail.llm.licenses import scan_licenses
@@ -70,8 +70,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of the bytes that they decode to."""
-    vocabulary = default_vocabulary(spark)
-    return decode_tokens(encode_texts(DOCUMENTS.load(spark, data_dir), vocabulary), vocabulary).select(
+    return encode_texts(DOCUMENTS.load(spark, data_dir), default_vocabulary(spark), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
