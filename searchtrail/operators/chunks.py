@@ -9,9 +9,8 @@ works on chunks. Shipped lines have to be shuffled into them; whole files are cu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.operators.joins import skew_join
+from searchtrail.operators.joins import attach
 from searchtrail.operators.ordered import chunk_of
-from searchtrail.storage.scratch import materialize_measured
 
 CHUNK_KEY = ("source", "chunk", "piece")
 # The most lines of one source that are processed together.
@@ -66,22 +65,19 @@ def chunks_of_files(files: DataFrame, texts: Column) -> DataFrame:
 def _with_pieces(lines: DataFrame, home: Column) -> DataFrame:
     """Add ``cut_piece`` to the lines of overweight chunks, which are cut to suit their longest line.
 
-    Finding them takes one more scan, but only of the lines that exceed their share of a chunk's bytes.
+    Finding them takes one more scan, which counts only the lines that exceed their share of a chunk's bytes.
     """
     size, placed = F.octet_length("line"), lines.withColumn("home", home)
-    overweight, measured = materialize_measured(
+    overweight = (
         placed.where(size > CHUNK_BYTES // CHUNK_LINES)
         .groupBy("source", "home")
         .agg(F.sum(size).alias("bytes"), F.ceil(CHUNK_BYTES / F.max(size)).alias("piece_lines"))
-        .where(F.col("bytes") > CHUNK_BYTES),
-        "overweight-chunks",
-        chunks=F.count("*"),
+        .where(F.col("bytes") > CHUNK_BYTES)
     )
-    if not measured["chunks"]:
+    if overweight.isEmpty():
         return lines.withColumn("cut_piece", F.lit(None).cast("long"))
-    return skew_join(placed, overweight, ["source", "home"], "left").withColumn(
-        "cut_piece", F.expr("line_no div piece_lines")
-    )
+    cut = attach(placed, overweight, ["source", "home"], "left")
+    return cut.withColumn("cut_piece", F.expr("line_no div piece_lines"))
 
 
 def _is_chunked(logs: DataFrame) -> bool:
