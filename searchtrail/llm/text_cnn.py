@@ -4,12 +4,16 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from searchtrail.llm.arrays import distinct, look_up, runs
+from searchtrail.llm.arrays import HashSequences, mix
 from searchtrail.llm.training import sigmoid
-
-# A word's embedding is the sum of several rows, so that two words practically never share it.
-TABLE_BITS = 18
-PROBES = 3
+from searchtrail.llm.words import plain_words
+
+# A word's embedding is the sum of several rows of a table. So many are picked by the whole word, so that two words
+# practically never share it, and one by each stem of these lengths, so that an unseen form resembles its relatives.
+WORD_PROBES = 2
+STEM_LETTERS = (4, 5, 6, 7)
+ROWS_PER_WORD = WORD_PROBES + len(STEM_LETTERS)
+TABLE_BITS = 19
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
@@ -26,11 +30,18 @@ _FILTER_WIDTHS = np.repeat(WIDTHS, FILTERS_PER_WIDTH)
 _FILTERS = np.arange(len(_FILTER_WIDTHS))
 # All filters are stored at the greatest width, and the narrower ones are zero beyond their own.
 _KERNEL_MASK = np.repeat(np.arange(_WIDEST) < _FILTER_WIDTHS[:, None], DIMENSIONS, axis=1)
-_PROBE_SHIFTS = (np.arange(PROBES) * TABLE_BITS).astype(np.uint64)[:, None]
 # Longer texts are convolved in stretches of so many words.
 _STRETCH_WORDS = 16_384
 
 
+def hashed_words(texts: Sequence[str]) -> HashSequences:
+    """Texts as the network reads them: for each word, a line with its rows of the embedding table."""
+    words = plain_words(texts, STEM_LETTERS)
+    hashes = words.values[:, [0] * WORD_PROBES + list(range(1, len(STEM_LETTERS) + 1))]
+    rows = mix(hashes + np.arange(ROWS_PER_WORD, dtype=np.uint64)) >> np.uint64(64 - TABLE_BITS)
+    return HashSequences(np.ascontiguousarray(rows, np.int32), words.offsets)
+
+
 class TextCnn:
     """Hashed embeddings, filters of several widths, max pooling over the whole text, and a linear output."""
 
@@ -43,7 +54,7 @@ class TextCnn:
 
     @classmethod
     def fit(cls, texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -> "TextCnn":
-        """Train all layers by stochastic gradient descent on sequences of word hashes."""
+        """Train all layers by stochastic gradient descent on texts from :func:`hashed_words`."""
         model = cls()
         if len(set(labels)) == 2:
             model._seed_with_word_evidence(texts, labels)
@@ -67,13 +78,13 @@ class TextCnn:
         windows[inside] = self._embed(words[places[inside]])
         pull = (rate * error * self.output * (pooled > 0))[..., None]
         moves = EMBEDDING_RATE * (pull * self.kernel).reshape(windows.shape)[inside]
-        np.subtract.at(self.table, _rows(words[places[inside]]).ravel(), np.tile(moves, (PROBES, 1)))
+        np.subtract.at(self.table, words[places[inside]], moves[:, None])
         self.kernel -= (pull * windows.reshape(MAXIMA, *self.kernel.shape)).sum(axis=0) * _KERNEL_MASK
         self.output -= rate * error * pooled
         self.bias -= rate * error
 
     def _embed(self, words: np.ndarray) -> np.ndarray:
-        return self.table.take(_rows(words), axis=0).sum(axis=0)
+        return self.table.take(words.T, axis=0).sum(axis=0)
 
     def _pool(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's greatest rectified activations in descending order, and the words at which they start."""
@@ -96,31 +107,17 @@ class TextCnn:
         return pooled[greatest, _FILTERS], peaks[greatest, _FILTERS]
 
     def _seed_with_word_evidence(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
-        """Start the first filter as a detector of the words that occur mostly under label 1.
+        """Start the first filter as a detector of the words and stems that occur mostly under label 1.
 
         From random weights, max pooling finds a few telling words in long texts only slowly, and learns
         the texts by heart meanwhile.
         """
-        positive_words, positive_counts = _document_counts([text for text, label in zip(texts, labels) if label])
-        negative_counts = np.zeros_like(positive_counts)
-        places = np.arange(len(positive_words))
-        for text in (text for text, label in zip(texts, labels) if not label):
-            found = look_up(positive_words, places, distinct(text), -1)
-            negative_counts[found[found >= 0]] += 1
-        precision = (positive_counts - 1) / (positive_counts + negative_counts + 1)
+        text_counts = np.zeros((2, len(self.table)), np.float32)
+        for text, label in zip(texts, labels):
+            text_counts[label][text] += 1
+        precision = (text_counts[1] - 1) / (text_counts.sum(axis=0) + 1)
         evidence = np.maximum(precision - labels.mean(), 0) / (1 - labels.mean())
-        np.add.at(self.table[:, 0], _rows(positive_words), np.tile(evidence / PROBES, (PROBES, 1)))
+        self.table[:, 0] += evidence / ROWS_PER_WORD
         self.kernel[0] = 3 * np.eye(1, self.kernel.shape[1])
         self.output[:, 0] = 2
         self.bias = -float(np.quantile([self.logit(text) for text in texts[:500]], 1 - labels[:500].mean()))
-
-
-def _rows(words: np.ndarray) -> np.ndarray:
-    """The table rows of each word, one line per probe."""
-    return (words >> _PROBE_SHIFTS).view(np.int64) & ((1 << TABLE_BITS) - 1)
-
-
-def _document_counts(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    occurrences = np.sort(np.concatenate(list(map(distinct, texts))))
-    starts, counts = runs(occurrences)
-    return occurrences[starts], counts

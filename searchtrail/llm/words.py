@@ -38,26 +38,32 @@ def spaced_words(texts: Iterable[bytes]) -> HashSequences:
     return HashSequences(np.frombuffer(b"".join(packed), "<u8"), offsets_of([len(hashes) // 8 for hashes in packed]))
 
 
-def plain_words(texts: Sequence[str]) -> Words:
-    """The runs of letters and digits, regardless of case, punctuation and layout."""
+def plain_words(texts: Sequence[str], stems: Sequence[int] = ()) -> Words:
+    """The runs of letters and digits, regardless of case, punctuation and layout.
+
+    With ``stems``, a word is a line of hashes: its own, and then that of its first so many letters for each number.
+    """
     letters = _folded_letters().take(np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), "<u4"))
     is_letter, is_alone = letters > 0, letters >= _STANDS_ALONE
     breaks = ~is_letter[:-1] | ~is_letter[1:] | is_alone[:-1] | is_alone[1:]
     starts, ends = np.flatnonzero(breaks & is_letter[1:]) + 1, np.flatnonzero(breaks & is_letter[:-1]) + 1
-    hashes = np.empty(len(starts), np.uint64)
+    hashes = np.empty((len(starts), 1 + len(stems)), np.uint64)
     for first in range(0, len(starts), _BLOCK_WORDS):
-        block = slice(first, first + _BLOCK_WORDS)
-        hashes[block] = _polynomials(letters[starts[first] : ends[block][-1]], starts[block] - starts[first])
+        block, origin = slice(first, first + _BLOCK_WORDS), starts[first]
+        cuts = np.column_stack([ends[block], *(np.minimum(ends[block], starts[block] + stem) for stem in stems)])
+        hashes[block] = _polynomials(letters[origin : ends[block][-1]], starts[block, None] - origin, cuts - origin)
     text_starts = offsets_of([len(text) + 1 for text in texts]) + 1
     offsets = np.searchsorted(starts, text_starts)
     before = np.repeat(text_starts[:-1], np.diff(offsets))
-    return Words(hashes, offsets, starts - before, ends - before)
+    return Words(hashes if stems else hashes.ravel(), offsets, starts - before, ends - before)
 
 
-def _polynomials(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A polynomial hash of each word. What lies between words is zero, and the inverse base undoes a word's place."""
+def _polynomials(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each span of letters, from running totals. The inverse base undoes a span's place."""
     powers, inverse_powers = (np.full(len(letters), base, np.uint64).cumprod() for base in (_BASE, _INVERSE_BASE))
-    return mix(np.add.reduceat(powers * letters, starts) * inverse_powers[starts])
+    totals = np.zeros(len(letters) + 1, np.uint64)
+    np.cumsum(powers * letters, out=totals[1:])
+    return mix((totals[ends] - totals[starts]) * inverse_powers[starts])
 
 
 @cache

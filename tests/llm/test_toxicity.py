@@ -9,9 +9,8 @@ import pytest
 
 from searchtrail.llm import queries
 from searchtrail.llm.tables import LABELS
-from searchtrail.llm.text_cnn import EMBEDDING_RATE, TextCnn
+from searchtrail.llm.text_cnn import EMBEDDING_RATE, TextCnn, hashed_words
 from searchtrail.llm.toxicity import ToxicityModel, best_threshold, score_toxicity
-from searchtrail.llm.words import plain_words
 from tests.llm.corpus import prose, records, table
 from tests.support import tuples
 
@@ -21,10 +20,10 @@ INSULT = "grobnik zarg grobnik"
 
 
 @pytest.fixture(scope="module")
-def model():
+def model(spark):
     labels = np.arange(300) % 5 == 0
     texts = [f"{prose(40, seed)} {INSULT * int(label)}" for seed, label in enumerate(labels)]
-    return ToxicityModel.fit_sample(list(plain_words(texts)), labels.astype(int), np.resize(["en", "de"], 300))
+    return ToxicityModel.fit_sample(spark, list(hashed_words(texts)), labels.astype(int), np.resize(["en", "de"], 300))
 
 
 def test_held_out_accuracy(spark, large_dir):
@@ -49,7 +48,7 @@ def test_scores_do_not_depend_on_held_out_labels(spark, small_dir, tmp_path):
 
 
 def test_a_step_follows_the_gradient_in_every_layer():
-    network, text, rate = TextCnn(), plain_words([prose(12, 1)])[0], 1e-2
+    network, text, rate = TextCnn(), hashed_words([prose(12, 1)])[0], 1e-2
     network.table *= 50
     stepped = copy.deepcopy(network)
     stepped.step(text, 0, rate)
@@ -66,11 +65,27 @@ def test_wider_filters_learn_the_order_of_words():
     labels = np.arange(1_200) % 2
     phrases = ("zarg grobnik", "grobnik zarg")
     written = [f"{prose(5, seed)} {phrases[label]} {prose(5, seed + 5_000)}" for seed, label in enumerate(labels)]
-    texts = list(plain_words(written))
+    texts = list(hashed_words(written))
     network = TextCnn.fit(texts[:1_000], labels[:1_000], epochs=10)
     assert np.mean([(network.logit(text) > 0) == label for text, label in zip(texts[1_000:], labels[1_000:])]) > 0.9
 
 
+def test_unseen_forms_of_an_insult_are_known_by_their_stem():
+    labels = np.arange(400) % 4 == 0
+    written = [f"{prose(40, seed)} {f'grobnik{seed} ' * 2 * int(label)}" for seed, label in enumerate(labels)]
+    texts = list(hashed_words(written))
+    network = TextCnn.fit(texts[:300], labels[:300].astype(int))
+    assert [network.logit(text) > 0 for text in texts[300:]] == labels[300:].tolist()
+
+
+def test_texts_without_words_may_be_among_the_labelled(spark):
+    texts = [None, "", "?!", *(f"{prose(20, seed)} {INSULT * (seed % 2)}" for seed in range(3, 40))]
+    docs = table(spark, [(number, text, None) for number, text in enumerate(texts)], DOCS)
+    toxic = [INSULT in (text or "") for text in texts]
+    labels = table(spark, [(number, 1, int(label)) for number, label in enumerate(toxic)], LABELS.schema)
+    assert [row[-1] for row in tuples(score_toxicity(docs, ToxicityModel.fit(docs, labels)))] == toxic
+
+
 def test_the_best_threshold_lies_between_the_classes():
     assert best_threshold(np.array([0.1, 0.2, 0.2, 0.4, 0.9]), np.array([0, 0, 0, 1, 1])) == pytest.approx(0.3)
     assert best_threshold(np.array([0.5, 0.5]), np.array([0, 1])) == 0.5

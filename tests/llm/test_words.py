@@ -41,3 +41,9 @@ def test_tasks_get_batches_of_a_bounded_size(spark):
     mapped = map_batches(texts, lambda batch: [{"size": [batch.nbytes]}], "size long")
     column = batch_column(spark, lambda batch: [sum(map(len, batch))] * len(batch), "long", "text")
     assert max(size for (size,) in mapped.union(texts.select(column)).collect()) < 2 * BATCH_BYTES
+
+
+def test_a_stem_is_hashed_like_the_word_that_it_spells():
+    found = plain_words(["Überlang, ab", "", "abcd"], stems=(3, 5))
+    assert found.lengths.tolist() == [2, 0, 1]
+    assert found.values.ravel().tolist() == plain_words(["überlang übe überl ab ab ab abcd abc abcd"]).values.tolist()
