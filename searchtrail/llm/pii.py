@@ -1,7 +1,7 @@
 """Replace personal data by keyed surrogates, with built-in Spark functions only.
 
-Names, e-mail addresses, phone, card, account and social security numbers, network addresses and secrets
-are replaced by invented values of the same kind, script, gender and format.
+Names, street, e-mail and network addresses, dates of birth, phone, card, account and social security numbers
+and secrets are replaced by invented values of the same kind, script, gender and format.
 
 * **Coreference.** An *entity* is a kind and a canonical value, without case and separators. It has one
   surrogate throughout the corpus. A person's given and family name are two entities, and once a text has
@@ -135,7 +135,7 @@ def _parse(mentions: DataFrame) -> DataFrame:
     ending = F.when(kind == "family_name", F.regexp_extract(match, f"(?iu)(?<=..)(?:{'|'.join(GENDER_ENDINGS)})$", 0))
     inside = match.substr(F.length("lead") + 1, F.length(match) - F.length("lead") - F.length("ending"))
     value = (
-        F.when(kind == "secret", written)
+        F.when(kind.isin("secret", "address"), written)
         .when(kind.isin(*_NUMBERS), F.lower(F.regexp_replace(written, r"\P{Alnum}", "")))
         .otherwise(F.lower(written))
     )

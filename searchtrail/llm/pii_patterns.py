@@ -20,10 +20,31 @@ GENDER_ENDINGS = "ов ова ев ева ёв ёва ин ина ский ск
 # Forms of address in English, German, French, Spanish, Russian and Greek.
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora г-н г-жа κύριος κυρία".split()
 GREETINGS = ["Dear", "Hello", "Hi", "Thanks", "name is"]
+# What announces a date of birth in English, German, French, Spanish and Russian.
+BIRTH_CUES = """born, born on, date of birth, birth date, birthday, dob, geboren, geboren am, geburtsdatum, né le,
+    née le, date de naissance, nacido el, nacida el, fecha de nacimiento, родился, родилась, дата рождения""".split(",")
+# The words for a street in these languages, and the particles before its name. A surrogate keeps them all.
+STREET_WORDS = {
+    "en": "Street Avenue Road Boulevard Lane Drive St Ave Rd Blvd".split(),
+    "de": "straße strasse weg platz allee gasse".split(),
+    "fr": "rue avenue boulevard chemin impasse quai".split(),
+    "es": "Calle calle Avenida avenida Paseo paseo".split(),
+    "ru": "улица ул проспект переулок".split(),
+    "particles": "de du des del la los las дом".split(),
+}
 
 WORD_START = r"(?<![\p{LC}\d])"
 WORD_END = r"(?![\p{LC}\d])"
 
+_CAPITALISED = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
+_STREET = {language: f"(?:{'|'.join(words)})" for language, words in STREET_WORDS.items()}
+_STREET_NAME = rf"(?:{_STREET['particles']} ){{0,2}}{_CAPITALISED}(?: {_CAPITALISED})?"
+_ADDRESS = (
+    rf"(?=\d)(?<!\d[.,:])\d{{1,5}}+(?: (?:{_CAPITALISED} ){{1,3}}{_STREET['en']}|,? {_STREET['fr']} {_STREET_NAME})"
+    rf"|\p{{Lu}}\p{{Ll}}{{4,40}}+(?= \d)(?<={_STREET['de']}) \d{{1,3}}"
+    rf"|(?:{_STREET['es']}|{_STREET['ru']})\.? {_STREET_NAME},? (?:дом )?\d{{1,3}}"
+)
+_DAY, _YEAR = r"[0-3]?\d", r"(?:19|20)\d\d"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"\p{XDigit}{1,4}+"
 _SECRET_LEAD = (
@@ -35,11 +56,15 @@ _SECRET_LEAD = (
 
 @dataclass(frozen=True)
 class EntityKind:
-    """The shape of one kind of entity, and the start of a match that is not personal and stays."""
+    """The shape of one kind of entity.
+
+    ``lead`` is the start of a match that is not personal and stays, and ``cue`` a test of the text before it.
+    """
 
     name: str
     pattern: str
     lead: str = ""
+    cue: str = ""
 
 
 # Where several kinds match at the same place, the first wins.
@@ -58,9 +83,14 @@ KINDS = (
         r"|\+\d(?:[ .-]?\(?\d\)?){6,13}[ .-]?\d|0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{4})",
         r"\+\d{1,3}(?=\D)|\+[17]|\+\d\d|1(?=[.-])",
     ),
+    EntityKind("address", _ADDRESS),
+    EntityKind(
+        "birth_date",
+        rf"{_YEAR}-{_DAY}-{_DAY}|{_DAY}[./-]{_DAY}[./-]{_YEAR}",
+        cue=rf"(?=\d++[./-]\d)(?<={WORD_START}(?iu:{'|'.join(map(str.strip, BIRTH_CUES))}):? )",
+    ),
 )
 
-_CAPITALISED = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 _GIVEN = "(?=\\p{Lu})(?:" + "|".join(name.capitalize() for names in GIVEN_NAMES.values() for name in names) + ")"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 
@@ -70,8 +100,11 @@ PERSON = (
     rf"|(?=\p{{L}}++ (?:\p{{Lu}}\. )?{_CAPITALISED})(?={_GIVEN} ))"
     rf"({_CAPITALISED}(?: {_GIVEN}{WORD_END})?(?: (?:\p{{Lu}}\. )?{_CAPITALISED})?)"
 )
-# Most words are plain lower case and are assigned nothing. One test spares them a trial of every kind.
-STRUCTURED = rf"(?!\s|\p{{Ll}}++[,.]?\s[^\s=:])(?:{'|'.join(kind.pattern for kind in KINDS)})"
+_ANY_KIND = "|".join(f"{kind.cue}(?:{kind.pattern})" for kind in KINDS)
+# Most words are plain lower case, are assigned nothing and lead to no name. One test spares them a trial of every kind.
+STRUCTURED = rf"(?!\s|\p{{Ll}}++[,.]?\s[^\s=:\p{{Lu}}])(?:{_ANY_KIND})"
+# The parts of an address that are not personal. The German ones end a compound.
+STREET_WORD = rf"(?:{WORD_START}(?:{'|'.join(_STREET.values())})|{_STREET['de']}){WORD_END}"
 
 
 def whole_words(pattern: str) -> str:

@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from searchtrail.llm.pii_patterns import GIVEN_NAMES
+from searchtrail.llm.pii_patterns import GIVEN_NAMES, STREET_WORD
 
 # The vowels and the consonants that surrogates are spelled with, by Unicode script.
 LETTERS = {
@@ -13,6 +13,8 @@ LETTERS = {
     "Greek": ("αεηιου", "βγδζθκλμνπρτφχ"),
     "Latin": ("aeiou", "bcdfghjklmnprstvwz"),
 }
+# Invented dates of birth lie in so many years before this one. The range doubles when its dates are running out.
+BIRTH_YEARS, BORN_BEFORE = 80, 2010
 
 
 def invent(kind: Column, value: Column, seed: Column, growth: int) -> Column:
@@ -32,6 +34,8 @@ def invent(kind: Column, value: Column, seed: Column, growth: int) -> Column:
         .when(kind == "family_name", _family_name(value, seed, growth))
         .when(kind == "email", email)
         .when(kind == "ipv4", _ipv4(value, seed, keep_widths=not growth))
+        .when(kind == "address", _address(value, seed, growth))
+        .when(kind == "birth_date", _birth_date(value, seed, growth))
         .when(kind == "card", _with_luhn_digit(card_body))
         .when(kind == "iban", _iban(value.substr(1, 2), account))
         .otherwise(_scramble(padded, seed))
@@ -71,22 +75,27 @@ def _letters(example: Column, vowel: Column) -> Column:
     return F.coalesce(*matching, by_script["Latin"])
 
 
-def _scramble(value: Column, seed: Column) -> Column:
-    """Replace each digit, vowel and consonant by one of its sort. Hexadecimal values stay hexadecimal."""
+def _scramble(value: Column, seed: Column, kept_words: str | None = None) -> Column:
+    """Replace each digit, vowel and consonant by one of its sort, except in what ``kept_words`` matches.
+
+    Hexadecimal values stay hexadecimal.
+    """
+    pieces = F.regexp_extract_all(value, F.lit(f"{kept_words}|."), 0) if kept_words else F.split(value, "")
     all_vowels = F.lit("".join(vowels for vowels, _ in LETTERS.values()))
 
     def replace(character: Column, place: Column, hexadecimal: bool) -> Column:
         letters = F.lit("abcdef") if hexadecimal else _letters(character, all_vowels.contains(F.lower(character)))
         letter = _pick(letters, seed, place)
         return (
-            F.when(character.rlike(r"\d"), _pick(F.lit(string.digits), seed, place))
+            F.when(F.length(character) > 1, character)
+            .when(character.rlike(r"\d"), _pick(F.lit(string.digits), seed, place))
             .when(character.rlike(r"\p{Lu}"), F.upper(letter))
             .when(character.rlike(r"\p{L}"), letter)
             .otherwise(character)
         )
 
     def replaced(hexadecimal: bool) -> Column:
-        return F.transform(F.split(value, ""), lambda character, place: replace(character, place, hexadecimal))
+        return F.transform(pieces, lambda character, place: replace(character, place, hexadecimal))
 
     return F.array_join(F.when(value.rlike(r"^[\p{XDigit}:-]+$"), replaced(True)).otherwise(replaced(False)), "")
 
@@ -105,6 +114,27 @@ def _family_name(value: Column, seed: Column, growth: int) -> Column:
     return F.array_join(spelled, "")
 
 
+def _address(value: Column, seed: Column, growth: int) -> Column:
+    """Another street of the same sort, and another house number."""
+    lengthened = F.regexp_replace(value, r"\d+", "1" * growth + "$0")
+    return F.regexp_replace(_scramble(lengthened, seed, STREET_WORD), r"(?<!\d)0", "1")
+
+
+def _birth_date(value: Column, seed: Column, growth: int) -> Column:
+    """A date in the same layout. A number that could be a month stays one, so the order of the fields is no matter."""
+
+    def field(old: Column, place: Column) -> Column:
+        new = (
+            F.when(F.length(old) == 4, BORN_BEFORE - _draw(seed, place, min(BIRTH_YEARS << growth, BORN_BEFORE - 1)))
+            .when(F.length(old) == 1, _draw(seed, place, 9))
+            .when(old <= "12", _draw(seed, place, 12))
+            .otherwise(12 + _draw(seed, place, 16))
+        )
+        return F.when(old.rlike(r"\d"), F.lpad(new.cast("string"), F.length(old), "0")).otherwise(old)
+
+    return F.array_join(F.transform(F.regexp_extract_all(value, F.lit(r"\d+|."), 0), field), "")
+
+
 def _ipv4(value: Column, seed: Column, keep_widths: bool) -> Column:
     def octet(old: Column, place: Column) -> Column:
         if not keep_widths:

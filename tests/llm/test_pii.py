@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+from datetime import date, datetime
 
 import pytest
 import regex
@@ -29,8 +30,17 @@ SHAPES = {
     "Mary Brown met Dr. Okafor. BROWN left; Mary stayed.": r"(\w+) (\w+) met Dr\. \w+\. (?i:\2) left; \1 stayed\.",
     "Mr. Brown and John F. Miller": r"Mr\. \w+ and \w+ F\. \w+",
     "Иван Петров и Ольга Петрова": r"\p{Cyrillic}+ (\p{Cyrillic}+)ов и \p{Cyrillic}+ \1ова",
+    "at 221 Elm Tree Road, by 221 Elm Tree Road": r"at ([1-9]\d\d [A-Z][a-z]{2} [A-Z][a-z]{3} Road), by \1",
+    "Musterstraße 12": r"[A-Z][a-z]{5}straße [1-9]\d",
+    "au 8, rue de la Fable": r"au [1-9], rue de la [A-Z][a-z]{4}",
+    "en la calle Falsa 123": r"en la calle [A-Z][a-z]{4} [1-9]\d\d",
+    "ул. Примерная, дом 7": r"ул\. \p{Cyrillic}{9}, дом [1-9]",
+    "was born on 1984-02-29": r"was born on \d{4}-\d\d-\d\d",
+    "Geboren am 31.12.1970": r"Geboren am \d\d\.\d\d\.\d{4}",
+    "DOB: 7/30/2001": r"DOB: \d/\d\d/\d{4}",
 }
 CLEAN = [None, "", "Apache License, Version 2.0.", "1.2.3.4.5 on 2024-01-02 at 10:11:12", "the secret: patience", "Ana"]
+CLEAN += ["a stubborn 2024-01-02", "Wall Street in 1929", "12 Angry Men", "4 Short Stories", "der Umweg 2020"]
 
 
 def replaced(spark, texts, key="one"):
@@ -57,6 +67,9 @@ def test_check_digits_and_ranges_are_valid(after):
     iban = after["DE00 1234 5678 9012 3456 78"].replace(" ", "")
     assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
     assert ipaddress.ip_address(after["192.0.2.200"])
+    assert datetime.strptime(after["was born on 1984-02-29"], "was born on %Y-%m-%d")
+    assert datetime.strptime(after["Geboren am 31.12.1970"], "Geboren am %d.%m.%Y")
+    assert datetime.strptime(after["DOB: 7/30/2001"], "DOB: %m/%d/%Y")
 
 
 def test_an_entity_has_one_surrogate_in_all_its_spellings(after):
@@ -83,6 +96,8 @@ def test_the_key_decides(spark, after):
 def test_crowded_formats_still_get_distinct_surrogates(spark):
     entities = [("phone", f"{number:02}") for number in range(70)]
     entities += [("given_name", name) for name in GIVEN_NAMES["greek", "male"]]
+    days = [date(year, month, day) for year in range(1930, 2010) for month in range(1, 13) for day in range(1, 13)]
+    entities += [("birth_date", day.isoformat()) for day in days]
     assigned = tuples(assign_surrogates(table(spark, entities, "kind string, value string"), "key"))
     assert [row[:2] for row in assigned] == sorted(entities)
     assert len({surrogate for *_, surrogate in assigned} | {value for _, value in entities}) == 2 * len(entities)
