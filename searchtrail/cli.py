@@ -13,10 +13,12 @@ from searchtrail.errors import InvalidArgumentError, SearchTrailError
 from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
 from searchtrail.operators.counts import SCOPES
 from searchtrail.operators.matching import MATCHABLE_EVENTS
+from searchtrail.operators.quality import ERROR_MODES
 from searchtrail.plans.daily_opens import run_daily_opens
 from searchtrail.plans.event_count import run_event_count
-from searchtrail.plans.ingest import IngestedLogs
+from searchtrail.plans.ingest import IngestedLogs, append_lines
 from searchtrail.plans.inputs import LogArgument
+from searchtrail.sources.text_logs import read_logs
 from searchtrail.storage.reports import check_output_path
 from searchtrail.storage.tables import replace_table
 from searchtrail.vocabulary import DOC_OPEN, EVENT_WORDS
@@ -52,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--output", required=True, help="the folder of the report, which is replaced")
     report.add_argument("--scope", choices=SCOPES, default="block", help="'file' applies the legacy rule")
     report.add_argument("--id-pattern", default=STANDARD_SHAPES.search_id, help="a search id, for block scope")
-    report.add_argument("--ingested", action="store_true", help="logs is the output of log_ingest; skip the parsing")
+    report.add_argument("--ingested", action="store_true", help="logs is the output of ingest or log_ingest")
     report.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="with --ingested")
     report.add_argument("--many-files", action="store_true", help="write in parallel instead of as one file")
 
@@ -68,6 +70,12 @@ def _parser() -> argparse.ArgumentParser:
     opens.add_argument("--doc-pattern", default=STANDARD_SHAPES.document, help="a document id, for block scope")
     opens.set_defaults(run=_daily_opens)
 
+    ingest = commands.add_parser("ingest", help="parse new text logs and add them to stored tables")
+    ingest.add_argument("logs", help="a finished text log file or a folder of them, with names not used before")
+    ingest.add_argument("--output", required=True, help="the folder of the tables, which keeps what it holds")
+    ingest.add_argument("--on-error", choices=ERROR_MODES, default="skip", help="'skip' quarantines malformed events")
+    ingest.set_defaults(run=_ingest)
+
     query = commands.add_parser("query", help="run a named query on a folder of Parquet tables")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir")
@@ -114,6 +122,12 @@ def _daily_opens(spark: SparkSession, arguments: argparse.Namespace) -> None:
     )
 
 
+def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    lines = read_logs(spark, arguments.logs)
+    check_output_path(spark, arguments.output, arguments.logs)
+    append_lines(lines, arguments.output, arguments.on_error)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     query = named_queries()[arguments.name]
     if arguments.output and "output" not in signature(query).parameters:

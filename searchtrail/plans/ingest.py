@@ -18,7 +18,7 @@ from searchtrail.sources.tables import LINES
 from searchtrail.storage.paths import StoragePath, escape_glob
 from searchtrail.storage.reports import check_output_path
 from searchtrail.storage.scratch import scratch_scope
-from searchtrail.storage.tables import read_table, replace_table
+from searchtrail.storage.tables import append_missing, read_table, replace_table
 from searchtrail.vocabulary import DOCUMENT_EVENTS
 
 # A table by day has no file at all if it is empty, so its schema cannot be left to the reader.
@@ -27,6 +27,7 @@ _SCHEMAS = {
     "ts timestamp_ntz, search_id string, query_text string, event_date date",
     "mentions": "source string, event string, ts timestamp_ntz, event_date date, search_id string, doc_id string",
 }
+_MENTION_KEY = ("source", "event", "ts", "search_id", "doc_id")
 
 
 @dataclass(frozen=True)
@@ -92,20 +93,43 @@ def ingest_lines(lines: DataFrame, output: str, on_error: str = "skip") -> Inges
     spark = lines.sparkSession
     check_output_path(spark, output)
     with scratch_scope(spark):
-        checked = check_blocks(LINES.check(lines), on_error, events=DOCUMENT_EVENTS)
-        blocks = checked.complete.select(
-            *BLOCK_KEY,
-            "session_no",
-            "first_line_no",
-            "event",
-            "ts",
-            "search_id",
-            normalize_query(F.col("raw_query")).alias("query_text"),
-            "event_date",
-        )
+        blocks, mentions, quarantine = _parse_tables(lines, on_error)
         return IngestedLogs(
             output,
             replace_table(blocks, f"{output}/blocks", "event_date"),
-            replace_table(checked.log.mentions(), f"{output}/mentions", "event_date"),
-            replace_table(checked.rejected_parts, f"{output}/quarantine"),
+            replace_table(mentions, f"{output}/mentions", "event_date"),
+            replace_table(quarantine, f"{output}/quarantine"),
         )
+
+
+def append_lines(lines: DataFrame, output: str, on_error: str = "skip") -> IngestedLogs:
+    """Add whole, finished files to the tables below ``output``, or start these, without parsing any history.
+
+    Rows that are stored already are left out, so a file may come twice and a stopped run may be repeated. To find
+    them, the keys of the files' own days and of the quarantine are read. Nothing is ever withdrawn; files
+    that may still change are the work of :mod:`searchtrail.plans.refresh`.
+    """
+    spark = lines.sparkSession
+    check_output_path(spark, output)
+    with scratch_scope(spark):
+        blocks, mentions, quarantine = _parse_tables(lines, on_error)
+        append_missing(blocks, f"{output}/blocks", BLOCK_KEY, "event_date")
+        append_missing(mentions, f"{output}/mentions", _MENTION_KEY, "event_date")
+        append_missing(quarantine, f"{output}/quarantine", [*BLOCK_KEY, "part_line_no"])
+    return IngestedLogs.load(spark, output)
+
+
+def _parse_tables(lines: DataFrame, on_error: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows for ``blocks``, ``mentions`` and ``quarantine``."""
+    checked = check_blocks(LINES.check(lines), on_error, events=DOCUMENT_EVENTS)
+    blocks = checked.complete.select(
+        *BLOCK_KEY,
+        "session_no",
+        "first_line_no",
+        "event",
+        "ts",
+        "search_id",
+        normalize_query(F.col("raw_query")).alias("query_text"),
+        "event_date",
+    )
+    return blocks, checked.log.mentions(), checked.rejected_parts

@@ -1,10 +1,12 @@
-"""Plain Parquet tables that a job writes whole, so that a rerun replaces them."""
+"""Plain Parquet tables, written so that a rerun of the job neither loses nor doubles rows."""
 
+from collections.abc import Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from searchtrail.storage.paths import escape_glob
+from searchtrail.storage.paths import StoragePath, escape_glob
 from searchtrail.tuning import parallel_partition_writes
 
 
@@ -21,6 +23,22 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str, balanced: bool
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)).select(*rows.columns)
 
 
+def append_missing(rows: DataFrame, path: str, key: Sequence[str], *partition_by: str) -> None:
+    """Add the rows whose ``key`` their partition of the table lacks. Other partitions are not read, and no file goes.
+
+    The key must be unique and never null, and only one job may write to the table at a time.
+    """
+    spark, missing = rows.sparkSession, rows
+    if StoragePath(spark, path).exists():
+        stored = spark.read.schema(rows.schema).parquet(escape_glob(path))
+        for name in partition_by:
+            label = F.col(name).cast("string")
+            stored = stored.where(label.isin([value for (value,) in rows.select(label).distinct().collect()]))
+        missing = rows.join(stored, [*key, *partition_by], "left_anti").select(*rows.columns)
+    with parallel_partition_writes(spark) if partition_by else nullcontext():
+        missing.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet table at exactly this path."""
     return spark.read.parquet(escape_glob(path))

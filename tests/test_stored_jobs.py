@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchtrail import DataQualityError, SchemaError, daily_open_counts
+from searchtrail.cli import main
 from searchtrail.operators.chunks import CHUNK_LINES
 from searchtrail.operators.matching import open_counts_of_mentions
 from searchtrail.plain_sql import over_terms, statement
@@ -16,7 +17,7 @@ from searchtrail.plans.refresh import create_daily_opens, read_daily_opens, refr
 from searchtrail.plans.requests import answer_requests
 from searchtrail.sources.tables import COUNT_REQUESTS, DELIVERIES, SHIPPED_LINES, TARGET_FILES
 from searchtrail.storage.store import Store
-from searchtrail.storage.tables import replace_table
+from searchtrail.storage.tables import append_missing, replace_table
 from tests.sample_logs import ALL_FILES, CLEAN_FILES
 from tests.support import assert_same_rows, line_table, run_sql, tuples
 
@@ -49,6 +50,33 @@ def test_ingest_restarted_after_a_stop_equals_a_clean_run(spark, tmp_path, monke
     assert tuples(open_counts_of_mentions(restarted.mentions)) == tuples(daily_open_counts(lines))
 
 
+def test_appending_overlapping_batches_with_a_stop_equals_one_ingest(spark, tmp_path, monkeypatch):
+    files, output = list(ALL_FILES.items()), str(tmp_path / "appended")
+    first, second = line_table(spark, dict(files[1:])), line_table(spark, dict([files[0], files[-1]]))
+    ingest.append_lines(first, output)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(ingest, "append_missing", lambda *arguments: stop(append_missing(*arguments)))
+        ingest.append_lines(second, output)
+    whole = ingest.ingest_lines(line_table(spark, ALL_FILES), str(tmp_path / "whole"))
+    assert list(map(tuples, ingest.append_lines(second, output))) == list(map(tuples, whole))
+
+
+def test_ingesting_a_new_day_neither_reads_nor_changes_the_others(spark, tmp_path):
+    def add(name, text):
+        (tmp_path / name).write_text(text)
+        assert main(["ingest", str(tmp_path / name), "--output", str(tmp_path / "tables")], spark) == 0
+
+    add("old.log", "QS 01.01.1999_00:00:00 1001 LAW_1")
+    old_files = list(tmp_path.glob("tables/*/event_date=1999-01-01/*.parquet"))
+    # The damage is made up for the test: a job that read these files would fail.
+    for file in old_files:
+        file.write_text("damaged")
+    add("new.log", "QS 02.01.1999_00:00:00 1002 LAW_2")
+    assert [file.read_text() for file in old_files] == ["damaged"] * 2
+    added = ingest.IngestedLogs.load(spark, str(tmp_path / "tables")).between(date(1999, 1, 2))
+    assert tuples(added.mentions.select("source", "doc_id")) == [("new.log", "LAW_2")]
+
+
 def test_the_quarantine_holds_every_line_of_a_long_reject_in_bounded_rows(spark, tmp_path):
     texts = [f"stray {number}" for number in range(2 * CHUNK_LINES)]
     quarantine = ingest.ingest_lines(line_table(spark, {"a": "\n".join(texts)}), str(tmp_path)).quarantine
