@@ -8,6 +8,7 @@ from searchtrail.operators.matching import daily_open_counts
 from searchtrail.plans.daily_opens import run_daily_opens
 from searchtrail.plans.event_count import run_event_count
 from searchtrail.plans.ingest import IngestedLogs, ingest_lines
+from searchtrail.plans.monthly import run_monthly_reports
 from searchtrail.sources.targets import load_targets
 from searchtrail.sources.text_logs import read_log_chunks, read_logs
 
@@ -27,4 +28,5 @@ __all__ = [
     "read_logs",
     "run_daily_opens",
     "run_event_count",
+    "run_monthly_reports",
 ]

@@ -11,6 +11,7 @@ from searchtrail.analytics import (
     search_quality,
     sessions,
     shipping,
+    suggestions,
 )
 from searchtrail.sources.parsed import load_log
 from searchtrail.sources.tables import LINES, SHIPPED_LINES
@@ -72,6 +73,16 @@ def query_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quick_searches.query_reformulations(load_log(spark, data_dir))
 
 
+def query_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type-ahead table: for whatever has been typed, the ten queries that most often led to an open."""
+    return suggestions.query_completions(load_log(spark, data_dir))
+
+
+def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 'did you mean' table: for each query that mostly finds nothing, the closest spelling that works."""
+    return suggestions.spelling_corrections(load_log(spark, data_dir, SEARCH_EVENTS))
+
+
 def result_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each query's results change from month to month."""
     return quick_searches.result_drift(load_log(spark, data_dir, SEARCH_EVENTS))

@@ -18,6 +18,7 @@ from searchtrail.plans.daily_opens import run_daily_opens
 from searchtrail.plans.event_count import run_event_count
 from searchtrail.plans.ingest import IngestedLogs, append_lines
 from searchtrail.plans.inputs import LogArgument
+from searchtrail.plans.monthly import run_monthly_reports
 from searchtrail.sources.text_logs import read_logs
 from searchtrail.storage.reports import check_output_path
 from searchtrail.storage.tables import replace_table
@@ -76,6 +77,13 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--on-error", choices=ERROR_MODES, default="skip", help="'skip' quarantines malformed events")
     ingest.set_defaults(run=_ingest)
 
+    monthly = commands.add_parser("monthly-reports", help="issue both reports per month from stored tables")
+    monthly.add_argument("tables", help="the output of ingest or log_ingest")
+    monthly.add_argument("target", help="a file of targets, a comma list or one id")
+    monthly.add_argument("--output", required=True, help="the folder of the reports, which keeps other months")
+    monthly.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), default=())
+    monthly.set_defaults(run=_monthly_reports)
+
     query = commands.add_parser("query", help="run a named query on a folder of Parquet tables")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir")
@@ -128,6 +136,10 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     append_lines(lines, arguments.output, arguments.on_error)
 
 
+def _monthly_reports(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    run_monthly_reports(spark, arguments.tables, arguments.target, arguments.output, *arguments.days)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     query = named_queries()[arguments.name]
     if arguments.output and "output" not in signature(query).parameters:

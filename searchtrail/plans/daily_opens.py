@@ -1,6 +1,6 @@
 """The daily opens report: how often the documents that a search returned were opened."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.errors import require_one_of
@@ -62,7 +62,11 @@ def order_report(counts: DataFrame, chronological: bool = False) -> DataFrame:
     Rows are ordered by date, search id and document. Readers of the report expect the date to sort
     as printed, so that 01.02. precedes 02.01.; ``chronological`` sorts by the calendar instead.
     """
+    order = ["event_date" if chronological else report_date_text(F.col("event_date")), "search_id", "doc_id"]
+    return number_rows(counts, order, "report_pos").withColumn("report_line", open_count_line())
+
+
+def open_count_line() -> Column:
+    """A count as the report prints it."""
     date_text = report_date_text(F.col("event_date"))
-    line = F.concat_ws(FIELD_SEPARATOR, date_text, "search_id", "doc_id", F.col("open_count").cast("string"))
-    order = ["event_date" if chronological else date_text, "search_id", "doc_id"]
-    return number_rows(counts, order, "report_pos").withColumn("report_line", line)
+    return F.concat_ws(FIELD_SEPARATOR, date_text, "search_id", "doc_id", F.col("open_count").cast("string"))

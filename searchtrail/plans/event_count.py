@@ -1,6 +1,6 @@
 """The event count report: how often each target occurs in one type of event."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.errors import require_one_of
@@ -47,5 +47,9 @@ def run_event_count(
 
 def write_event_counts(counts: DataFrame, output: str, single_file: bool = True) -> None:
     """Replace ``output`` by one line ``event, doc_id, mention_count`` per row."""
-    line = F.concat_ws(FIELD_SEPARATOR, "event", "doc_id", F.col("mention_count").cast("string"))
-    write_report(counts.withColumn("report_line", line), "doc_id", output, single_file)
+    write_report(counts.withColumn("report_line", event_count_line()), "doc_id", output, single_file)
+
+
+def event_count_line() -> Column:
+    """A count as the report prints it."""
+    return F.concat_ws(FIELD_SEPARATOR, "event", "doc_id", F.col("mention_count").cast("string"))

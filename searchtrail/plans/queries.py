@@ -12,6 +12,7 @@ from searchtrail.plans.daily_opens import order_report, run_daily_opens
 from searchtrail.plans.event_count import run_event_count, write_event_counts
 from searchtrail.plans.ingest import ingest_lines
 from searchtrail.plans.merge import create_line_table, merge_deliveries
+from searchtrail.plans.monthly import run_monthly_reports
 from searchtrail.plans.refresh import create_daily_opens, refresh_daily_opens
 from searchtrail.plans.requests import answer_requests
 from searchtrail.sources.tables import COUNT_REQUESTS, DELIVERIES, LINES, SHIPPED_LINES, TARGET_FILES, WATCH_LIST
@@ -70,6 +71,13 @@ def log_ingest(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return ingest_lines(LINES.load(spark, data_dir), output or scratch_path(spark, "ingested")).summary()
 
 
+def stored_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the parsed tables once, and issue both reports for every month from them."""
+    output = output or scratch_path(spark, "monthly")
+    stored = ingest_lines(LINES.load(spark, data_dir), f"{output}/tables")
+    return run_monthly_reports(spark, stored, WATCH_LIST.load(spark, data_dir), f"{output}/reports")
+
+
 def small_file_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pack the delivered files into a line table and return the manifest."""
     return compact_files(DELIVERIES.load(spark, data_dir), output or scratch_path(spark, "compacted")).manifest

@@ -1,5 +1,7 @@
 """Text reports: headerless lines whose fields are separated by a comma and a space."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,24 @@ def write_report(rows: DataFrame, order: str, path: str, single_file: bool = Tru
     divided.sortWithinPartitions(order).select("report_line").write.mode("overwrite").text(path)
 
 
+def write_reports_by(rows: DataFrame, keys: Sequence[str], path: str) -> None:
+    """Write the sorted ``report_line`` of each group to its folder ``<key>=<value>/...`` below ``path``.
+
+    The folders of these groups are replaced, and all others stay. A large group fills several files, in name order.
+    """
+    order = [*keys, "report_line"]
+    lines = rows.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).text(path)
+
+
+def write_empty_report(spark: SparkSession, path: str) -> None:
+    """Put a report without lines at ``path``. Only replacing an earlier one takes a Spark job."""
+    if StoragePath(spark, path).exists():
+        spark.range(0).select(F.lit("")).write.mode("overwrite").text(path)
+    else:
+        StoragePath(spark, f"{path}/part-00000.txt").write_bytes(b"")
+
+
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a written report, as ``report_line``."""
     return spark.read.text(escape_glob(path), lineSep="\n").select(F.col("value").alias("report_line"))
