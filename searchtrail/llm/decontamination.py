@@ -6,7 +6,7 @@
    differs in at most ``radius // 4``, and the index lists every such variant of the items' blocks. So no
    fingerprint within the radius is missed (Norouzi, Punjani and Fleet, CVPR 2012).
 3. A candidate's *similarity* is the weighted share of the item's shingles that stand at that place. A
-   shingle weighs as much as its words, and a word the more, the fewer items contain it.
+   shingle weighs as much as its words, and a word the more, the fewer items of the whole benchmark contain it.
 
 Case, punctuation and layout are ignored. A whole item is always found; an edited one is found if its
 fingerprint stays within the radius. Texts are searched in full. Null and empty texts match nothing, and
@@ -29,13 +29,15 @@ from searchtrail.errors import InvalidArgumentError
 from searchtrail.llm.arrays import HashSequences, distinct, look_up, offsets_of, ranges
 from searchtrail.llm.tasks import batch_column, text_or_empty
 from searchtrail.llm.words import plain_words
-from searchtrail.storage.scratch import materialize, release
+from searchtrail.storage.scratch import materialize, materialize_measured, release
 
 # A broadcast index holds about so many entries of 4 bytes at most. A larger benchmark takes several passes.
 INDEX_ENTRIES = 16_000_000
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _MAX_WEIGHT = 7
+# An index keeps three 8-byte numbers for each word and each window.
+_RECORD_ENTRIES = 6
 # The weights within a window must add up to a 16-bit number.
 _MAX_WINDOW = 4_096
 # So many window positions are fingerprinted at once, which keeps their bit counts in the processor's cache.
@@ -90,6 +92,34 @@ def window_for(item_words: int) -> tuple[int, int]:
     return size, _stride(size)
 
 
+class WordWeights:
+    """Weights by rarity, from ascending words and how many of the items contain each. Unlisted words are the rarest."""
+
+    def __init__(self, words: np.ndarray, containing: np.ndarray, items: int):
+        self._words, self._weights, self._unlisted = words, _rarity(items, containing), int(_rarity(items, 1))
+
+    @classmethod
+    def of_items(cls, items: HashSequences) -> "WordWeights":
+        occurrences = np.concatenate([np.empty(0, np.uint64), *map(distinct, items)])
+        return cls(*np.unique(occurrences, return_counts=True), len(items.lengths))
+
+    @classmethod
+    def of_profiles(cls, profiles: DataFrame, items: int) -> "WordWeights":
+        """The same weights from a table of each item's different ``words``.
+
+        A word in under a 128th of the items has the full weight anyway. So however many items there are, at most
+        128 times the words of an average one are collected.
+        """
+        counts = profiles.select(F.explode("words").alias("word")).groupBy("word").count()
+        common = counts.where(F.col("count") > max(items >> _MAX_WEIGHT, 1)).toArrow()
+        words = common["word"].to_numpy().view(np.uint64)
+        order = np.argsort(words)
+        return cls(words[order], common["count"].to_numpy()[order], items)
+
+    def __call__(self, words: np.ndarray) -> np.ndarray:
+        return look_up(self._words, self._weights, words, self._unlisted)
+
+
 class SlidingSimHash:
     """The fingerprint of any window over a run of weighted hashes, from running totals of their 64 bits."""
 
@@ -134,14 +164,16 @@ class HammingIndex:
 
 
 class BenchmarkIndex:
-    """The fingerprints of all windows of some items, by window size, and the words to verify candidates with."""
+    """The fingerprints of all windows of some items, by window size, and the words to verify candidates with.
+
+    If the items are part of a larger benchmark, pass its ``weights``; the matches then do not depend on the division.
+    """
 
-    def __init__(self, item_ids: Sequence[int | None], texts: Sequence[str], rule: MatchRule):
+    def __init__(
+        self, item_ids: Sequence[int | None], texts: Sequence[str], rule: MatchRule, weights: WordWeights | None = None
+    ):
         self._item_ids, self._items, self._rule = item_ids, plain_words(texts), rule
-        occurrences = np.concatenate([np.empty(0, np.uint64), *map(distinct, self._items)])
-        self._vocabulary, item_counts = np.unique(occurrences, return_counts=True)
-        self._unseen_weight = int(_rarity(len(texts), 1))
-        self._word_weights = _rarity(len(texts), item_counts)
+        self._weights = weights or WordWeights.of_items(self._items)
         by_window = defaultdict(list)
         for item in np.flatnonzero(self._items.lengths):
             by_window[window_for(len(self._items[item]))].append(item)
@@ -162,9 +194,6 @@ class BenchmarkIndex:
                 found[text].append({"item_id": self._item_ids[item], "similarity": similarity, **where})
         return found
 
-    def _weights(self, words: np.ndarray) -> np.ndarray:
-        return look_up(self._vocabulary, self._word_weights, words, self._unseen_weight)
-
     def _index_windows(self, items: list[int], size: int) -> tuple[HammingIndex, np.ndarray, np.ndarray]:
         """An index of the items' windows, with the item and the offset in it of each."""
         hashers = (SlidingSimHash(self._items[item], self._weights(self._items[item])) for item in items)
@@ -207,16 +236,31 @@ class BenchmarkIndex:
 def _match_columns(items: DataFrame, rule: MatchRule) -> Iterator[Column]:
     """The matches of a row's ``text``, as one column for each part of the benchmark that fits an index."""
     spark = items.sparkSession
-    items = items.select(F.col("item_id").cast("long"), text_or_empty())
-    # At most every second byte starts a word, and under a third of an item's words start a further window.
-    windows = items.agg(F.sum(F.octet_length("text") / 6 + 1)).first()[0] or 1
-    # Besides its variants, a window costs the room of some 16 entries for its fingerprint and its words.
-    parts = math.ceil(windows * (_BLOCKS * len(_block_flips(rule.radius)) + 16) / INDEX_ENTRIES)
+    items = items.select(F.col("item_id").cast("long"), text_or_empty()).distinct()
+    profile = batch_column(spark, partial(_profiles, rule), "struct<words: array<long>, entries: long>", "text")
+    profiles, measured = materialize_measured(
+        items.withColumn("profile", profile).select(*items.columns, "profile.*"),
+        "benchmark",
+        items=F.count("*"),
+        entries=F.sum("entries"),
+    )
+    weights = WordWeights.of_profiles(profiles, measured["items"])
+    parts = math.ceil((measured["entries"] or 1) / INDEX_ENTRIES)
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().toArrow()
+        rows = profiles.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part).select(items.columns).toArrow()
         rows = rows.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        index = BenchmarkIndex(rows["item_id"].to_pylist(), rows["text"].to_pylist(), rule)
+        index = BenchmarkIndex(rows["item_id"].to_pylist(), rows["text"].to_pylist(), rule, weights)
         yield batch_column(spark, partial(_matches, spark.sparkContext.broadcast(index)), _MATCHES, text_or_empty())
+    release(profiles)
+
+
+def _profiles(rule: MatchRule, texts: list[str]) -> Iterator[dict]:
+    """Per item: its different words, and the room that it takes in an index."""
+    window_entries = _BLOCKS * len(_block_flips(rule.radius)) + _RECORD_ENTRIES
+    for words in plain_words(texts):
+        windows = len(words) - window_for(len(words))[0] + 1
+        entries = windows * window_entries + (len(words) + 1) * _RECORD_ENTRIES
+        yield {"words": distinct(words).view(np.int64), "entries": entries}
 
 
 def _matches(index: Broadcast, texts: list[str]) -> list[list[dict]]:

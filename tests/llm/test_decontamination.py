@@ -85,6 +85,17 @@ def test_odd_rows_with_one_index_and_with_several(spark, monkeypatch, index_entr
     assert tuples(drop_contaminated(docs, items)) == tuples(texts_table(spark, clean, ["item_id", "similarity"]))
 
 
+def test_dividing_the_benchmark_changes_no_match_and_no_similarity(spark, monkeypatch):
+    items = [words(40, seed) for seed in range(300)]
+    texts = [" ".join([*item[:20], "other", *item[21:]]) for item in items]
+    item_texts = list(map(" ".join, items))
+    whole = BenchmarkIndex(range(len(items)), item_texts, MatchRule()).matches(texts)
+    expected = [(doc_id, *match.values()) for doc_id, matches in enumerate(whole) for match in matches]
+    monkeypatch.setattr(decontamination, "INDEX_ENTRIES", 500_000)
+    found = find_contamination(texts_table(spark, texts).coalesce(1), table(spark, enumerate(item_texts), ITEMS))
+    assert len(expected) > 250 and tuples(found) == expected
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(texts_table(spark, ["kept"]), table(spark, [], ITEMS)).count() == 1
     assert find_contamination(texts_table(spark, []), table(spark, [(1, "item")], ITEMS)).collect() == []
