@@ -36,6 +36,8 @@ def invent(kind: Column, value: Column, seed: Column, growth: int) -> Column:
         .when(kind == "ipv4", _ipv4(value, seed, keep_widths=not growth))
         .when(kind == "address", _address(value, seed, growth))
         .when(kind == "birth_date", _birth_date(value, seed, growth))
+        .when(kind == "phone", _phone(value, seed, growth))
+        .when(kind == "ssn", _social_security_number(seed, growth))
         .when(kind == "card", _with_luhn_digit(card_body))
         .when(kind == "iban", _iban(value.substr(1, 2), account))
         .otherwise(_scramble(padded, seed))
@@ -145,6 +147,25 @@ def _ipv4(value: Column, seed: Column, keep_widths: bool) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), octet).cast("array<string>"), ".")
 
 
+def _phone(value: Column, seed: Column, growth: int) -> Column:
+    """A number that could be dialled: a trunk zero stays, and no area code or exchange starts with 0 or 1."""
+    trunk = F.regexp_extract(value, "^0", 0)
+
+    def digit(place: Column) -> Column:
+        return F.when(place.isin(1, 4), _draw(seed, place, 8) + 1).otherwise(_draw(seed, place, 10) - 1)
+
+    digits = F.transform(F.sequence(F.lit(1), F.length(value) - F.length(trunk) + growth), digit)
+    return F.concat_ws("", trunk, digits.cast("array<string>"))
+
+
+def _social_security_number(seed: Column, growth: int) -> Column:
+    """A number that could be issued: no field is zero, and the area is below 900 and not 666."""
+    area = _draw(seed, 0, 898)
+    fields = [area + (area >= 666).cast("int"), _draw(seed, 1, 99), _draw(seed, 2, 9_999)]
+    further = (_draw(seed, 3 + place, 10) - 1 for place in range(growth))
+    return F.format_string("%03d%02d%04d" + "%d" * growth, *fields, *further)
+
+
 def _with_luhn_digit(body: Column) -> Column:
     def contribution(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, F.translate(digit, string.digits, "0246813579")).otherwise(digit).cast("int")

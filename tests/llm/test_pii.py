@@ -72,6 +72,18 @@ def test_check_digits_and_ranges_are_valid(after):
     assert datetime.strptime(after["DOB: 7/30/2001"], "DOB: %m/%d/%Y")
 
 
+def test_phone_and_social_security_numbers_obey_their_numbering_plans(spark):
+    plans = {
+        ("phone", "202555"): r"([2-9]\d\d){2}\d{4}",
+        ("phone", "012345"): r"0[1-9]\d{8}",
+        ("ssn", "00012"): r"(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}",
+    }
+    entities = [(kind, f"{start}{number:04}") for kind, start in plans for number in range(3_000)]
+    assigned = tuples(assign_surrogates(table(spark, entities, "kind string, value string"), "key"))
+    assert len(assigned) == len(entities)
+    assert all(re.fullmatch(plans[kind, value[:-4]], surrogate) for kind, value, surrogate in assigned)
+
+
 def test_an_entity_has_one_surrogate_in_all_its_spellings(after):
     assert after["4111 1111 1111 1111"].replace(" ", "") == after["4111111111111111"]
     assert re.findall(r"\d+", after["+1 (202) 555-0143 10.20.130.4"])[1:4] == after["202.555.0143"].split(".")
