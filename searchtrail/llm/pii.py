@@ -120,7 +120,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def _mention_pattern(text: Column) -> Column:
     """The pattern for this text's mentions: the structured kinds, and every word of the names that it introduces."""
     people = F.array_join(F.regexp_extract_all(text, F.lit(whole_words(PERSON)), 1), " ")
-    words = F.array_distinct(F.regexp_extract_all(people, F.lit(r"[\p{L}'-]{2,}"), 0))
+    words = F.array_distinct(F.regexp_extract_all(people, F.lit(r"\p{Lu}[\p{L}'-]+"), 0))
     # In descending order, a double name is tried before its first half.
     spellings = F.transform(F.sort_array(words, asc=False), lambda word: F.concat_ws("|", word, F.upper(word)))
     return F.concat(F.lit(f"{WORD_START}(?:"), F.concat_ws("|", F.lit(STRUCTURED), spellings), F.lit(f"){WORD_END}"))

@@ -15,8 +15,10 @@ GIVEN_NAMES = {
     ("greek", "female"): "αικατερίνη βασιλική γεωργία δήμητρα ελένη ιωάννα μαρία σοφία".split(),
     ("greek", "male"): "βασίλης γιάννης γιώργος δημήτρης κώστας νίκος παναγιώτης χρήστος".split(),
 }
-# Endings by which family names show gender. A surrogate keeps the ending and replaces the stem.
-GENDER_ENDINGS = "ов ова ев ева ёв ёва ин ина ский ская ος ου ης η ας α".split()
+# Endings by which family names and patronymics show gender. A surrogate keeps the ending and replaces the stem.
+GENDER_ENDINGS = "ов ова ев ева ёв ёва ин ина ский ская ович овна евич евна ος ου ης η ας α".split()
+# Particles before a family name. A surrogate keeps them.
+NAME_PARTICLES = ["da", "de", "de la", "del", "di", "du", "van", "van der", "von"]
 # Forms of address in English, German, French, Spanish, Russian and Greek.
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora г-н г-жа κύριος κυρία".split()
 GREETINGS = ["Dear", "Hello", "Hi", "Thanks", "name is"]
@@ -93,12 +95,13 @@ KINDS = (
 
 _GIVEN = "(?=\\p{Lu})(?:" + "|".join(name.capitalize() for names in GIVEN_NAMES.values() for name in names) + ")"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
+_NEXT_NAME = rf" (?:\p{{Lu}}\. |(?:{'|'.join(NAME_PARTICLES)}) )?(?=\p{{Lu}})(?!{_TITLE}){_CAPITALISED}"
 
 # A name is trusted after a title, as a known given name with a family name, or as one in a greeting. Group 1 holds it.
 PERSON = (
     rf"(?=[\p{{Lu}}гκn])(?:(?:{_TITLE}){{1,3}}+|(?:{'|'.join(GREETINGS)}),? (?={_GIVEN}{WORD_END})"
-    rf"|(?=\p{{L}}++ (?:\p{{Lu}}\. )?{_CAPITALISED})(?={_GIVEN} ))"
-    rf"({_CAPITALISED}(?: {_GIVEN}{WORD_END})?(?: (?:\p{{Lu}}\. )?{_CAPITALISED})?)"
+    rf"|(?=\p{{L}}++{_NEXT_NAME})(?={_GIVEN} ))"
+    rf"({_CAPITALISED}(?: {_GIVEN}{WORD_END})?(?:{_NEXT_NAME}){{0,2}})"
 )
 _ANY_KIND = "|".join(f"{kind.cue}(?:{kind.pattern})" for kind in KINDS)
 # Most words are plain lower case, are assigned nothing and lead to no name. One test spares them a trial of every kind.

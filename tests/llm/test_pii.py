@@ -14,7 +14,15 @@ from tests.llm.corpus import prose, records, table, texts_table
 from tests.support import tuples
 
 # Each text with the shape that it must have afterwards.
+LONG_NAMES = {
+    "Анна Олеговна Примерова": r"\p{Cyrillic}+ \p{Cyrillic}+овна \p{Cyrillic}+ова",
+    "Juan Fulano Mengano": r"\w+ \w+ \w+",
+    "Hans von Muster, von hier": r"\w+ von \w+, von hier",
+    "Marie de la Fable": r"\w+ de la \w+",
+}
 SHAPES = {
+    **LONG_NAMES,
+    "Jane Roe Dr. Okafor": r"\w+ \w+ Dr\. (?!Okafor)\w+",
     "mail Jo.Doe7@post.example.org.": r"mail [A-Z][a-z]\.[A-Z][a-z]{2}\d@[a-z]{4}\.[a-z]{7}\.org\.",
     "почта@пример.рф": r"\p{Cyrillic}{5}@\p{Cyrillic}{6}\.рф",
     "+1 (202) 555-0143 10.20.130.4": r"\+1 \(\d{3}\) \d{3}-\d{4} \d\d\.\d\d\.\d{3}\.\d",
@@ -99,6 +107,11 @@ def test_names_keep_gender_and_coreference(after):
     assert ivan.lower() in GIVEN_NAMES["cyrillic", "male"] and olga.lower() in GIVEN_NAMES["cyrillic", "female"]
 
 
+@pytest.mark.parametrize("text", LONG_NAMES)
+def test_no_part_of_a_long_name_survives(after, text):
+    assert set(regex.findall(r"\p{Lu}\w+", text)).isdisjoint(regex.findall(r"\w+", after[text]))
+
+
 def test_the_key_decides(spark, after):
     entity = table(spark, [("ipv4", "192.0.2.200")], "kind string, value string")
     one, two = (assign_surrogates(entity, key).first().surrogate for key in ("one", "two"))
