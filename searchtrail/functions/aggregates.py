@@ -12,6 +12,11 @@ def whole_quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def single_bit(number: Column) -> Column:
+    """A 64-bit word in which only the bit named by the last six bits of ``number`` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
 def first_present(value: str, order: str) -> Column:
     """The group's first non-null ``value`` by ``order``."""
     return F.min_by(value, F.when(F.isnotnull(value), F.col(order)))

@@ -11,12 +11,14 @@ from searchtrail.functions.tokens import normalize_query
 from searchtrail.operators.blocks import BLOCK_KEY, EVENT_KEY, BlockParts, is_first_part, listed_terms, parse_blocks
 from searchtrail.operators.joins import attach, skew_join
 from searchtrail.operators.ordered import Fold, scan, total_before
-from searchtrail.storage.scratch import materialize
+from searchtrail.storage.scratch import materialize, materialize_measured
 from searchtrail.vocabulary import CARD_START, DOC_OPEN, DOCUMENT_EVENTS, MARKERS, SEARCH_EVENTS
 
 SESSION_KEY = ("source", "session_no")
 # An open belongs to a search result if they agree in these columns, whichever files they are in.
 MATCH_KEY = ("event_date", "search_id", "doc_id")
+# The searches that are repeated within their source are broadcast if there are at most this many.
+BROADCAST_REPEATS = 500_000
 
 _SEARCH_COLUMNS = (*BLOCK_KEY, "session_no", "event", "ts", "event_date", "search_id", "query_text", "has_tail")
 
@@ -82,8 +84,10 @@ class EventLog:
             .agg(F.min("block_no").alias("original_no"), F.count("*").alias("copies"))
             .where(F.col("copies") > 1)
         )
+        repeated, measured = materialize_measured(repeated, "repeated-searches", size=F.count("*"))
+        repeated = F.broadcast(repeated) if measured["size"] <= BROADCAST_REPEATS else repeated
         return (
-            attach(self.parsed.parts.where(is_search), repeated, EVENT_KEY, "left")
+            skew_join(self.parsed.parts.where(is_search), repeated, EVENT_KEY, "left")
             .where(F.col("block_no") == F.coalesce("original_no", "block_no"))
             .drop("original_no", "copies")
             .withColumns(

@@ -1,27 +1,32 @@
 """Queries that return nearly the same documents, found by MinHash banding and verified exactly.
 
-Queries that agree in a band of their signature fall into one bucket. A crowded bucket is cut into
-slices, so a query is compared with a bounded number of others. If that leaves a query short of
-partners, an exact search through its rarest documents makes up for whatever the slicing hid.
+Queries with equal results share one set, and only distinct sets are compared. Sets that agree in a band of
+their signature fall into one bucket. A crowded bucket is cut into slices, so a set is compared with a bounded
+number of others. If that leaves a set short of partners, an exact search through its rarest documents makes up
+for whatever the slicing hid. A small bitmap of each set rules out most false candidates before they are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.functions.aggregates import short_id
+from searchtrail.functions.aggregates import set_fingerprint, short_id, single_bit
 from searchtrail.operators.eventlog import EventLog
-from searchtrail.operators.joins import attach, grid_join
+from searchtrail.operators.joins import attach, grid_join, key_filter, sift, skew_join
 from searchtrail.operators.ordered import Chunking, scan, top_per_group, total_before
 from searchtrail.storage.scratch import materialize, materialize_measured
+from searchtrail.tuning import small_tasks
 
 # Sets with a similarity of 0.6 agree in at least one of 20 bands of 3 hashes with a chance above 99%.
 BANDS = 20
 HASHES_PER_BAND = 3
-# About how many queries of a bucket are compared with each other.
+# About how many sets of a bucket are compared with each other.
 SLICE_SIZE = 32
 
-_PAIR = ["query_id", "other_id"]
-_SIZED_PAIR = ["query_id", "size", "other_id", "other_size"]
+_BITMAP = ["bits_0", "bits_1"]
+_SET = ["set_id", "size", *_BITMAP]
+_OTHER_SET = ["other_id", *(f"other_{name}" for name in _SET[1:])]
+_PAIR = ["set_id", "other_id"]
+_SIZED_PAIR = ["set_id", "size", "other_id", "other_size"]
 # Documents of about the same frequency are spread over this many positions when a set is ordered by rarity.
 _RARITY_SPREAD = 1 << 20
 
@@ -33,56 +38,99 @@ def similar_queries(log: EventLog, threshold: float = 0.6, count: int = 5) -> Da
 
 def similar_sets(members: DataFrame, threshold: float, count: int, slice_size: int = SLICE_SIZE) -> DataFrame:
     """From ``(query_text, doc_id)`` rows: ``(query_text, other_query, shared_docs, similarity)``."""
+    with small_tasks(members.sparkSession):
+        queries, copies, members = _distinct_sets(members)
+        sets = materialize(_signatures(members), "signatures")
+        buckets = sets.select(*_SET, "digest", F.explode("buckets").alias("bucket"))
+        shared, measured = materialize_measured(
+            buckets.groupBy("bucket").count().where(F.col("count") > 1),
+            "shared-buckets",
+            crowded=F.count_if(F.col("count") > slice_size),
+        )
+        slices = F.ceil(F.col("count") / slice_size).alias("slices")
+        crowded = materialize(shared.where(F.col("count") > slice_size).select("bucket", slices), "crowded-buckets")
+        in_company, _ = sift(buckets, F.col("bucket"), key_filter(shared, F.col("bucket")))
+        sliced = in_company.join(crowded, "bucket", "left")
+        selves = sets.select("set_id", "set_id", "size", F.lit(1.0)).where(F.lit(threshold <= 1))
+        partners = materialize(_verified(_slice_mates(sliced), members, threshold).union(selves), "partners")
+        if measured["crowded"]:
+            weighted = skew_join(partners, copies.toDF("other_id", "copies"), ["other_id"])
+            served = weighted.groupBy("set_id").agg((F.sum("copies") - 1).alias("found")).where(F.col("found") >= count)
+            in_crowd = sliced.where(F.isnotnull("slices")).select("set_id").distinct()
+            waiting = materialize(in_crowd.join(served, "set_id", "left_anti"), "waiting")
+            if not waiting.isEmpty():
+                candidates = _rare_document_mates(waiting, sets, members, threshold)
+                partners = materialize(partners.union(_verified(candidates, members, threshold)).distinct(), "partners")
+    return _best_partners(queries, partners, count)
+
+
+def _distinct_sets(members: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each query with its ``set_id``, each set with its number of ``copies``, and each set's documents."""
     identified = members.withColumn("query_id", short_id("query_text"))
-    texts = materialize(identified.select("query_id", "query_text").distinct(), "query-texts")
-    members = materialize(identified.select("query_id", "doc_id").distinct(), "result-sets")
-    buckets = materialize(_buckets(members), "buckets")
-    crowded, measured = materialize_measured(
-        buckets.groupBy("bucket").agg(F.ceil(F.count("*") / slice_size).alias("slices")).where(F.col("slices") > 1),
-        "crowded-buckets",
-        buckets=F.count("*"),
+    texts = identified.select("query_id", "query_text").distinct()
+    members = materialize(identified.select("query_id", "doc_id").distinct(), "query-results")
+    content = set_fingerprint(F.col("doc_id")).alias("content")
+    contents = materialize(members.groupBy("query_id").agg(content), "contents")
+    sets = materialize(
+        contents.groupBy("content")
+        .agg(F.min("query_id").alias("query_id"), F.count("*").alias("copies"))
+        .withColumn("set_id", F.monotonically_increasing_id()),
+        "sets",
     )
-    sliced = buckets.join(crowded, "bucket", "left")
-    partners = _verified(_slice_mates(sliced), members, threshold)
-    if measured["buckets"]:
-        partners = materialize(partners, "partners")
-        served = partners.groupBy("query_id").agg(F.count("*").alias("found")).where(F.col("found") >= count)
-        in_crowd = sliced.where(F.isnotnull("slices")).select("query_id").distinct()
-        waiting = materialize(in_crowd.join(served, "query_id", "left_anti"), "waiting")
-        if not waiting.isEmpty():
-            candidates = _rare_document_mates(waiting, members, threshold)
-            partners = partners.union(_verified(candidates, members, threshold)).distinct()
+    queries = skew_join(contents, sets.select("content", "set_id"), ["content"]).join(texts, "query_id")
     return (
-        top_per_group(partners, ["query_id"], [F.desc("similarity"), "other_id"], count)
-        .join(texts, "query_id")
-        .join(texts.toDF("other_id", "other_query"), "other_id")
-        .select("query_text", "other_query", "shared_docs", "similarity")
+        materialize(queries.select("set_id", "query_id", "query_text"), "queries"),
+        sets.select("set_id", "copies"),
+        materialize(members.join(sets, "query_id").select("set_id", "doc_id"), "result-sets"),
     )
 
 
-def _buckets(members: DataFrame) -> DataFrame:
-    hashes = range(BANDS * HASHES_PER_BAND)
+def _best_partners(queries: DataFrame, partners: DataFrame, count: int) -> DataFrame:
+    """From partner sets to partner queries. A set is offered one more than needed, as no query may take itself."""
+    others = top_per_group(queries, ["set_id"], ["query_id"], count + 1).select(
+        F.col("set_id").alias("other_id"), F.col("query_text").alias("other_query")
+    )
+    order = [F.desc("similarity"), short_id("other_query")]
+    offers = top_per_group(skew_join(partners, others, ["other_id"]), ["set_id"], order, count + 1)
+    offered = skew_join(queries, offers, ["set_id"]).where(F.col("query_text") != F.col("other_query"))
+    chosen = top_per_group(offered, ["query_text"], ["list_pos"], count)
+    return chosen.select("query_text", "other_query", "shared_docs", "similarity")
+
+
+def _signatures(members: DataFrame) -> DataFrame:
+    """Per set: its ``size``, its bitmap, the ``buckets`` of its bands and a repeatable ``digest``."""
+    hashes, doc_hash = range(BANDS * HASHES_PER_BAND), F.col("doc_hash")
+    word = F.pmod(F.shiftright(doc_hash, 6), F.lit(len(_BITMAP)))
+    bitmap = (F.when(word == index, single_bit(doc_hash)).otherwise(0) for index in range(len(_BITMAP)))
+    # A set's documents are distinct, and as a rule fewer than its hashes, so they are what is shuffled.
     signatures = (
-        members.withColumn("doc_hash", F.xxhash64("doc_id"))
-        .groupBy("query_id")
-        .agg(F.count("*").alias("size"), *(F.expr(f"min(xxhash64({index}, doc_hash)) AS h{index}") for index in hashes))
+        members.select("set_id", F.xxhash64("doc_id").alias("doc_hash"))
+        .repartition("set_id")
+        .groupBy("set_id")
+        .agg(
+            F.count("*").alias("size"),
+            F.bit_xor(doc_hash).alias("digest"),
+            *(F.bit_or(bits).alias(name) for name, bits in zip(_BITMAP, bitmap)),
+            *(F.expr(f"min(xxhash64({index}, doc_hash)) AS h{index}") for index in hashes),
+        )
     )
     bands = [F.xxhash64(*(f"h{index}" for index in hashes[band::BANDS])) for band in range(BANDS)]
-    return signatures.select("query_id", "size", F.explode(F.array(*bands)).alias("bucket"))
+    return signatures.select(*_SET, "digest", F.array(*bands).alias("buckets"))
 
 
 def _slice_mates(sliced: DataFrame) -> DataFrame:
     return (
-        sliced.groupBy(F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "query_id"), "slices")))
-        .agg(F.collect_list(F.struct("query_id", "size")).alias("mates"))
+        sliced.groupBy(F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "digest"), "slices")))
+        .agg(F.collect_list(F.struct(*_SET)).alias("mates"))
         .where(F.size("mates") > 1)
         .select("mates", F.inline("mates"))
-        .select("query_id", "size", F.inline("mates").alias("other_id", "other_size"))
+        .select(*_SET, F.inline("mates").alias(*_OTHER_SET))
+        .where(F.col("set_id") < F.col("other_id"))
     )
 
 
-def _rare_document_mates(waiting: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Every possible partner of the waiting queries.
+def _rare_document_mates(waiting: DataFrame, sets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Every possible partner of the waiting sets.
 
     With all sets in the same order, rarest documents first, two similar sets must share a document
     that stands among the first ``1 - threshold`` of each. From their first shared document on, at most
@@ -92,35 +140,44 @@ def _rare_document_mates(waiting: DataFrame, members: DataFrame, threshold: floa
     rarity = F.col("frequency_class") * _RARITY_SPREAD + F.pmod(F.xxhash64("doc_id"), F.lit(_RARITY_SPREAD))
     ordered = scan(
         materialize(attach(members, frequencies, ["doc_id"]).withColumn("rarity", rarity), "rarities"),
-        ["query_id"],
+        ["set_id"],
         ["rarity", "doc_id"],
         Chunking(width=_RARITY_SPREAD // 256, depth=1),
         rarer=total_before(F.lit(1)),
     )
-    sized = attach(ordered, members.groupBy("query_id").agg(F.count("*").alias("size")), ["query_id"])
-    placed = sized.select("doc_id", "query_id", "size", (F.col("size") - F.col("rarer")).alias("rest"))
+    sized = skew_join(ordered, sets.select(*_SET), ["set_id"])
+    placed = sized.select("doc_id", *_SET, (F.col("size") - F.col("rarer")).alias("rest"))
     rarest = materialize(placed.where(_reaches(F.col("rest"), F.col("size"), threshold)), "rarest")
-    own = rarest.join(waiting, "query_id", "left_semi")
-    mates = grid_join(own, rarest.toDF("doc_id", "other_id", "other_size", "other_rest"), "doc_id")
+    own = rarest.join(waiting, "set_id", "left_semi")
+    mates = grid_join(own, rarest.toDF("doc_id", *_OTHER_SET, "other_rest"), "doc_id")
     most_shared = F.least("rest", "other_rest")
     return mates.where(_reaches(most_shared, F.col("size") + F.col("other_size") - most_shared, threshold))
 
 
 def _verified(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """The candidates that are partners, in both directions. The smaller set is looked up in the larger."""
-    one = F.struct("size", "query_id")
-    other = F.struct(F.col("other_size").alias("size"), F.col("other_id").alias("query_id"))
+    one = F.struct("size", "set_id")
+    other = F.struct(F.col("other_size").alias("size"), F.col("other_id").alias("set_id"))
     smaller, larger = F.least(one, other), F.greatest(one, other)
-    union_size = F.col("size") + F.col("other_size") - F.col("shared_docs")
-    swapped = F.struct(F.col("other_id").alias("query_id"), F.col("query_id").alias("other_id"))
+    sizes = F.col("size") + F.col("other_size")
+    # Each bit that only one of the bitmaps has stands for a document that only one of the sets has.
+    unshared = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _BITMAP)
+    most_shared = F.least("size", "other_size", F.shiftright(sizes - unshared, 1))
+    union_size = sizes - F.col("shared_docs")
+    swapped = F.struct(F.col("other_id").alias("set_id"), F.col("set_id").alias("other_id"))
     both_ways = F.array(F.struct(*_PAIR), swapped)
-    return (
-        candidates.select(smaller["query_id"], smaller["size"], larger["query_id"], larger["size"])
+    pairs = materialize(
+        candidates.where((F.col("set_id") != F.col("other_id")) & _reaches(most_shared, sizes - most_shared, threshold))
+        .select(smaller["set_id"], smaller["size"], larger["set_id"], larger["size"])
         .toDF(*_SIZED_PAIR)
-        .where((F.col("query_id") != F.col("other_id")) & _reaches(F.col("size"), F.col("other_size"), threshold))
-        .distinct()
-        .join(members, "query_id")
-        .join(members.withColumnRenamed("query_id", "other_id"), ["other_id", "doc_id"], "left_semi")
+        .distinct(),
+        "candidates",
+    )
+    paired = pairs.select(F.explode(F.array(*_PAIR)).alias("set_id"))
+    members, _ = sift(members, F.xxhash64("set_id"), key_filter(paired, F.xxhash64("set_id")))
+    return (
+        pairs.join(members, "set_id")
+        .join(members.withColumnRenamed("set_id", "other_id"), ["other_id", "doc_id"], "left_semi")
         .groupBy(*_SIZED_PAIR)
         .agg(F.count("*").alias("shared_docs"))
         .where(_reaches(F.col("shared_docs"), union_size, threshold))
