@@ -90,5 +90,15 @@ def document_base(doc_id: Column) -> Column:
     return F.regexp_replace(doc_id, r"_++\d++\z", "")
 
 
+def pack(tokens: Column | str) -> Column:
+    """One or more tokens as one text, a line each, which is much smaller in a shuffle than an array or rows."""
+    return F.array_join(tokens, "\n")
+
+
+def unpack(packed: Column | str) -> Column:
+    """The tokens that were given to :func:`pack`."""
+    return F.split(packed, "\n")
+
+
 def _whole_token(shape: str) -> str:
     return rf"(?<!\S)(?:{shape})(?!\S)"

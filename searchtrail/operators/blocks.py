@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from searchtrail.errors import InvalidArgumentError
 from searchtrail.functions.aggregates import concat_in_order
 from searchtrail.functions.times import day_of
+from searchtrail.functions.tokens import pack, unpack
 from searchtrail.operators.ordered import Chunking
 from searchtrail.operators.parts import LIST_COLUMNS, ParseOptions, may_be_of, read_parts
 from searchtrail.operators.seams import stitch
@@ -72,23 +73,43 @@ class BlockParts:
         )
         return single.unionByName(rejoined)
 
-    def occurrences(self, events: Sequence[str]) -> DataFrame:
-        """One row per term, as ``doc_id``, of the complete blocks of the given events, with repeats.
+    def term_lists(self, events: Sequence[str]) -> DataFrame:
+        """One row per part with terms, as ``doc_ids``, of the complete blocks of the given events, with repeats.
 
         The terms of a card's end marker are those of the card's tail, under the card's time and id.
         """
         self.require(events, with_terms=True)
 
-        def exploded(blocks_of: Sequence[str], event: Column, terms: Column) -> DataFrame:
-            return self.parts.where(F.col("complete") & F.col("event").isin(*blocks_of)).select(
-                "source", event.alias("event"), "ts", "event_date", "search_id", F.explode(terms).alias("doc_id")
+        def listed(blocks_of: Sequence[str], event: Column, *lists: str) -> DataFrame:
+            chosen = F.col("complete") & F.col("event").isin(*blocks_of) & (sum(map(F.size, lists)) > 0)
+            return self.parts.where(chosen).select(
+                "source", event.alias("event"), "ts", "event_date", "search_id", F.concat(*lists).alias("doc_ids")
             )
 
-        found = exploded(events, F.col("event"), all_terms())
+        found = listed(events, F.col("event"), "head_terms", "tail_terms")
         if CARD_END in events:
-            found = found.union(exploded([CARD_START], F.lit(CARD_END), F.col("tail_terms")))
+            found = found.union(listed([CARD_START], F.lit(CARD_END), "tail_terms"))
         return found
 
+    def occurrences(self, events: Sequence[str]) -> DataFrame:
+        """The :meth:`term_lists` with one row per term, as ``doc_id``."""
+        return each_term(self.term_lists(events))
+
+
+def each_term(lists: DataFrame) -> DataFrame:
+    """A row per ``doc_id`` in the place of each list of ``doc_ids``."""
+    return lists.withColumn("doc_id", F.explode("doc_ids")).drop("doc_ids")
+
+
+def packed(lists: DataFrame) -> DataFrame:
+    """The form in which lists are shuffled: their ``doc_ids`` as the text ``doc_list``."""
+    return lists.withColumn("doc_list", pack("doc_ids")).drop("doc_ids")
+
+
+def each_packed_term(lists: DataFrame) -> DataFrame:
+    """:func:`each_term` of :func:`packed` lists."""
+    return lists.withColumn("doc_id", F.explode(unpack("doc_list"))).drop("doc_list")
+
 
 def is_first_part() -> Column:
     """Whether a part holds the first line of its block."""

@@ -17,6 +17,8 @@ from searchtrail.vocabulary import CARD_START, DOC_OPEN, DOCUMENT_EVENTS, MARKER
 SESSION_KEY = ("source", "session_no")
 # An open belongs to a search result if they agree in these columns, whichever files they are in.
 MATCH_KEY = ("event_date", "search_id", "doc_id")
+# The part of it that all results of a search have in common.
+SEARCH_KEY = ("event_date", "search_id")
 # The searches that are repeated within their source are broadcast if there are at most this many.
 BROADCAST_REPEATS = 500_000
 

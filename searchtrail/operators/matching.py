@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.errors import require_one_of
+from searchtrail.functions.aggregates import single_bit
 from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
+from searchtrail.operators.blocks import each_packed_term
 from searchtrail.operators.counts import SCOPES
-from searchtrail.operators.eventlog import MATCH_KEY, EventLog
+from searchtrail.operators.eventlog import MATCH_KEY, SEARCH_KEY, EventLog
 from searchtrail.operators.file_scope import file_mentions
-from searchtrail.operators.joins import attach
+from searchtrail.operators.joins import attach, skew_join
 from searchtrail.storage.scratch import materialize
 from searchtrail.vocabulary import CARD_END, DOC_OPEN, QUICK_SEARCH, SEARCH_EVENTS
 
@@ -18,14 +20,31 @@ from searchtrail.vocabulary import CARD_END, DOC_OPEN, QUICK_SEARCH, SEARCH_EVEN
 MATCHABLE_EVENTS = (*SEARCH_EVENTS, CARD_END)
 
 
-def tally_keys(searched: DataFrame, opens: DataFrame, search_events: Sequence[str]) -> DataFrame:
+def matchable_terms(lists: DataFrame, opens: DataFrame) -> DataFrame:
+    """A row per document of packed ``lists``, with a null match key for nearly all that none of ``opens`` matches.
+
+    Few results are ever opened. Each list travels as one row to a 64-bit map of the documents opened under its day
+    and id, so a later aggregate holds about as many keys as were opened. A much used id just fills its map.
+    """
+    bit = single_bit(F.xxhash64("doc_id"))
+    maps = opens.groupBy(*SEARCH_KEY).agg(F.bit_or(bit).alias("opened_bits"))
+    terms = each_packed_term(skew_join(lists, maps, SEARCH_KEY, "left"))
+    may_match = F.col("opened_bits").bitwiseAND(bit) != 0
+    return terms.withColumns({name: F.when(may_match, F.col(name)) for name in MATCH_KEY}).drop("opened_bits")
+
+
+def tally_keys(
+    searched: DataFrame, opens: DataFrame, search_events: Sequence[str], weight: Column | int = 1
+) -> DataFrame:
     """Per match key: its rows in ``opens``, as ``DOC_OPEN``, and its rows in ``searched``, in a column per event.
 
     Counting both sides in one aggregate takes the place of a join, so a key with many searches and
-    many opens shrinks to one row before the shuffle instead of multiplying after it.
+    many opens shrinks to one row before the shuffle instead of multiplying after it. A row of ``searched``
+    counts ``weight`` times.
     """
-    both = searched.select(*MATCH_KEY, "event").union(opens.select(*MATCH_KEY, F.lit(DOC_OPEN)))
-    return _count_by_event(both, [*search_events, DOC_OPEN])
+    searched = searched.select(*MATCH_KEY, "event", F.lit(weight).alias("weight"))
+    both = searched.union(opens.select(*MATCH_KEY, F.lit(DOC_OPEN), F.lit(1)))
+    return _count_by_event(both, [*search_events, DOC_OPEN], F.col("weight"))
 
 
 def tally_lines(
@@ -83,5 +102,6 @@ def traced_opens(log: EventLog) -> DataFrame:
     )
 
 
-def _count_by_event(mentions: DataFrame, events: Sequence[str]) -> DataFrame:
-    return mentions.groupBy(*MATCH_KEY).agg(*(F.count_if(F.col("event") == event).alias(event) for event in events))
+def _count_by_event(mentions: DataFrame, events: Sequence[str], weight: Column | int = 1) -> DataFrame:
+    counts = (F.zeroifnull(F.sum(F.when(F.col("event") == event, weight))).alias(event) for event in events)
+    return mentions.groupBy(*MATCH_KEY).agg(*counts)

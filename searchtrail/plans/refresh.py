@@ -2,20 +2,21 @@
 
 A search in one file may be opened in another, so the counts alone cannot be corrected. The store
 also keeps a ledger of the quick search and open mentions behind them. The ledger is by far the larger
-table, so it is only appended to: a mention is withdrawn by a row with negative ``occurrences``. An
-index of each source's days tells which part of it a refresh has to read.
+table, so a row lists all the documents of a block, and it is only appended to: mentions are withdrawn by a
+row with negative ``occurrences``. An index of each source's days tells which part of it a refresh has to read.
 """
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtrail.operators.blocks import BlockParts, parse_blocks
-from searchtrail.operators.eventlog import MATCH_KEY
-from searchtrail.operators.joins import attach
-from searchtrail.operators.matching import open_counts_of_mentions
+from searchtrail.operators.blocks import BlockParts, each_packed_term, packed, parse_blocks
+from searchtrail.operators.eventlog import MATCH_KEY, SEARCH_KEY
+from searchtrail.operators.joins import rows_with_keys
+from searchtrail.operators.matching import matchable_terms, matched_open_counts, tally_keys
 from searchtrail.sources.deliveries import current_files
 from searchtrail.sources.tables import DELIVERIES, LINES
 from searchtrail.sources.text_logs import file_chunks
@@ -29,7 +30,7 @@ DAILY_OPENS = StoredTable(
 )
 MENTION_LEDGER = StoredTable(
     "mention_ledger",
-    "source string, event string, ts timestamp_ntz, event_date date, search_id string, doc_id string, "
+    "source string, event string, ts timestamp_ntz, event_date date, search_id string, doc_list string, "
     "occurrences bigint",
     "event_date",
 )
@@ -41,11 +42,7 @@ def create_daily_opens(lines: DataFrame, root: str) -> None:
     """Let the store at ``root`` hold the daily opens of exactly these lines."""
     store = Store(lines.sparkSession, root)
     with scratch_scope(lines.sparkSession):
-        parsed = parse_blocks(LINES.check(lines), events=REPORT_EVENTS)
-        mentions = materialize(_net(weighted_mentions(parsed)), "mentions")
-        store.replace(MENTION_LEDGER, mentions)
-        LEDGER_DAYS.replace(store, _days_of_sources(mentions))
-        store.replace(DAILY_OPENS, open_counts_of_mentions(mentions))
+        _start_tables(store, weighted_mentions(parse_blocks(LINES.check(lines), events=REPORT_EVENTS)))
     store.commit()
 
 
@@ -64,10 +61,10 @@ def refresh_daily_opens(deliveries: DataFrame, root: str) -> DataFrame:
     before = store.read(DAILY_OPENS).withColumnRenamed("open_count", "old_count")
     with scratch_scope(deliveries.sparkSession):
         files = materialize(current_files(DELIVERIES.check(deliveries)), "current-files")
-        ledger = store.read(MENTION_LEDGER, LEDGER_DAYS.partitions_of(store, files.select("source")))
+        ledger = _read_ledger(store, LEDGER_DAYS.partitions_of(store, files.select("source")))
         change_mentions(
             store,
-            withdrawn=attach(ledger, files.select("source"), ["source"], "left_semi"),
+            withdrawn=rows_with_keys(ledger, files.select("source")),
             added=weighted_mentions(parse_blocks(file_chunks(files), events=REPORT_EVENTS)),
         )
     store.commit()
@@ -77,19 +74,40 @@ def refresh_daily_opens(deliveries: DataFrame, root: str) -> DataFrame:
 
 def weighted_mentions(parsed: BlockParts) -> DataFrame:
     """The ledger rows of parsed logs."""
-    return parsed.occurrences(REPORT_EVENTS).withColumn("occurrences", F.lit(1))
+    return packed(parsed.term_lists(REPORT_EVENTS)).withColumn("occurrences", F.lit(1))
 
 
 def change_mentions(store: Store, withdrawn: DataFrame, added: DataFrame) -> None:
-    """Enter the difference in the ledger, and count the keys that it affects anew."""
+    """Enter the difference in the ledger, and count the searches that it affects anew."""
+    if not store.partitions(MENTION_LEDGER):
+        _start_tables(store, added)
+        return
     negated = withdrawn.withColumn("occurrences", -F.col("occurrences"))
     changes, days = MENTION_LEDGER.stage(_net(added.unionByName(negated)))
-    keys, mentions = changes.select(*MATCH_KEY).distinct(), changes
+    searches, entries = changes.select(*SEARCH_KEY).distinct(), changes
     if store.holds(MENTION_LEDGER, days):
-        mentions = _net(changes.unionByName(attach(store.read(MENTION_LEDGER, days), keys, MATCH_KEY, "left_semi")))
+        entries = changes.unionByName(materialize(rows_with_keys(_read_ledger(store, days), searches), "affected"))
     store.append(MENTION_LEDGER, changes)
     LEDGER_DAYS.append(store, _days_of_sources(changes))
-    store.upsert(DAILY_OPENS, open_counts_of_mentions(mentions), keys)
+    store.upsert(DAILY_OPENS, _open_counts(entries), searches)
+
+
+def _start_tables(store: Store, entries: DataFrame) -> None:
+    store.replace(MENTION_LEDGER, entries)
+    LEDGER_DAYS.replace(store, _days_of_sources(entries))
+    store.replace(DAILY_OPENS, _open_counts(entries))
+
+
+def _read_ledger(store: Store, days: Collection[str]) -> DataFrame:
+    """The entries of some days. Older files hold one ``doc_id`` per row, which reads as a list of one."""
+    entries = store.read(replace(MENTION_LEDGER, schema=f"{MENTION_LEDGER.schema}, doc_id string"), days)
+    return entries.withColumn("doc_list", F.coalesce("doc_list", "doc_id")).drop("doc_id")
+
+
+def _open_counts(entries: DataFrame) -> DataFrame:
+    opens = each_packed_term(entries.where(F.col("event") == DOC_OPEN))
+    searched = matchable_terms(entries.where(F.col("event") == QUICK_SEARCH), opens)
+    return matched_open_counts(tally_keys(searched, _net(opens), [QUICK_SEARCH], F.col("occurrences")))
 
 
 def _days_of_sources(entries: DataFrame) -> DataFrame:

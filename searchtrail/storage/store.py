@@ -156,7 +156,7 @@ class Store:
         placed = rows.to(StructType.fromDDL(table.schema)).withColumn(_PARTITION, table.partition())
         writer = placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
         with parallel_partition_writes(rows.sparkSession):
-            writer.parquet(f"{self.root}/{table.name}/{folder}")
+            writer.parquet(f"{self.root}/{table.name}/{folder}", compression="zstd")
         folders = self._folders.setdefault(table.name, {})
         for partition in self._partitions_in(f"{table.name}/{folder}"):
             folders.setdefault(partition, []).append(folder)

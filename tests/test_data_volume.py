@@ -1,11 +1,37 @@
 """How many rows the jobs shuffle, which decides their disk and memory at scale. All logs here are made up."""
 
 import json
+from dataclasses import replace
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from searchtrail.operators import joins
+from searchtrail.plans import queries as plans
+from searchtrail.plans import refresh
 from searchtrail.sketches.similarity import similar_sets
-from tests.support import session_settings, tuples
+from searchtrail.sources.parsed import load_log
+from searchtrail.sources.tables import DELIVERIES, LINES
+from searchtrail.storage.store import Store
+from tests.support import line_rows, session_settings, tuples, write_data_dir
+
+SEARCHES, RESULTS, BLANK_LINES = 100, 200, 40
+LISTED = SEARCHES * RESULTS
+
+
+@pytest.fixture(scope="module")
+def long_lists_dir(tmp_path_factory):
+    """A file per search, each with many results of its own. Every other search has an open; file 0 is emptied."""
+    files = {}
+    for number in range(SEARCHES):
+        day, search_id = "01.03.2024" if number % 5 == 4 else "01.02.2024", 1000 + number
+        results = " ".join(f"LAW{number}_{rank}" for rank in range(RESULTS))
+        opened = "" if number % 2 else f"DOC_OPEN {day}_10:01:00 {search_id} LAW{number}_{number % 3}"
+        search = f"QS {day}_10:00:00 {{topic {number}}} {search_id} {results}"
+        files[str(number)] = search + "\n" * BLANK_LINES + opened
+    emptied = [(1, "0", datetime(2024, 3, 2), b"")]
+    return write_data_dir(tmp_path_factory.mktemp("long-lists"), log_lines=line_rows(files), log_files=emptied)
 
 
 @pytest.fixture
@@ -44,3 +70,24 @@ def test_queries_with_equal_results_are_not_compared_in_pairs(spark, measured):
     assert len(set(rows)) == 500
     assert all(query != other and rest == [30, 1.0] for query, other, *rest in rows)
     assert 0 < shuffled < 5 * len(pairs)
+
+
+def test_a_refresh_moves_result_lists_whole(spark, measured, long_lists_dir):
+    rows, shuffled = measured(lambda: plans.daily_opens_refresh(spark, long_lists_dir))
+    assert [row[3:] for row in rows] == [(1, 0)] + [(1, 1)] * (SEARCHES // 2 - 1)
+    assert shuffled < LISTED / 4
+
+
+def test_a_ledger_with_a_row_per_document_is_still_refreshed(spark, long_lists_dir, tmp_path):
+    refresh.create_daily_opens(LINES.load(spark, long_lists_dir), str(tmp_path))
+    store, ledger = Store(spark, str(tmp_path)), refresh.MENTION_LEDGER
+    entries = load_log(spark, long_lists_dir).occurrences().withColumn("occurrences", F.lit(1))
+    store.replace(replace(ledger, schema=ledger.schema.replace("doc_list", "doc_id")), entries)
+    store.commit()
+    rows = tuples(refresh.refresh_daily_opens(DELIVERIES.load(spark, long_lists_dir), str(tmp_path)))
+    assert [row[3:] for row in rows] == [(1, 0)] + [(1, 1)] * (SEARCHES // 2 - 1)
+
+
+def test_an_overfull_key_filter_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
+    assert tuples(joins.rows_with_keys(spark.range(700), spark.range(0, 700, 7))) == [(n,) for n in range(0, 700, 7)]
