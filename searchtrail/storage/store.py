@@ -9,7 +9,7 @@ stopped job had written is simply never listed.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,13 +85,23 @@ class Store:
         ]
         return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def append(self, table: StoredTable, rows: DataFrame) -> None:
-        """Add rows without rewriting the stored ones, except to keep the number of small files in check."""
-        self._write(table, rows)
+    def read_appended(self, table: StoredTable, folder: str) -> DataFrame:
+        """The rows that one call of :meth:`append` wrote."""
+        path = escape_glob(f"{self.root}/{table.name}/{folder}")
+        return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(path)
+
+    def append(self, table: StoredTable, rows: DataFrame, local_order: Sequence[str] = ()) -> str:
+        """Add rows without rewriting the stored ones, except to keep the number of small files in check.
+
+        Rows that are spread by partition already need no shuffle: pass the ``local_order`` in which to write them.
+        Returns the name of the new folder.
+        """
+        folder = self._write(table, rows, local_order)
         folders = self._folders[table.name]
         crowded = [partition for partition in folders if len(folders[partition]) > MAX_FOLDERS_PER_PARTITION]
         if crowded:
             self.replace(table, self.read(table, crowded), crowded)
+        return folder
 
     def clear(self, table: StoredTable, partitions: Collection[str] | None = None) -> None:
         """Empty the named partitions, or the whole table."""
@@ -151,15 +161,20 @@ class Store:
     def _manifest(self, version: int) -> StoragePath:
         return self._path(f"commits/{version:012d}.json")
 
-    def _write(self, table: StoredTable, rows: DataFrame) -> None:
+    def _write(self, table: StoredTable, rows: DataFrame, local_order: Sequence[str]) -> str:
         folder = uuid.uuid4().hex
         placed = rows.to(StructType.fromDDL(table.schema)).withColumn(_PARTITION, table.partition())
-        writer = placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+        if local_order:
+            placed = placed.sortWithinPartitions(_PARTITION, *local_order)
+        else:
+            placed = placed.hint("rebalance", _PARTITION)
+        writer = placed.write.partitionBy(_PARTITION)
         with parallel_partition_writes(rows.sparkSession):
             writer.parquet(f"{self.root}/{table.name}/{folder}", compression="zstd")
         folders = self._folders.setdefault(table.name, {})
         for partition in self._partitions_in(f"{table.name}/{folder}"):
             folders.setdefault(partition, []).append(folder)
+        return folder
 
     def _partitions_in(self, folder: str) -> list[str]:
         names = (name.partition("=") for name in self._path(folder).child_names())

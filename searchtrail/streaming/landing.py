@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,11 @@ from searchtrail.sources.tables import LINES, SHIPPED_LINES
 from searchtrail.storage.index import SourceIndex
 from searchtrail.storage.scratch import materialize, materialize_measured
 from searchtrail.storage.store import Store, StoredTable, by_day_or_source
-from searchtrail.storage.updates import admit
 from searchtrail.streaming.job import StreamJob
+from searchtrail.tuning import small_tasks
+
+# About how many lines of a batch one task stores.
+SLICE_LINES = 200_000
 
 LANDED_LINES = StoredTable("lines", SHIPPED_LINES.schema, by_day_or_source("received_at"))
 # Which partitions hold lines of each chunk of a source, and where its first and last block start.
@@ -31,7 +35,7 @@ class LineIngest(StreamJob):
     result = LANDED_LINES
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        admit(store, LANDED_LINES, batch, LINE_KEY)
+        _land(store, batch)
 
 
 class BlockChanges(NamedTuple):
@@ -52,7 +56,8 @@ def land_and_reparse(store: Store, batch: DataFrame, events: Sequence[str]) -> B
     the blocks that run into and out of them.
     """
     earlier = Store(store.spark, store.root)
-    fresh = admit(store, LANDED_LINES, batch, LINE_KEY).withColumn("chunk", chunk_of(F.col("line_no"), CHUNK_LINES))
+    landed = store.read_appended(LANDED_LINES, _land(store, batch))
+    fresh = landed.withColumn("chunk", chunk_of(F.col("line_no"), CHUNK_LINES))
     start = F.when(starts_block(), F.col("line_no"))
     CHUNK_INDEX.append(
         store,
@@ -61,13 +66,34 @@ def land_and_reparse(store: Store, batch: DataFrame, events: Sequence[str]) -> B
         .agg(F.min(start).alias("first_start"), F.max(start).alias("last_start")),
     )
     if not earlier.partitions(LANDED_LINES):
-        after = parse_blocks(fresh, events=events)
+        with small_tasks(store.spark):
+            after = parse_blocks(fresh, events=events)
         return BlockChanges(replace(after, parts=after.parts.limit(0)), after)
     known = materialize(_surroundings(earlier, fresh.select("source", "chunk").distinct()), "surroundings")
     together = known.unionByName(fresh.select(*known.columns))
     return BlockChanges(parse_blocks(known, events=events), parse_blocks(together, events=events))
 
 
+def _land(store: Store, batch: DataFrame) -> str:
+    """Append the lines that the store does not hold yet, and name their folder.
+
+    A copy falls into the partition of its original, so one shuffle both folds the copies and lays out the files.
+    A busy day is cut into slices, which keep the lines of a chunk together.
+    """
+    partition = LANDED_LINES.partition()
+    # The calendar bounds what is collected here.
+    sizes = dict(batch.groupBy(partition).count().collect())
+    if store.holds(LANDED_LINES, sizes):
+        batch = batch.join(store.read(LANDED_LINES, sizes), list(LINE_KEY), "left_anti")
+    busy = [(name, ceil(size / SLICE_LINES)) for name, size in sizes.items() if size > SLICE_LINES]
+    slices = F.create_map(*(F.lit(value) for entry in busy for value in entry)).cast("map<string, int>")
+    chunk_hash = F.xxhash64("source", chunk_of(F.col("line_no"), CHUNK_LINES))
+    own_slice = F.hash(partition, F.pmod(chunk_hash, F.try_element_at(slices, partition)))
+    tasks = max(ceil(sum(sizes.values()) / SLICE_LINES), store.spark.sparkContext.defaultParallelism)
+    lines = batch.select(*SHIPPED_LINES.columns, own_slice.alias("slice")).repartition(tasks, "slice").distinct()
+    return store.append(LANDED_LINES, lines, LINE_KEY)
+
+
 def _surroundings(store: Store, touched: DataFrame) -> DataFrame:
     """The stored lines of all blocks that have, or could have, a line in one of the touched chunks."""
     indexed = CHUNK_INDEX.look_up(store, touched.select("source"))

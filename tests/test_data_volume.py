@@ -14,6 +14,8 @@ from searchtrail.sketches.similarity import similar_sets
 from searchtrail.sources.parsed import load_log
 from searchtrail.sources.tables import DELIVERIES, LINES
 from searchtrail.storage.store import Store
+from searchtrail.streaming import landing
+from searchtrail.streaming import queries as streaming
 from tests.support import line_rows, session_settings, tuples, write_data_dir
 
 SEARCHES, RESULTS, BLANK_LINES = 100, 200, 40
@@ -91,3 +93,17 @@ def test_a_ledger_with_a_row_per_document_is_still_refreshed(spark, long_lists_d
 def test_an_overfull_key_filter_changes_no_result(spark, monkeypatch):
     monkeypatch.setattr(joins, "FILTER_WORDS", 2)
     assert tuples(joins.rows_with_keys(spark.range(700), spark.range(0, 700, 7))) == [(n,) for n in range(0, 700, 7)]
+
+
+def test_streamed_opens_shuffle_single_lines_once_and_no_single_results(spark, measured, long_lists_dir):
+    rows, shuffled = measured(lambda: streaming.stream_search_doc_opens(spark, long_lists_dir))
+    assert [row[3] for row in rows] == [1] * (SEARCHES // 2)
+    assert shuffled < 1.6 * SEARCHES * BLANK_LINES
+
+
+def test_a_busy_day_is_landed_in_slices_and_each_line_once(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(landing, "SLICE_LINES", 50)
+    lines = [(str(source), number, "text", datetime(2024, 2, 1)) for source in range(10, 50) for number in range(1, 6)]
+    data_dir = write_data_dir(tmp_path / "data", log_lines=lines * 2)
+    assert tuples(landing.LineIngest().catch_up(spark, LINES.path(data_dir), str(tmp_path / "store"))) == lines
+    assert len(list((tmp_path / "store").glob("lines/*/part=2024-02-01/*.parquet"))) > 1
