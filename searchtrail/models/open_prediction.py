@@ -8,18 +8,22 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchtrail.analytics.search_quality import shown_and_opened
 from searchtrail.storage.scratch import materialize
 from searchtrail.storage.tables import read_table, replace_table
+from searchtrail.tuning import small_tasks
 
 # A rank's rate leans on a generic curve as if that had been seen this many times.
 RANK_PRIOR_RESULTS = 20
 # A document's lift leans on 1 as if that many opens had come exactly as expected.
 LIFT_PRIOR_OPENS = 1.0
 LEAST_PROBABILITY = 1e-6
+# Documents are counted in buckets. One with this many examples more than twice the mean holds a very frequent one.
+DOCUMENT_BUCKETS = 4_096
+FREQUENT_EXAMPLES = 100_000
 
 _RANK_KEY = ["event", "result_rank"]
 _HISTORY_KEYS = {"doc": ["doc_id"], "query_doc": ["query", "doc_id"]}
@@ -36,36 +40,40 @@ class OpenModel:
     @classmethod
     def fit(cls, results: DataFrame, path: str) -> "OpenModel":
         """Learn from results and whether they were ``opened``, and store the model below ``path``."""
-        results = materialize(_with_query(results).select(*_RANK_KEY, "query", "doc_id", "opened"), "training")
-        ranks = replace_table(shown_and_opened(results, *_RANK_KEY), f"{path}/ranks")
-        examples = _with_rank_rate(results, ranks).withColumn("label", F.col("opened").cast("double"))
-        histories = {}
-        for name, key in _HISTORY_KEYS.items():
-            sums = F.sum("label").alias(f"{name}_opens"), F.sum("rank_rate").alias(f"{name}_expected")
-            histories[name] = replace_table(examples.groupBy(*key).agg(*sums), f"{path}/{name}")
+        with small_tasks(results.sparkSession):
+            results = materialize(_with_query(results).select(*_RANK_KEY, "query", "doc_id", "opened"), "training")
+            ranks = replace_table(shown_and_opened(results, *_RANK_KEY), f"{path}/ranks")
+            examples, histories = _with_own_histories(results, ranks)
+            for name, history in histories.items():
+                replace_table(history, f"{path}/{name}", balanced=True)
         # An example is left out of its own history, or the regression would learn to read the answer from it.
-        training = _with_features(examples, histories, F.col("label"), F.col("rank_rate")).select("features", "label")
+        training = _with_features(examples, F.col("label"), F.col("rank_rate")).select("features", "label")
         # One neutral example of each class keeps the fit finite when the logs hold only one class, or none.
         neutral = results.sparkSession.range(2).select(F.lit([0.0] * (1 + len(histories))), F.col("id").cast("double"))
-        vectors = materialize(training.union(neutral), "features").withColumn("features", array_to_vector("features"))
+        vectors = training.union(neutral).withColumn("features", array_to_vector("features"))
         LogisticRegression(regParam=1e-4, tol=1e-4).fit(vectors).write().overwrite().save(f"{path}/regression")
         return cls.load(results.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OpenModel":
         histories = {name: read_table(spark, f"{path}/{name}") for name in _HISTORY_KEYS}
+        # Older models hold each query as text.
+        if ("query", "string") in histories["query_doc"].dtypes:
+            histories["query_doc"] = histories["query_doc"].withColumn("query", F.xxhash64("query"))
         return cls(read_table(spark, f"{path}/ranks"), histories, LogisticRegressionModel.load(f"{path}/regression"))
 
     def score(self, results: DataFrame) -> DataFrame:
         """Add the ``probability`` of an open. Unseen ranks, documents and queries fall back on their priors."""
-        featured = _with_features(_with_rank_rate(_with_query(results), self.ranks), self.histories, F.lit(0), F.lit(0))
+        known = _with_rank_rate(_with_histories(_with_query(results), self.histories), self.ranks)
+        featured = _with_features(known, F.lit(0), F.lit(0))
         scored = self.regression.transform(featured.withColumn("features", array_to_vector("features")))
         probability = LEAST_PROBABILITY + (1 - 2 * LEAST_PROBABILITY) * vector_to_array("probability")[1]
         return scored.select(*results.columns, probability.alias("probability"))
 
 
 def _with_query(results: DataFrame) -> DataFrame:
-    return results.withColumn("query", F.coalesce("query_text", F.lit("")))
+    """A 64-bit hash stands in for the text. It only has to tell apart the queries that return the same document."""
+    return results.withColumn("query", F.xxhash64(F.coalesce("query_text", F.lit(""))))
 
 
 def _with_rank_rate(results: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -75,12 +83,53 @@ def _with_rank_rate(results: DataFrame, ranks: DataFrame) -> DataFrame:
     return results.join(ranks, _RANK_KEY, "left").select(*results.columns, rate.alias("rank_rate"))
 
 
-def _with_features(
-    examples: DataFrame, histories: dict[str, DataFrame], own_opens: Column, own_expected: Column
-) -> DataFrame:
+def _with_own_histories(results: DataFrame, ranks: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The examples with the sums of their histories, and those histories as tables.
+
+    One shuffle by document yields both. Very frequent documents would burden a single task there, so theirs are
+    summed and joined back instead.
+    """
+    label, bucket = F.col("opened").cast("double").alias("label"), F.pmod(F.xxhash64("doc_id"), F.lit(DOCUMENT_BUCKETS))
+    examples = _with_rank_rate(results, ranks).select("query", "doc_id", "rank_rate", label)
+    sizes = dict(results.groupBy(bucket).count().collect())
+    usual = 2 * sum(sizes.values()) / DOCUMENT_BUCKETS + FREQUENT_EXAMPLES
+    crowded = [number for number, size in sizes.items() if size > usual]
+
+    summed = examples.where(~bucket.isin(crowded)).repartition("doc_id").sortWithinPartitions("doc_id", "query")
+    for name, key in _HISTORY_KEYS.items():
+        group = Window.partitionBy(*reversed(key))
+        summed = summed.withColumns({column: total.over(group) for column, total in _sums(name).items()})
+    in_order = Window.partitionBy("doc_id").orderBy("query")
+    earlier_query = F.lag("query").over(in_order)
+    starts = {"starts_doc": F.isnull(earlier_query), "starts_query_doc": ~earlier_query.eqNullSafe(F.col("query"))}
+    summed = materialize(summed.withColumns(starts), "examples")
+    histories = {name: summed.where(f"starts_{name}").select(*key, *_sums(name)) for name, key in _HISTORY_KEYS.items()}
+    summed = summed.drop("query", "doc_id", *starts)
+    if crowded:
+        frequent, totals = examples.where(bucket.isin(crowded)), {}
+        for name, key in _HISTORY_KEYS.items():
+            sums = (total.alias(column) for column, total in _sums(name).items())
+            totals[name] = materialize(frequent.groupBy(*key).agg(*sums), "frequent-histories")
+            histories[name] = histories[name].unionByName(totals[name])
+        joined = materialize(_with_histories(frequent, totals).select(*summed.columns), "frequent-examples")
+        summed = summed.union(joined)
+    return summed, histories
+
+
+def _sums(name: str) -> dict[str, Column]:
+    return {f"{name}_opens": F.sum("label"), f"{name}_expected": F.sum("rank_rate")}
+
+
+def _with_histories(results: DataFrame, histories: dict[str, DataFrame]) -> DataFrame:
+    # The finer history comes first, so that the query need not travel to the other.
+    for name, key in reversed(_HISTORY_KEYS.items()):
+        results = results.join(histories[name], key, "left")
+    return results
+
+
+def _with_features(examples: DataFrame, own_opens: Column, own_expected: Column) -> DataFrame:
     features = [F.log(F.col("rank_rate") / (1 - F.col("rank_rate")))]
-    for name, history in histories.items():
-        examples = examples.join(history, _HISTORY_KEYS[name], "left")
+    for name in _HISTORY_KEYS:
         opens = F.zeroifnull(f"{name}_opens") - own_opens + LIFT_PRIOR_OPENS
         expected = F.zeroifnull(f"{name}_expected") - own_expected + LIFT_PRIOR_OPENS
         features.append(F.log(opens / expected))

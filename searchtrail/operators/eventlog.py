@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtrail.functions.times import clock_seconds, day_of
-from searchtrail.functions.tokens import normalize_query
+from searchtrail.functions.tokens import normalize_query, pack, unpack
 from searchtrail.operators.blocks import BLOCK_KEY, EVENT_KEY, BlockParts, is_first_part, listed_terms, parse_blocks
-from searchtrail.operators.joins import attach, skew_join
+from searchtrail.operators.joins import attach, key_filter, sift, skew_join
 from searchtrail.operators.ordered import Fold, scan, total_before
 from searchtrail.storage.scratch import materialize, materialize_measured
 from searchtrail.vocabulary import CARD_START, DOC_OPEN, DOCUMENT_EVENTS, MARKERS, SEARCH_EVENTS
@@ -21,6 +21,8 @@ MATCH_KEY = ("event_date", "search_id", "doc_id")
 SEARCH_KEY = ("event_date", "search_id")
 # The searches that are repeated within their source are broadcast if there are at most this many.
 BROADCAST_REPEATS = 500_000
+# The most opens under one day and search id that are gathered into a list.
+LISTED_OPENS = 64
 
 _SEARCH_COLUMNS = (*BLOCK_KEY, "session_no", "event", "ts", "event_date", "search_id", "query_text", "has_tail")
 
@@ -120,18 +122,37 @@ class EventLog:
     def results(self) -> DataFrame:
         """:attr:`searches` once per distinct ``doc_id`` they returned, with its ``result_rank`` from 1."""
         self.parsed.require(SEARCH_EVENTS, with_terms=True)
-        results = (
-            self.search_parts.where(~F.col("is_split"))
-            .select(*_SEARCH_COLUMNS, F.posexplode("listed").alias("pos", "doc_id"))
-            .select(*_SEARCH_COLUMNS, "doc_id", (F.col("pos") + 1).alias("result_rank"))
-        )
+        results = _ranked(self.search_parts.where(~F.col("is_split")), F.col("listed"))
         return results.unionByName(self._split_results) if self.parsed.has_split_blocks else results
 
     @cached_property
     def labelled_results(self) -> DataFrame:
-        """:attr:`results` with ``opened``: whether any open has the search's day and id and that document."""
-        flags = self._opened_keys.withColumn("opened", F.lit(True))
-        return skew_join(self.results, flags, MATCH_KEY, "left").fillna({"opened": False})
+        """:attr:`results` with ``opened``: whether any open has the search's day and id and that document.
+
+        A search meets the list of its opens as one row. Only the results of much used ids and of split blocks are
+        joined one by one.
+        """
+        self.parsed.require(SEARCH_EVENTS, with_terms=True)
+        opens, key = self.occurrences([DOC_OPEN]).select(*MATCH_KEY), F.xxhash64(*SEARCH_KEY)
+        large = opens.groupBy(key.alias("key")).count().where(F.col("count") > LISTED_OPENS).select("key")
+        if self.parsed.has_split_blocks:
+            large = large.union(self.search_parts.where("is_split").select(key))
+        large = key_filter(large, F.col("key"))
+        searches = self.search_parts.where(~F.col("is_split")).select(*_SEARCH_COLUMNS, "listed")
+        large_opens, small_opens = sift(opens, key, large)
+        large_searches, small_searches = sift(searches, key, large)
+
+        lists = small_searches.withColumn("listed", pack("listed"))
+        opened = small_opens.groupBy(*SEARCH_KEY).agg(F.collect_set("doc_id").alias("opened"))
+        listed = F.when(F.col("listed") != "", unpack("listed"))
+        by_list = _ranked(skew_join(lists, opened, SEARCH_KEY, "left"), listed, "opened")
+        by_list = by_list.withColumn("opened", F.array_contains("opened", F.col("doc_id")))
+
+        results = _ranked(large_searches, F.col("listed"))
+        if self.parsed.has_split_blocks:
+            results = results.unionByName(self._split_results)
+        flags = large_opens.distinct().withColumn("opened", F.lit(True))
+        return by_list.unionByName(skew_join(results, flags, MATCH_KEY, "left")).fillna({"opened": False})
 
     @cached_property
     def opened_results(self) -> DataFrame:
@@ -186,3 +207,9 @@ class EventLog:
         ranked = scan(first_places, BLOCK_KEY, order, self.parsed.chunking, ahead=total_before(F.lit(1)))
         rank = (F.col("ahead") + 1).cast("int").alias("result_rank")
         return materialize(ranked.select(*_SEARCH_COLUMNS, "doc_id", rank), "split-results")
+
+
+def _ranked(searches: DataFrame, listed: Column, *carried: str) -> DataFrame:
+    """The searches once per ``doc_id`` that they list, with its ``result_rank``."""
+    placed = searches.select(*_SEARCH_COLUMNS, *carried, F.posexplode(listed).alias("pos", "doc_id"))
+    return placed.select(*_SEARCH_COLUMNS, "doc_id", (F.col("pos") + 1).alias("result_rank"), *carried)

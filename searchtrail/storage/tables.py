@@ -19,7 +19,7 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str, balanced: bool
     spread = rows if balanced else rows.hint("rebalance", *partition_by)
     writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static")
     with parallel_partition_writes(rows.sparkSession) if partition_by else nullcontext():
-        writer.partitionBy(*partition_by).parquet(path)
+        writer.partitionBy(*partition_by).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)).select(*rows.columns)
 
 

@@ -7,7 +7,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from searchtrail.operators import joins
+from searchtrail.models import open_prediction
+from searchtrail.models import queries as models
+from searchtrail.operators import eventlog, joins
 from searchtrail.plans import queries as plans
 from searchtrail.plans import refresh
 from searchtrail.sketches.similarity import similar_sets
@@ -16,7 +18,7 @@ from searchtrail.sources.tables import DELIVERIES, LINES
 from searchtrail.storage.store import Store
 from searchtrail.streaming import landing
 from searchtrail.streaming import queries as streaming
-from tests.support import line_rows, session_settings, tuples, write_data_dir
+from tests.support import assert_same_rows, line_rows, select, session_settings, tuples, write_data_dir
 
 SEARCHES, RESULTS, BLANK_LINES = 100, 200, 40
 LISTED = SEARCHES * RESULTS
@@ -107,3 +109,23 @@ def test_a_busy_day_is_landed_in_slices_and_each_line_once(spark, monkeypatch, t
     data_dir = write_data_dir(tmp_path / "data", log_lines=lines * 2)
     assert tuples(landing.LineIngest().catch_up(spark, LINES.path(data_dir), str(tmp_path / "store"))) == lines
     assert len(list((tmp_path / "store").glob("lines/*/part=2024-02-01/*.parquet"))) > 1
+
+
+def test_training_examples_are_shuffled_once(spark, measured, long_lists_dir):
+    rows, shuffled = measured(lambda: models.open_prediction(spark, long_lists_dir))
+    assert len(rows) == LISTED // 5
+    assert shuffled < 1.5 * LISTED
+
+
+def test_frequent_documents_and_ids_change_no_prediction(spark, monkeypatch, small_dir):
+    expected = models.open_prediction(spark, small_dir).toArrow()
+    monkeypatch.setattr(open_prediction, "FREQUENT_EXAMPLES", 5)
+    monkeypatch.setattr(eventlog, "LISTED_OPENS", 1)
+    assert_same_rows(models.open_prediction(spark, small_dir), expected)
+
+
+def test_results_are_labelled_alike_in_lists_and_one_by_one(spark, monkeypatch, stretched_dir):
+    monkeypatch.setattr(eventlog, "LISTED_OPENS", 2)
+    columns = ["source", "block_no", "doc_id", "result_rank", "opened"]
+    labelled = load_log(spark, stretched_dir).labelled_results.select(*columns)
+    assert tuples(labelled) == select(f"SELECT {', '.join(columns)} FROM results", stretched_dir)
