@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.times import clock_seconds, day_of
 from searchtrail.functions.tokens import normalize_query, pack, unpack
-from searchtrail.operators.blocks import BLOCK_KEY, EVENT_KEY, BlockParts, is_first_part, listed_terms, parse_blocks
+from searchtrail.operators.blocks import (
+    BLOCK_KEY,
+    EVENT_KEY,
+    BlockParts,
+    each_term,
+    is_first_part,
+    listed_terms,
+    parse_blocks,
+)
 from searchtrail.operators.joins import attach, key_filter, sift, skew_join
 from searchtrail.operators.ordered import Fold, scan, total_before
 from searchtrail.storage.scratch import materialize, materialize_measured
@@ -59,7 +67,22 @@ class EventLog:
 
     def mentions(self, events: Sequence[str] = DOCUMENT_EVENTS) -> DataFrame:
         """The distinct ``(source, event, ts, event_date, search_id, doc_id)`` of the complete blocks."""
-        return self.occurrences(events).distinct()
+        return each_term(self.mention_lists(events))
+
+    def mention_lists(self, events: Sequence[str] = DOCUMENT_EVENTS) -> DataFrame:
+        """The :meth:`mentions` in lists of ``doc_ids``. Each stands in exactly one list, once."""
+        shared, lone = self.sifted_lists(events)
+        folded = each_term(shared).distinct().withColumn("doc_ids", F.array("doc_id")).drop("doc_id")
+        return lone.withColumn("doc_ids", F.array_distinct("doc_ids")).unionByName(folded)
+
+    def sifted_lists(self, events: Sequence[str] = DOCUMENT_EVENTS) -> tuple[DataFrame, DataFrame]:
+        """The few term lists that may share their source, event, time and id with another, and all others.
+
+        Only the former have to be shuffled to find the repeats of a mention.
+        """
+        lists, key = self.parsed.term_lists(events), F.xxhash64(*EVENT_KEY)
+        repeated = lists.groupBy(key.alias("key")).count().where(F.col("count") > 1)
+        return sift(lists, key, key_filter(repeated, F.col("key")))
 
     @cached_property
     def opens(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from searchtrail.errors import InvalidArgumentError, require_one_of
 from searchtrail.functions.tokens import STANDARD_SHAPES, normalize_query
-from searchtrail.operators.blocks import BLOCK_KEY
+from searchtrail.operators.blocks import BLOCK_KEY, each_packed_term, each_term, packed
 from searchtrail.operators.counts import count_mentions, fill_zeros
 from searchtrail.operators.joins import attach
 from searchtrail.operators.quality import check_blocks
@@ -19,6 +19,7 @@ from searchtrail.storage.paths import StoragePath, escape_glob
 from searchtrail.storage.reports import check_output_path
 from searchtrail.storage.scratch import scratch_scope
 from searchtrail.storage.tables import append_missing, read_table, replace_table
+from searchtrail.tuning import small_tasks
 from searchtrail.vocabulary import DOCUMENT_EVENTS
 
 # A table by day has no file at all if it is empty, so its schema cannot be left to the reader.
@@ -93,13 +94,16 @@ def ingest_lines(lines: DataFrame, output: str, on_error: str = "skip") -> Inges
     spark = lines.sparkSession
     check_output_path(spark, output)
     with scratch_scope(spark):
-        blocks, mentions, quarantine = _parse_tables(lines, on_error)
-        return IngestedLogs(
-            output,
-            replace_table(blocks, f"{output}/blocks", "event_date"),
-            replace_table(mentions, f"{output}/mentions", "event_date"),
-            replace_table(quarantine, f"{output}/quarantine"),
-        )
+        blocks, lists, quarantine = _parse_tables(lines, on_error)
+        # The mentions travel to their days in lists, and become rows only where they are written.
+        mentions = each_packed_term(packed(lists).hint("rebalance", "event_date"))
+        with small_tasks(spark):
+            return IngestedLogs(
+                output,
+                replace_table(blocks, f"{output}/blocks", "event_date"),
+                replace_table(mentions, f"{output}/mentions", "event_date", balanced=True),
+                replace_table(quarantine, f"{output}/quarantine"),
+            )
 
 
 def append_lines(lines: DataFrame, output: str, on_error: str = "skip") -> IngestedLogs:
@@ -112,15 +116,15 @@ def append_lines(lines: DataFrame, output: str, on_error: str = "skip") -> Inges
     spark = lines.sparkSession
     check_output_path(spark, output)
     with scratch_scope(spark):
-        blocks, mentions, quarantine = _parse_tables(lines, on_error)
+        blocks, lists, quarantine = _parse_tables(lines, on_error)
         append_missing(blocks, f"{output}/blocks", BLOCK_KEY, "event_date")
-        append_missing(mentions, f"{output}/mentions", _MENTION_KEY, "event_date")
+        append_missing(each_term(lists), f"{output}/mentions", _MENTION_KEY, "event_date")
         append_missing(quarantine, f"{output}/quarantine", [*BLOCK_KEY, "part_line_no"])
     return IngestedLogs.load(spark, output)
 
 
 def _parse_tables(lines: DataFrame, on_error: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The rows for ``blocks``, ``mentions`` and ``quarantine``."""
+    """The rows for ``blocks``, the lists for ``mentions`` and the rows for ``quarantine``."""
     checked = check_blocks(LINES.check(lines), on_error, events=DOCUMENT_EVENTS)
     blocks = checked.complete.select(
         *BLOCK_KEY,
@@ -132,4 +136,4 @@ def _parse_tables(lines: DataFrame, on_error: str) -> tuple[DataFrame, DataFrame
         normalize_query(F.col("raw_query")).alias("query_text"),
         "event_date",
     )
-    return blocks, checked.log.mentions(), checked.rejected_parts
+    return blocks, checked.log.mention_lists(), checked.rejected_parts

@@ -17,6 +17,7 @@ from searchtrail.plans.ingest import IngestedLogs
 from searchtrail.sources.targets import TargetArgument, load_targets
 from searchtrail.storage.reports import check_output_path, write_empty_report, write_reports_by
 from searchtrail.storage.scratch import materialize
+from searchtrail.tuning import small_tasks
 from searchtrail.vocabulary import CARD_START
 
 EVENT_COUNT, DAILY_OPENS = "event_count", "daily_opens"
@@ -52,7 +53,8 @@ def run_monthly_reports(
     months = sorted(row.event_month for row in mentions.select("event_month").distinct().collect())
     counts = _card_counts(mentions, targets, months).select("event_month", F.lit(EVENT_COUNT), event_count_line())
     opens = open_counts_of_mentions(mentions).select(month, F.lit(DAILY_OPENS), open_count_line())
-    lines = materialize(counts.union(opens).toDF(*_REPORT_KEY, "report_line"), "monthly-reports")
+    with small_tasks(spark):
+        lines = materialize(counts.union(opens).toDF(*_REPORT_KEY, "report_line"), "monthly-reports")
     write_reports_by(lines, _REPORT_KEY, output)
     written = set(map(tuple, lines.select(*_REPORT_KEY).distinct().collect()))
     for event_month, report in set(product(months, (EVENT_COUNT, DAILY_OPENS))) - written:

@@ -35,7 +35,8 @@ def long_lists_dir(tmp_path_factory):
         search = f"QS {day}_10:00:00 {{topic {number}}} {search_id} {results}"
         files[str(number)] = search + "\n" * BLANK_LINES + opened
     emptied = [(1, "0", datetime(2024, 3, 2), b"")]
-    return write_data_dir(tmp_path_factory.mktemp("long-lists"), log_lines=line_rows(files), log_files=emptied)
+    folder = tmp_path_factory.mktemp("long-lists")
+    return write_data_dir(folder, log_lines=line_rows(files), log_files=emptied, watch_list=[("LAW0_1",)])
 
 
 @pytest.fixture
@@ -129,3 +130,9 @@ def test_results_are_labelled_alike_in_lists_and_one_by_one(spark, monkeypatch,
     columns = ["source", "block_no", "doc_id", "result_rank", "opened"]
     labelled = load_log(spark, stretched_dir).labelled_results.select(*columns)
     assert tuples(labelled) == select(f"SELECT {', '.join(columns)} FROM results", stretched_dir)
+
+
+def test_monthly_reports_shuffle_single_mentions_once(spark, measured, long_lists_dir):
+    rows, shuffled = measured(lambda: plans.stored_reports(spark, long_lists_dir))
+    assert sum(report == "daily_opens" for _, report, _ in rows) == SEARCHES // 2
+    assert shuffled < 1.5 * LISTED
