@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from searchtrail.functions.aggregates import whole_quotient
 from searchtrail.functions.times import clock_seconds
 from searchtrail.operators.blocks import EVENT_KEY, BlockParts, all_terms, listed_terms
-from searchtrail.operators.joins import attach
+from searchtrail.operators.joins import rows_with_keys
 from searchtrail.plans.refresh import DAILY_OPENS, REPORT_EVENTS, change_mentions, weighted_mentions
 from searchtrail.storage.scratch import materialize
 from searchtrail.storage.store import Store, StoredTable
@@ -64,17 +64,21 @@ class AbandonedSearches(StreamJob):
 
     def apply(self, store: Store, batch: DataFrame) -> None:
         before, after = map(self._sized_events, land_and_reparse(store, batch, DOCUMENT_EVENTS))
+        is_search = F.col("event") != DOC_OPEN
+        if not store.partitions(self.events):
+            # With nothing to withdraw or look up, the new events are all that matter.
+            events = store.read_appended(self.events, store.append(self.events, after))
+            store.append(self.result, _abandoned(events.where(is_search), events))
+            return
         changes, changed_days = exchange(store, self.events, before, after)
         # An open just after midnight decides on a search of the day before.
         search_days = _with_adjacent_days(changed_days, -1)
         stored = store.read(self.events, _with_adjacent_days(search_days, 1))
         touched = changes.select("source", "search_id").distinct()
-        nearby = materialize(attach(stored, touched, touched.columns, "left_semi"), "nearby-events")
+        nearby = materialize(rows_with_keys(stored, touched), "nearby-events")
 
-        is_open = F.col("event") == DOC_OPEN
-        blocks = nearby.where(~is_open & self.events.partition().isin(search_days))
-        searches = blocks.groupBy(*EVENT_KEY).agg(F.min_by("doc_count", "first_line_no").alias("result_count"))
-        abandoned = _without_follow_up(searches, nearby.where(is_open & (F.col("doc_count") > 0)))
+        blocks = nearby.where(is_search & self.events.partition().isin(search_days))
+        abandoned = _abandoned(blocks, nearby)
         store.upsert(self.result, abandoned, blocks.select(*EVENT_KEY).union(changes.select(*EVENT_KEY)))
 
     @staticmethod
@@ -92,6 +96,12 @@ def _with_adjacent_days(days: list[str], step: int) -> list[str]:
     return [date.fromordinal(ordinal).isoformat() for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()]
 
 
+def _abandoned(blocks: DataFrame, events: DataFrame) -> DataFrame:
+    """The searches of ``blocks`` that none of the opens among ``events`` follows."""
+    searches = blocks.groupBy(*EVENT_KEY).agg(F.min_by("doc_count", "first_line_no").alias("result_count"))
+    return _without_follow_up(searches, events.where((F.col("event") == DOC_OPEN) & (F.col("doc_count") > 0)))
+
+
 def _without_follow_up(searches: DataFrame, opens: DataFrame) -> DataFrame:
     """The searches that no open follows in time.
 

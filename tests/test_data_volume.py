@@ -136,3 +136,9 @@ def test_monthly_reports_shuffle_single_mentions_once(spark, measured, long_list
     rows, shuffled = measured(lambda: plans.stored_reports(spark, long_lists_dir))
     assert sum(report == "daily_opens" for _, report, _ in rows) == SEARCHES // 2
     assert shuffled < 1.5 * LISTED
+
+
+def test_abandoned_searches_shuffle_single_lines_once(spark, measured, long_lists_dir):
+    rows, shuffled = measured(lambda: streaming.stream_abandoned_searches(spark, long_lists_dir))
+    assert [row[4] for row in rows] == [RESULTS] * (SEARCHES // 2)
+    assert shuffled < 1.5 * SEARCHES * BLANK_LINES
