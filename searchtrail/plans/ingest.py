@@ -17,7 +17,7 @@ from searchtrail.operators.quality import check_blocks
 from searchtrail.sources.tables import LINES
 from searchtrail.storage.paths import StoragePath, escape_glob
 from searchtrail.storage.reports import check_output_path
-from searchtrail.storage.scratch import scratch_scope
+from searchtrail.storage.scratch import materialize, scratch_scope
 from searchtrail.storage.tables import append_missing, read_table, replace_table
 from searchtrail.tuning import small_tasks
 from searchtrail.vocabulary import DOCUMENT_EVENTS
@@ -82,7 +82,8 @@ class IngestedLogs:
         mentions = self.mentions.groupBy(*key).agg(
             F.count("*").alias("mention_count"), F.count_distinct("doc_id").alias("doc_count")
         )
-        return blocks.join(mentions, key, "left").fillna(0)
+        with small_tasks(self.blocks.sparkSession):
+            return materialize(blocks.join(mentions, key, "left").fillna(0), "summary")
 
 
 def ingest_lines(lines: DataFrame, output: str, on_error: str = "skip") -> IngestedLogs:

@@ -142,3 +142,9 @@ def test_abandoned_searches_shuffle_single_lines_once(spark, measured, long_list
     rows, shuffled = measured(lambda: streaming.stream_abandoned_searches(spark, long_lists_dir))
     assert [row[4] for row in rows] == [RESULTS] * (SEARCHES // 2)
     assert shuffled < 1.5 * SEARCHES * BLANK_LINES
+
+
+def test_an_ingest_shuffles_single_documents_only_to_count_them(spark, measured, long_lists_dir):
+    rows, shuffled = measured(lambda: plans.log_ingest(spark, long_lists_dir))
+    assert sum(row[4] for row in rows) == LISTED + SEARCHES // 2
+    assert shuffled < 1.5 * LISTED
