@@ -148,3 +148,9 @@ def test_an_ingest_shuffles_single_documents_only_to_count_them(spark, measured,
     rows, shuffled = measured(lambda: plans.log_ingest(spark, long_lists_dir))
     assert sum(row[4] for row in rows) == LISTED + SEARCHES // 2
     assert shuffled < 1.5 * LISTED
+
+
+def test_streamed_blocks_shuffle_single_lines_once(spark, measured, long_lists_dir):
+    rows, shuffled = measured(lambda: streaming.stream_event_blocks(spark, long_lists_dir))
+    assert sum(len(row[6]) for row in rows) == LISTED + SEARCHES // 2
+    assert shuffled < 1.5 * SEARCHES * BLANK_LINES
