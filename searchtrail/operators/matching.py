@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from searchtrail.errors import require_one_of
 from searchtrail.functions.aggregates import single_bit
 from searchtrail.functions.tokens import STANDARD_SHAPES, TokenShapes
-from searchtrail.operators.blocks import each_packed_term
+from searchtrail.operators.blocks import each_packed_term, packed
 from searchtrail.operators.counts import SCOPES
 from searchtrail.operators.eventlog import MATCH_KEY, SEARCH_KEY, EventLog
 from searchtrail.operators.file_scope import file_mentions
@@ -47,17 +47,22 @@ def tally_keys(
     return _count_by_event(both, [*search_events, DOC_OPEN], F.col("weight"))
 
 
+def tally_log(log: EventLog, search_events: Sequence[str]) -> DataFrame:
+    """:func:`tally_keys` of a parsed log. Most keys without an open are counted together, under the null key."""
+    searched = matchable_terms(packed(log.parsed.term_lists(search_events)), log.occurrences([DOC_OPEN]))
+    return tally_keys(searched, log.opens, search_events)
+
+
 def tally_lines(
     lines: DataFrame, search_event: str = QUICK_SEARCH, scope: str = "block", shapes: TokenShapes = STANDARD_SHAPES
 ) -> DataFrame:
-    """:func:`tally_keys` of a line table for one type of search, by the block rule or the legacy one."""
+    """:func:`tally_log` of a line table for one type of search, by the block rule or the legacy one."""
     require_one_of(search_event, MATCHABLE_EVENTS, "search event")
     require_one_of(scope, SCOPES, "scope")
     events = [search_event, DOC_OPEN]
     if scope == "file":
         return _count_by_event(file_mentions(lines, events), events)
-    log = EventLog.parse(lines, events=events, shapes=shapes)
-    return tally_keys(log.occurrences([search_event]), log.opens, [search_event])
+    return tally_log(EventLog.parse(lines, events=events, shapes=shapes), [search_event])
 
 
 def tally_mentions(mentions: DataFrame, search_event: str = QUICK_SEARCH) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from searchtrail.models import open_prediction
 from searchtrail.models import queries as models
 from searchtrail.operators import eventlog, joins
+from searchtrail.operators import queries as operators
 from searchtrail.plans import queries as plans
 from searchtrail.plans import refresh
 from searchtrail.sketches.similarity import similar_sets
@@ -154,3 +155,9 @@ def test_streamed_blocks_shuffle_single_lines_once(spark, measured, long_lists_d
     rows, shuffled = measured(lambda: streaming.stream_event_blocks(spark, long_lists_dir))
     assert sum(len(row[6]) for row in rows) == LISTED + SEARCHES // 2
     assert shuffled < 1.5 * SEARCHES * BLANK_LINES
+
+
+def test_open_counts_group_few_unopened_results(spark, measured, long_lists_dir):
+    rows, shuffled = measured(lambda: operators.daily_open_counts(spark, long_lists_dir))
+    assert [row[3] for row in rows] == [1] * (SEARCHES // 2)
+    assert shuffled < LISTED / 10
