@@ -161,3 +161,9 @@ def test_open_counts_group_few_unopened_results(spark, measured, long_lists_dir)
     rows, shuffled = measured(lambda: operators.daily_open_counts(spark, long_lists_dir))
     assert [row[3] for row in rows] == [1] * (SEARCHES // 2)
     assert shuffled < LISTED / 10
+
+
+def test_the_ordered_report_groups_few_unopened_results(spark, measured, long_lists_dir):
+    rows, shuffled = measured(lambda: plans.report_order(spark, long_lists_dir).select("report_pos"))
+    assert rows == [(place + 1,) for place in range(SEARCHES // 2)]
+    assert shuffled < LISTED / 10
