@@ -7,7 +7,7 @@ from searchtrail.functions.times import clock_seconds, month_text
 from searchtrail.functions.tokens import document_base
 from searchtrail.operators.eventlog import SESSION_KEY, EventLog
 from searchtrail.operators.joins import attach, skew_join
-from searchtrail.operators.matching import tally_keys
+from searchtrail.operators.matching import tally_log
 from searchtrail.operators.ordered import BY_DAY, first_after, scan, top_per_group, total_before
 from searchtrail.storage.scratch import materialize
 from searchtrail.vocabulary import CARD_START, DOC_OPEN, QUICK_SEARCH, SEARCH_EVENTS
@@ -21,7 +21,7 @@ def daily_doc_opens(log: EventLog) -> DataFrame:
     opens, quick, card = F.col(DOC_OPEN), F.col(QUICK_SEARCH) > 0, F.col(CARD_START) > 0
     origins = {"quick_opens": quick, "card_opens": card, "unmatched_opens": ~(quick | card)}
     return (
-        tally_keys(log.occurrences(SEARCH_EVENTS), log.opens, SEARCH_EVENTS)
+        tally_log(log, SEARCH_EVENTS)
         .where(opens > 0)
         .groupBy("event_date", "doc_id")
         .agg(

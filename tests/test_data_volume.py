@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from searchtrail.analytics import queries as analytics
 from searchtrail.models import open_prediction
 from searchtrail.models import queries as models
 from searchtrail.operators import eventlog, joins
@@ -167,3 +168,9 @@ def test_the_ordered_report_groups_few_unopened_results(spark, measured, long_li
     rows, shuffled = measured(lambda: plans.report_order(spark, long_lists_dir).select("report_pos"))
     assert rows == [(place + 1,) for place in range(SEARCHES // 2)]
     assert shuffled < LISTED / 10
+
+
+def test_opens_per_document_group_few_unopened_results(spark, measured, long_lists_dir):
+    rows, shuffled = measured(lambda: analytics.daily_doc_opens(spark, long_lists_dir))
+    assert [row[2:] for row in rows] == [(1, 1, 0, 0)] * (SEARCHES // 2)
+    assert shuffled < LISTED / 10
