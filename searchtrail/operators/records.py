@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.errors import require_one_of
-from searchtrail.operators.blocks import BLOCK_KEY, BlockParts, all_terms
+from searchtrail.operators.blocks import BLOCK_KEY, BlockParts, all_terms, each_term
 from searchtrail.operators.eventlog import EventLog
 from searchtrail.vocabulary import CARD_END, CARD_START, EVENT_WORDS
 
@@ -42,5 +42,8 @@ def events_of_type(parsed: BlockParts, event: str) -> DataFrame:
 
 def mention_records(log: EventLog) -> DataFrame:
     """The mentions, each with the number of ``occurrences`` that were folded into it."""
-    occurrences = log.occurrences()
-    return occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("occurrences"))
+    shared, lone = log.sifted_lists()
+    has_repeats = F.size(F.array_distinct("doc_ids")) < F.size("doc_ids")
+    repeats = each_term(shared.union(lone.where(has_repeats)))
+    counted = repeats.groupBy(*repeats.columns).agg(F.count("*").alias("occurrences"))
+    return counted.unionByName(each_term(lone.where(~has_repeats)).withColumn("occurrences", F.lit(1)))

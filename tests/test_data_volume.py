@@ -174,3 +174,9 @@ def test_opens_per_document_group_few_unopened_results(spark, measured, long_lis
     rows, shuffled = measured(lambda: analytics.daily_doc_opens(spark, long_lists_dir))
     assert [row[2:] for row in rows] == [(1, 1, 0, 0)] * (SEARCHES // 2)
     assert shuffled < LISTED / 10
+
+
+def test_mentions_that_cannot_repeat_are_not_shuffled(spark, measured, long_lists_dir):
+    rows, shuffled = measured(lambda: operators.doc_mentions(spark, long_lists_dir))
+    assert [row[-1] for row in rows] == [1] * (LISTED + SEARCHES // 2)
+    assert shuffled < LISTED / 10
