@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.analytics.search_quality import shown_and_opened
-from searchtrail.operators.joins import clustered
-from searchtrail.storage.scratch import materialize_measured, release
+from searchtrail.operators.joins import clustered, skew_join
+from searchtrail.storage.scratch import materialize, materialize_measured, release
+from searchtrail.tuning import small_tasks
 
 INITIAL_PROBABILITY = 0.5
 # The estimates of the ranks are broadcast unless some result list is longer than this.
@@ -15,10 +16,25 @@ BROADCAST_RANKS = 1_000_000
 def fit_position_bias(labelled_results: DataFrame, iterations: int = 10) -> DataFrame:
     """Fit by expectation maximisation: ``(factor, item, probability, observations)`` per ``rank`` and per ``doc``.
 
-    Results with the same rank and document behave alike, so the iterations run over their counts.
+    Results with the same rank and document behave alike, and so do documents with the same *profile*: their
+    counts at every rank. The iterations therefore run over the distinct profiles, weighted by their documents.
     """
-    items = labelled_results.withColumns({"rank": F.col("result_rank").cast("string"), "doc": F.col("doc_id")})
-    with clustered(shown_and_opened(items, "rank", "doc"), ["doc"]) as cells:
+    counts = shown_and_opened(labelled_results, "doc_id", "result_rank")
+    cell = F.struct(F.col("result_rank").cast("long").alias("rank"), "shown_count", "opened_count")
+    profile = F.sort_array(F.collect_list(cell)).alias("profile")
+    with small_tasks(labelled_results.sparkSession):
+        documents = materialize(counts.groupBy("doc_id").agg(profile), "documents")
+        profiles = documents.groupBy("profile").agg(F.count("*").alias("documents"))
+        profiles = materialize(profiles.withColumn("doc", F.monotonically_increasing_id()), "profiles")
+    estimates = _iterate(profiles.select("doc", "documents", F.inline("profile")), iterations)
+    of_profiles = estimates.where(F.col("factor") == "doc").join(profiles, F.col("item") == F.col("doc"))
+    of_documents = skew_join(documents, of_profiles, ["profile"]).withColumn("item", F.col("doc_id"))
+    of_ranks = estimates.where(F.col("factor") == "rank").withColumn("item", F.col("item").cast("string"))
+    return of_ranks.union(of_documents.select(*of_ranks.columns))
+
+
+def _iterate(counts: DataFrame, iterations: int) -> DataFrame:
+    with clustered(counts, ["doc"]) as cells:
         undecided = cells.withColumns(dict.fromkeys(["p_rank", "p_doc"], F.lit(INITIAL_PROBABILITY)))
         estimates, rank_count = _reestimate(undecided)
         for _ in range(iterations - 1):
@@ -36,14 +52,15 @@ def _reestimate(rated: DataFrame) -> tuple[DataFrame, int]:
     """The stored estimates after one more step, and how many of them are of ranks."""
     unopened = F.col("shown_count") - F.col("opened_count")
 
-    def credit(factor: str, other: str) -> Column:
+    def credit(factor: str, other: str, weight: Column) -> Column:
         own, others = F.col(f"p_{factor}"), F.col(f"p_{other}")
         despite_no_open = F.when(unopened > 0, unopened * own * (1 - others) / (1 - own * others))
-        total = F.col("opened_count") + F.zeroifnull(despite_no_open)
-        return F.struct(F.lit(factor).alias("factor"), F.col(factor).alias("item"), total.alias("credit"))
+        total = (weight * (F.col("opened_count") + F.zeroifnull(despite_no_open))).alias("credit")
+        shown = (weight * F.col("shown_count")).alias("shown_count")
+        return F.struct(F.lit(factor).alias("factor"), F.col(factor).alias("item"), total, shown)
 
     estimates = (
-        rated.select(F.inline(F.array(credit("rank", "doc"), credit("doc", "rank"))), "shown_count")
+        rated.select(F.inline(F.array(credit("rank", "doc", F.col("documents")), credit("doc", "rank", F.lit(1)))))
         .groupBy("factor", "item")
         .agg((F.sum("credit") / F.sum("shown_count")).alias("probability"), F.sum("shown_count").alias("observations"))
     )

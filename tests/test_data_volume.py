@@ -180,3 +180,9 @@ def test_mentions_that_cannot_repeat_are_not_shuffled(spark, measured, long_list
     rows, shuffled = measured(lambda: operators.doc_mentions(spark, long_lists_dir))
     assert [row[-1] for row in rows] == [1] * (LISTED + SEARCHES // 2)
     assert shuffled < LISTED / 10
+
+
+def test_documents_that_behave_alike_are_fitted_once(spark, measured, long_lists_dir):
+    rows, shuffled = measured(lambda: models.position_bias_model(spark, long_lists_dir))
+    assert [row[3] for row in rows] == [1] * LISTED + [SEARCHES] * RESULTS
+    assert shuffled < 5 * LISTED
