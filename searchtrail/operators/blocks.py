@@ -16,16 +16,19 @@ from searchtrail.errors import InvalidArgumentError
 from searchtrail.functions.aggregates import concat_in_order
 from searchtrail.functions.times import day_of
 from searchtrail.functions.tokens import pack, unpack
+from searchtrail.operators.chunks import sized_chunks
 from searchtrail.operators.ordered import Chunking
 from searchtrail.operators.parts import LIST_COLUMNS, ParseOptions, may_be_of, read_parts
 from searchtrail.operators.seams import stitch
 from searchtrail.storage.scratch import materialize_measured
-from searchtrail.tuning import few_groups_in_memory
+from searchtrail.tuning import few_groups_in_memory, tasks_sized_for
 from searchtrail.vocabulary import CARD_END, CARD_START
 
 BLOCK_KEY = ("source", "block_no")
 # Within a source, blocks that agree in these columns describe the same happening.
 EVENT_KEY = ("source", "event", "ts", "search_id")
+# About what a part weighs without its terms, and what each of them adds.
+_PART_BYTES, _TERM_BYTES = 64, 16
 
 
 @dataclass(frozen=True)
@@ -40,13 +43,15 @@ class BlockParts:
     It also lists what stands on its own lines, which begin at ``part_line_no``: ``head_terms`` before
     that marker, ``tail_terms`` from it on, a card's ``field_names`` and the ``raw_lines``.
 
-    ``chunking`` suits any scan along the line or block numbers of these logs.
+    ``chunking`` suits any scan along the line or block numbers of these logs. ``byte_count`` estimates the
+    size of the parts, by which later steps choose their number of tasks.
     """
 
     parts: DataFrame
     options: ParseOptions
     chunking: Chunking
     has_split_blocks: bool
+    byte_count: int
 
     def require(self, events: Sequence[str], with_terms: bool = False) -> None:
         """Refuse to go on if the options left out these events, or their terms."""
@@ -129,16 +134,23 @@ def listed_terms() -> Column:
 def parse_blocks(logs: DataFrame, **choices) -> BlockParts:
     """Parse a log table now and keep the result in scratch storage. See :class:`ParseOptions` for the choices."""
     options = ParseOptions(**choices)
+    chunks, line_bytes = sized_chunks(logs, options.chunk_lines)
     # Sorted like this, a reader that wants one type of event skips the pages of all others.
-    by_event = read_parts(logs, options).sortWithinPartitions(F.when(~F.col("is_long"), F.hash("event")))
-    with few_groups_in_memory(logs.sparkSession):
+    by_event = read_parts(chunks, options).sortWithinPartitions(F.when(~F.col("is_long"), F.hash("event")))
+    with few_groups_in_memory(logs.sparkSession), tasks_sized_for(logs.sparkSession, line_bytes):
         parts, found = materialize_measured(
-            by_event, "blocks", last_line_no=F.max("last_line_no"), long_chunks=F.count_if("ends_chunk")
+            by_event,
+            "blocks",
+            last_line_no=F.max("last_line_no"),
+            long_chunks=F.count_if("ends_chunk"),
+            parts=F.count("*"),
+            terms=F.sum(F.size("head_terms") + F.size("tail_terms")),
         )
+    byte_count = found["parts"] * _PART_BYTES + (found["terms"] or 0) * _TERM_BYTES
     chunking, has_split_blocks = Chunking.covering(found["last_line_no"], options.chunk_lines), False
     if found["long_chunks"]:
         stitched = stitch(parts.where("is_long"), chunking, found["long_chunks"]).where(may_be_of(options.events))
         stitched, found = materialize_measured(stitched, "stitched-blocks", split_parts=F.count_if("is_split"))
         parts, has_split_blocks = parts.where(~F.col("is_long")).unionByName(stitched), found["split_parts"] > 0
     parts = parts.drop("chunk", "piece", "is_long", "ends_chunk").withColumn("event_date", day_of("ts"))
-    return BlockParts(parts, options, chunking, has_split_blocks)
+    return BlockParts(parts, options, chunking, has_split_blocks, byte_count)

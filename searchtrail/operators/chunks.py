@@ -17,27 +17,35 @@ CHUNK_KEY = ("source", "chunk", "piece")
 CHUNK_LINES = 32_768
 # A row holds at most twice so many bytes of text, unless a single line is longer.
 CHUNK_BYTES = 8 * 1024**2
+# About what a line weighs besides its text.
+_LINE_BYTES = 16
 
 
 def as_chunks(logs: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """A log table of either form as chunks.
+    """A log table of either form as chunks."""
+    return sized_chunks(logs, chunk_lines)[0]
+
+
+def sized_chunks(logs: DataFrame, chunk_lines: int = CHUNK_LINES) -> tuple[DataFrame, int]:
+    """:func:`as_chunks`, and about how many bytes have to be shuffled to make them.
 
     Resent rows are folded before the shuffle, so a line resent without end burdens no single task.
     """
     if _is_chunked(logs):
-        return logs
+        return logs, 0
     home = chunk_of(F.col("line_no"), chunk_lines)
+    lines, byte_count = _with_pieces(logs, home)
     at_home = F.col("chunk") == home
     # A later line also reports to the first chunk, without its text, to tell it that the source is long.
-    return (
-        _with_pieces(logs, home)
-        .withColumn("chunk", F.explode(F.when(home > 0, F.array(home, F.lit(0))).otherwise(F.array(home))))
+    chunks = (
+        lines.withColumn("chunk", F.explode(F.when(home > 0, F.array(home, F.lit(0))).otherwise(F.array(home))))
         .groupBy("source", "chunk", F.zeroifnull(F.when(at_home, F.col("cut_piece"))).alias("piece"))
         .agg(
             F.sort_array(F.collect_set(F.when(at_home, F.struct("line_no", "line")))).alias("members"),
             F.bool_or((home > 0) | F.isnotnull("cut_piece")).alias("is_long"),
         )
     )
+    return chunks, byte_count
 
 
 def as_lines(logs: DataFrame) -> DataFrame:
@@ -62,22 +70,26 @@ def chunks_of_files(files: DataFrame, texts: Column) -> DataFrame:
     return cut.select("source", "chunk", F.lit(0).cast("long").alias("piece"), "members", "is_long")
 
 
-def _with_pieces(lines: DataFrame, home: Column) -> DataFrame:
+def _with_pieces(lines: DataFrame, home: Column) -> tuple[DataFrame, int]:
     """Add ``cut_piece`` to the lines of overweight chunks, which are cut to suit their longest line.
 
     Finding them takes one more scan, which counts only the lines that exceed their share of a chunk's bytes.
+    The same scan gives the size of the whole table, which is returned too.
     """
     size, placed = F.octet_length("line"), lines.withColumn("home", home)
-    overweight = (
-        placed.where(size > CHUNK_BYTES // CHUNK_LINES)
-        .groupBy("source", "home")
-        .agg(F.sum(size).alias("bytes"), F.ceil(CHUNK_BYTES / F.max(size)).alias("piece_lines"))
-        .where(F.col("bytes") > CHUNK_BYTES)
+    long_line_key = (F.when(size > CHUNK_BYTES // CHUNK_LINES, F.col(name)).alias(name) for name in ("source", "home"))
+    weights = placed.groupBy(*long_line_key).agg(
+        F.zeroifnull(F.sum(size)).alias("bytes"), F.max(size).alias("longest"), F.count("*").alias("lines")
     )
-    if overweight.isEmpty():
-        return lines.withColumn("cut_piece", F.lit(None).cast("long"))
+    is_overweight = F.isnotnull("home") & (F.col("bytes") > CHUNK_BYTES)
+    total = F.zeroifnull(F.sum(F.col("bytes") + F.col("lines") * _LINE_BYTES))
+    byte_count, overweight_chunks = weights.agg(total, F.count_if(is_overweight)).first()
+    if not overweight_chunks:
+        return lines.withColumn("cut_piece", F.lit(None).cast("long")), byte_count
+    piece_lines = F.ceil(F.try_divide(F.lit(CHUNK_BYTES), "longest")).alias("piece_lines")
+    overweight = weights.where(is_overweight).select("source", "home", piece_lines)
     cut = attach(placed, overweight, ["source", "home"], "left")
-    return cut.withColumn("cut_piece", F.expr("line_no div piece_lines"))
+    return cut.withColumn("cut_piece", F.expr("line_no div piece_lines")), byte_count
 
 
 def _is_chunked(logs: DataFrame) -> bool:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from searchtrail.errors import ConcurrentWriteError
+from searchtrail.functions.tokens import pack, unpack
 from searchtrail.storage.paths import StoragePath, escape_glob
 from searchtrail.storage.scratch import materialize_measured
 from searchtrail.tuning import parallel_partition_writes
@@ -36,11 +37,16 @@ def by_day_or_source(time_column: str) -> str:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's name, its DDL schema and the SQL expression, such as a day, that partitions it."""
+    """A table's name, its DDL schema and the SQL expression, such as a day, that partitions it.
+
+    ``token_lists`` names arrays whose items are never null or empty and hold no line break. They are stored as
+    arrays, but packed while they are shuffled to their partition.
+    """
 
     name: str
     schema: str
     partition_by: str
+    token_lists: tuple[str, ...] = ()
 
     def partition(self) -> Column:
         """The name of a row's partition."""
@@ -167,7 +173,8 @@ class Store:
         if local_order:
             placed = placed.sortWithinPartitions(_PARTITION, *local_order)
         else:
-            placed = placed.hint("rebalance", _PARTITION)
+            placed = placed.withColumns({name: pack(name) for name in table.token_lists}).hint("rebalance", _PARTITION)
+            placed = placed.withColumns({name: F.array_remove(unpack(name), "") for name in table.token_lists})
         writer = placed.write.partitionBy(_PARTITION)
         with parallel_partition_writes(rows.sparkSession):
             writer.parquet(f"{self.root}/{table.name}/{folder}", compression="zstd")

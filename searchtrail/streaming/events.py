@@ -15,6 +15,7 @@ from searchtrail.storage.store import Store, StoredTable
 from searchtrail.storage.updates import exchange
 from searchtrail.streaming.job import StreamJob
 from searchtrail.streaming.landing import land_and_reparse
+from searchtrail.tuning import tasks_sized_for
 from searchtrail.vocabulary import DOC_OPEN, DOCUMENT_EVENTS
 
 # How long after a search an open still counts as following it.
@@ -31,11 +32,14 @@ class EventBlocks(StreamJob):
         "blocks",
         f"source string, first_line_no bigint, last_line_no bigint, {_EVENT_COLUMNS}, doc_ids array<string>",
         _BY_EVENT_DAY,
+        token_lists=("doc_ids",),
     )
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        before, after = map(self._records, land_and_reparse(store, batch, DOCUMENT_EVENTS))
-        store.upsert(self.result, after, before.select("source", "first_line_no", "ts"))
+        changes = land_and_reparse(store, batch, DOCUMENT_EVENTS)
+        before, after = map(self._records, changes)
+        with tasks_sized_for(store.spark, changes.after.byte_count):
+            store.upsert(self.result, after, before.select("source", "first_line_no", "ts"))
 
     @staticmethod
     def _records(parsed: BlockParts) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from searchtrail import tuning
 from searchtrail.analytics import queries as analytics
 from searchtrail.models import open_prediction
 from searchtrail.models import queries as models
@@ -17,13 +18,14 @@ from searchtrail.plans import refresh
 from searchtrail.sketches.similarity import similar_sets
 from searchtrail.sources.parsed import load_log
 from searchtrail.sources.tables import DELIVERIES, LINES
-from searchtrail.storage.store import Store
+from searchtrail.storage.store import Store, StoredTable
 from searchtrail.streaming import landing
 from searchtrail.streaming import queries as streaming
 from tests.support import assert_same_rows, line_rows, select, session_settings, tuples, write_data_dir
 
 SEARCHES, RESULTS, BLANK_LINES = 100, 200, 40
 LISTED = SEARCHES * RESULTS
+TASK_BYTES = 16 * 1024
 
 
 @pytest.fixture(scope="module")
@@ -42,8 +44,8 @@ def long_lists_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def measured(spark, tmp_path):
-    """Runs a job and gives its rows, and the number of rows that it shuffled according to Spark's event log."""
+def logged(spark, tmp_path):
+    """Runs a job and gives its rows, and the metrics of its tasks according to Spark's event log."""
 
     def run(job):
         jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
@@ -63,8 +65,38 @@ def measured(spark, tmp_path):
             listener.stop()
         with (folder / "job").open() as events:
             tasks = [json.loads(event) for event in events if event.startswith('{"Event":"SparkListenerTaskEnd"')]
-        writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in tasks if "Task Metrics" in task)
-        return rows, sum(write["Shuffle Records Written"] for write in writes)
+        return rows, [task["Task Metrics"] for task in tasks if "Task Metrics" in task]
+
+    return run
+
+
+@pytest.fixture
+def measured(logged):
+    """Runs a job and gives its rows, and the number of rows that it shuffled."""
+
+    def run(job):
+        rows, tasks = logged(job)
+        return rows, sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+    return run
+
+
+@pytest.fixture
+def largest_task(spark, logged, monkeypatch):
+    """Runs a job in a session with too few partitions. Gives its rows, and the most shuffled bytes that a task read."""
+    monkeypatch.setattr(tuning, "TASK_BYTES", TASK_BYTES)
+    settings = {
+        "spark.sql.shuffle.partitions": 1,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        # By default Spark merges all partitions below a megabyte, which is more than these logs hold.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+
+    def run(job):
+        with session_settings(spark, settings):
+            rows, tasks = logged(job)
+        reads = (task["Shuffle Read Metrics"] for task in tasks)
+        return rows, max(read["Local Bytes Read"] + read["Remote Bytes Read"] for read in reads)
 
     return run
 
@@ -158,6 +190,32 @@ def test_streamed_blocks_shuffle_single_lines_once(spark, measured, long_lists_d
     assert shuffled < 1.5 * SEARCHES * BLANK_LINES
 
 
+def test_streamed_blocks_are_parsed_and_stored_in_small_tasks(spark, largest_task, monkeypatch, long_lists_dir):
+    monkeypatch.setattr(landing, "SLICE_LINES", 100)
+    rows, largest = largest_task(lambda: streaming.stream_event_blocks(spark, long_lists_dir))
+    assert sum(len(row[6]) for row in rows) == LISTED + SEARCHES // 2
+    assert 0 < largest < 2 * TASK_BYTES
+
+
+def test_token_lists_are_stored_as_they_were_before_packing(spark, tmp_path):
+    table = StoredTable("lists", "id int, doc_ids array<string>", "id % 2", token_lists=("doc_ids",))
+    rows, store = [(1, ["B_2", "A_1", "B_2"]), (2, ["A_1"]), (3, []), (4, None)], Store(spark, str(tmp_path))
+    store.append(table, spark.createDataFrame(rows, table.schema))
+    assert tuples(store.read(table)) == rows
+
+
+@pytest.mark.parametrize(
+    "given, used", [(["2", "1GB", "64m"], [10, 16 << 20, 16 << 20]), (["50", "1m", "500b"], [50, 1 << 20, 500])]
+)
+def test_sizing_tasks_keeps_finer_settings_and_restores_the_session(spark, given, used):
+    settings = ("shuffle.partitions", "files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes")
+    names = [f"spark.sql.{setting}" for setting in settings]
+    with session_settings(spark, dict(zip(names, given))):
+        with tuning.tasks_sized_for(spark, 10 * tuning.TASK_BYTES):
+            assert [int(spark.conf.get(name)) for name in names] == used
+        assert [spark.conf.get(name) for name in names] == given
+
+
 def test_open_counts_group_few_unopened_results(spark, measured, long_lists_dir):
     rows, shuffled = measured(lambda: operators.daily_open_counts(spark, long_lists_dir))
     assert [row[3] for row in rows] == [1] * (SEARCHES // 2)
