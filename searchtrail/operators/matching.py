@@ -14,6 +14,7 @@ from searchtrail.operators.eventlog import MATCH_KEY, SEARCH_KEY, EventLog
 from searchtrail.operators.file_scope import file_mentions
 from searchtrail.operators.joins import attach, skew_join
 from searchtrail.storage.scratch import materialize
+from searchtrail.tuning import tasks_sized_for
 from searchtrail.vocabulary import CARD_END, DOC_OPEN, QUICK_SEARCH, SEARCH_EVENTS
 
 # A card's end marker stands for the card's results alone, without the documents typed into its fields.
@@ -48,9 +49,13 @@ def tally_keys(
 
 
 def tally_log(log: EventLog, search_events: Sequence[str]) -> DataFrame:
-    """:func:`tally_keys` of a parsed log. Most keys without an open are counted together, under the null key."""
+    """:func:`tally_keys` of a parsed log. Most keys without an open are counted together, under the null key.
+
+    The tallies are computed now and stored, so that their join and aggregates run in tasks sized for the log.
+    """
     searched = matchable_terms(packed(log.parsed.term_lists(search_events)), log.occurrences([DOC_OPEN]))
-    return tally_keys(searched, log.opens, search_events)
+    with tasks_sized_for(searched.sparkSession, log.parsed.byte_count):
+        return materialize(tally_keys(searched, log.opens, search_events), "tallies")
 
 
 def tally_lines(

@@ -19,6 +19,10 @@ from searchtrail.errors import InvalidArgumentError
 from searchtrail.functions.aggregates import whole_quotient
 from searchtrail.functions.times import SECONDS_PER_DAY
 from searchtrail.storage.scratch import materialize
+from searchtrail.tuning import tasks_sized_for
+
+# About what a row of keys and counts weighs while it is sorted.
+_SORTED_ROW_BYTES = 100
 
 
 @dataclass(frozen=True)
@@ -124,13 +128,14 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunking: C
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 by a unique sort key, sorting ranges of the key in parallel."""
-    ranged = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
-        "sorted",
-    )
-    # One row per shuffle partition, however large the table is.
+    with tasks_sized_for(rows.sparkSession, rows.count() * _SORTED_ROW_BYTES):
+        ranged = materialize(
+            rows.repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
+            "sorted",
+        )
+    # Only one row per shuffle partition is collected.
     ranges = sorted(ranged.groupBy("_range").agg(F.min("_serial").alias("first"), F.count("*").alias("size")).collect())
     shifts = [0] * (ranges[-1]["_range"] + 1 if ranges else 1)
     for part, start in zip(ranges, accumulate((part.size for part in ranges), initial=1)):

@@ -13,6 +13,7 @@ from searchtrail.models import open_prediction
 from searchtrail.models import queries as models
 from searchtrail.operators import eventlog, joins
 from searchtrail.operators import queries as operators
+from searchtrail.operators.ordered import number_rows
 from searchtrail.plans import queries as plans
 from searchtrail.plans import refresh
 from searchtrail.sketches.similarity import similar_sets
@@ -228,6 +229,19 @@ def test_the_ordered_report_groups_few_unopened_results(spark, measured, long_li
     assert shuffled < LISTED / 10
 
 
+def test_the_ordered_report_is_parsed_and_tallied_in_small_tasks(spark, largest_task, long_lists_dir):
+    rows, largest = largest_task(lambda: plans.report_order(spark, long_lists_dir).select("report_pos", "open_count"))
+    assert rows == [(place + 1, 1) for place in range(SEARCHES // 2)]
+    assert 0 < largest < 2 * TASK_BYTES
+
+
+def test_many_rows_are_numbered_in_small_tasks(spark, largest_task):
+    keys = spark.range(10_000).select((F.col("id") * 7_919 % 10_000).alias("key"))
+    rows, largest = largest_task(lambda: number_rows(keys, ["key"], "number"))
+    assert rows == [(key, key + 1) for key in range(10_000)]
+    assert 0 < largest < 2 * TASK_BYTES
+
+
 def test_opens_per_document_group_few_unopened_results(spark, measured, long_lists_dir):
     rows, shuffled = measured(lambda: analytics.daily_doc_opens(spark, long_lists_dir))
     assert [row[2:] for row in rows] == [(1, 1, 0, 0)] * (SEARCHES // 2)
